@@ -1,0 +1,148 @@
+"""Parquet tables that change safely: every change is a new numbered folder.
+
+A folder counts once Spark has put its ``_SUCCESS`` file there. A writer that is stopped halfway
+therefore leaves the table as it was, and its next attempt replaces the unfinished folder. Each
+table has one writer at a time. Superseded folders are kept; how long is the owner's decision.
+"""
+
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from starloom.sources import files
+from starloom.sources.scratch import checkpoint
+from starloom.sources.tables import small_table
+
+
+@dataclass(frozen=True, order=True)
+class Version:
+    """One finished folder of a table."""
+
+    number: int
+    label: str
+    path: str
+
+
+class _VersionedFolder:
+    def __init__(self, spark: SparkSession, folder: str, schema: str):
+        self.spark = spark
+        self.folder = folder
+        self.schema = StructType.fromDDL(schema)
+
+    def versions(self, before: int | None = None) -> list[Version]:
+        """The finished versions, oldest first; with ``before``, only those of a lower number."""
+        found = []
+        for marker in files.matching(self.spark, files.join(self.folder, "v*-*", "_SUCCESS")):
+            path = marker.rsplit("/", 1)[0]
+            number, label = path.rsplit("/", 1)[1].removeprefix("v").split("-", 1)
+            found.append(Version(int(number), label, path))
+        return sorted(version for version in found if before is None or version.number < before)
+
+    def _write(self, rows: DataFrame, number: int, label: str) -> None:
+        name = f"v{number:08d}-{files.checked_name(label)}"
+        rows.write.mode("overwrite").parquet(files.join(self.folder, name))
+
+    def _scan(self, versions: Sequence[Version], schema: StructType) -> DataFrame:
+        if not versions:
+            return small_table(self.spark, [], schema)
+        return self.spark.read.schema(schema).parquet(*[version.path for version in versions])
+
+
+class SnapshotTable(_VersionedFolder):
+    """A table whose newest version holds all its rows. Suits large, occasional merges."""
+
+    def read(self) -> DataFrame:
+        return self._scan(self.versions()[-1:], self.schema)
+
+    def apply(self, change_id: str, change: Callable[[DataFrame], DataFrame]) -> bool:
+        """Replace the rows by ``change(rows)``, unless a change of this id was applied before.
+
+        Returns whether a new version was written.
+        """
+        versions = self.versions()
+        if any(version.label == change_id for version in versions):
+            return False
+        changed = change(self._scan(versions[-1:], self.schema)).to(self.schema)
+        self._write(changed, versions[-1].number + 1 if versions else 0, change_id)
+        return True
+
+
+class AppendTable(_VersionedFolder):
+    """A table that gains one folder per batch. Writing a batch again replaces its rows."""
+
+    def read(self, before: int | None = None) -> DataFrame:
+        return self._scan(self.versions(before), self.schema)
+
+    def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Store the rows of a batch and return them as stored."""
+        self._write(rows.to(self.schema), batch_id, "rows")
+        return self._scan(self.versions(before=batch_id + 1)[-1:], self.schema)
+
+
+class KeyedTable(_VersionedFolder):
+    """A table with one row per key, in which a batch writes only the rows that it changes.
+
+    Readers take each key's newest row. Every ``compact_every`` batches the whole table is written
+    instead, so a reader never opens more than that many folders.
+    """
+
+    def __init__(
+        self, spark: SparkSession, folder: str, keys: str, values: str, compact_every: int = 16
+    ):
+        """``keys`` and ``values`` declare the columns, as in ``"user_id bigint, day date"``."""
+        super().__init__(spark, folder, f"{keys}, {values}")
+        self.keys = StructType.fromDDL(keys).names
+        self.values = self.schema.names[len(self.keys) :]
+        self.compact_every = compact_every
+        self._stored_schema = StructType.fromDDL(f"{keys}, {values}, _batch long, _deleted boolean")
+
+    def read(self, before: int | None = None, only: DataFrame | None = None) -> DataFrame:
+        """The current rows, or those that batch ``before`` found.
+
+        ``only`` holds distinct values of some key columns. Other rows are dropped before the
+        versions are compared, which spares their shuffle.
+        """
+        versions = self._live_versions(before)
+        stored = self._scan(versions, self._stored_schema)
+        if only is not None:
+            wanted = only.toDF(*[f"_{name}" for name in only.columns])
+            same_key = [F.equal_null(name, f"_{name}") for name in only.columns]
+            stored = stored.join(wanted, same_key, "left_semi")
+        if len(versions) > 1:
+            stored = self._newest(stored)
+        return stored.where(~F.col("_deleted")).select(*self.schema.names)
+
+    def upsert(self, rows: DataFrame, batch_id: int, deleted: DataFrame | None = None) -> None:
+        """Set ``rows`` and remove the keys in ``deleted``. No key may occur twice in the two."""
+        parts = [rows.withColumn("_deleted", F.lit(False))]
+        if deleted is not None:
+            parts.append(deleted.select(*self.keys).withColumn("_deleted", F.lit(True)))
+        stamped = [part.withColumn("_batch", F.lit(batch_id)) for part in parts]
+        changes = reduce(DataFrame.union, [part.to(self._stored_schema) for part in stamped])
+
+        earlier = self._live_versions(batch_id)
+        if len(earlier) < self.compact_every:
+            self._write(changes, batch_id, "changes")
+        else:
+            whole = self._newest(self._scan(earlier, self._stored_schema).union(changes))
+            self._write(whole.where(~F.col("_deleted")), batch_id, "whole")
+
+    def add(self, amounts: DataFrame, batch_id: int) -> None:
+        """Add ``amounts``, one row per key, to the running totals in the value columns."""
+        amounts = checkpoint(amounts)
+        earlier = self.read(before=batch_id, only=amounts.select(*self.keys))
+        sums = [F.sum(name).alias(name) for name in self.values]
+        self.upsert(earlier.unionByName(amounts).groupBy(*self.keys).agg(*sums), batch_id)
+
+    def _live_versions(self, before: int | None) -> list[Version]:
+        versions = self.versions(before)
+        wholes = [at for at, version in enumerate(versions) if version.label == "whole"]
+        return versions[wholes[-1] :] if wholes else versions
+
+    def _newest(self, stored: DataFrame) -> DataFrame:
+        names = [*self.values, "_batch", "_deleted"]
+        return stored.groupBy(*self.keys).agg(*[F.max_by(n, "_batch").alias(n) for n in names])
