@@ -74,3 +74,11 @@ def awkward_data(tmp_path_factory: pytest.TempPathFactory) -> str:
 @pytest.fixture(scope="session")
 def empty_data(tmp_path_factory: pytest.TempPathFactory) -> str:
     return datasets.write(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture(params=["medium", "awkward", "empty"])
+def any_data(request: pytest.FixtureRequest) -> str:
+    """Run a test on three datasets; on the awkward one under the low limits."""
+    if request.param == "awkward":
+        request.getfixturevalue("cluster_like")
+    return request.getfixturevalue(f"{request.param}_data")

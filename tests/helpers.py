@@ -1,7 +1,7 @@
 """Comparing tables, and running SQL over a dataset folder."""
 
 import math
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from pathlib import Path
@@ -11,6 +11,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from starloom.plans.common_sql import statement
 from tests.datasets import SCHEMAS
 
 
@@ -38,6 +39,11 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
         return pa.table(connection.sql(sql))
 
 
+def sql_rows(data_dir: str, *parts: str) -> list[tuple]:
+    """The rows of a SELECT, which may follow some named subqueries."""
+    return rows_of(run_sql(data_dir, statement(*parts) if len(parts) > 1 else parts[0]))
+
+
 def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
     """The rows as tuples; arrays and structs become tuples too."""
     if isinstance(table, DataFrame):
@@ -60,6 +66,19 @@ def vectors_by_id(vectors: DataFrame) -> dict[int, np.ndarray]:
     return {key: np.array(features, np.float64) for key, features in rows_of(vectors)}
 
 
+def lists_by_id(lists: DataFrame) -> dict[int, list[tuple]]:
+    """A table of ``id, place, ...`` as the entries of each id. Places must run from 1."""
+    entries = defaultdict(list)
+    for key, place, *entry in sorted(rows_of(lists)):
+        entries[key].append(tuple(entry))
+        assert place == len(entries[key])
+    return dict(entries)
+
+
+def root_mean_square(errors: Iterable[float]) -> float:
+    return math.sqrt(np.mean(np.square(list(errors))))
+
+
 def data_files(folder: Path | str) -> dict[Path, int]:
     """The time of last change of every data file under a folder."""
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("part-*")}
