@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starloom.jobs.model_store import ModelStore
 from starloom.operators.recommend import LIST_LENGTH, nest, recommend, with_titles
-from starloom.operators.votes import seen_pairs
 from starloom.sources import schemas
 from starloom.sources.tables import publish, read_parquet
 
@@ -59,6 +58,6 @@ def _lists(
     model = store.load(run_id or store.best_run_id())
     seen = None
     if seen_ratings_path is not None:
-        seen = seen_pairs(read_parquet(spark, seen_ratings_path, schemas.RATINGS))
+        seen = read_parquet(spark, seen_ratings_path, schemas.RATINGS)
     users = read_parquet(spark, users_path, schemas.USERS)
     return recommend(model.for_users(users), list_length, seen)

@@ -9,19 +9,21 @@ from starloom.functions.numbers import total_of
 from starloom.functions.ratings import MAX_STARS, MIN_STARS
 from starloom.operators.catalog import movie_details, user_profiles
 from starloom.operators.skew import Lookup
-from starloom.sources.scratch import stage_measured
+from starloom.sources.scratch import checkpoint_measured
 
 _PROFILE = ("gender", "age", "occupation")
 
-# Weights for the traits other than the movie's id, with room to spare against hash collisions.
-_SHARED_WEIGHTS = 1 << 14
+# Traits are hashed to weights. There is room to spare, so that few of them share one.
+_SHARED_WEIGHTS = 1 << 15
+_WEIGHTS_PER_MOVIE = 16
 
 
 class ColdStartModel:
     """A ridge regression on the traits of a profile, of a movie, and of the two together.
 
-    The prediction does not depend on who the user is, so the model is fitted on one weighted mean
-    per profile and movie. That table stops growing with the number of users.
+    A movie's traits are its id, genres and decade. The prediction does not depend on who the user
+    is, so the model is fitted on one weighted mean per profile and movie, a table that stops
+    growing with the number of users.
     """
 
     def __init__(
@@ -34,16 +36,18 @@ class ColdStartModel:
     ):
         """Learn from ``votes``. ``damping`` imaginary votes pull each weight toward zero."""
         self._profiles = Lookup(user_profiles(users), "user_id")
-        self._movies = Lookup(movie_details(movies).drop("title"), "movie_id")
-        means, measured = stage_measured(
+        self._movies = Lookup(_movie_traits(movies), "movie_id")
+        n_weights = _SHARED_WEIGHTS + _WEIGHTS_PER_MOVIE * self._movies.n_rows
+        self._hasher = HashingTF(inputCol="traits", outputCol="features", numFeatures=n_weights)
+        means = (
             self._profiles.join(votes, "left")
             .groupBy(*_PROFILE, "movie_id")
-            .agg(F.count("*").alias("weight"), F.avg("rating").alias("label")),
+            .agg(F.count("*").alias("weight"), F.avg("rating").alias("label"))
+        )
+        examples, measured = checkpoint_measured(
+            self._with_features(means).select("features", "label", "weight"),
             n_votes=total_of("weight"),
-            n_movies=F.approx_count_distinct("movie_id"),
         )
-        n_weights = _SHARED_WEIGHTS + 16 * measured["n_movies"]
-        self._hasher = HashingTF(inputCol="traits", outputCol="features", numFeatures=n_weights)
         self._regression = None
         if measured["n_votes"]:
             self._regression = LinearRegression(
@@ -52,32 +56,36 @@ class ColdStartModel:
                 standardization=False,
                 solver="l-bfgs",
                 maxIter=iterations,
-            ).fit(self._with_features(means))
+            ).fit(examples)
 
     def predict(self, pairs: DataFrame) -> DataFrame:
         """Add a ``prediction`` on the star scale to every row, listed ids or not."""
         if self._regression is None:
             return pairs.withColumn("prediction", F.lit((MIN_STARS + MAX_STARS) / 2))
-        predicted = self._regression.transform(self._with_features(self._profiles.join(pairs, "left")))
+        described = self._with_features(self._profiles.join(pairs, "left"))
         on_scale = F.least(F.greatest("prediction", F.lit(MIN_STARS)), F.lit(MAX_STARS))
+        predicted = self._regression.transform(described)
         return predicted.select(*pairs.columns, on_scale.alias("prediction"))
 
     def _with_features(self, rows: DataFrame) -> DataFrame:
-        described = self._movies.join(rows, "left").withColumn("traits", _traits())
-        return self._hasher.transform(described)
+        of_movie = F.coalesce("movie_traits", F.array())
+        of_person = [_trait(name, F.col(name)) for name in _PROFILE]
+
+        def together(person_trait: Column) -> Column:
+            return F.transform(of_movie, lambda movie_trait: F.xxhash64(person_trait, movie_trait))
 
+        alone = F.array(_trait("movie", F.col("movie_id")), *of_person)
+        traits = F.concat(alone, of_movie, *map(together, of_person))
+        return self._hasher.transform(self._movies.join(rows, "left").withColumn("traits", traits))
 
-def _traits() -> Column:
-    """Texts such as ``age=25``, ``genre=Drama`` and ``age=25,genre=Drama``. Unknown is a value."""
 
-    def trait(name: str, value: Column) -> Column:
-        return F.concat_ws("=", F.lit(name), value.cast("string"))
+def _movie_traits(movies: DataFrame) -> DataFrame:
+    genres = F.transform("genre_list", lambda genre: _trait("genre", genre))
+    decade = _trait("decade", F.floor(F.col("release_year") / 10))
+    traits = F.array_append(genres, decade).alias("movie_traits")
+    return movie_details(movies).select("movie_id", traits)
 
-    def together(person: Column) -> Column:
-        return F.transform(of_movie, lambda movie: F.concat_ws(",", person, movie))
 
-    of_person = [trait(name, F.col(name)) for name in _PROFILE]
-    genres = F.transform(F.coalesce("genre_list", F.array()), lambda genre: trait("genre", genre))
-    of_movie = F.array_append(genres, trait("decade", F.floor(F.col("release_year") / 10)))
-    alone = F.array(trait("movie", F.col("movie_id")), *of_person)
-    return F.concat(alone, of_movie, *map(together, of_person))
+def _trait(name: str, value: Column) -> Column:
+    """A number that stands for a fact such as "age is 25". Unknown is a value too."""
+    return F.xxhash64(F.lit(name), value)

@@ -88,25 +88,30 @@ def count_set_users(matrix: RatingMatrix, movie_sets: DataFrame, n_users: int) -
     spark = matrix.cells.sparkSession
     task_rows = settings.TASK_ROWS.of(spark)
     movie_sets, measured = checkpoint_measured(movie_sets.select("movies"), n_sets=F.count("*"))
-    chunks = max(tiles.block_count(matrix.n_cells, task_rows), tiles.block_count(n_users, _BITMAP_USERS))
-    blocks = tiles.block_count(measured["n_sets"], task_rows)
-
-    cells = matrix.cells.select(
-        "user_id",
-        "movie_id",
-        hash_bucket(chunks, "user_id").alias("chunk"),
-        tiles.every_block(blocks).alias("block"),
+    chunks = max(
+        tiles.block_count(matrix.n_cells, task_rows), tiles.block_count(n_users, _BITMAP_USERS)
+    )
+    blocks = max(
+        tiles.block_count(measured["n_sets"], task_rows),
+        spark.sparkContext.defaultParallelism // chunks,
+    )
+
+    # Column ``ids`` holds the users of a movie or, in a row without a movie, a set of movies.
+    audiences = (
+        matrix.cells.groupBy(hash_bucket(chunks, "user_id").alias("chunk"), "movie_id")
+        .agg(F.collect_list("user_id").alias("ids"))
+        .withColumn("block", tiles.every_block(blocks))
     )
     wanted = tiles.before_copying(movie_sets, chunks, "movies").select(
-        "movies",
+        F.col("movies").alias("ids"),
         hash_bucket(blocks, "movies").alias("block"),
         tiles.every_block(chunks).alias("chunk"),
     )
-    tiled = cells.unionByName(wanted, allowMissingColumns=True).select(
-        "user_id", "movie_id", "movies", (F.col("chunk") * blocks + F.col("block")).alias("tile")
+    tiled = audiences.unionByName(wanted, allowMissingColumns=True).select(
+        "movie_id", "ids", (F.col("chunk") * blocks + F.col("block")).alias("tile")
     )
-    partial = tiles.apply_to_tiles(tiled, _intersect_bitmaps, "movies array<bigint>, n_users bigint")
-    return partial.groupBy("movies").agg(F.sum("n_users").alias("n_users"))
+    counts = tiles.apply_to_tiles(tiled, _intersect_bitmaps, "movies array<bigint>, n_users bigint")
+    return counts.groupBy("movies").agg(F.sum("n_users").alias("n_users"))
 
 
 class _Block(NamedTuple):
@@ -167,19 +172,25 @@ def _sum_rows(block: _Block, rows: np.ndarray, factors: np.ndarray) -> tuple[np.
 
 
 def _intersect_bitmaps(tile: pa.Table) -> pa.Table:
-    movie_sets = tile["movies"].drop_null().combine_chunks()
+    audiences = tile.filter(pc.is_valid(tile["movie_id"]))
+    movie_sets = tile.filter(pc.is_null(tile["movie_id"]))["ids"].combine_chunks()
     counts = np.zeros(len(movie_sets), np.int64)
-    members = movie_sets.flatten()
-    cells = tile.filter(pc.is_in(tile["movie_id"], members))
-    if len(cells):
-        movie_ids, members = np.unique(members.to_numpy(), return_inverse=True)
-        members = members.reshape(len(movie_sets), -1)
-        words, bits = np.divmod(np.unique(cells["user_id"].to_numpy(), return_inverse=True)[1], 64)
-        bitmaps = np.zeros((len(movie_ids), words.max() + 1), np.uint64)
-        movies = np.searchsorted(movie_ids, cells["movie_id"].to_numpy())
-        np.bitwise_or.at(bitmaps, (movies, words), np.uint64(1) << bits.astype(np.uint64))
+    if len(audiences) and len(movie_sets):
+        bitmaps = _bitmaps(audiences["ids"])
+        positions = pc.index_in(movie_sets.flatten(), audiences["movie_id"])
+        members = positions.fill_null(len(audiences)).to_numpy().reshape(len(movie_sets), -1)
         step = max(1, _PIECE // (bitmaps.shape[1] * members.shape[1]))
         for start in range(0, len(members), step):
             shared = np.bitwise_and.reduce(bitmaps[members[start : start + step]], axis=1)
             counts[start : start + step] = np.bitwise_count(shared).sum(axis=1)
     return pa.table({"movies": movie_sets, "n_users": counts}).filter(pa.array(counts > 0))
+
+
+def _bitmaps(audiences: pa.ChunkedArray) -> np.ndarray:
+    """A row of bits for each list of users, and a last, empty row for movies that nobody has."""
+    users = np.unique(pc.list_flatten(audiences).to_numpy(), return_inverse=True)[1]
+    rows = np.repeat(np.arange(len(audiences)), pc.list_value_length(audiences).to_numpy())
+    words, bits = np.divmod(users, 64)
+    bitmaps = np.zeros((len(audiences) + 1, words.max() + 1), np.uint64)
+    np.bitwise_or.at(bitmaps, (rows, words), np.uint64(1) << bits.astype(np.uint64))
+    return bitmaps

@@ -2,8 +2,8 @@
 
 Queries and items are hashed into blocks, and a tile pairs one block of each. A task multiplies the
 two blocks of a tile and keeps only the best ``k`` items per query, so scores never become rows.
-Pairs to be left out go straight to their tile. Neither table is collected or broadcast, either may
-be the large one, and no tile grows with the data.
+No vectors are collected or broadcast, either table may be the large one, and no tile grows with
+the data. With a catalog of one block, each user is scored in one place and no lists are merged.
 """
 
 from collections.abc import Sequence
@@ -20,10 +20,11 @@ from starloom.functions.numbers import TIE_DECIMALS, hash_bucket, tie_key
 from starloom.functions.vectors import has_direction
 from starloom.operators import tiles
 from starloom.operators.ordering import top_per_group
-from starloom.operators.skew import Lookup, lookup
+from starloom.operators.skew import lookup
 from starloom.sources.scratch import checkpoint_measured
 
-_MATCHES = "query bigint, place int, item bigint, score double"
+_MATCH_COLUMNS = "query bigint, place int, item bigint, score double"
+_MATCH_SCHEMA = pa.schema({"query": "int64", "place": "int32", "item": "int64", "score": "double"})
 
 # Fewer queries than this are not worth a task of their own.
 _MIN_BLOCK_IDS = 256
@@ -51,31 +52,38 @@ def best_matches(
 
     :param queries: the id column named by ``query`` and ``features``, one row per id and group
     :param items: the id column named by ``item`` and ``features``, one row per id and group
-    :param excluded: distinct pairs of both id columns that must not match
+    :param excluded: pairs of both id columns that must not match; repeats and nulls do no harm
     :param within: non-null columns of both tables, and of the result, that form groups; a query
         gets a list of its own among the items of each group that it is in
     :param cosine: score by cosine, compared at ``TIE_DECIMALS``; all-zero vectors take no part
     :param skip_own_id: never match a query to the item with the same id
     """
+    if k < 1:
+        raise ValueError("a list needs at least one place")
     if cosine:
         queries, items = (side.where(has_direction("features")) for side in (queries, items))
-    vectors = queries.select(*within, F.col(query).alias("query"), "features").unionByName(
-        items.select(*within, F.col(item).alias("item"), "features"), allowMissingColumns=True
+    blocks = _cut_into_blocks(
+        queries.select(*within, F.col(query).alias("query"), "features"),
+        items.select(*within, F.col(item).alias("item"), "features"),
+        within,
     )
     if excluded is not None:
         excluded = excluded.select(F.col(query).alias("query"), F.col(item).alias("item"))
-    layout = _lay_out(vectors, excluded, within)
 
     def match_tile(tile: pa.Table) -> pa.Table:
-        matches = _match_tile(tile, k, cosine, skip_own_id)
+        matches = _match_tile(tile, k, cosine)
         for name in within:
             matches = matches.append_column(name, pa.repeat(tile[name][0], len(matches)))
         return matches
 
-    group_columns = [f"{name} {vectors.schema[name].dataType.simpleString()}" for name in within]
-    schema = ", ".join([_MATCHES, *group_columns])
-    matches = tiles.apply_to_tiles(_tile_rows(layout), match_tile, schema, *within)
-    if layout.most_item_blocks > 1:
+    group_columns = [f"{name} {queries.schema[name].dataType.simpleString()}" for name in within]
+    matches = tiles.apply_to_tiles(
+        _tile_rows(blocks, within, excluded, skip_own_id),
+        match_tile,
+        ", ".join([_MATCH_COLUMNS, *group_columns]),
+        *within,
+    )
+    if blocks.most_item_blocks > 1:
         score = tie_key(F.col("score")) if cosine else F.col("score")
         matches = top_per_group(matches, [*within, "query"], [score.desc(), "item"], k)
     return matches.select(
@@ -83,132 +91,133 @@ def best_matches(
     )
 
 
-class _Layout(NamedTuple):
-    """The inputs with the ``query_blocks`` and ``item_blocks`` of their group, and bounds on both."""
+class _Blocks(NamedTuple):
+    """Both sides with their group's ``query_blocks`` and ``item_blocks``, and bounds on those."""
 
-    vectors: DataFrame
-    excluded: DataFrame | None
+    queries: DataFrame
+    items: DataFrame
     most_query_blocks: int
     most_item_blocks: int
 
 
-def _lay_out(vectors: DataFrame, excluded: DataFrame | None, within: Sequence[str]) -> _Layout:
-    spark = vectors.sparkSession
-    block_ids = settings.BLOCK_IDS.of(spark)
-    vectors, sizes = checkpoint_measured(vectors, queries=F.count("query"), items=F.count("item"))
-    query_blocks = tiles.block_count(sizes["queries"], block_ids)
-    item_blocks = tiles.block_count(sizes["items"], block_ids)
-
-    if not within:
-        for_all_cores = tiles.block_count(spark.sparkContext.defaultParallelism, item_blocks)
-        worthwhile = tiles.block_count(sizes["queries"], _MIN_BLOCK_IDS)
-        query_blocks = max(query_blocks, min(for_all_cores, worthwhile))
+def _cut_into_blocks(queries: DataFrame, items: DataFrame, within: Sequence[str]) -> _Blocks:
+    spark = queries.sparkSession
+    vectors, sizes = checkpoint_measured(
+        queries.unionByName(items, allowMissingColumns=True),
+        queries=F.count("query"),
+        items=F.count("item"),
+    )
+    items_per_block = settings.BLOCK_IDS.of(spark)
+    queries_per_core = tiles.block_count(sizes["queries"], spark.sparkContext.defaultParallelism)
+    queries_per_block = min(items_per_block, max(_MIN_BLOCK_IDS, queries_per_core))
+    query_blocks = tiles.block_count(sizes["queries"], queries_per_block)
+    item_blocks = tiles.block_count(sizes["items"], items_per_block)
+
+    if within:
+        shapes = vectors.groupBy(*within).agg(
+            F.ceil(F.count("query") / queries_per_block).alias("query_blocks"),
+            F.ceil(F.count("item") / items_per_block).alias("item_blocks"),
+        )
+        vectors = lookup(vectors, shapes.where("query_blocks > 0 AND item_blocks > 0"), *within)
+    else:
         shape = {"query_blocks": F.lit(query_blocks), "item_blocks": F.lit(item_blocks)}
-        excluded = None if excluded is None else excluded.withColumns(shape)
-        return _Layout(vectors.withColumns(shape), excluded, query_blocks, item_blocks)
+        vectors = vectors.withColumns(shape)
+    sides = [vectors.where(F.isnotnull(side)) for side in ("query", "item")]
+    return _Blocks(*sides, query_blocks, item_blocks)
+
 
-    shapes = vectors.groupBy(*within).agg(
-        F.ceil(F.count("query") / block_ids).alias("query_blocks"),
-        F.ceil(F.count("item") / block_ids).alias("item_blocks"),
+def _tile_rows(
+    blocks: _Blocks, within: Sequence[str], excluded: DataFrame | None, skip_own_id: bool
+) -> DataFrame:
+    """A query goes to its row of tiles and an item to its column.
+
+    Each copy of a query carries the ids ``barred`` to it in that one block of items, so even an
+    account that has seen everything makes no long row.
+    """
+    items = blocks.items.withColumn("item_block", hash_bucket(F.col("item_blocks"), "item"))
+    queries = (
+        tiles.before_copying(blocks.queries, blocks.most_item_blocks, "query")
+        .withColumn("query_block", hash_bucket(F.col("query_blocks"), "query"))
+        .withColumn("item_block", tiles.every_block(F.col("item_blocks")))
     )
-    vectors = Lookup(shapes.where("query_blocks > 0 AND item_blocks > 0"), *within).join(vectors)
+    # No array is left null, because Arrow takes far longer to write a null list than an empty one.
+    barred = no_ids = F.array().cast("array<bigint>")
     if excluded is not None:
-        groups = vectors.where(F.isnotnull("query")).drop("item", "features")
-        excluded = lookup(excluded, groups, "query")
-    return _Layout(vectors, excluded, query_blocks, item_blocks)
-
-
-def _tile_rows(layout: _Layout) -> DataFrame:
-    """A query goes to its row of tiles, an item to its column, an excluded pair to one tile."""
-    own_query_block = hash_bucket(F.col("query_blocks"), "query")
-    own_item_block = hash_bucket(F.col("item_blocks"), "item")
-    queries = layout.vectors.where(F.isnotnull("query"))
-    items = layout.vectors.where(F.isnotnull("item"))
-    rows = (
-        tiles.before_copying(queries, layout.most_item_blocks, "query")
-        .withColumn("query_block", own_query_block)
-        .withColumn("item_block", tiles.every_block(F.col("item_blocks")))
-    ).unionByName(
-        tiles.before_copying(items, layout.most_query_blocks, "item")
-        .withColumn("item_block", own_item_block)
+        copy = [*within, "query", "item_block"]
+        placed = lookup(excluded, items.select(*within, "item", "item_block"), "item")
+        packed = placed.groupBy(*copy).agg(F.collect_set("item").alias("excluded"))
+        queries, barred = queries.join(packed, copy, "left"), F.coalesce("excluded", no_ids)
+    if skip_own_id:
+        barred = F.array_append(barred, F.col("query"))
+
+    items = (
+        tiles.before_copying(items, blocks.most_query_blocks, "item")
         .withColumn("query_block", tiles.every_block(F.col("query_blocks")))
+        .withColumn("barred", no_ids)
     )
-    if layout.excluded is not None:
-        own_tile = {"query_block": own_query_block, "item_block": own_item_block}
-        rows = rows.unionByName(layout.excluded.withColumns(own_tile), allowMissingColumns=True)
     tile = F.col("query_block") * F.col("item_blocks") + F.col("item_block")
-    return rows.withColumn("tile", tile).drop(
-        "query_block", "item_block", "query_blocks", "item_blocks"
-    )
+    columns = [*within, tile.alias("tile"), "query", "item", "features", "barred"]
+    return queries.withColumn("barred", barred).select(*columns).union(items.select(*columns))
 
 
-def _match_tile(tile: pa.Table, k: int, cosine: bool, skip_own_id: bool) -> pa.Table:
-    query_rows = tile.filter(pc.is_null(tile["item"])).sort_by("query")
-    item_rows = tile.filter(pc.is_null(tile["query"])).sort_by("item")
+def _match_tile(tile: pa.Table, k: int, cosine: bool) -> pa.Table:
+    query_rows = tile.filter(pc.is_valid(tile["query"]))
+    item_rows = tile.filter(pc.is_valid(tile["item"])).sort_by("item")
     if not len(query_rows) or not len(item_rows):
-        return _matches_table([], [], [], [])
+        return _MATCH_SCHEMA.empty_table()
     query_ids, item_ids = query_rows["query"].to_numpy(), item_rows["item"].to_numpy()
     queries, items = tiles.as_matrix(query_rows["features"]), tiles.as_matrix(item_rows["features"])
     if cosine:
         queries /= np.linalg.norm(queries, axis=1, keepdims=True)
         items /= np.linalg.norm(items, axis=1, keepdims=True)
-
-    pairs = tile.filter(pc.is_null(tile["features"]))
-    own = query_ids if skip_own_id else query_ids[:0]
-    rows, has_row = tiles.find_sorted(query_ids, np.append(pairs["query"].to_numpy(), own))
-    columns, has_column = tiles.find_sorted(item_ids, np.append(pairs["item"].to_numpy(), own))
-    barred = np.sort((rows * len(items) + columns)[has_row & has_column])
+    largest_scores = np.linalg.norm(queries, axis=1) * np.linalg.norm(items, axis=1).max()
+    margins = largest_scores * _SUMMATION_ERROR + (10.0**-TIE_DECIMALS if cosine else 0)
+    barred = _barred_cells(query_rows["barred"], item_ids)
 
     slabs = []
     step = max(1, _SLAB_SCORES // len(items))
-    longest_item = np.linalg.norm(items, axis=1).max()
     for start in range(0, len(queries), step):
-        first, last = np.searchsorted(barred, np.array([start, start + step]) * len(items))
-        slab, slab_barred = queries[start : start + step], barred[first:last] - start * len(items)
-        margin = np.linalg.norm(slab, axis=1) * longest_item * _SUMMATION_ERROR
-        if cosine:
-            margin += 10.0**-TIE_DECIMALS
-        rows, columns = _shortlist(slab, items, slab_barred, k, margin)
-        rows, places, columns, scores = _rank(slab, items, rows, columns, k, cosine)
-        slabs.append((query_ids[start + rows], places, item_ids[columns], scores))
-    return _matches_table(*map(np.concatenate, zip(*slabs)))
+        slab = slice(start, start + step)
+        first, last = np.searchsorted(barred, [slab.start * len(items), slab.stop * len(items)])
+        slab_barred = barred[first:last] - start * len(items)
+        cells = _shortlist(queries[slab], items, slab_barred, margins[slab], k)
+        rows, places, columns, scores = _rank(queries[slab], items, cells, k, cosine)
+        slabs.append((query_ids[slab][rows], places, item_ids[columns], scores))
+    return pa.table(list(map(np.concatenate, zip(*slabs))), schema=_MATCH_SCHEMA)
+
+
+def _barred_cells(barred_ids: pa.ChunkedArray, item_ids: np.ndarray) -> np.ndarray:
+    """The sorted positions, in the flattened matrix of scores, of each query's barred items."""
+    wanted = pc.list_flatten(barred_ids).to_numpy()
+    rows = np.repeat(np.arange(len(barred_ids)), pc.list_value_length(barred_ids).to_numpy())
+    columns = np.minimum(np.searchsorted(item_ids, wanted), len(item_ids) - 1)
+    return np.sort((rows * len(item_ids) + columns)[item_ids[columns] == wanted])
 
 
 def _shortlist(
-    queries: np.ndarray, items: np.ndarray, barred: np.ndarray, k: int, margin: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """The cells within ``margin`` of each row's ``k``-th best score, ``barred`` cells excepted."""
+    queries: np.ndarray, items: np.ndarray, barred: np.ndarray, margins: np.ndarray, k: int
+) -> np.ndarray:
+    """The cells, ``barred`` ones excepted, within a margin of their row's ``k``-th best score."""
     scores = queries @ items.T
     # An all-zero query ties everywhere. Settling that tie here keeps its shortlist short.
     scores[~queries.any(axis=1)] = -np.arange(len(items))
     np.put(scores, barred, -np.inf)
     kth = max(0, len(items) - k)
-    bar = np.maximum(np.partition(scores, kth, axis=1)[:, kth] - margin, np.finfo(float).min)
-    return np.divmod(np.flatnonzero(scores >= bar[:, None]), len(items))
+    bars = np.maximum(np.partition(scores, kth, axis=1)[:, kth] - margins, np.finfo(float).min)
+    return np.flatnonzero(scores >= bars[:, None])
 
 
 def _rank(
-    queries: np.ndarray, items: np.ndarray, rows: np.ndarray, columns: np.ndarray, k: int, cosine: bool
+    queries: np.ndarray, items: np.ndarray, cells: np.ndarray, k: int, cosine: bool
 ) -> tuple[np.ndarray, ...]:
     """Row, place, column and score of each row's ``k`` best shortlisted cells.
 
     A matrix product sums in an order that depends on the position in the matrix. Summing again
     from left to right gives equal vectors equal scores in every tile.
     """
-    scores = np.cumsum(queries[rows] * items[columns], axis=1)[:, -1] + 0.0
+    rows, columns = np.divmod(cells, len(items))
+    scores = sum(queries[rows, at] * items[columns, at] for at in range(items.shape[1]))
     compared = np.rint(scores * 10.0**TIE_DECIMALS) if cosine else scores
-    order = np.lexsort((columns, -compared, rows))
     places = np.arange(1, len(rows) + 1) - np.searchsorted(rows, rows)
-    best = order[places <= k]
+    best = np.lexsort((columns, -compared, rows))[places <= k]
     return rows[best], places[places <= k], columns[best], scores[best]
-
-
-def _matches_table(queries, places, items, scores) -> pa.Table:
-    return pa.table(
-        {
-            "query": pa.array(queries, pa.int64()),
-            "place": pa.array(places, pa.int32()),
-            "item": pa.array(items, pa.int64()),
-            "score": pa.array(scores, pa.float64()),
-        }
-    )

@@ -1,17 +1,25 @@
 """Making recommendation lists nicer to look at: more varied, and with a reason for each entry."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.numbers import tie_key
 from starloom.functions.vectors import dot, has_direction, norm
 from starloom.operators.catalog import genre_lists
 from starloom.operators.factors import vector_length
+from starloom.operators.matrix import RatingMatrix
 from starloom.operators.recommend import LIST_LENGTH
 from starloom.operators.skew import Lookup, lookup
 from starloom.operators.votes import PAIR, liked_pairs
 from starloom.sources.scratch import checkpoint
 
+_PICKS = "user_id bigint, place int, movie_id bigint, score double, n_alike int"
+
 
 def diversify(
     candidates: DataFrame, movies: DataFrame, k: int = LIST_LENGTH, penalty: float = 0.25
@@ -19,39 +27,55 @@ def diversify(
     """Pick ``k`` movies from each user's longer list so that they are not all of one genre.
 
     Each turn takes the candidate with the best score less ``penalty`` for every earlier pick that
-    shares a genre with it; ``n_alike`` is the number of those picks. A user's candidates are
-    gathered in one row, and the turns are projections of that row.
+    shares a genre with it; ``n_alike`` is the number of those picks. A user's list is gathered in
+    one row, and a task plays each turn for thousands of users at once.
     """
+    candidate = F.struct("movie_id", "score", F.coalesce("genre_list", F.array()).alias("genres"))
+    pools = (
+        lookup(candidates, genre_lists(movies), "movie_id", how="left")
+        .groupBy("user_id")
+        .agg(F.sort_array(F.collect_list(candidate)).alias("pool"))
+    )
 
-    def candidate(of: Column, n_alike: Column) -> Column:
-        """Ordered so that the least candidate is the next pick."""
-        return F.struct(
-            (penalty * n_alike - of["score"]).alias("cost"),
-            of["movie_id"].alias("movie_id"),
-            of["score"].alias("score"),
-            n_alike.alias("n_alike"),
-            of["genre_list"].alias("genre_list"),
-        )
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            yield from _take_turns(batch, k, penalty)
+
+    return pools.mapInArrow(pick, _PICKS)
 
-    def after_pick(other: Column) -> Column:
-        alike = F.arrays_overlap(other["genre_list"], F.col("pick.genre_list")).eqNullSafe(True)
-        return candidate(other, other["n_alike"] + alike.cast("int"))
-
-    described = lookup(candidates, genre_lists(movies), "movie_id", how="left")
-    fresh = candidate(F.struct("movie_id", "score", "genre_list"), F.lit(0))
-    state = described.groupBy("user_id").agg(F.collect_list(fresh).alias("open"))
-
-    not_picked = F.filter("open", lambda other: other["movie_id"] != F.col("pick.movie_id"))
-    still_open = F.transform(not_picked, after_pick)
-    picks = [f"pick_{turn}" for turn in range(k)]
-    for pick in picks:
-        state = state.withColumn("pick", F.array_min("open"))
-        state = state.withColumns({pick: F.col("pick"), "open": still_open})
-    return state.select(
-        "user_id", F.posexplode(F.array_compact(F.array(*picks))).alias("turn", "pick")
-    ).select(
-        "user_id", (F.col("turn") + 1).alias("place"), "pick.movie_id", "pick.score", "pick.n_alike"
-    )
+
+def _take_turns(users: pa.RecordBatch, k: int, penalty: float) -> Iterator[pa.RecordBatch]:
+    """One batch of picks per turn. All candidates lie in flat arrays, by user and movie id."""
+    movie_ids, scores, genres = users["pool"].flatten().flatten()
+    scores = scores.to_numpy()
+    pool_sizes = pc.list_value_length(users["pool"]).to_numpy()
+    pool_starts = np.cumsum(pool_sizes) - pool_sizes
+    owners = np.repeat(np.arange(len(users)), pool_sizes)
+
+    # A tag is one genre of one candidate. Equal genres of the same user get the same number.
+    tagged = np.repeat(np.arange(len(genres)), pc.list_value_length(genres).to_numpy())
+    coded = genres.flatten().dictionary_encode()
+    user_genres = owners[tagged] * len(coded.dictionary) + coded.indices.to_numpy()
+    tags = np.unique(user_genres, return_inverse=True)[1]
+
+    n_alike, is_open = np.zeros(len(scores), np.int32), np.ones(len(scores), bool)
+    for place in range(1, k + 1):
+        values = np.where(is_open, scores - penalty * n_alike, -np.inf)
+        best = np.maximum.reduceat(values, pool_starts)[owners]
+        tied = np.flatnonzero(is_open & (values == best))
+        picks = tied[np.unique(owners[tied], return_index=True)[1]]
+        yield pa.record_batch(
+            {
+                "user_id": users["user_id"].take(owners[picks]),
+                "place": np.full(len(picks), place, np.int32),
+                "movie_id": movie_ids.take(picks),
+                "score": scores[picks],
+                "n_alike": n_alike[picks],
+            }
+        )
+        is_open[picks] = False
+        picked_tags = tags[np.isin(tagged, picks)]
+        n_alike += np.bincount(tagged[np.isin(tags, picked_tags)], minlength=len(scores)) > 0
 
 
 def explain(lists: DataFrame, ratings: DataFrame, movie_vectors: DataFrame) -> DataFrame:
@@ -65,18 +89,18 @@ def explain(lists: DataFrame, ratings: DataFrame, movie_vectors: DataFrame) -> D
     vectors = Lookup(directed.withColumn("norm", norm("features", rank)), "movie_id")
     entries = checkpoint(lists.select("user_id", "place", "movie_id"))
 
-    likes = liked_pairs(ratings).withColumnRenamed("movie_id", "because_movie_id")
+    likes = RatingMatrix.of(liked_pairs(ratings)).by_user()
     listed = entries.groupBy("user_id").agg(F.collect_list("movie_id").alias("listed"))
     compared = vectors.join(
-        lookup(likes, listed, "user_id"),
-        movie_id="because_movie_id",
-        features="liked_features",
-        norm="liked_norm",
+        vectors.join(lookup(likes, listed, "user_id"), features="liked_features", norm="liked_norm")
+        .withColumnRenamed("movie_id", "because_movie_id")
+        .withColumn("movie_id", F.explode("listed"))
     )
-    compared = vectors.join(compared.withColumn("movie_id", F.explode("listed")).drop("listed"))
     cosine = dot("features", "liked_features", rank) / (F.col("norm") * F.col("liked_norm"))
     reason = F.struct(-tie_key(F.col("similarity")), "because_movie_id", "similarity")
-    reasons = compared.withColumn("similarity", cosine).groupBy(*PAIR).agg(F.min(reason).alias("reason"))
+    reasons = (
+        compared.withColumn("similarity", cosine).groupBy(*PAIR).agg(F.min(reason).alias("reason"))
+    )
     return entries.join(reasons, PAIR, "left").select(
         *entries.columns, "reason.because_movie_id", "reason.similarity"
     )

@@ -1,7 +1,7 @@
 """Recommendation lists from a factor model.
 
 A list is a table of ``user_id, place, movie_id, score``. Places run from 1 by falling score, and
-ties go to the smaller id. ``seen`` is always a table of distinct ``user_id, movie_id`` pairs.
+ties go to the smaller id. ``seen`` is any table with ``user_id`` and ``movie_id``, such as ratings.
 """
 
 from pyspark.sql import DataFrame
@@ -56,7 +56,7 @@ def recommend_unseen(
 ) -> DataFrame:
     """For listed users, the best listed movies that they have not rated, with their titles."""
     titles = Lookup(movie_titles(movies), "movie_id")
-    lists = recommend(model.for_users(users).for_movies(titles.table), k, seen_pairs(ratings))
+    lists = recommend(model.for_users(users).for_movies(titles.table), k, ratings)
     return titles.join(lists).select("user_id", "place", "movie_id", "title", "score")
 
 
@@ -87,13 +87,15 @@ def _popular_at_age(history: DataFrame, users: DataFrame, served: DataFrame, k:
     liked = pools.join(history.where("liked")).groupBy("pool", "movie_id").count()
     anything = distinct_ids(history, "movie_id").withColumns({"pool": F.lit("all"), "count": F.lit(0)})
     movies = liked.unionByName(anything).withColumn("features", F.array(F.col("count").cast("double")))
-    newcomers = pools.table.join(served, "user_id", "left_anti").select(
+    newcomers = Lookup(pools.table.join(served, "user_id", "left_anti"), "user_id")
+    seekers = newcomers.table.select(
         "user_id",
         F.explode(F.array("pool", F.lit("all"))).alias("pool"),
         F.array(F.lit(1.0)).alias("features"),
     )
+    seen = newcomers.join(history, "left_semi")
     offers = best_matches(
-        newcomers, movies, k, query="user_id", item="movie_id", excluded=history, within=["pool"]
+        seekers, movies, k, query="user_id", item="movie_id", excluded=seen, within=["pool"]
     )
     best_offers = offers.groupBy(*PAIR).agg(F.max("score").alias("score"))
     return top_per_group(best_offers, ["user_id"], [F.desc("score"), "movie_id"], k)

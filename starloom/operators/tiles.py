@@ -50,9 +50,3 @@ def as_matrix(arrays: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A non-empty column of equally long arrays as a matrix of doubles."""
     values = pc.list_flatten(arrays).to_numpy(zero_copy_only=False)
     return values.astype(np.float64).reshape(len(arrays), -1)
-
-
-def find_sorted(known: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The positions of ``wanted`` in the sorted, non-empty ``known``, and which ones are there."""
-    positions = np.minimum(np.searchsorted(known, wanted), len(known) - 1)
-    return positions, known[positions] == wanted

@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from starloom.jobs.recommend import publish_lists, recommend_movies
 from starloom.operators import presentation, recommend
 from starloom.operators.shortlist import approx_recommend
-from starloom.operators.votes import seen_pairs
 from starloom.plans.common import SERVING_RUN, cleaned_folder, serving_model
 from starloom.sources import files
 from starloom.sources.dataset import Dataset, table_path
@@ -60,20 +59,20 @@ def recommend_per_genre(spark: SparkSession, data_dir: str) -> DataFrame:
 def audience_per_movie(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whom to tell about each movie: the ten listed users who would like it most but lack it."""
     data, model = Dataset(spark, data_dir), serving_model(spark, data_dir)
-    return recommend.audiences(model.for_users(data.users), seen=seen_pairs(data.ratings))
+    return recommend.audiences(model.for_users(data.users), seen=data.ratings)
 
 
 def explain_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's ten best unseen movies, each with the liked movie that it is closest to."""
     data, model = Dataset(spark, data_dir), serving_model(spark, data_dir)
-    lists = recommend.recommend(model, seen=seen_pairs(data.ratings))
+    lists = recommend.recommend(model, seen=data.ratings)
     return presentation.explain(lists, data.ratings, model.movies)
 
 
 def diversify_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten of each user's fifty best unseen movies, picked to spread over genres."""
     data, model = Dataset(spark, data_dir), serving_model(spark, data_dir)
-    candidates = recommend.recommend(model, _DIVERSITY_POOL, seen_pairs(data.ratings))
+    candidates = recommend.recommend(model, _DIVERSITY_POOL, seen=data.ratings)
     return presentation.diversify(candidates, data.movies)
 
 

@@ -7,7 +7,7 @@ from starloom.functions.ratings import has_ids
 from starloom.operators.factors import FactorModel
 from starloom.operators.recommend import LIST_LENGTH, recommend
 from starloom.operators.skew import Lookup
-from starloom.operators.votes import PAIR, seen_pairs
+from starloom.operators.votes import PAIR
 from starloom.sources.delimited import RATING_FIELDS, with_fields
 from starloom.sources.versioned import AppendTable, KeyedTable
 from starloom.streaming.job import StreamJob
@@ -47,7 +47,7 @@ class FreshRecommendations(StreamJob):
         arriving = self.seen.append(batch.distinct(), batch_id)
         active = Lookup(self.model.for_users(arriving).users, "user_id")
         history = self.ratings.select(*PAIR).union(self.seen.read(before=batch_id + 1))
-        seen = seen_pairs(active.join(history, "left_semi"))
+        seen = active.join(history, "left_semi")
 
         entry = F.struct("place", "movie_id", "score")
         lists = (

@@ -13,7 +13,7 @@ from starloom.operators.clusters import taste_clusters
 from starloom.operators.neighbors import neighbor_recommendations
 from starloom.operators.recommend import recommend
 from starloom.operators.splitting import Split
-from starloom.operators.votes import PAIR, liked_pairs, seen_pairs
+from starloom.operators.votes import PAIR, liked_pairs
 from starloom.plans import models
 from starloom.plans.common import serving_model
 from starloom.plans.common_sql import SEEN, VOTES
@@ -119,5 +119,5 @@ def test_the_blend_finds_more_untouched_likes_than_either_source(spark, medium_d
         return lists.join(liked_pairs(untouched), PAIR).count()
 
     blended = hits(reranking.rerank(source.candidates(known), weights))
-    assert blended > hits(recommend(model, seen=seen_pairs(known)))
+    assert blended > hits(recommend(model, seen=known))
     assert blended > hits(neighbor_recommendations(known))
