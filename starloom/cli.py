@@ -1,4 +1,4 @@
-"""The command line: one subcommand per batch job, and ``query`` for the named queries.
+"""The command line: one subcommand per job, and ``query`` for the named queries.
 
 A job's options are the parameters of its function, so the two cannot drift apart.
 """
@@ -10,12 +10,11 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
-from starloom.jobs import ingest, recommend, reports, split, tuning, workflow
+from starloom.jobs import ingest, loads, model_store, recommend, reports, split, tuning, workflow
 from starloom.plans.registry import named_queries
 from starloom.session import build_session
-from starloom.sources.tables import publish
-
-_OPTION_TYPES = {str: str, str | None: str, int: int, float: float}
+from starloom.sources.tables import FILE_FORMATS, publish
+from starloom.streaming import service
 
 
 def run_query(
@@ -34,7 +33,7 @@ def run_query(
         publish(result, output_path, file_format, header)
 
 
-JOBS: dict[str, Callable] = {
+COMMANDS: dict[str, Callable] = {
     "ingest": ingest.ingest,
     "join": reports.join,
     "movie-averages": reports.movie_averages,
@@ -42,12 +41,24 @@ JOBS: dict[str, Callable] = {
     "split": split.split_ratings,
     "train": tuning.train,
     "recommend": recommend.recommend_movies,
-    "publish-lists": recommend.publish_lists,
-    "run-reports": workflow.run_reports,
     "run-all": workflow.run_all,
+    "run-reports": workflow.run_reports,
+    "publish-lists": recommend.publish_lists,
+    "import-model": model_store.import_model,
+    "create-warehouse": loads.create_warehouse,
+    "load": loads.load_delivery,
+    "follow": service.follow,
     "query": run_query,
 }
 
+_OPTION_TYPES = {str: str, str | None: str, int: int, float: float}
+_CHOICES = {
+    "name": named_queries(),
+    "job": service.STREAM_JOBS,
+    "method": split.METHODS,
+    "file_format": FILE_FORMATS,
+}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name."""
@@ -59,14 +70,15 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("starloom").setLevel(logging.INFO)
-    JOBS[command](build_session(f"starloom {command}"), **options)
+    COMMANDS[command](build_session(f"starloom {command}"), **options)
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """The parser of all subcommands; the help of each is its job's docstring."""
     parser = argparse.ArgumentParser("starloom", description="Rating analytics on Apache Spark.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
-    for name, job in JOBS.items():
-        command = commands.add_parser(name, help=_summary(job), description=inspect.getdoc(job))
+    for name, job in COMMANDS.items():
+        command = commands.add_parser(name, help=_summary(job), description=_description(job))
         for parameter in inspect.signature(job).parameters.values():
             _add_option(command, parameter)
     commands.add_parser("queries", help="List the named queries.")
@@ -76,7 +88,6 @@ def build_parser() -> argparse.ArgumentParser:
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     """Offer a parameter as an option if its type can be written on a command line."""
     flag = "--" + parameter.name.replace("_", "-")
-    choices = {"name": named_queries(), "method": split.METHODS, "file_format": ("csv", "parquet")}
     required = parameter.default is parameter.empty
     if parameter.annotation is bool:
         command.add_argument(flag, action="store_true")
@@ -86,11 +97,15 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
             type=_OPTION_TYPES[parameter.annotation],
             required=required,
             default=parameter.default,
-            choices=choices.get(parameter.name),
-            metavar=parameter.name.upper(),
+            choices=_CHOICES.get(parameter.name),
+            metavar="QUERY" if parameter.name == "name" else None,
             help=None if required or parameter.default is None else "default: %(default)s",
         )
 
 
+def _description(function: Callable) -> str:
+    return inspect.getdoc(function).replace("``", "")
+
+
 def _summary(function: Callable) -> str:
-    return inspect.getdoc(function).splitlines()[0].replace("``", "")
+    return _description(function).splitlines()[0]

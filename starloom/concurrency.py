@@ -21,3 +21,8 @@ def map_concurrently(
     with ThreadPoolExecutor(threads) as pool:
         pending = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in pending]
+
+
+def run_concurrently(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+    """Call all ``actions`` at once and return their results in order."""
+    return map_concurrently(spark, lambda action: action(), actions, len(actions))

@@ -13,7 +13,7 @@ def ratio(numerator: Column | str, denominator: Column | str) -> Column:
 
 
 def rounded_mean(total: Column, count: Column, digits: int = 0) -> Column:
-    """``total / count`` of two integers, rounded half away from zero; null if ``count`` is zero.
+    """``total / count`` of two integers, rounded half away from zero; null if ``count`` is 0.
 
     The rounding is done on integers, because a double cannot tell whether a mean lies exactly on
     a half such as 1.005.
@@ -49,6 +49,11 @@ def mae(error: Column) -> Column:
     return F.avg(F.abs(error))
 
 
+def numbers_below(limit: Column | int) -> Column:
+    """Generator: one copy of the row for each number from 0 to ``limit - 1``; ``limit`` is >= 1."""
+    return F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(limit) - 1))
+
+
 def hash_bucket(buckets: Column | int, *columns: Column | str) -> Column:
     """A number from 0 to ``buckets - 1`` that depends only on the values of ``columns``."""
     return F.pmod(F.xxhash64(*columns), buckets)

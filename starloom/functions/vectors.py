@@ -38,6 +38,11 @@ def subtract(left: Column | str, right: Column | str) -> Column:
     return F.zip_with(left, right, lambda x, y: x.cast("double") - y)
 
 
+def longest(vector: str) -> Column:
+    """Aggregate: the greatest number of elements, 0 without rows."""
+    return F.coalesce(F.max(F.size(vector)), F.lit(0))
+
+
 def mean_vector(vector: str, length: int) -> Column:
     """Aggregate: the mean, element by element."""
     means = ", ".join(f"avg({vector}[{i}])" for i in range(length))

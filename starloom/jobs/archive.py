@@ -1,6 +1,7 @@
 """The archive of ratings: one folder per month, each distinct dated rating once."""
 
-import datetime
+import secrets
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,25 +9,13 @@ from pyspark.sql import functions as F
 from starloom.functions.dates import month_of
 from starloom.functions.numbers import or_zero
 from starloom.functions.ratings import is_dated
-from starloom.operators.votes import rating_totals
-from starloom.sources import schemas
+from starloom.operators.votes import PAIR, rating_totals
+from starloom.sources import files, schemas
 from starloom.sources.scratch import stage, stage_measured
-from starloom.sources.tables import read_parquet
+from starloom.sources.tables import small_table
 
 MONTH = "month_start"
-
-
-def by_month(ratings: DataFrame) -> DataFrame:
-    """The distinct dated ratings with the month that they were given in."""
-    return ratings.where(is_dated()).distinct().withColumn(MONTH, month_of("rated_at"))
-
-
-def not_yet_stored(ratings: DataFrame, stored: DataFrame) -> DataFrame:
-    """``by_month`` without the rows in ``stored``, of which only the months concerned are read."""
-    arriving, measured = stage_measured(by_month(ratings), months=F.collect_set(F.unix_date(MONTH)))
-    epoch = datetime.date(1970, 1, 1)
-    months = [epoch + datetime.timedelta(days) for days in measured["months"]]
-    return arriving.join(stored.where(F.col(MONTH).isin(months)), arriving.columns, "left_anti")
+_SCHEMA = f"{schemas.RATINGS}, {MONTH} date"
 
 
 class MonthlyArchive:
@@ -38,19 +27,27 @@ class MonthlyArchive:
 
     def create(self, ratings: DataFrame) -> None:
         """Start the archive from these ratings, replacing an earlier one."""
-        self._write(by_month(ratings), "overwrite")
+        self._write(_by_month(ratings), "overwrite")
 
     def add(self, ratings: DataFrame) -> DataFrame:
         """Append the ratings that the archive lacks, and return them.
 
-        Adding the same ratings again, in full or after a stop, appends only what is still missing.
+        Only the months concerned are read. Adding the same ratings again, in full or after a stop,
+        appends only what is still missing.
         """
-        added = stage(not_yet_stored(ratings, self.read()))
+        months = F.collect_set(F.col(MONTH).cast("string"))
+        arriving, measured = stage_measured(_by_month(ratings), months=months)
+        added = stage(arriving.join(self.read(measured["months"]), arriving.columns, "left_anti"))
         self._write(added, "append")
         return added
 
-    def read(self) -> DataFrame:
-        return read_parquet(self.spark, self.folder, f"{schemas.RATINGS}, {MONTH} date")
+    def read(self, months: Collection[str] | None = None) -> DataFrame:
+        """The stored ratings of all months, or of those that start on the given 'YYYY-MM-DD'."""
+        stored = files.matching(self.spark, files.join(self.folder, f"{MONTH}=*"))
+        paths = [path for path in stored if months is None or path.rpartition("=")[2] in months]
+        if not paths:
+            return small_table(self.spark, [], _SCHEMA)
+        return self.spark.read.schema(_SCHEMA).option("basePath", self.folder).parquet(*paths)
 
     def growth(self, added: DataFrame) -> DataFrame:
         """Every month's rows before and after the load that returned ``added``."""
@@ -69,4 +66,13 @@ class MonthlyArchive:
 
     def _write(self, rows: DataFrame, mode: str) -> None:
         # Rebalancing gives a small month one file and cuts a large one into several.
-        rows.hint("rebalance", MONTH).write.mode(mode).partitionBy(MONTH).parquet(self.folder)
+        writer = rows.hint("rebalance", MONTH).write.mode(mode).partitionBy(MONTH)
+        # An application that is killed leaves its finished tasks' files in a work folder named by
+        # this id. Under the default id the next append would commit them along with its own.
+        writer = writer.option("mapreduce.job.application.attempt.id", 1 + secrets.randbits(30))
+        writer.parquet(self.folder)
+
+
+def _by_month(ratings: DataFrame) -> DataFrame:
+    dated = ratings.where(is_dated()).select(*PAIR, "rating", "rated_at")
+    return dated.distinct().withColumn(MONTH, month_of("rated_at"))

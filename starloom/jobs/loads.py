@@ -4,104 +4,106 @@ Every load has an id. Loading an id again does nothing, and a load that is stopp
 the table as it was, so a scheduler can simply retry.
 """
 
+from abc import ABC, abstractmethod
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.functions.numbers import rounded_mean
+from starloom.concurrency import run_concurrently
+from starloom.functions.numbers import rounded_mean, total_of
+from starloom.jobs.archive import MonthlyArchive
+from starloom.jobs.ingest import raw_file_path
 from starloom.operators import merging
 from starloom.operators.catalog import clean_movies
 from starloom.operators.votes import current_votes, rating_totals
-from starloom.sources import delimited, schemas
+from starloom.sources import delimited, files, schemas
+from starloom.sources.dataset import Dataset
 from starloom.sources.scratch import checkpoint
-from starloom.sources.versioned import SnapshotTable
+from starloom.sources.snapshots import SnapshotTable
 
 _FIRST_LOAD = "initial"
 
 
-def _as_kept(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("outcome", F.lit("kept"))
-
+class _LoadedTable(ABC):
+    """A table that starts from typed rows and then takes in raw lines."""
 
-class CurrentRatings:
-    """One rating per user and movie, with the ``outcome`` of the last merge for each."""
+    schema: str
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.table = SnapshotTable(spark, folder, f"{schemas.RATINGS}, outcome string")
+        self.table = SnapshotTable(spark, folder, self.schema)
 
-    def create(self, ratings: DataFrame) -> None:
-        self.table.apply(_FIRST_LOAD, lambda _: _as_kept(current_votes(ratings)))
+    def create(self, rows: DataFrame) -> None:
+        """Start the table from stored rows, unless it has been started."""
+        if not self.table.snapshots():
+            self.table.apply(_FIRST_LOAD, lambda _: self._initial(rows))
 
-    def merge(self, lines: DataFrame, load_id: str) -> None:
-        delivered = delimited.parse_lines(lines, delimited.RATING_FIELDS)
-        self.table.apply(load_id, lambda rows: merging.merge_votes(rows.drop("outcome"), delivered))
+    def merge(self, lines: DataFrame, load_id: str) -> bool:
+        """Load the lines unless this id was loaded before; return whether they were loaded."""
+        return self.table.apply(f"load-{load_id}", lambda stored: self._merged(stored, lines))
 
     def read(self) -> DataFrame:
         return self.table.read()
 
+    @abstractmethod
+    def _initial(self, rows: DataFrame) -> DataFrame: ...
 
-class Catalog:
-    """The cleaned catalog, with the ``outcome`` of the last merge for each row."""
+    @abstractmethod
+    def _merged(self, stored: DataFrame, lines: DataFrame) -> DataFrame: ...
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.table = SnapshotTable(spark, folder, f"{schemas.CLEAN_MOVIES}, outcome string")
 
-    def create(self, movies: DataFrame) -> None:
-        self.table.apply(_FIRST_LOAD, lambda _: _as_kept(clean_movies(movies, keep_missing=True)))
+class CurrentRatings(_LoadedTable):
+    """One rating per user and movie, with the ``outcome`` of the last merge for each."""
 
-    def merge(self, lines: DataFrame, load_id: str) -> None:
-        def merged(rows: DataFrame) -> DataFrame:
-            delivered = checkpoint(merging.last_line_per_id(lines, delimited.MOVIE_FIELDS))
-            return merging.merge_catalog(rows.drop("outcome"), delivered)
+    schema = f"{schemas.RATINGS}, outcome string"
 
-        self.table.apply(load_id, merged)
+    def _initial(self, rows: DataFrame) -> DataFrame:
+        return merging.as_kept(current_votes(rows))
 
-    def read(self) -> DataFrame:
-        """The genre rows. The table also remembers the movies that have none."""
-        return self.table.read().where(F.isnotnull("genres"))
+    def _merged(self, stored: DataFrame, lines: DataFrame) -> DataFrame:
+        delivered = delimited.parse_lines(lines, delimited.RATING_FIELDS)
+        return merging.merge_votes(stored.drop("outcome"), delivered)
 
 
-class Profiles:
-    """The users table, with the ``outcome`` of the last merge for each row."""
+class Catalog(_LoadedTable):
+    """The cleaned catalog, with the ``outcome`` of the last merge for each row."""
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.table = SnapshotTable(spark, folder, f"{schemas.USERS}, outcome string")
+    schema = f"{schemas.CLEAN_MOVIES}, outcome string"
 
-    def create(self, users: DataFrame) -> None:
-        self.table.apply(_FIRST_LOAD, lambda _: _as_kept(users))
+    def read(self) -> DataFrame:
+        """The genre rows. The table also remembers the movies that have none."""
+        return self.table.read().where(F.isnotnull("genres"))
 
-    def merge(self, lines: DataFrame, load_id: str) -> None:
-        delivered = merging.last_line_per_id(lines, delimited.USER_FIELDS)
-        self.table.apply(load_id, lambda rows: merging.merge_profiles(rows.drop("outcome"), delivered))
+    def _initial(self, rows: DataFrame) -> DataFrame:
+        return merging.as_kept(clean_movies(rows, keep_missing=True))
 
-    def read(self) -> DataFrame:
-        return self.table.read()
+    def _merged(self, stored: DataFrame, lines: DataFrame) -> DataFrame:
+        delivered = checkpoint(merging.last_line_per_id(lines, delimited.MOVIE_FIELDS))
+        return merging.merge_catalog(stored.drop("outcome"), delivered)
 
 
-class MovieTotals:
-    """The count and sum of each movie's ratings. A load adds to them and reads no old rating."""
+class Profiles(_LoadedTable):
+    """The users table, with the ``outcome`` of the last merge for each row."""
 
-    _AMOUNTS = ("n_initial", "initial_sum", "n_ratings", "rating_sum")
+    schema = f"{schemas.USERS}, outcome string"
 
-    def __init__(self, spark: SparkSession, folder: str):
-        schema = ", ".join(f"{name} bigint" for name in ("movie_id", *self._AMOUNTS))
-        self.table = SnapshotTable(spark, folder, schema)
+    def _initial(self, rows: DataFrame) -> DataFrame:
+        return merging.as_kept(rows)
 
-    def create(self, ratings: DataFrame) -> None:
-        initial = {"n_initial": F.col("n_ratings"), "initial_sum": F.col("rating_sum")}
-        self.table.apply(_FIRST_LOAD, lambda _: self._totals(ratings).withColumns(initial))
+    def _merged(self, stored: DataFrame, lines: DataFrame) -> DataFrame:
+        delivered = merging.last_line_per_id(lines, delimited.USER_FIELDS)
+        return merging.merge_profiles(stored.drop("outcome"), delivered)
 
-    def add(self, lines: DataFrame, load_id: str) -> None:
-        added = self._totals(delimited.parse_lines(lines, delimited.RATING_FIELDS))
 
-        def summed(rows: DataFrame) -> DataFrame:
-            both = rows.unionByName(added, allowMissingColumns=True).fillna(0)
-            return both.groupBy("movie_id").agg(*[F.sum(name).alias(name) for name in self._AMOUNTS])
+class MovieTotals(_LoadedTable):
+    """The count and sum of each movie's ratings. A load adds to them and reads no old rating."""
 
-        self.table.apply(load_id, summed)
+    schema = (
+        "movie_id bigint, n_initial bigint, initial_sum bigint, n_ratings bigint, rating_sum bigint"
+    )
 
     def averages(self) -> DataFrame:
         """Each movie's totals, and its mean in whole stars when the table was created and now."""
-        return self.table.read().select(
+        return self.read().select(
             "movie_id",
             (F.col("n_ratings") - F.col("n_initial")).alias("n_added"),
             "n_ratings",
@@ -110,6 +112,61 @@ class MovieTotals:
             rounded_mean(F.col("rating_sum"), F.col("n_ratings")).alias("rating_average"),
         )
 
+    def _initial(self, rows: DataFrame) -> DataFrame:
+        initial = {"n_initial": F.col("n_ratings"), "initial_sum": F.col("rating_sum")}
+        return self._totals(rows).withColumns(initial)
+
+    def _merged(self, stored: DataFrame, lines: DataFrame) -> DataFrame:
+        added = self._totals(delimited.parse_lines(lines, delimited.RATING_FIELDS))
+        sums = [total_of(name).alias(name) for name in stored.columns if name != "movie_id"]
+        return stored.unionByName(added, allowMissingColumns=True).groupBy("movie_id").agg(*sums)
+
     @staticmethod
     def _totals(ratings: DataFrame) -> DataFrame:
         return rating_totals(ratings.dropna(subset=["movie_id", "rating"]), "movie_id")
+
+
+class Warehouse:
+    """All tables that a delivery updates, each in a subfolder of one folder."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.current_ratings = CurrentRatings(spark, files.join(folder, "current_ratings"))
+        self.movie_totals = MovieTotals(spark, files.join(folder, "movie_totals"))
+        self.archive = MonthlyArchive(spark, files.join(folder, "archive"))
+        self.catalog = Catalog(spark, files.join(folder, "catalog"))
+        self.profiles = Profiles(spark, files.join(folder, "profiles"))
+
+
+def create_warehouse(spark: SparkSession, data_dir: str, warehouse_folder: str) -> None:
+    """Start the tables that deliveries are loaded into from a dataset's stored tables."""
+    data, warehouse = Dataset(spark, data_dir), Warehouse(spark, warehouse_folder)
+    run_concurrently(
+        spark,
+        lambda: warehouse.current_ratings.create(data.ratings),
+        lambda: warehouse.movie_totals.create(data.ratings),
+        lambda: warehouse.archive.add(data.ratings),
+        lambda: warehouse.catalog.create(data.movies),
+        lambda: warehouse.profiles.create(data.users),
+    )
+
+
+def load_delivery(
+    spark: SparkSession,
+    raw_folder: str,
+    warehouse_folder: str,
+    load_id: str,
+    encoding: str = "UTF-8",
+) -> None:
+    """Merge the three raw files of a delivery into the warehouse. A retry counts nothing twice."""
+    warehouse = Warehouse(spark, warehouse_folder)
+    ratings = delimited.read_lines(spark, raw_file_path(raw_folder, "ratings"), encoding)
+    movies = delimited.read_numbered_lines(spark, raw_file_path(raw_folder, "movies"), encoding)
+    users = delimited.read_numbered_lines(spark, raw_file_path(raw_folder, "users"), encoding)
+    run_concurrently(
+        spark,
+        lambda: warehouse.current_ratings.merge(ratings, load_id),
+        lambda: warehouse.movie_totals.merge(ratings, load_id),
+        lambda: warehouse.archive.add(delimited.parse_lines(ratings, delimited.RATING_FIELDS)),
+        lambda: warehouse.catalog.merge(movies, load_id),
+        lambda: warehouse.profiles.merge(users, load_id),
+    )

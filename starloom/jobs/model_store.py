@@ -3,6 +3,7 @@
     user_factors.parquet/run_id=RUN/    the vectors of each run
     movie_factors.parquet/run_id=RUN/
     searches/SEARCH/                    the log of each parameter search
+    selections/, challenges/            the logs of later comparisons between runs
     best_run_id.txt                     the run that was last handed on
 
 The two factor tables may also be plain tables with a ``run_id`` column. Such a store is read-only.
@@ -11,6 +12,8 @@ The two factor tables may also be plain tables with a ``run_id`` column. Such a
 import uuid
 from dataclasses import dataclass
 
+from pyspark.ml import PipelineModel
+from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,8 +55,7 @@ class ModelStore:
             sides = [table.where(F.col("run_id") == run_id) for table in tables]
         else:
             folders = {kind: self._run_folder(kind, run_id) for kind in _SCHEMAS}
-            markers = [files.join(folder, "_SUCCESS") for folder in folders.values()]
-            if not all(files.exists(self.spark, marker) for marker in markers):
+            if not all(files.is_finished_table(self.spark, path) for path in folders.values()):
                 raise LookupError(f"{self.folder} holds no finished model {run_id!r}")
             sides = [self._read(kind, folder) for kind, folder in folders.items()]
         return FactorModel(*[side.drop("run_id") for side in sides])
@@ -73,14 +75,14 @@ class ModelStore:
 
     def hand_on(self, run_id: str) -> None:
         """Name the run that the next job should use."""
-        files.write_line(self.spark, self._hand_off_file(), run_id)
+        files.write_text(self.spark, self._hand_off_file(), run_id)
 
     def best_run_id(self) -> str:
         """The run that was last handed on."""
-        run_id = files.read_line(self.spark, self._hand_off_file())
+        run_id = files.read_text(self.spark, self._hand_off_file())
         if run_id is None:
             raise LookupError(f"no run has been handed on in {self.folder}")
-        return run_id
+        return run_id.strip()
 
     def _is_read_only(self) -> bool:
         table = self._table("user")
@@ -98,3 +100,20 @@ class ModelStore:
 
     def _read(self, kind: str, path: str) -> DataFrame:
         return read_parquet(self.spark, path, _SCHEMAS[kind])
+
+
+def import_model(spark: SparkSession, mllib_path: str, model_folder: str, run_id: str) -> None:
+    """Save under a run id a model that MLlib wrote: an ALS model, or a pipeline with one in it."""
+    if files.matching(spark, files.join(mllib_path, "stages")):
+        stages = PipelineModel.load(mllib_path).stages
+        fitted = next((stage for stage in stages if isinstance(stage, ALSModel)), None)
+        if fitted is None:
+            raise ValueError(f"{mllib_path} holds no ALS model")
+    else:
+        fitted = ALSModel.load(mllib_path)
+    entity_id = F.col("id").cast("bigint")
+    model = FactorModel(
+        fitted.userFactors.select(entity_id.alias("user_id"), "features"),
+        fitted.itemFactors.select(entity_id.alias("movie_id"), "features"),
+    )
+    ModelStore(spark, model_folder).save(model, run_id)

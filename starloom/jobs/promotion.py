@@ -11,7 +11,7 @@ from starloom.jobs.model_store import ModelStore, new_run_id
 from starloom.operators.als import AlsParams, fit_als
 from starloom.operators.evaluation import compare_runs
 from starloom.operators.factors import FactorModel
-from starloom.operators.least_squares import fold_in_users
+from starloom.operators.least_squares import fold_in
 from starloom.operators.splitting import Split
 from starloom.sources import files
 from starloom.sources.scratch import checkpoint
@@ -74,17 +74,26 @@ def retrain_and_promote(
     challenge = Challenge(n_scorable, n_compared, stored_rmse, new_rmse, promoted)
 
     record = {"run_id": run_id, "serving_run_id": serving_run_id, **challenge._asdict()}
-    files.write_record(output.spark, files.join(output.folder, "challenges", f"{run_id}.json"), record)
+    record_path = files.join(output.folder, "challenges", f"{run_id}.json")
+    files.write_record(output.spark, record_path, record)
     output.hand_on(run_id if promoted else serving_run_id)
     log.info("%s", record)
     return challenge
 
 
 def add_new_users(
-    model: FactorModel, ratings: DataFrame, output: ModelStore, run_id: str, reg_param: float = 0.1
+    model: FactorModel, ratings: DataFrame, output: ModelStore, run_id: str
 ) -> DataFrame:
     """Save ``model`` as ``run_id`` with vectors for the raters it lacks, and return those."""
-    added = checkpoint(fold_in_users(model, ratings, reg_param))
-    users = model.users.unionByName(added.select("user_id", "features"))
-    output.save(FactorModel(users, model.movies), run_id)
+    added = checkpoint(fold_in(model.users, model.movie_lookup, ratings))
+    output.save(FactorModel(model.users.unionByName(added.drop("n_ratings")), model.movies), run_id)
+    return added
+
+
+def add_new_movies(
+    model: FactorModel, ratings: DataFrame, output: ModelStore, run_id: str
+) -> DataFrame:
+    """Save ``model`` as ``run_id`` with vectors for the rated movies it lacks, and return those."""
+    added = checkpoint(fold_in(model.movies, model.user_lookup, ratings))
+    output.save(FactorModel(model.users, model.movies.unionByName(added.drop("n_ratings"))), run_id)
     return added

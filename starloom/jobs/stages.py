@@ -7,49 +7,49 @@ from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
+from starloom.concurrency import map_concurrently
 from starloom.sources import files
 
 log = logging.getLogger(__name__)
 
 
 class Stage(NamedTuple):
-    """A call of a job that replaces its own output, and the stages whose output it reads."""
+    """A call of a job that replaces its own output, and the stages that follow from it."""
 
     name: str
     job: Callable[..., object]
     arguments: Mapping[str, object]
-    needs: Sequence[str] = ()
+    then: Sequence["Stage"] = ()
+
+    def names(self) -> list[str]:
+        """The name of this stage and of all that follow from it."""
+        return [self.name, *[name for stage in self.then for name in stage.names()]]
 
 
 def run_stages(
     spark: SparkSession,
-    stages: Sequence[Stage],
-    state_folder: str,
+    first: Stage,
+    receipts_folder: str,
     resume: bool = False,
     stop_after: str | None = None,
 ) -> list[str]:
-    """Run the stages in the given order and return the names of those that ran.
+    """Run a stage and then, side by side, those that follow; return the names of all that ran.
 
-    A finished stage leaves a receipt with its arguments and the versions of the outputs it read.
+    A finished stage leaves a receipt with its arguments and the version of the output it built on.
     With ``resume``, a stage whose receipt still matches is skipped. The receipt is withdrawn before
     a stage starts, so output that was written only in part is never taken for finished.
 
-    A failure stops the stages that depend on it but no others, and is raised at the end.
+    A failure stops the stages that follow from it but no others, and is raised at the end. The
+    stages that follow from ``stop_after`` are left for a later run.
     """
-    names = [stage.name for stage in stages]
-    if stop_after is not None:
-        if stop_after not in names:
-            raise ValueError(f"unknown stage {stop_after!r}; use one of {', '.join(names)}")
-        stages = stages[: names.index(stop_after) + 1]
+    if stop_after is not None and stop_after not in first.names():
+        raise ValueError(f"unknown stage {stop_after!r}; use one of {', '.join(first.names())}")
+    ran: set[str] = set()
+    failures: dict[str, Exception] = {}
 
-    versions: dict[str, str] = {}
-    ran, failures = [], {}
-    for stage in stages:
-        if not all(need in versions for need in stage.needs):
-            log.warning("stage %s not run: an earlier stage failed", stage.name)
-            continue
-        inputs = [repr(stage.arguments), *[versions[need] for need in stage.needs]]
-        receipt_path = files.join(state_folder, f"{stage.name}.json")
+    def run(stage: Stage, built_on: str | None) -> None:
+        inputs = {"arguments": repr(stage.arguments), "built_on": built_on}
+        receipt_path = files.join(receipts_folder, f"{stage.name}.json")
         receipt = files.read_record(spark, receipt_path) if resume else None
         if not receipt or receipt["inputs"] != inputs:
             files.write_record(spark, receipt_path, {})
@@ -58,12 +58,15 @@ def run_stages(
             except Exception as failure:
                 log.error("stage %s failed: %s", stage.name, failure)
                 failures[stage.name] = failure
-                continue
+                return
             receipt = {"version": uuid.uuid4().hex, "inputs": inputs}
             files.write_record(spark, receipt_path, receipt)
-            ran.append(stage.name)
-        versions[stage.name] = receipt["version"]
+            ran.add(stage.name)
+        log.info("stage %s %s", stage.name, "finished" if stage.name in ran else "is up to date")
+        if stage.name != stop_after:
+            map_concurrently(spark, lambda later: run(later, receipt["version"]), stage.then)
 
+    run(first, None)
     if failures:
         raise ExceptionGroup(f"failed stages: {', '.join(failures)}", list(failures.values()))
-    return ran
+    return [name for name in first.names() if name in ran]

@@ -51,11 +51,13 @@ def run_all(
 ) -> list[str]:
     """Run all seven jobs; with resume, only those that an earlier run did not finish."""
     out = Outputs.under(output_folder)
-    stages = [
-        *_report_stages(raw_folder, out, encoding, ["ratings", "movies", "users"]),
-        *_model_stages(out, list_length),
-    ]
-    return run_stages(spark, stages, out.receipts, resume, stop_after)
+    first = Stage(
+        "ingest",
+        ingest,
+        dict(raw_folder=raw_folder, output_folder=out.cleaned, encoding=encoding),
+        then=[_report_stages(out), _model_stages(out, list_length)],
+    )
+    return run_stages(spark, first, out.receipts, resume, stop_after)
 
 
 def run_reports(
@@ -68,58 +70,44 @@ def run_reports(
 ) -> list[str]:
     """Run only the jobs that lead to the two reports. They need no users file."""
     out = Outputs.under(output_folder)
-    stages = _report_stages(raw_folder, out, encoding, ["ratings", "movies"])
-    return run_stages(spark, stages, out.receipts, resume, stop_after)
-
-
-def _report_stages(raw_folder: str, out: Outputs, encoding: str, names: Sequence[str]) -> list[Stage]:
-    return [
-        Stage(
-            "ingest",
-            ingest,
-            dict(raw_folder=raw_folder, output_folder=out.cleaned, encoding=encoding, names=names),
-        ),
-        Stage(
-            "join",
-            reports.join,
-            dict(cleaned_folder=out.cleaned, output_folder=out.joined),
-            needs=["ingest"],
-        ),
-        Stage(
-            "movie-averages",
-            reports.movie_averages,
-            dict(joined_folder=out.joined, output_path=out.movie_averages),
-            needs=["join"],
-        ),
-        Stage(
-            "genre-popularity",
-            reports.genre_popularity,
-            dict(joined_folder=out.joined, output_path=out.genre_popularity),
-            needs=["join"],
+    names = ["ratings", "movies"]
+    first = Stage(
+        "ingest",
+        ingest,
+        dict(raw_folder=raw_folder, output_folder=out.cleaned, encoding=encoding, names=names),
+        then=[_report_stages(out)],
+    )
+    return run_stages(spark, first, out.receipts, resume, stop_after)
+
+
+def _report_stages(out: Outputs) -> Stage:
+    averages = Stage(
+        "movie-averages",
+        reports.movie_averages,
+        dict(joined_folder=out.joined, output_path=out.movie_averages),
+    )
+    genres = Stage(
+        "genre-popularity",
+        reports.genre_popularity,
+        dict(joined_folder=out.joined, output_path=out.genre_popularity),
+    )
+    folders = dict(cleaned_folder=out.cleaned, output_folder=out.joined)
+    return Stage("join", reports.join, folders, then=[averages, genres])
+
+
+def _model_stages(out: Outputs, list_length: int) -> Stage:
+    recommending = Stage(
+        "recommend",
+        recommend_movies,
+        dict(
+            model_folder=out.models,
+            users_path=table_path(out.cleaned, "users"),
+            movies_path=table_path(out.cleaned, "movies"),
+            output_path=out.recommendations,
+            list_length=list_length,
         ),
-    ]
-
-
-def _model_stages(out: Outputs, list_length: int) -> list[Stage]:
+    )
     subsets = dict(train_path=out.train, validation_path=out.validation)
-    return [
-        Stage(
-            "split",
-            split_ratings,
-            dict(ratings_path=table_path(out.cleaned, "ratings"), **subsets),
-            needs=["ingest"],
-        ),
-        Stage("train", train, dict(model_folder=out.models, **subsets), needs=["split"]),
-        Stage(
-            "recommend",
-            recommend_movies,
-            dict(
-                model_folder=out.models,
-                users_path=table_path(out.cleaned, "users"),
-                movies_path=table_path(out.cleaned, "movies"),
-                output_path=out.recommendations,
-                list_length=list_length,
-            ),
-            needs=["ingest", "train"],
-        ),
-    ]
+    training = Stage("train", train, dict(model_folder=out.models, **subsets), then=[recommending])
+    paths = dict(ratings_path=table_path(out.cleaned, "ratings"), **subsets)
+    return Stage("split", split_ratings, paths, then=[training])

@@ -1 +1,13 @@
-"""Operators take DataFrames and return DataFrames. They write nothing but scratch data."""
+"""Operators take DataFrames and return DataFrames. They write nothing but scratch data.
+
+Tidy views        catalog, votes, merging, quality
+Reports           popularity, movie_reports, genres, activity, trends, as_of
+Factor models     splitting, als, least_squares, factors
+Judging models    evaluation, segments, list_quality
+Recommending      recommend, presentation, shortlist, neighbors, reranking, cold_start
+Likeness          similarity, overlap, rules, clusters, graph, components
+Building blocks   skew, ordering, matrix, tiles, matching, cooccurrence
+
+An operator that must know a size before it can lay out its work, such as whether a table may be
+broadcast, runs Spark jobs when it is called. The DataFrame that it returns is still lazy.
+"""

@@ -35,8 +35,8 @@ def movie_titles(movies: DataFrame) -> DataFrame:
 
 def movie_genres(movies: DataFrame) -> DataFrame:
     """``movie_id, genre``, one row for each different, non-empty genre of a movie."""
-    pieces = _identified(movies).select("movie_id", F.explode(genre_pieces("genres")).alias("genre"))
-    return pieces.where(F.col("genre") != "").distinct()
+    genre = F.explode(genre_pieces("genres")).alias("genre")
+    return _identified(movies).select("movie_id", genre).where(F.col("genre") != "").distinct()
 
 
 def movie_details(movies: DataFrame) -> DataFrame:

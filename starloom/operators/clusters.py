@@ -8,16 +8,17 @@ from pyspark.sql import functions as F
 from starloom.functions.vectors import mean_vector, norm, subtract
 from starloom.operators.factors import vector_length
 from starloom.operators.skew import Lookup
-from starloom.operators.splitting import SEED
+from starloom.settings import SEED
 from starloom.sources.scratch import checkpoint
 
 
 def taste_clusters(
     user_vectors: DataFrame, k: int = 8, iterations: int = 30, seed: int = SEED
 ) -> DataFrame:
-    """``user_id, cluster, cluster_size, distance`` by k-means; the distance is to the members' mean.
+    """``user_id, cluster, cluster_size`` by k-means, and the ``distance`` to the members' mean.
 
-    All ``k`` cluster numbers are used as long as there are that many different vectors.
+    All ``k`` cluster numbers are used as long as there are that many different vectors. MLlib may
+    leave some unused when a crowd of users is equal; those are then filled one by one.
     """
     rank = vector_length(user_vectors)
     if rank:

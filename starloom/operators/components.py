@@ -1,6 +1,9 @@
 """Islands of users and movies that no rating links to each other."""
 
-from pyspark.sql import DataFrame
+import itertools
+from collections.abc import Iterator
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.catalog import distinct_ids
@@ -8,60 +11,61 @@ from starloom.operators.cooccurrence import both_ways
 from starloom.operators.factors import by_kind
 from starloom.operators.skew import Lookup, lookup
 from starloom.operators.votes import seen_pairs
-from starloom.sources.scratch import stage, stage_measured
+from starloom.sources.scratch import checkpoint, checkpoint_measured, stage
 
 
 def rating_components(ratings: DataFrame) -> DataFrame:
-    """For each linked user and movie, its ``component`` and that one's ``n_users`` and ``n_movies``.
+    """For each linked user and movie, its ``component`` and its ``n_users`` and ``n_movies``.
 
     A component is named by its smallest user id. Every user is first merged into one of their
     movies, so the search runs on a graph of movies alone.
     """
     seen = stage(seen_pairs(ratings))
-    anchors = Lookup(seen.groupBy("user_id").agg(F.min("movie_id").alias("node")), "user_id")
-    links = anchors.join(seen).select("movie_id", F.col("node").alias("other_id"))
-    movies = distinct_ids(seen, "movie_id").withColumn("node", F.col("movie_id"))
-    members = by_kind(anchors.table, movies)
+    anchor = _least_by_hash("movie_id", seed=0).alias("other_id")
+    anchors = Lookup(seen.groupBy("user_id").agg(anchor), "user_id")
+    movies = distinct_ids(seen, "movie_id").withColumn("root", F.col("movie_id"))
+    for merge in _contractions(anchors.join(seen)):
+        movies = _follow(movies, "root", merge)
+        if not merge.is_small:
+            movies = checkpoint(movies)
+    roots = Lookup(movies, "movie_id")
+    users = roots.join(anchors.table, movie_id="other_id").drop("other_id")
 
-    roots = _roots(links)
-    if roots is not None:
-        members = _follow(members, "node", roots)
-    members = stage(members)
+    members = by_kind(users, roots.table)
     is_user = F.col("kind") == "user"
-    sizes = members.groupBy("node").agg(
+    sizes = members.groupBy("root").agg(
         F.min(F.when(is_user, F.col("entity_id"))).alias("component"),
         F.count_if(is_user).alias("n_users"),
         F.count_if(~is_user).alias("n_movies"),
     )
-    return lookup(members, sizes, "node").drop("node")
+    return lookup(members, sizes, "root").drop("root")
 
 
-def _roots(links: DataFrame) -> Lookup | None:
-    """Map each linked ``member`` to one ``leader`` for its whole component; None without links.
+def _contractions(links: DataFrame) -> Iterator[Lookup]:
+    """Maps from ``member`` to ``leader`` that, applied in turn, leave one node per component.
 
     This is randomized contraction (Bögeholz, Brand and Todor, 2020). Each node joins the neighbor
     with the least hash, or stays if that is itself. A pass removes a constant share of the nodes
     on average, so even a long chain takes a logarithmic number of passes over shrinking data.
     """
-    merges: list[Lookup] = []
-    while True:
-        ends = F.least("movie_id", "other_id"), F.greatest("movie_id", "other_id")
+    ends = F.least("movie_id", "other_id"), F.greatest("movie_id", "other_id")
+    for seed in itertools.count():
         proper = links.where("movie_id != other_id").select(*ends).toDF("movie_id", "other_id")
-        links, measured = stage_measured(proper.distinct(), n_links=F.count("*"))
+        links, measured = checkpoint_measured(proper.distinct(), n_links=F.count("*"))
         if not measured["n_links"]:
-            break
+            return
         choices = both_ways(links).select(
             F.col("movie_id").alias("member"),
             F.explode(F.array("movie_id", "other_id")).alias("choice"),
         )
-        leader = F.min_by("choice", F.xxhash64(F.lit(len(merges)), "choice"))
-        merges.append(Lookup(choices.groupBy("member").agg(leader.alias("leader")), "member"))
-        links = _follow(_follow(links, "movie_id", merges[-1]), "other_id", merges[-1])
+        leader = _least_by_hash("choice", seed).alias("leader")
+        merge = Lookup(choices.groupBy("member").agg(leader), "member")
+        yield merge
+        links = _follow(_follow(links, "movie_id", merge), "other_id", merge)
+
 
-    roots = merges.pop() if merges else None
-    for merge in reversed(merges):
-        roots = Lookup(_follow(merge.table, "leader", roots), "member")
-    return roots
+def _least_by_hash(node: str, seed: int) -> Column:
+    return F.min_by(node, F.xxhash64(F.lit(seed), node))
 
 
 def _follow(rows: DataFrame, column: str, merge: Lookup) -> DataFrame:

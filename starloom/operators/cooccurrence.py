@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom import settings
-from starloom.functions.numbers import hash_bucket
+from starloom.functions.numbers import hash_bucket, numbers_below
 from starloom.operators import tiles
 from starloom.operators.matrix import RatingMatrix
 from starloom.sources.scratch import checkpoint_measured
@@ -37,30 +37,23 @@ def common_users(matrix: RatingMatrix, weight: str | None = None, min_common: in
     Each pair appears once, with the smaller id first. ``product`` is the sum over the shared users
     of the product of their two integer weights, which are 1 unless a column is named.
     """
-    spark = matrix.cells.sparkSession
-    task_rows = settings.TASK_ROWS.of(spark)
-    # More blocks cost more copies of the cells, so they are added only while cores are idle.
-    idle = spark.sparkContext.defaultParallelism / tiles.block_count(matrix.n_cells, task_rows)
-    blocks = max(
-        tiles.block_count(matrix.approx_movies, settings.BLOCK_IDS.of(spark)),
-        math.isqrt(int(2 * idle)),
-    )
-    chunks = tiles.block_count(min(2, blocks) * matrix.n_cells // blocks, task_rows)
-
-    cell = F.struct("movie_id", (F.col(weight) if weight else F.lit(1)).alias("weight"))
-    packed = matrix.cells.groupBy("user_id", hash_bucket(blocks, "movie_id").alias("block")).agg(
-        F.collect_list(cell).alias("cells")
-    )
+    chunks, blocks = _tile_layout(matrix)
     low, high = F.least("block", "partner"), F.greatest("block", "partner")
     place_in_triangle = F.shiftright(high * (high + 1), 1) + low
     tile = hash_bucket(chunks, "user_id") * math.comb(blocks + 1, 2) + place_in_triangle
-    tiled = packed.withColumn("partner", tiles.every_block(blocks)).withColumn("tile", tile)
+    tiled = matrix.cells.select(
+        "user_id",
+        "movie_id",
+        (F.col(weight) if weight else F.lit(1)).alias("weight"),
+        hash_bucket(blocks, "movie_id").alias("block"),
+        numbers_below(blocks).alias("partner"),
+    ).withColumn("tile", tile)
 
     # The threshold can be applied inside a tile only if no other chunk adds to its counts.
     floor = min_common if chunks == 1 else 1
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _multiply_blocks(pa.Table.from_batches(batches), floor)
+        return _multiply_blocks(pa.Table.from_batches(batches), floor, weight is not None)
 
     pairs = tiles.apply_to_tiles(tiled, multiply, ", ".join(f"{c} bigint" for c in _PAIR_COLUMNS))
     if chunks == 1:
@@ -93,19 +86,19 @@ def count_set_users(matrix: RatingMatrix, movie_sets: DataFrame, n_users: int) -
     )
     blocks = max(
         tiles.block_count(measured["n_sets"], task_rows),
-        spark.sparkContext.defaultParallelism // chunks,
+        settings.cores(spark) // chunks,
     )
 
     # Column ``ids`` holds the users of a movie or, in a row without a movie, a set of movies.
     audiences = (
         matrix.cells.groupBy(hash_bucket(chunks, "user_id").alias("chunk"), "movie_id")
         .agg(F.collect_list("user_id").alias("ids"))
-        .withColumn("block", tiles.every_block(blocks))
+        .withColumn("block", numbers_below(blocks))
     )
     wanted = tiles.before_copying(movie_sets, chunks, "movies").select(
         F.col("movies").alias("ids"),
         hash_bucket(blocks, "movies").alias("block"),
-        tiles.every_block(chunks).alias("chunk"),
+        numbers_below(chunks).alias("chunk"),
     )
     tiled = audiences.unionByName(wanted, allowMissingColumns=True).select(
         "movie_id", "ids", (F.col("chunk") * blocks + F.col("block")).alias("tile")
@@ -114,61 +107,67 @@ def count_set_users(matrix: RatingMatrix, movie_sets: DataFrame, n_users: int) -
     return counts.groupBy("movies").agg(F.sum("n_users").alias("n_users"))
 
 
+def _tile_layout(matrix: RatingMatrix) -> tuple[int, int]:
+    """Chunks of users and blocks of movies such that two blocks of a chunk fit into one task."""
+    spark = matrix.cells.sparkSession
+    task_rows = settings.TASK_ROWS.of(spark)
+    blocks = tiles.block_count(matrix.approx_movies, settings.BLOCK_IDS.of(spark))
+    # More blocks cost more copies of the cells, so they are added only while cores are idle.
+    tiles_per_chunk = settings.cores(spark) // tiles.block_count(matrix.n_cells, task_rows)
+    while math.comb(blocks + 2, 2) <= tiles_per_chunk:
+        blocks += 1
+    return tiles.block_count(min(2, blocks) * matrix.n_cells // blocks, task_rows), blocks
+
+
 class _Block(NamedTuple):
-    """Users by the movies of one block, as compressed sparse rows."""
+    """The cells of one block in order of user. A cell's column is its movie's place in the ids."""
 
-    user_ids: np.ndarray
     movie_ids: np.ndarray
-    row_starts: np.ndarray
-    row_lengths: np.ndarray
     columns: np.ndarray
+    users: np.ndarray
     weights: np.ndarray
 
 
-def _unpack(packed: pa.Table) -> _Block:
-    packed = packed.sort_by("user_id")
-    lengths = pc.list_value_length(packed["cells"]).to_numpy().astype(np.int64)
-    movies, weights = (field.to_numpy() for field in pc.list_flatten(packed["cells"]).flatten())
-    movie_ids, columns = np.unique(movies, return_inverse=True)
-    starts = np.cumsum(lengths) - lengths
-    return _Block(packed["user_id"].to_numpy(), movie_ids, starts, lengths, columns, weights * 1.0)
+def _as_block(cells: pa.Table) -> _Block:
+    cells = cells.sort_by([("user_id", "ascending"), ("movie_id", "ascending")])
+    movie_ids, columns = np.unique(cells["movie_id"].to_numpy(), return_inverse=True)
+    return _Block(movie_ids, columns, cells["user_id"].to_numpy(), cells["weight"].to_numpy() * 1.0)
 
 
-def _multiply_blocks(tile: pa.Table, min_common: int) -> Iterator[pa.RecordBatch]:
+def _multiply_blocks(tile: pa.Table, min_common: int, weighted: bool) -> Iterator[pa.RecordBatch]:
     """The sparse product of two blocks, one movie of the left block at a time."""
-    left_rows = tile.filter(pc.less_equal(tile["block"], tile["partner"]))
-    right_rows = tile.filter(pc.greater_equal(tile["block"], tile["partner"]))
-    left_rows = left_rows.filter(pc.is_in(left_rows["user_id"], right_rows["user_id"]))
-    if not len(left_rows):
-        return
-    same_block = tile["block"][0] == tile["partner"][0]
-    left, right = _unpack(left_rows), _unpack(right_rows)
-    right_row_of_cell = np.repeat(np.searchsorted(right.user_ids, left.user_ids), left.row_lengths)
+    left = _as_block(tile.filter(pc.less_equal(tile["block"], tile["partner"])))
+    # A left cell meets a run of right cells: those of its user, or in one block the later ones.
+    if tile["block"][0] == tile["partner"][0]:
+        right, run_starts = left, np.arange(len(left.users)) + 1
+    else:
+        right = _as_block(tile.filter(pc.greater(tile["block"], tile["partner"])))
+        run_starts = np.searchsorted(right.users, left.users)
+    run_lengths = np.searchsorted(right.users, left.users, "right") - run_starts
     cells_by_movie = np.split(np.argsort(left.columns), np.cumsum(np.bincount(left.columns))[:-1])
 
     piece, piece_rows = [], 0
     for movie_id, cells in zip(left.movie_ids, cells_by_movie):
-        n_common, product = _sum_rows(right, right_row_of_cell[cells], left.weights[cells])
-        if same_block:
-            n_common[right.movie_ids <= movie_id] = 0
+        met = _positions(run_starts[cells], run_lengths[cells])
+        columns = right.columns[met]
+        n_common = product = np.bincount(columns)
+        if weighted:
+            own_weights = np.repeat(left.weights[cells], run_lengths[cells])
+            product = np.bincount(columns, own_weights * right.weights[met]).astype(np.int64)
         kept = np.flatnonzero(n_common >= min_common)
         others = right.movie_ids[kept]
         ids = np.minimum(movie_id, others), np.maximum(movie_id, others)
-        piece.append((*ids, n_common[kept], product[kept].astype(np.int64)))
+        piece.append((*ids, n_common[kept], product[kept]))
         piece_rows += len(kept)
         if piece_rows >= _PIECE or movie_id == left.movie_ids[-1]:
             yield pa.record_batch(list(map(np.concatenate, zip(*piece))), names=_PAIR_COLUMNS)
             piece, piece_rows = [], 0
 
 
-def _sum_rows(block: _Block, rows: np.ndarray, factors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Per column, how many of the given rows have a cell, and their sum weighted by ``factors``."""
-    lengths = block.row_lengths[rows]
-    ends = np.cumsum(lengths)
-    cells = np.repeat(block.row_starts[rows] - (ends - lengths), lengths) + np.arange(ends[-1])
-    columns, width = block.columns[cells], len(block.movie_ids)
-    weighted = block.weights[cells] * np.repeat(factors, lengths)
-    return np.bincount(columns, minlength=width), np.bincount(columns, weighted, minlength=width)
+def _positions(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """All positions of the given runs, one run after another."""
+    offsets = np.cumsum(lengths) - lengths
+    return np.repeat(starts - offsets, lengths) + np.arange(lengths.sum())
 
 
 def _intersect_bitmaps(tile: pa.Table) -> pa.Table:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.concurrency import map_concurrently
-from starloom.functions.vectors import dot
+from starloom.functions.vectors import dot, longest
 from starloom.operators.skew import Lookup
 from starloom.sources.scratch import checkpoint
 
@@ -27,18 +27,19 @@ class FactorModel:
 
     @cached_property
     def user_lookup(self) -> Lookup:
-        return Lookup(self.users, "user_id")
+        return Lookup(self.users, "user_id", rank=longest("features"))
 
     @cached_property
     def movie_lookup(self) -> Lookup:
-        return Lookup(self.movies, "movie_id")
+        return Lookup(self.movies, "movie_id", rank=longest("features"))
 
-    @cached_property
+    @property
     def rank(self) -> int:
-        return vector_length(self.movie_lookup.table)
+        """The length of the vectors, 0 if there are none."""
+        return self.movie_lookup.measured["rank"]
 
     def stored(self) -> "FactorModel":
-        """The model with its vectors in shared storage, so that no failure repeats their training."""
+        """The model with its vectors in shared storage, so that no failure repeats the training."""
         spark = self.users.sparkSession
         return FactorModel(*map_concurrently(spark, checkpoint, [self.users, self.movies]))
 
@@ -68,7 +69,7 @@ class FactorModel:
         return joined.select(*pairs.columns, *added)
 
     def predict(self, pairs: DataFrame) -> DataFrame:
-        """The rows that the model can score, with the score as a single-precision ``prediction``."""
+        """The rows that the model can score, with the score as a float ``prediction``."""
         prediction = F.col("score").cast("float").alias("prediction")
         return self.score(pairs).select(*pairs.columns, prediction)
 

@@ -60,13 +60,14 @@ def top_movies_per_genre(
     movies: DataFrame, ratings: DataFrame, k: int = 10, min_users: int = 20
 ) -> DataFrame:
     """Each genre's ``k`` best-rated movies among those with enough voters, one vote per user."""
-    qualified = (
+    entries = (
         current_votes(ratings)
         .groupBy("movie_id")
         .agg(F.count("*").alias("n_users"), F.avg("rating").alias("mean_rating"))
         .where(F.col("n_users") >= min_users)
+        .join(movie_titles(movies), "movie_id")
+        .join(movie_genres(movies), "movie_id")
     )
-    entries = qualified.join(movie_titles(movies), "movie_id").join(movie_genres(movies), "movie_id")
     order = [F.desc("mean_rating"), F.desc("n_users"), "movie_id"]
     return top_per_group(entries, ["genre"], order, k).select(
         "genre", "place", "movie_id", "title", "n_users", "mean_rating"
@@ -127,8 +128,9 @@ def genre_by_demographics(movies: DataFrame, ratings: DataFrame, users: DataFram
         )
         for breakdown, kept in BREAKDOWNS.items()
     ]
+    amounts = ["n_users", "n_ratings", "rating_sum"]
     return (
-        per_profile.select("genre", F.inline(F.array(*segments)), "n_users", "n_ratings", "rating_sum")
+        per_profile.select("genre", F.inline(F.array(*segments)), *amounts)
         .groupBy("genre", "breakdown", *_ATTRIBUTES)
         .agg(
             F.sum("n_ratings").alias("n_ratings"),
@@ -138,13 +140,15 @@ def genre_by_demographics(movies: DataFrame, ratings: DataFrame, users: DataFram
     )
 
 
-def approx_genre_audience(movies: DataFrame, ratings: DataFrame, sketch_bits: int = 14) -> DataFrame:
+def approx_genre_audience(
+    movies: DataFrame, ratings: DataFrame, sketch_bits: int = 14
+) -> DataFrame:
     """Estimated distinct raters of each genre per month ('YYYY-MM'), per year and over 'all'.
 
     The ratings are sketched once, by month, and longer periods merge those sketches. With the
     default of 2**14 registers the standard error is about 0.8%.
     """
-    dated = ratings.where(is_dated()).select("movie_id", "user_id", month_of("rated_at").alias("month"))
+    dated = ratings.where(is_dated()).withColumn("month", month_of("rated_at"))
     monthly = (
         lookup(dated, movie_genres(movies), "movie_id")
         .groupBy("genre", "month")

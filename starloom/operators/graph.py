@@ -5,8 +5,7 @@ from typing import Self
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.numbers import or_zero
-from starloom.operators.catalog import user_profiles
+from starloom.operators.catalog import distinct_ids, user_profiles
 from starloom.operators.factors import by_kind
 from starloom.operators.matrix import RatingMatrix
 from starloom.operators.quality import EXPECTED_MOVIES
@@ -23,8 +22,7 @@ class RatingGraph:
     half of a sweep is a salted join. A lost partition is read again from the stored matrix.
     """
 
-    def __init__(self, cells: DataFrame):
-        matrix = RatingMatrix.of(cells)
+    def __init__(self, matrix: RatingMatrix):
         self._is_by_user = matrix.is_narrow
         self.edges = matrix.by_user().sortWithinPartitions("user_id")
 
@@ -46,7 +44,9 @@ class RatingGraph:
         return movie_values.join(self.edges)
 
 
-def dense_core(ratings: DataFrame, min_movies: int = EXPECTED_MOVIES, min_users: int = 5) -> DataFrame:
+def dense_core(
+    ratings: DataFrame, min_movies: int = EXPECTED_MOVIES, min_users: int = 5
+) -> DataFrame:
     """The largest set of votes in which all users have ``min_movies`` and all movies ``min_users``.
 
     Users and movies that fall short are peeled off until a sweep removes no further movie.
@@ -55,7 +55,7 @@ def dense_core(ratings: DataFrame, min_movies: int = EXPECTED_MOVIES, min_users:
     def with_enough(edges: DataFrame, key: str, minimum: int) -> DataFrame:
         return edges.groupBy(key).count().where(F.col("count") >= minimum).select(key)
 
-    with RatingGraph(current_votes(ratings)) as graph:
+    with RatingGraph(RatingMatrix.of(current_votes(ratings))) as graph:
         movies = Lookup(with_enough(graph.edges, "movie_id", min_users), "movie_id")
         while True:
             edges = graph.from_users(with_enough(graph.from_movies(movies), "user_id", min_movies))
@@ -71,7 +71,7 @@ def bias_baseline(ratings: DataFrame, sweeps: int = 10, damping: float = 10) ->
     A sweep fits the movies and then the users to what the other side leaves unexplained.
     ``damping`` imaginary votes at zero keep the bias of a rarely seen id small.
     """
-    with RatingGraph(current_votes(ratings).drop("rated_at")) as graph:
+    with RatingGraph(RatingMatrix.of(current_votes(ratings).drop("rated_at"))) as graph:
         global_mean = F.lit(graph.edges.agg(F.avg("rating")).first()[0]).cast("double")
 
         def fit(edges: DataFrame, key: str) -> DataFrame:
@@ -89,39 +89,37 @@ def bias_baseline(ratings: DataFrame, sweeps: int = 10, damping: float = 10) ->
     return by_kind(users, movies.table).withColumn("global_mean", global_mean)
 
 
-def walk_rank(ratings: DataFrame, users: DataFrame, steps: int = 10, restart: float = 0.15) -> DataFrame:
+def walk_rank(
+    ratings: DataFrame, users: DataFrame, steps: int = 10, restart: float = 0.15
+) -> DataFrame:
     """``age, movie_id, mass``: where a walk over the likes ends up that starts at users of an age.
 
     The walk goes from a user to a liked movie and on to anyone who likes it, or with probability
     ``restart`` back to its start (personalized PageRank). The masses of an age add up to 1.
     """
-    with RatingGraph(liked_pairs(ratings)) as graph:
-        n_likes = graph.edges.groupBy("user_id").agg(F.count("*").alias("n_likes"))
-        n_admirers = checkpoint(graph.edges.groupBy("movie_id").agg(F.count("*").alias("n_admirers")))
-        ages = user_profiles(users).select("user_id", "age").where(F.isnotnull("age"))
-        starters = checkpoint(ages.join(n_likes, "user_id", "left_semi"))
-        shares = starters.groupBy("age").agg((1 / F.count("*")).alias("mass"))
+    mass = F.col("mass")
+    with RatingGraph(RatingMatrix.of(liked_pairs(ratings)).with_degrees()) as graph:
 
         def to_movies(user_mass: DataFrame) -> DataFrame:
-            passed = graph.from_users(user_mass.join(n_likes.hint("merge"), "user_id"))
-            return passed.groupBy("age", "movie_id").agg(
-                F.sum(F.col("mass") / F.col("n_likes")).alias("mass")
-            )
+            share = (mass / F.col("user_degree")).alias("mass")
+            return graph.from_users(user_mass).select("age", "movie_id", share)
 
         def to_users(movie_mass: Lookup) -> DataFrame:
-            return (
-                graph.from_movies(movie_mass)
-                .groupBy("user_id", "age")
-                .agg(F.sum(F.col("mass") / F.col("n_admirers")).alias("mass"))
-            )
+            received = (1 - restart) * F.sum(mass / F.col("movie_degree"))
+            per_user = graph.from_movies(movie_mass).groupBy("user_id", "age")
+            return per_user.agg(received.alias("mass"))
+
+        def summed(shares: DataFrame) -> Lookup:
+            totals = shares.groupBy("age", "movie_id").agg(F.sum(mass).alias("mass"))
+            return Lookup(totals, "movie_id")
+
+        ages = user_profiles(users).select("user_id", "age").where(F.isnotnull("age"))
+        starters = checkpoint(ages.join(distinct_ids(graph.edges, "user_id"), "user_id"))
+        start_mass = starters.groupBy("age").agg((1 / F.count("*")).alias("mass"))
+        movie_mass = summed(to_movies(lookup(starters, start_mass, "age")))
 
         # A restart followed by a step is the first step again, so it is mixed in at the movies.
-        mass = first_step = checkpoint(to_movies(lookup(starters, shares, "age")))
-        restarted = first_step.withColumnRenamed("mass", "first_mass")
-        mixed = (1 - restart) * F.col("mass") + restart * or_zero("first_mass")
+        restarted = movie_mass.table.withColumn("mass", restart * mass)
         for _ in range(steps - 1):
-            walked = to_movies(to_users(Lookup(mass.join(n_admirers, "movie_id"), "movie_id")))
-            mass = walked.join(restarted, ["age", "movie_id"], "left").select(
-                "age", "movie_id", mixed.alias("mass")
-            )
-        return checkpoint(mass)
+            movie_mass = summed(to_movies(to_users(movie_mass)).union(restarted))
+        return movie_mass.table

@@ -8,8 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.ratings import is_valid
-from starloom.operators.factors import FactorModel
-from starloom.operators.skew import lookup
+from starloom.operators.skew import Lookup, lookup
 from starloom.operators.tiles import as_matrix
 from starloom.operators.votes import PAIR
 
@@ -52,12 +51,18 @@ def gram_matrix(vectors: DataFrame, rank: int) -> np.ndarray:
     return _symmetric(np.array([vectors.agg(_gram_sums(rank)).first()[0]]), rank)[0]
 
 
-def fold_in_users(model: FactorModel, ratings: DataFrame, reg_param: float = 0.1) -> DataFrame:
-    """``user_id, n_ratings, features`` for raters whom the model lacks, with its movies held fixed."""
+def fold_in(
+    known: DataFrame, fixed: Lookup, ratings: DataFrame, reg_param: float = 0.1
+) -> DataFrame:
+    """Id, ``n_ratings`` and ``features`` for the users, or the movies, that ``known`` lacks.
+
+    The vectors are fitted to the valid ratings, with the model's other side held ``fixed``.
+    """
+    (key,) = set(PAIR) - set(fixed.keys)
     valid = ratings.where(is_valid()).select(*PAIR, F.col("rating").alias("target"))
-    unknown = lookup(valid, model.users.select("user_id"), "user_id", how="left_anti")
+    unknown = lookup(valid, known.select(key), key, how="left_anti")
     ridge = reg_param * F.count("*")
-    return solve_vectors(model.movie_lookup.join(unknown), "user_id", model.rank, ridge)
+    return solve_vectors(fixed.join(unknown), key, fixed.measured["rank"], ridge)
 
 
 def _gram_sums(rank: int) -> Column:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom import settings
-from starloom.functions.numbers import TIE_DECIMALS, hash_bucket, tie_key
+from starloom.functions.numbers import TIE_DECIMALS, hash_bucket, numbers_below, tie_key
 from starloom.functions.vectors import has_direction
 from starloom.operators import tiles
 from starloom.operators.ordering import top_per_group
@@ -32,6 +32,9 @@ _MIN_BLOCK_IDS = 256
 # Scores are computed this many at a time, so that they stay in the processor's cache.
 _SLAB_SCORES = 1 << 18
 
+# The scores of a query are searched in this many lanes per place on its list.
+_LANES_PER_PLACE = 16
+
 # A generous bound on the relative error of a dot product that is summed in another order.
 _SUMMATION_ERROR = 1e-12
 
@@ -108,7 +111,7 @@ def _cut_into_blocks(queries: DataFrame, items: DataFrame, within: Sequence[str]
         items=F.count("item"),
     )
     items_per_block = settings.BLOCK_IDS.of(spark)
-    queries_per_core = tiles.block_count(sizes["queries"], spark.sparkContext.defaultParallelism)
+    queries_per_core = tiles.block_count(sizes["queries"], settings.cores(spark))
     queries_per_block = min(items_per_block, max(_MIN_BLOCK_IDS, queries_per_core))
     query_blocks = tiles.block_count(sizes["queries"], queries_per_block)
     item_blocks = tiles.block_count(sizes["items"], items_per_block)
@@ -138,7 +141,7 @@ def _tile_rows(
     queries = (
         tiles.before_copying(blocks.queries, blocks.most_item_blocks, "query")
         .withColumn("query_block", hash_bucket(F.col("query_blocks"), "query"))
-        .withColumn("item_block", tiles.every_block(F.col("item_blocks")))
+        .withColumn("item_block", numbers_below(F.col("item_blocks")))
     )
     # No array is left null, because Arrow takes far longer to write a null list than an empty one.
     barred = no_ids = F.array().cast("array<bigint>")
@@ -152,7 +155,7 @@ def _tile_rows(
 
     items = (
         tiles.before_copying(items, blocks.most_query_blocks, "item")
-        .withColumn("query_block", tiles.every_block(F.col("query_blocks")))
+        .withColumn("query_block", numbers_below(F.col("query_blocks")))
         .withColumn("barred", no_ids)
     )
     tile = F.col("query_block") * F.col("item_blocks") + F.col("item_block")
@@ -172,38 +175,56 @@ def _match_tile(tile: pa.Table, k: int, cosine: bool) -> pa.Table:
         items /= np.linalg.norm(items, axis=1, keepdims=True)
     largest_scores = np.linalg.norm(queries, axis=1) * np.linalg.norm(items, axis=1).max()
     margins = largest_scores * _SUMMATION_ERROR + (10.0**-TIE_DECIMALS if cosine else 0)
-    barred = _barred_cells(query_rows["barred"], item_ids)
+    earlier_copies = _count_earlier_copies(items)
+    enough_copies = k + pc.list_value_length(query_rows["barred"]).to_numpy()
 
     slabs = []
     step = max(1, _SLAB_SCORES // len(items))
     for start in range(0, len(queries), step):
         slab = slice(start, start + step)
-        first, last = np.searchsorted(barred, [slab.start * len(items), slab.stop * len(items)])
-        slab_barred = barred[first:last] - start * len(items)
-        cells = _shortlist(queries[slab], items, slab_barred, margins[slab], k)
-        rows, places, columns, scores = _rank(queries[slab], items, cells, k, cosine)
-        slabs.append((query_ids[slab][rows], places, item_ids[columns], scores))
+        scores = queries[slab] @ items.T
+        # An all-zero query ties everywhere, and a crowd of equal items ties for every query.
+        # Settling those ties by id here keeps the shortlists short.
+        scores[~queries[slab].any(axis=1)] = -np.arange(len(items))
+        if earlier_copies.max() > _LANES_PER_PLACE * k:
+            scores[earlier_copies >= enough_copies[slab, None]] = -np.inf
+        scores[_barred_cells(query_rows["barred"][slab], item_ids)] = -np.inf
+
+        cells = _shortlist(scores, margins[slab], k)
+        rows, places, columns, best_scores = _rank(queries[slab], items, cells, k, cosine)
+        slabs.append((query_ids[slab][rows], places, item_ids[columns], best_scores))
     return pa.table(list(map(np.concatenate, zip(*slabs))), schema=_MATCH_SCHEMA)
 
 
-def _barred_cells(barred_ids: pa.ChunkedArray, item_ids: np.ndarray) -> np.ndarray:
-    """The sorted positions, in the flattened matrix of scores, of each query's barred items."""
+def _count_earlier_copies(vectors: np.ndarray) -> np.ndarray:
+    """For each row, the number of equal rows above it."""
+    kinds = np.unique(vectors, axis=0, return_inverse=True)[1].ravel()
+    order = np.argsort(kinds, kind="stable")
+    counts = np.empty_like(order)
+    counts[order] = np.arange(len(order)) - np.searchsorted(kinds[order], kinds[order])
+    return counts
+
+
+def _barred_cells(barred_ids: pa.ChunkedArray, item_ids: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Row and column, in the matrix of scores, of each query's barred items."""
     wanted = pc.list_flatten(barred_ids).to_numpy()
     rows = np.repeat(np.arange(len(barred_ids)), pc.list_value_length(barred_ids).to_numpy())
     columns = np.minimum(np.searchsorted(item_ids, wanted), len(item_ids) - 1)
-    return np.sort((rows * len(item_ids) + columns)[item_ids[columns] == wanted])
-
-
-def _shortlist(
-    queries: np.ndarray, items: np.ndarray, barred: np.ndarray, margins: np.ndarray, k: int
-) -> np.ndarray:
-    """The cells, ``barred`` ones excepted, within a margin of their row's ``k``-th best score."""
-    scores = queries @ items.T
-    # An all-zero query ties everywhere. Settling that tie here keeps its shortlist short.
-    scores[~queries.any(axis=1)] = -np.arange(len(items))
-    np.put(scores, barred, -np.inf)
-    kth = max(0, len(items) - k)
-    bars = np.maximum(np.partition(scores, kth, axis=1)[:, kth] - margins, np.finfo(float).min)
+    is_present = item_ids[columns] == wanted
+    return rows[is_present], columns[is_present]
+
+
+def _shortlist(scores: np.ndarray, margins: np.ndarray, k: int) -> np.ndarray:
+    """A few finite cells per row, among them all within a margin of its ``k``-th best score.
+
+    The columns are dealt into lanes. At least ``k`` scores reach the ``k``-th best of the lanes'
+    maxima, and that bar is far cheaper to find than the ``k``-th best score itself.
+    """
+    n_rows, n_columns = scores.shape
+    lanes = min(n_columns, _LANES_PER_PLACE * k)
+    maxima = scores[:, : n_columns - n_columns % lanes].reshape(n_rows, -1, lanes).max(axis=1)
+    kth = max(0, lanes - k)
+    bars = np.maximum(np.partition(maxima, kth, axis=1)[:, kth] - margins, np.finfo(float).min)
     return np.flatnonzero(scores >= bars[:, None])
 
 

@@ -13,6 +13,11 @@ from starloom.operators.votes import PAIR, current_votes, supersedes
 from starloom.sources.delimited import Field, with_fields
 
 
+def as_kept(rows: DataFrame) -> DataFrame:
+    """Mark rows as untouched by a merge."""
+    return rows.withColumn("outcome", F.lit("kept"))
+
+
 def last_line_per_id(lines: DataFrame, fields: Sequence[Field]) -> DataFrame:
     """The typed record on the last line of each id. The id is the first field."""
     key, *values = [field.name for field in fields]
@@ -49,9 +54,7 @@ def merge_catalog(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     known = distinct_ids(stored, "movie_id").withColumn("outcome", F.lit("replaced"))
     arriving = clean_movies(delivered, keep_missing=True).join(known, "movie_id", "left")
     untouched = lookup(stored, delivered.select("movie_id"), "movie_id", how="left_anti")
-    return untouched.withColumn("outcome", F.lit("kept")).unionByName(
-        arriving.fillna({"outcome": "inserted"})
-    )
+    return as_kept(untouched).unionByName(arriving.fillna({"outcome": "inserted"}))
 
 
 def merge_profiles(stored: DataFrame, delivered: DataFrame) -> DataFrame:
@@ -65,5 +68,4 @@ def merge_profiles(stored: DataFrame, delivered: DataFrame) -> DataFrame:
         .agg(F.when(F.bool_and(same), "unchanged").otherwise("updated").alias("outcome"))
     )
     changed = arriving.table.join(outcomes, "user_id", "left").fillna({"outcome": "inserted"})
-    untouched = arriving.join(stored, "left_anti").withColumn("outcome", F.lit("kept"))
-    return untouched.unionByName(changed)
+    return as_kept(arriving.join(stored, "left_anti")).unionByName(changed)

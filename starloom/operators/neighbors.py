@@ -16,12 +16,12 @@ NEIGHBORHOOD = 20
 
 
 def similar_by_ratings(ratings: DataFrame, k: int = LIST_LENGTH, min_common: int = 5) -> DataFrame:
-    """Each movie's ``k`` nearest by the cosine of their votes, among those with enough in common."""
+    """Each movie's ``k`` nearest by the cosine of their votes, given enough users in common."""
     votes = RatingMatrix.of(current_votes(ratings).drop("rated_at"))
     norms = votes.cells.groupBy("movie_id").agg(F.sqrt(F.sum(F.col("rating") ** 2)).alias("size"))
     pairs = _with_both_sizes(common_users(votes, "rating", min_common), norms)
     cosine = F.col("product") / (F.col("size") * F.col("other_size"))
-    similar = both_ways(pairs.select("movie_id", "other_id", "n_common", cosine.alias("similarity")))
+    similar = both_ways(pairs.withColumn("similarity", cosine))
     order = [tie_key(F.col("similarity")).desc(), "other_id"]
     return top_per_group(similar, ["movie_id"], order, k).select(
         "movie_id", "place", F.col("other_id").alias("similar_movie_id"), "n_common", "similarity"
@@ -34,7 +34,8 @@ def neighbor_recommendations(
     """``user_id, place, movie_id, score``: the unseen movies nearest to those that a user likes."""
     scores = neighbor_scores(RatingMatrix.of(viewing_history(ratings)), neighborhood)
     order = [tie_key(F.col("score")).desc(), "movie_id"]
-    return top_per_group(scores, ["user_id"], order, k).select("user_id", "place", "movie_id", "score")
+    lists = top_per_group(scores, ["user_id"], order, k)
+    return lists.select("user_id", "place", "movie_id", "score")
 
 
 def neighbor_scores(history: RatingMatrix, neighborhood: int = NEIGHBORHOOD) -> DataFrame:
@@ -47,7 +48,7 @@ def neighbor_scores(history: RatingMatrix, neighborhood: int = NEIGHBORHOOD) ->
     admirers = likes.cells.groupBy("movie_id").agg(F.count("*").alias("size"))
     pairs = _with_both_sizes(common_users(likes), admirers)
     jaccard = F.col("n_common") / (F.col("size") + F.col("other_size") - F.col("n_common"))
-    similar = both_ways(pairs.select("movie_id", "other_id", jaccard.alias("similarity")))
+    similar = both_ways(pairs.withColumn("similarity", jaccard))
     neighbor = F.struct(F.col("other_id").alias("movie_id"), "similarity")
     neighbors = (
         top_per_group(similar, ["movie_id"], [F.desc("similarity"), "other_id"], neighborhood)

@@ -21,16 +21,20 @@ LIST_LENGTH = 10
 
 def recommend(model: FactorModel, k: int = LIST_LENGTH, seen: DataFrame | None = None) -> DataFrame:
     """The ``k`` best-scoring movies of every user of the model, without those in ``seen``."""
-    return best_matches(model.users, model.movies, k, query="user_id", item="movie_id", excluded=seen)
+    return best_matches(
+        model.users, model.movies, k, query="user_id", item="movie_id", excluded=seen
+    )
 
 
 def audiences(model: FactorModel, k: int = LIST_LENGTH, seen: DataFrame | None = None) -> DataFrame:
     """The other way round: ``movie_id, place, user_id, score`` of each movie's ``k`` best users."""
-    return best_matches(model.movies, model.users, k, query="movie_id", item="user_id", excluded=seen)
+    return best_matches(
+        model.movies, model.users, k, query="movie_id", item="user_id", excluded=seen
+    )
 
 
 def nest(lists: DataFrame) -> DataFrame:
-    """One row per user, with ``recommendations`` as an array of ``movie_id, rating``, best first."""
+    """One row per user with ``recommendations``, an array of ``movie_id, rating``, best first."""
     entry = F.struct("movie_id", F.col("score").cast("float").alias("rating"))
     in_order = F.sort_array(F.collect_list(F.struct("place", entry.alias("entry"))))
     return lists.groupBy("user_id").agg(in_order["entry"].alias("recommendations"))
@@ -52,7 +56,11 @@ def with_titles(lists: DataFrame, catalog: DataFrame, fan_out: bool = False) ->
 
 
 def recommend_unseen(
-    model: FactorModel, ratings: DataFrame, users: DataFrame, movies: DataFrame, k: int = LIST_LENGTH
+    model: FactorModel,
+    ratings: DataFrame,
+    users: DataFrame,
+    movies: DataFrame,
+    k: int = LIST_LENGTH,
 ) -> DataFrame:
     """For listed users, the best listed movies that they have not rated, with their titles."""
     titles = Lookup(movie_titles(movies), "movie_id")
@@ -85,8 +93,8 @@ def _popular_at_age(history: DataFrame, users: DataFrame, served: DataFrame, k:
     age_pool = F.concat_ws(" ", F.lit("age"), F.col("age").cast("string")).alias("pool")
     pools = Lookup(user_profiles(users).select("user_id", age_pool), "user_id")
     liked = pools.join(history.where("liked")).groupBy("pool", "movie_id").count()
-    anything = distinct_ids(history, "movie_id").withColumns({"pool": F.lit("all"), "count": F.lit(0)})
-    movies = liked.unionByName(anything).withColumn("features", F.array(F.col("count").cast("double")))
+    anything = distinct_ids(history, "movie_id").select(F.lit("all"), "movie_id", F.lit(0))
+    movies = liked.union(anything).withColumn("features", F.array(F.col("count").cast("double")))
     newcomers = Lookup(pools.table.join(served, "user_id", "left_anti"), "user_id")
     seekers = newcomers.table.select(
         "user_id",
@@ -102,7 +110,11 @@ def _popular_at_age(history: DataFrame, users: DataFrame, served: DataFrame, k:
 
 
 def recommend_per_genre(
-    model: FactorModel, ratings: DataFrame, movies: DataFrame, shelves: int = 3, k: int = LIST_LENGTH
+    model: FactorModel,
+    ratings: DataFrame,
+    movies: DataFrame,
+    shelves: int = 3,
+    k: int = LIST_LENGTH,
 ) -> DataFrame:
     """A ``shelf`` of unseen movies for each of the genres that a user has seen most."""
     seen = stage(seen_pairs(ratings))

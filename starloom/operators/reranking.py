@@ -5,7 +5,9 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.concurrency import run_concurrently
 from starloom.functions.numbers import or_zero, tie_key
+from starloom.functions.ratings import is_held_out, is_valid
 from starloom.operators.catalog import genre_lists, user_profiles
 from starloom.operators.factors import FactorModel
 from starloom.operators.matrix import RatingMatrix
@@ -13,8 +15,9 @@ from starloom.operators.neighbors import neighbor_scores
 from starloom.operators.ordering import top_per_group
 from starloom.operators.recommend import LIST_LENGTH, recommend
 from starloom.operators.skew import Lookup, lookup
-from starloom.operators.votes import PAIR, viewing_history
-from starloom.sources.scratch import checkpoint_measured
+from starloom.operators.splitting import Split
+from starloom.operators.votes import PAIR, liked_pairs, viewing_history
+from starloom.sources.scratch import checkpoint_measured, stage
 
 SIGNALS = ("factor_score", "neighbor_score", "popularity", "genre_match", "peer_popularity")
 INTERCEPT = "intercept"
@@ -23,6 +26,28 @@ INTERCEPT = "intercept"
 DEFAULT_WEIGHTS = {"factor_score": 1.0, "neighbor_score": 1.0}
 
 
+def blended_recommendations(
+    model: FactorModel,
+    ratings: DataFrame,
+    users: DataFrame,
+    movies: DataFrame,
+    k: int = LIST_LENGTH,
+) -> DataFrame:
+    """Each user's ``k`` best unseen movies under a learned blend, with the signals behind each.
+
+    The blend is learned on candidates that know only the training ratings, with the held-out likes
+    as the answer, and is then applied to candidates that know all ratings.
+    """
+    source = CandidateSource(model, users, movies)
+    earlier, later = Split.where(ratings, is_held_out())
+    weights, candidates = run_concurrently(
+        ratings.sparkSession,
+        lambda: learn_weights(source.candidates(earlier), liked_pairs(later)),
+        lambda: source.candidates(ratings),
+    )
+    return rerank(candidates, weights, k)
+
+
 class CandidateSource:
     """Proposes unseen movies for each user and describes them by ``SIGNALS``.
 
@@ -33,29 +58,31 @@ class CandidateSource:
     ``peer_popularity``  the logarithm of its admirers among users of the same gender and age
     """
 
-    def __init__(self, model: FactorModel, users: DataFrame, movies: DataFrame, per_source: int = 30):
+    def __init__(
+        self, model: FactorModel, users: DataFrame, movies: DataFrame, per_source: int = 30
+    ):
+        """Each of the two recommenders proposes its ``per_source`` best movies for a user."""
         self._model = model
         self._per_source = per_source
-        peer_group = F.to_json(F.struct("gender", "age")).alias("peers")
+        peer_group = F.xxhash64(F.to_json(F.struct("gender", "age"))).alias("peers")
         self._peers = Lookup(user_profiles(users).select("user_id", peer_group), "user_id")
         self._genres = Lookup(genre_lists(movies), "movie_id")
 
     def candidates(self, ratings: DataFrame) -> DataFrame:
         """The best movies of the factor model and of the neighborhoods, given these ratings."""
         history = RatingMatrix.of(viewing_history(ratings))
-        mean_rating = ratings.agg(F.avg("rating")).first()[0] or 0.0
-        rows = self._model.score(self._proposals(history), keep_unknown=True)
-        rows = self._genres.join(self._peers.join(rows, "left"), "left")
-
         audiences = history.cells.groupBy("movie_id").agg(F.count("*").alias("audience"))
-        peer_likes = (
-            self._peers.join(history.cells.where("liked"))
-            .groupBy("peers", "movie_id")
-            .agg(F.count("*").alias("peer_likes"))
+        proposals, mean_rating, *facts = run_concurrently(
+            ratings.sparkSession,
+            lambda: stage(self._proposals(history)),
+            lambda: ratings.where(is_valid()).agg(or_zero(F.avg("rating"))).first()[0],
+            lambda: Lookup(self._tastes(history), "user_id"),
+            lambda: Lookup(self._peer_likes(history), "peers", "movie_id"),
+            lambda: Lookup(audiences, "movie_id"),
         )
-        rows = lookup(rows, self._tastes(history), "user_id", how="left")
-        rows = lookup(rows, audiences, "movie_id", how="left")
-        rows = lookup(rows, peer_likes, "peers", "movie_id", how="left")
+        rows = self._model.score(proposals, keep_unknown=True)
+        for table in [self._peers, *facts, self._genres]:
+            rows = table.join(rows, "left")
 
         in_genres = F.aggregate(
             "genre_list", F.lit(0.0), lambda total, genre: total + or_zero(F.col("taste")[genre])
@@ -81,6 +108,10 @@ class CandidateSource:
             .agg(F.max("neighbor_score").alias("neighbor_score"))
         )
 
+    def _peer_likes(self, history: RatingMatrix) -> DataFrame:
+        likes = self._peers.join(history.cells.where("liked"))
+        return likes.groupBy("peers", "movie_id").agg(F.count("*").alias("peer_likes"))
+
     def _tastes(self, history: RatingMatrix) -> DataFrame:
         """Per user, a map from each genre to the share of their movies that have it."""
         per_genre = (

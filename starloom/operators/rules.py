@@ -5,7 +5,6 @@ there, and a handful of accounts that share a hundred movies would give it 2**10
 """
 
 import math
-from dataclasses import replace
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
@@ -33,16 +32,16 @@ def also_liked_rules(
 
     admirers = likes.cells.groupBy("movie_id").agg(F.count("*").alias("n_users"))
     singles = Lookup(admirers.where(is_frequent), "movie_id")
-    likes = replace(likes, cells=singles.join(likes.cells, "left_semi"), approx_movies=singles.n_rows)
+    likes = likes.only_movies(singles)
     pairs = checkpoint(common_users(likes, min_common=support).drop("product"))
     triples = count_set_users(likes, _triangles(pairs, singles), n_likers).where(is_frequent)
 
     single_sets = singles.table.select(F.array("movie_id").alias("movies"), "n_users")
-    pair_sets = pairs.select(F.array("movie_id", "other_id").alias("movies"), F.col("n_common").alias("n_users"))
+    pair_sets = pairs.select(F.array("movie_id", "other_id"), "n_common").toDF("movies", "n_users")
     rules = (
         pair_sets.unionByName(triples)
         .withColumn("also_liked", F.explode("movies"))
-        .select(F.array_remove("movies", F.col("also_liked")).alias("liked"), "also_liked", "n_users")
+        .withColumn("liked", F.array_remove("movies", F.col("also_liked")))
     )
     premises = Lookup(single_sets.unionByName(pair_sets), "movies")
     rules = premises.join(rules, movies="liked", n_users="n_liked")

@@ -50,12 +50,14 @@ def similar_users(
 
     searchers = users
     for share in reversed(pivot_shares):
-        pivots = _residents(searchers).where((F.col("copy") == 1) & (hash_fraction("user_id") < share))
+        is_pivot = (F.col("copy") == 1) & (hash_fraction("user_id") < share)
+        pivots = _residents(searchers).where(is_pivot)
         cells = _nearest(searchers, pivots, probes, skip_own_id=False).select(
             "user_id", F.col("similar_user_id").alias("cell"), F.col("place").alias("probe")
         )
         searchers = checkpoint(users.join(cells, "user_id"))
-    found, measured = checkpoint_measured(_nearest(searchers, _residents(searchers), k), n=F.count("*"))
+    nearest = _nearest(searchers, _residents(searchers), k)
+    found, measured = checkpoint_measured(nearest, n=F.count("*"))
 
     length = min(k, n_users - 1)
     if measured["n"] == length * n_users:
@@ -67,7 +69,7 @@ def similar_users(
 
 
 def _with_copy_number(user_vectors: DataFrame, enough: int) -> DataFrame:
-    """The vectors that have a direction, with the first ``enough`` of each one numbered as ``copy``.
+    """The vectors that have a direction; ``copy`` numbers the first ``enough`` of each direction.
 
     Further copies are no nearer to anybody, so they search but need not be found. That keeps a
     crowd of equal vectors from making one giant cell.
@@ -86,7 +88,10 @@ def _residents(searchers: DataFrame) -> DataFrame:
     return findable.where(F.col("probe") == 1) if "probe" in searchers.columns else findable
 
 
-def _nearest(searchers: DataFrame, residents: DataFrame, k: int, skip_own_id: bool = True) -> DataFrame:
+def _nearest(
+    searchers: DataFrame, residents: DataFrame, k: int, skip_own_id: bool = True
+) -> DataFrame:
+    """Each searcher's ``k`` nearest residents over all of their cells, or overall without cells."""
     per_cell = best_matches(
         searchers,
         residents.withColumnRenamed("user_id", "similar_user_id"),

@@ -3,36 +3,52 @@
 A vote campaign, a shared account or a null id can do that to any table of ratings.
 """
 
-import operator
+import math
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, IntegralType, StringType, StructType
+from pyspark.sql.types import (
+    ArrayType,
+    BinaryType,
+    DataType,
+    IntegralType,
+    MapType,
+    StringType,
+    StructType,
+)
 
 from starloom import settings
-from starloom.functions.numbers import hash_bucket, or_zero, total_of
-from starloom.sources.scratch import checkpoint_measured
+from starloom.functions.numbers import hash_bucket, numbers_below, or_zero, total_of
+from starloom.sources.scratch import checkpoint, checkpoint_measured, observed
 
 _SLOT_BYTES = 8
 _ROW_OVERHEAD_BYTES = 24
 
+# Work is cut into pieces this much finer than the shuffle, so that hashing deals them out evenly.
+_PIECES_PER_PARTITION = 8
+_MAX_PIECES = 1_000_000
+
+# How often a key that is just hot turns up when the sizes of keys are estimated.
+_SIGHTINGS = 200
+
 
 class Lookup:
     """A table with few rows per key, computed and measured once, to be joined to large tables.
 
     It is broadcast if its measured size allows. Otherwise both sides are shuffled, with the hot
-    keys of the large side salted.
+    keys of the large side salted. Further aggregates of the table can be taken in the same pass;
+    their values are found in ``measured``.
     """
 
-    def __init__(self, table: DataFrame, *keys: str):
+    def __init__(self, table: DataFrame, *keys: str, **measures: Column):
         self.keys = list(keys)
-        self.table, measured = checkpoint_measured(
-            table, n_rows=F.count("*"), n_bytes=total_of(_row_bytes(table.schema))
+        self.table, self.measured = checkpoint_measured(
+            table, n_rows=F.count("*"), n_bytes=total_of(_row_bytes(table.schema)), **measures
         )
-        self.n_rows: int = measured["n_rows"]
-        self.is_small: bool = measured["n_bytes"] <= settings.BROADCAST_BYTES.of(table.sparkSession)
+        self.n_rows: int = self.measured["n_rows"]
+        limit = settings.BROADCAST_BYTES.of(table.sparkSession)
+        self.is_small: bool = self.measured["n_bytes"] <= limit
 
     def join(self, rows: DataFrame, how: str = "inner", **renamed: str) -> DataFrame:
         """Join ``rows`` to the table: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
@@ -51,23 +67,11 @@ def lookup(rows: DataFrame, table: DataFrame, *keys: str, how: str = "inner") ->
     return Lookup(table, *keys).join(rows, how)
 
 
-def salt(rows: DataFrame, ways: Column) -> Column:
-    """A number below ``ways`` that scatters the rows of a key.
-
-    A retried task must give each row the salt it gave before, or rows are lost or doubled. So the
-    salt is not random and ignores row order and floating-point values. The partition id scatters
-    even exact copies as widely as they are stored.
-    """
-    exact = [field.name for field in rows.schema if isinstance(field.dataType, IntegralType)]
-    return hash_bucket(ways, F.spark_partition_id(), *exact)
-
-
 @dataclass(frozen=True)
 class HotKeys:
-    """The heaviest keys of a table, with the number of tasks that each one deserves.
+    """The keys of a table that are too heavy for one task, and into how many pieces each must go.
 
-    There are at most four per shuffle partition, so the list is always fit to broadcast. It holds
-    hashes of the keys, because those also match nulls.
+    Keys are held as hashes, because those also match nulls.
     """
 
     keys: tuple[str, ...]
@@ -76,6 +80,7 @@ class HotKeys:
     def with_ways(self, rows: DataFrame) -> DataFrame:
         """Add ``_ways``, which is 1 for a row of an ordinary key."""
         hashed = rows.withColumn("_hash", F.xxhash64(*self.keys))
+        # Each hot key outweighs one of at most _MAX_PIECES equal pieces, which bounds their number.
         marked = hashed.join(F.broadcast(self.ways_by_hash), "_hash", "left")
         return marked.select(*rows.columns, F.coalesce("_ways", F.lit(1)).alias("_ways"))
 
@@ -88,54 +93,89 @@ class HotKeys:
         return self.with_ways(rows).where(F.col("_ways") == 1).drop("_ways")
 
 
-def hot_keys(rows: DataFrame, *keys: str, limit: int | None = None) -> HotKeys | None:
-    """Count the rows per key and return the hot keys, or None if there are none.
+def hot_keys(rows: DataFrame, *keys: str, pairwise: bool = False) -> HotKeys | None:
+    """The keys with more than ``HOT_KEY_ROWS`` rows and more than a fair piece of the work.
+
+    Returns None if there are none. With ``pairwise`` the work of a key is the square of its rows.
 
-    Any other key has at most ``limit`` rows, by default ``HOT_KEY_ROWS``, or at most a quarter of
-    an average partition.
+    Sizes are estimated from a sample, which spares a shuffle of all keys. They only decide where
+    rows are sent: every row is processed, and no result depends on the estimate.
     """
-    limit = limit or settings.HOT_KEY_ROWS.of(rows.sparkSession)
-    partitions = max(2, settings.shuffle_partitions(rows.sparkSession))
-    heaviest = (
-        rows.groupBy(F.xxhash64(*keys).alias("_hash"))
-        .count()
-        .where(F.col("count") > limit)
-        .orderBy(F.desc("count"), "_hash")
-        .limit(4 * partitions)
-        .select("_hash", F.least(F.ceil(F.col("count") / limit), F.lit(partitions)).alias("_ways"))
+    spark = rows.sparkSession
+    power, few_rows = 1, settings.HOT_KEY_ROWS.of(spark)
+    if pairwise:
+        power, few_rows = 2, math.isqrt(settings.TASK_ROWS.of(spark))
+    fraction = min(1.0, _SIGHTINGS / few_rows)
+    work, observation = observed(
+        rows.select(*keys)
+        .sample(fraction=fraction, seed=0)
+        .groupBy(F.xxhash64(*keys).alias("_hash"))
+        .agg(F.pow(F.count("*") / fraction, power).alias("work")),
+        total=total_of("work"),
+        heaviest=or_zero(F.max("work")),
     )
-    ways_by_hash, measured = checkpoint_measured(heaviest, n_keys=F.count("*"))
-    return HotKeys(keys, ways_by_hash) if measured["n_keys"] else None
+    heavy = checkpoint(work.where(F.col("work") > few_rows**power))
+
+    pieces = min(_PIECES_PER_PARTITION * settings.shuffle_partitions(spark), _MAX_PIECES)
+    fair_piece = max(float(few_rows**power), observation.get["total"] / pieces)
+    if observation.get["heaviest"] <= fair_piece:
+        return None
+    ways = heavy.select("_hash", F.ceil(F.col("work") / fair_piece).alias("_ways"))
+    return HotKeys(keys, ways.where(F.col("_ways") > 1))
+
+
+def scatter(rows: DataFrame) -> DataFrame:
+    """Replace column ``_ways`` by a ``_salt`` below it, which spreads the rows of a key.
+
+    A retried task must give each row the salt it gave before, or rows are lost or doubled. So the
+    salt is not random and ignores row order and floating-point values. The partition id scatters
+    even exact copies as widely as they are stored.
+    """
+    exact = [field.name for field in rows.schema if isinstance(field.dataType, IntegralType)]
+    salt = hash_bucket(F.col("_ways"), F.spark_partition_id(), *exact)
+    return rows.withColumn("_salt", salt).drop("_ways")
+
+
+def replicate(rows: DataFrame) -> DataFrame:
+    """The counterpart of ``scatter``: a copy of each row for every ``_salt`` below ``_ways``."""
+    return rows.withColumn("_salt", numbers_below(F.col("_ways"))).drop("_ways")
 
 
 def salted_join(
-    rows: DataFrame, table: DataFrame, keys: list[str], how: str = "inner", limit: int | None = None
+    rows: DataFrame, table: DataFrame, keys: list[str], how: str = "inner", pairwise: bool = False
 ) -> DataFrame:
-    """A shuffled join that scatters the hot keys of ``rows`` and copies their rows of ``table``."""
-    hot = hot_keys(rows, *keys, limit=limit)
+    """A shuffled join that scatters the hot keys of ``rows`` and copies their rows of ``table``.
+
+    ``pairwise`` says that ``table`` has about as many rows per key as ``rows`` has.
+    """
+    hot = hot_keys(rows, *keys, pairwise=pairwise)
+    if hot is not None:
+        rows, table = scatter(hot.with_ways(rows)), replicate(hot.with_ways(table))
+        keys = [*keys, "_salt"]
     # The hint keeps Spark from broadcasting, on a mere estimate, a table that may be large.
-    if hot is None:
-        return rows.join(table.hint("merge"), keys, how)
-    scattered = hot.with_ways(rows).withColumn("_salt", salt(rows, F.col("_ways")))
-    every_salt = F.explode(F.sequence(F.lit(0), F.col("_ways") - 1))
-    copied = hot.with_ways(table).withColumn("_salt", every_salt)
-    joined = scattered.drop("_ways").join(copied.drop("_ways").hint("merge"), [*keys, "_salt"], how)
-    return joined.drop("_salt")
+    return rows.join(table.hint("merge"), keys, how).drop("_salt")
 
 
 def _row_bytes(schema: StructType) -> Column:
     """About what a row takes in a join's hash table."""
-    fixed = F.lit(_ROW_OVERHEAD_BYTES + _SLOT_BYTES * len(schema)).cast("bigint")
-    variable = [_content_bytes(field.name, field.dataType) for field in schema]
-    return reduce(operator.add, [or_zero(size) for size in variable if size is not None], fixed)
-
-
-def _content_bytes(name: str, data_type: DataType) -> Column | None:
-    if isinstance(data_type, StringType):
-        return F.octet_length(name)
-    if not isinstance(data_type, ArrayType):
-        return None
-    element = data_type.elementType
-    slots = 2 + len(element) if isinstance(element, StructType) else 1
-    size = F.array_size(name) * (slots * _SLOT_BYTES)
-    return size + F.octet_length(F.array_join(name, "")) if element == StringType() else size
+    sizes = [_value_bytes(F.col(field.name), field.dataType) for field in schema]
+    return F.lit(_ROW_OVERHEAD_BYTES + sum(sizes))
+
+
+def _value_bytes(value: Column, data_type: DataType) -> Column | int:
+    """The size of a value; a plain number if all values of the type have the same."""
+    if isinstance(data_type, StringType | BinaryType):
+        return _SLOT_BYTES + or_zero(F.octet_length(value))
+    if isinstance(data_type, StructType):
+        return _SLOT_BYTES + sum(_value_bytes(value[f.name], f.dataType) for f in data_type)
+    if isinstance(data_type, MapType):
+        keys = _value_bytes(F.map_keys(value), ArrayType(data_type.keyType))
+        return keys + _value_bytes(F.map_values(value), ArrayType(data_type.valueType))
+    if isinstance(data_type, ArrayType):
+        element_type = data_type.elementType
+        if isinstance(fixed := _value_bytes(value[0], element_type), int):
+            return _SLOT_BYTES + or_zero(F.array_size(value)).cast("bigint") * fixed
+        zero = F.lit(0).cast("bigint")
+        total = F.aggregate(value, zero, lambda n, element: n + _value_bytes(element, element_type))
+        return _SLOT_BYTES + or_zero(total)
+    return _SLOT_BYTES

@@ -10,12 +10,12 @@ from starloom.functions.ratings import is_complete, is_dated, is_held_out
 from starloom.operators.ordering import exact_quantile, with_sums_before
 from starloom.operators.skew import hot_keys, lookup
 from starloom.operators.votes import current_votes
+from starloom.settings import SEED
 from starloom.sources.scratch import stage
 
-# The default shares of the two subsets, and the default seed.
+# The default shares of the two subsets.
 TRAIN_RATIO = 0.8
 VALIDATION_RATIO = 0.2
-SEED = 42
 
 _HASH_BUCKETS = 100
 
@@ -68,7 +68,9 @@ def hash_split(
     ids = [F.coalesce(F.col(name).cast("string"), F.lit("")) for name in ("user_id", "movie_id")]
     digest = F.md5(F.concat_ws(":", F.lit(str(seed)), *ids))
     number = F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint")
-    bucketed = ratings.withColumn("bucket", (number % _HASH_BUCKETS).cast("int"))
+    bucket = (number % _HASH_BUCKETS).cast("int")
+    # The generator keeps the filter on the bucket from computing the digest a second time.
+    bucketed = ratings.withColumn("bucket", F.explode(F.array(bucket)))
     train_buckets = round(_HASH_BUCKETS * _train_share(train_ratio, validation_ratio))
     return Split.where(bucketed, F.col("bucket") >= train_buckets)
 
@@ -116,6 +118,6 @@ def _with_recency(votes: DataFrame) -> DataFrame:
 def _train_share(train_ratio: float, validation_ratio: float) -> Fraction:
     """The training share of two weights, as the exact fraction that their decimals spell."""
     if train_ratio <= 0 or validation_ratio < 0:
-        raise ValueError("the training ratio must be positive and the validation ratio not negative")
+        raise ValueError("train_ratio must be positive and validation_ratio must not be negative")
     train, validation = Fraction(train_ratio), Fraction(validation_ratio)
     return (train / (train + validation)).limit_denominator(1_000_000)

@@ -5,7 +5,7 @@ from collections.abc import Callable
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom import settings
@@ -20,11 +20,6 @@ def block_count(size: int, block_size: int) -> int:
     return max(1, -(-size // block_size))
 
 
-def every_block(blocks: Column | int) -> Column:
-    """Generator: one copy of the row for each block number."""
-    return F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(blocks) - 1))
-
-
 def before_copying(rows: DataFrame, copies: int, key: str) -> DataFrame:
     """Spread rows that are about to be copied many times, lest one task make all the copies."""
     if copies <= _FEW_COPIES:
@@ -39,7 +34,7 @@ def apply_to_tiles(rows: DataFrame, kernel: Callable, schema: str, *within: str)
     would leave tasks idle and Spark would merge their partitions.
     """
     spark = rows.sparkSession
-    tasks = max(settings.shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+    tasks = max(settings.shuffle_partitions(spark), settings.cores(spark))
     first_task = hash_bucket(tasks, *within) if within else F.lit(0)
     task = F.pmod(first_task + F.col("tile"), tasks).cast("int")
     dealt = rows.withColumn("task", task).repartitionById(tasks, "task")

@@ -11,16 +11,16 @@ from starloom.functions.dates import day_number, month_of, week_of
 from starloom.functions.numbers import or_zero, ratio
 from starloom.functions.ratings import is_dated
 from starloom.operators.catalog import movie_genres
-from starloom.operators.ordering import top_per_group, with_sums_before
-from starloom.operators.skew import hot_keys, lookup
+from starloom.operators.ordering import top_per_group
+from starloom.operators.skew import Lookup
 from starloom.operators.votes import rating_totals, summed_totals
 
 
 def genre_monthly_trend(movies: DataFrame, ratings: DataFrame) -> DataFrame:
     """Volume, change, mean and three-month mean of each genre, in every month of its span."""
-    per_movie = rating_totals(ratings.where(is_dated()), "movie_id", month_of("rated_at").alias("month"))
     rated_months = (
-        per_movie.join(movie_genres(movies), "movie_id")
+        rating_totals(ratings.where(is_dated()), "movie_id", month_of("rated_at").alias("month"))
+        .join(movie_genres(movies), "movie_id")
         .groupBy("genre", "month")
         .agg(*summed_totals())
     )
@@ -61,7 +61,8 @@ def trending_movies(ratings: DataFrame, k: int = 10) -> DataFrame:
         .groupBy("movie_id", week_of("rated_at").alias("week_start"))
         .agg(F.count_distinct("user_id").alias("n_users"))
     )
-    week_before = Window.partitionBy("movie_id").orderBy(F.unix_date("week_start")).rangeBetween(-7, -7)
+    in_order = Window.partitionBy("movie_id").orderBy(F.unix_date("week_start"))
+    week_before = in_order.rangeBetween(-7, -7)
     gains = (
         weekly.withColumn("previous_users", or_zero(F.sum("n_users").over(week_before)))
         .withColumn("gain", F.col("n_users") - F.col("previous_users"))
@@ -75,58 +76,32 @@ def trending_movies(ratings: DataFrame, k: int = 10) -> DataFrame:
 def rating_bursts(
     ratings: DataFrame, prior_days: int = 28, factor: int = 5, min_ratings: int = 10
 ) -> DataFrame:
-    """Days on which a movie got ``factor`` times its daily average of the days before."""
-    daily = (
-        ratings.where(is_dated())
-        .groupBy("movie_id", day_number("rated_at").alias("day"))
-        .agg(
-            F.count("*").alias("n_ratings"),
-            F.sum("rating").alias("rating_sum"),
-            F.count_distinct("user_id").alias("n_users"),
-        )
-    )
+    """Days on which a movie got ``factor`` times its daily average of the days before.
+
+    Bursts are found from plain sums. The costly distinct raters are counted for those days only.
+    """
+    dated = ratings.where(is_dated()).withColumn("day", day_number("rated_at"))
     prior = Window.partitionBy("movie_id").orderBy("day").rangeBetween(-prior_days, -1)
-    compared = daily.select(
+    today, before = F.col("n_ratings"), F.col("prior_ratings")
+    bursts = Lookup(
+        rating_totals(dated, "movie_id", "day")
+        .withColumn("prior_ratings", or_zero(F.sum("n_ratings").over(prior)))
+        .withColumn("prior_sum", F.sum("rating_sum").over(prior))
+        .where((today >= min_ratings) & (prior_days * today >= factor * before)),
         "movie_id",
-        F.date_from_unix_date("day").alias("rating_day"),
-        "n_ratings",
-        "n_users",
-        ratio("rating_sum", "n_ratings").alias("mean_rating"),
-        or_zero(F.sum("n_ratings").over(prior)).alias("prior_ratings"),
-        ratio(F.sum("rating_sum").over(prior), F.sum("n_ratings").over(prior)).alias("prior_mean"),
+        "day",
     )
-    today = F.col("n_ratings")
-    return compared.where((today >= min_ratings) & (prior_days * today >= factor * F.col("prior_ratings")))
-
-
-def averages_as_of(ratings: DataFrame) -> DataFrame:
-    """Every rating with the count and mean of its movie's and its user's strictly earlier ones."""
-    dated = ratings.where(is_dated())
-    return _with_earlier_mean(_with_earlier_mean(dated, dated, "movie"), dated, "user")
-
-
-def _with_earlier_mean(rows: DataFrame, ratings: DataFrame, kind: str) -> DataFrame:
-    """``rows`` are ``ratings`` with further columns; only the final pass needs to carry those."""
-    key = f"{kind}_id"
-    earlier = Window.partitionBy(key).orderBy("rated_at").rangeBetween(Window.unboundedPreceding, -1)
-    running = {"n_before": F.count("*").over(earlier), "sum_before": F.sum("rating").over(earlier)}
-
-    hot = hot_keys(ratings, key)
-    if hot is None:
-        summed = rows.withColumns(running)
-    else:
-        per_second = with_sums_before(
-            rating_totals(hot.inside(ratings), key, "rated_at"),
-            [key],
-            ["rated_at"],
-            n_before=F.col("n_ratings"),
-            sum_before=F.col("rating_sum"),
-        ).select(key, "rated_at", *running)
-        summed = hot.outside(rows).withColumns(running).unionByName(
-            lookup(hot.inside(rows), per_second, key, "rated_at")
+    return (
+        bursts.join(dated)
+        .groupBy(*bursts.table.columns)
+        .agg(F.count_distinct("user_id").alias("n_users"))
+        .select(
+            "movie_id",
+            F.date_from_unix_date("day").alias("rating_day"),
+            "n_ratings",
+            "n_users",
+            ratio("rating_sum", "n_ratings").alias("mean_rating"),
+            "prior_ratings",
+            ratio("prior_sum", "prior_ratings").alias("prior_mean"),
         )
-    return summed.select(
-        *rows.columns,
-        F.col("n_before").alias(f"{kind}_count"),
-        ratio("sum_before", "n_before").alias(f"{kind}_mean"),
     )

@@ -27,7 +27,11 @@ def raw_folder(spark: SparkSession, data_dir: str, *names: str) -> str:
     data = Dataset(spark, data_dir)
     lines = {"ratings": data.rating_lines, "movies": data.movie_lines, "users": data.user_lines}
     folder = new_folder(spark, "raw")
-    map_concurrently(spark, lambda name: write_lines(lines[name], raw_file_path(folder, name)), names)
+
+    def write_file(name: str) -> None:
+        write_lines(lines[name], raw_file_path(folder, name))
+
+    map_concurrently(spark, write_file, names)
     return folder
 
 

@@ -113,7 +113,8 @@ movie_genres AS (
     WHERE movie_id IS NOT NULL AND genre <> '')"""
 
 TITLES = """
-titles AS (SELECT movie_id, min(title) AS title FROM movies WHERE movie_id IS NOT NULL GROUP BY 1)"""
+titles AS (
+    SELECT movie_id, min(title) AS title FROM movies WHERE movie_id IS NOT NULL GROUP BY 1)"""
 
 PROFILES = """
 profiles AS (

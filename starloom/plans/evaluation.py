@@ -5,10 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from starloom.functions.ratings import is_valid
 from starloom.jobs.model_store import ModelStore
 from starloom.jobs.promotion import select_best_run
-from starloom.operators import evaluation, list_quality
+from starloom.operators import evaluation, list_quality, segments
 from starloom.operators.splitting import standing_split
 from starloom.plans.common import CANDIDATE_RUN, SERVING_RUN, serving_model
 from starloom.sources.dataset import Dataset
+from starloom.sources.delimited import RATING_FIELDS, parse_lines
 from starloom.sources.scratch import new_folder
 
 
@@ -35,7 +36,14 @@ def error_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     validation = standing_split(data.ratings.where(is_valid())).validation
     model = serving_model(spark, data_dir)
-    return evaluation.error_by_segment(model, validation, data.movies, data.users)
+    return segments.error_by_segment(model, validation, data.movies, data.users)
+
+
+def delivery_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the delivery's stars, genres and audiences lie from those that models learned on."""
+    data = Dataset(spark, data_dir)
+    delivered = parse_lines(data.rating_lines, RATING_FIELDS)
+    return segments.drift_by_segment(data.ratings, delivered, data.movies, data.users)
 
 
 def approx_error_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

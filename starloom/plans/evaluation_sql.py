@@ -1,6 +1,8 @@
 """The measures of the saved models in SQL."""
 
 from starloom.plans.common_sql import (
+    DELIVERED_RATINGS,
+    IS_VALID,
     MOVIE_GENRES,
     PROFILES,
     SCORES,
@@ -89,6 +91,36 @@ SELECT dimension, segment, count(*) AS n_scored, avg(rating) AS mean_rating,
 FROM segments GROUP BY 1, 2""",
 )
 
+DELIVERY_DRIFT = statement(
+    DELIVERED_RATINGS,
+    MOVIE_GENRES,
+    PROFILES,
+    f"""
+described AS (
+    SELECT movie_id, gender, age, rating, is_new
+    FROM (SELECT user_id, movie_id, rating, false AS is_new FROM ratings
+          UNION ALL SELECT user_id, movie_id, rating, true FROM delivered_ratings)
+    LEFT JOIN profiles USING (user_id)
+    WHERE {IS_VALID}),
+counts AS (
+    SELECT dimension, segment, count(*) FILTER (NOT is_new) AS n_stored,
+           count(*) FILTER (is_new) AS n_delivered
+    FROM (SELECT 'rating' AS dimension, rating::VARCHAR AS segment, is_new FROM described
+          UNION ALL SELECT 'gender', gender, is_new FROM described
+          UNION ALL SELECT 'age', age::VARCHAR, is_new FROM described
+          UNION ALL SELECT 'genre', genre, is_new
+          FROM described LEFT JOIN movie_genres USING (movie_id))
+    GROUP BY 1, 2),
+shares AS (
+    SELECT *, n_stored / nullif(sum(n_stored) OVER whole, 0) AS stored_share,
+           n_delivered / nullif(sum(n_delivered) OVER whole, 0) AS delivered_share
+    FROM counts WINDOW whole AS (PARTITION BY dimension))""",
+    """
+SELECT *, (delivered_share - stored_share)
+          * ln(greatest(delivered_share, 1e-6) / greatest(stored_share, 1e-6)) AS drift
+FROM shares""",
+)
+
 RANKING_METRICS = statement(
     STANDING_SPLIT,
     SCORES,

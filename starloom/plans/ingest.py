@@ -54,6 +54,12 @@ def integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.audit(data.ratings, data.movies, data.users)
 
 
+def duplicate_movie_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Movies that were entered under several ids, and the id that each should be merged into."""
+    data = Dataset(spark, data_dir)
+    return quality.duplicate_entries(data.movies, data.ratings)
+
+
 def _ingest_one(spark: SparkSession, data_dir: str, name: str, schema: str) -> DataFrame:
     output = new_folder(spark, "cleaned")
     ingest(spark, raw_folder(spark, data_dir, name), output, names=[name])

@@ -5,6 +5,8 @@ from starloom.plans.common_sql import (
     DELIVERED_RATINGS,
     DELIVERED_USERS,
     HAS_IDS,
+    TITLES,
+    VALID,
     cleaned,
     integer_at,
     statement,
@@ -94,3 +96,19 @@ FROM (SELECT user_id FROM users GROUP BY 1 HAVING count(*) > 1)
 UNION ALL SELECT 'user_under_20', count(DISTINCT user_id)
 FROM users ANTI JOIN (
     SELECT user_id FROM ratings GROUP BY 1 HAVING count(DISTINCT movie_id) >= 20) USING (user_id)"""
+
+DUPLICATE_MOVIE_ENTRIES = statement(
+    TITLES,
+    VALID,
+    r"""
+entries AS (
+    SELECT movie_id, title, count(rating) AS n_ratings,
+           lower(trim(regexp_replace(title, '[ \t\n\x0B\f\r]+', ' ', 'g'), ' ')) AS plain_title
+    FROM titles LEFT JOIN valid USING (movie_id) GROUP BY 1, 2)""",
+    """
+SELECT movie_id, title, n_ratings,
+       first(movie_id) OVER (alike ORDER BY n_ratings DESC, movie_id) AS main_movie_id,
+       count(*) OVER alike AS n_entries, (sum(n_ratings) OVER alike)::BIGINT AS total_ratings
+FROM entries WHERE plain_title <> ''
+WINDOW alike AS (PARTITION BY plain_title) QUALIFY n_entries > 1""",
+)

@@ -45,7 +45,7 @@ def refresh_movie_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     totals = loads.MovieTotals(spark, new_folder(spark, "movie-totals"))
     totals.create(data.ratings)
     for number, lines in enumerate(in_portions(data.rating_lines, "received_at", 2), start=1):
-        totals.add(lines, f"{_LOAD_ID}-{number}")
+        totals.merge(lines, f"{_LOAD_ID}-{number}")
     return totals.averages()
 
 

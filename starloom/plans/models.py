@@ -3,13 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.concurrency import map_concurrently
-from starloom.functions.ratings import HOLD_OUT_PERIOD, is_held_out
-from starloom.operators import reranking
+from starloom.functions.ratings import HOLD_OUT_PERIOD
 from starloom.operators.clusters import taste_clusters
 from starloom.operators.cold_start import ColdStartModel
+from starloom.operators.reranking import blended_recommendations
 from starloom.operators.splitting import Split
-from starloom.operators.votes import current_votes, liked_pairs
+from starloom.operators.votes import current_votes
 from starloom.plans.common import serving_model
 from starloom.sources.dataset import Dataset
 from starloom.sources.scratch import stage
@@ -29,13 +28,6 @@ def cold_start_rating_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hybrid_reranker(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ten unseen movies per user, ordered by a learned blend of five signals.
-
-    The blend is learned on candidates that know only the training ratings, with the held-out likes
-    as the answer, and is then applied to candidates that know all ratings.
-    """
-    data = Dataset(spark, data_dir)
-    split = Split.where(data.ratings, is_held_out())
-    source = reranking.CandidateSource(serving_model(spark, data_dir), data.users, data.movies)
-    earlier, current = map_concurrently(spark, source.candidates, [split.train, data.ratings])
-    return reranking.rerank(current, reranking.learn_weights(earlier, liked_pairs(split.validation)))
+    """Ten unseen movies per user, in the order of a blend of signals that is learned from likes."""
+    data, model = Dataset(spark, data_dir), serving_model(spark, data_dir)
+    return blended_recommendations(model, data.ratings, data.users, data.movies)

@@ -48,7 +48,8 @@ def resume_reports_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     raw, folder = raw_folder(spark, data_dir, "ratings", "movies"), new_folder(spark, "reports")
     workflow.run_reports(spark, raw, folder, stop_after="join")
     workflow.run_reports(spark, raw, folder, resume=True)
-    return read_csv(spark, workflow.Outputs.under(folder).genre_popularity, schemas.GENRE_POPULARITY)
+    report_path = workflow.Outputs.under(folder).genre_popularity
+    return read_csv(spark, report_path, schemas.GENRE_POPULARITY)
 
 
 def _new_outputs(spark: SparkSession) -> workflow.Outputs:

@@ -1,7 +1,5 @@
-"""Finding the named queries, for the command line and for tools."""
+"""The named queries by name, for the command line."""
 
-import importlib
-import importlib.util
 import inspect
 from collections.abc import Callable
 
@@ -52,11 +50,3 @@ def named_queries() -> dict[str, Query]:
         and member.__module__ == group.__name__
         and not name.startswith("_")
     }
-
-
-def sql_of(query: Query) -> str | None:
-    """The SQL that states a query's exact result, or None if it has no single right result."""
-    module_name = f"{query.__module__}_sql"
-    if importlib.util.find_spec(module_name) is None:
-        return None
-    return getattr(importlib.import_module(module_name), query.__name__.upper(), None)

@@ -15,7 +15,8 @@ late_enough AS (
     SELECT rated_at FROM dated
     QUALIFY 5 * count(*) OVER (ORDER BY rated_at) >= 4 * count(*) OVER ()),
 labelled AS (
-    SELECT *, if(rated_at <= (SELECT min(rated_at) FROM late_enough), 'train', 'validation') AS subset
+    SELECT *,
+           if(rated_at <= (SELECT min(rated_at) FROM late_enough), 'train', 'validation') AS subset
     FROM dated),
 training AS (SELECT * FROM labelled WHERE subset = 'train')""",
     """

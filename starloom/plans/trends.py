@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.operators import trends
+from starloom.operators.as_of import averages_as_of
 from starloom.sources.dataset import Dataset
 
 
@@ -24,4 +25,4 @@ def rating_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def movie_average_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each rating with what was known of its movie and its user until then, for back-tests."""
-    return trends.averages_as_of(Dataset(spark, data_dir).ratings)
+    return averages_as_of(Dataset(spark, data_dir).ratings)

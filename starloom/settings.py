@@ -1,12 +1,16 @@
-"""Size limits that decide how work is laid out, read from the Spark configuration.
+"""The default seed, and the size limits that decide how work is laid out.
 
-They change how a result is computed, never what an exact operator returns.
+The limits are read from the Spark configuration. They change how a result is computed, never what
+an exact operator returns.
 """
 
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
+# The seed of every random choice, unless the caller gives another.
+SEED = 42
+
 
 @dataclass(frozen=True)
 class Setting:
@@ -35,3 +39,8 @@ TASK_ROWS = Setting("spark.starloom.taskRows", 4_000_000)
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session gives to a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def cores(spark: SparkSession) -> int:
+    """The number of tasks that the cluster runs at a time."""
+    return spark.sparkContext.defaultParallelism

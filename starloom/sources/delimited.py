@@ -62,6 +62,23 @@ def read_lines(spark: SparkSession, path: str, encoding: str = "UTF-8") -> DataF
     return spark.read.text(path).select(line.alias("raw_line"))
 
 
+def read_numbered_lines(spark: SparkSession, path: str, encoding: str = "UTF-8") -> DataFrame:
+    """``read_lines`` with a ``line_id`` that rises, with gaps, from the first line to the last.
+
+    The lines of a folder of files have no order, so ``path`` must be a single file.
+    """
+    lines = read_lines(spark, path, encoding)
+    if len(lines.inputFiles()) > 1:
+        raise ValueError(f"the order of lines matters, so {path} must be a single file")
+    return lines.select(F.monotonically_increasing_id().alias("line_id"), "raw_line")
+
+
+def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of UTF-8 files as they appear in a folder; ``received_at`` is the file's time."""
+    received_at = F.unix_seconds("_metadata.file_modification_time").alias("received_at")
+    return spark.readStream.text(folder).select(received_at, F.col("value").alias("raw_line"))
+
+
 def write_lines(lines: DataFrame, path: str) -> None:
     """Write column ``raw_line`` as UTF-8 text, replacing earlier output."""
     lines.select("raw_line").write.mode("overwrite").text(path)

@@ -2,16 +2,25 @@
 
 import json
 import re
+import uuid
 from typing import Any
 
 from pyspark.sql import SparkSession
 
+# Spark puts this file into a table's folder after all of the table's data.
+_SUCCESS = "_SUCCESS"
+
 
 def join(folder: str, *names: str) -> str:
     """The path of ``names`` inside ``folder``, which may be a URI."""
     return "/".join([str(folder).rstrip("/"), *names])
 
 
+def name_of(path: str) -> str:
+    """The last level of a path."""
+    return path.rstrip("/").rpartition("/")[2]
+
+
 def checked_name(name: str) -> str:
     """``name``, if it is safe as one level of a path."""
     if not re.fullmatch(r"\w[\w.-]*", name):
@@ -19,12 +28,6 @@ def checked_name(name: str) -> str:
     return name
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder lies at ``path``."""
-    file_system, location = _locate(spark, path)
-    return file_system.exists(location)
-
-
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether a file, not a folder, lies at ``path``."""
     file_system, location = _locate(spark, path)
@@ -37,6 +40,16 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(found.getPath().toString() for found in file_system.globStatus(location) or [])
 
 
+def is_finished_table(spark: SparkSession, path: str) -> bool:
+    """Whether Spark has completely written a table at ``path``."""
+    return is_file(spark, join(path, _SUCCESS))
+
+
+def finished_tables(spark: SparkSession, pattern: str) -> list[str]:
+    """The completely written tables among the folders that match a glob pattern."""
+    return [path.removesuffix(f"/{_SUCCESS}") for path in matching(spark, join(pattern, _SUCCESS))]
+
+
 def make_session_folder(spark: SparkSession, path: str) -> None:
     """Make a new folder that lasts until this Spark application exits."""
     file_system, location = _locate(spark, path)
@@ -46,38 +59,44 @@ def make_session_folder(spark: SparkSession, path: str) -> None:
     file_system.deleteOnExit(location)
 
 
-def write_line(spark: SparkSession, path: str, line: str) -> None:
-    """Make ``line`` the whole content of a file."""
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Make ``text`` the content of a small file. A reader never sees a part of it."""
     file_system, location = _locate(spark, path)
-    stream = file_system.create(location, True)
+    draft = location.suffix(f".{uuid.uuid4().hex}.draft")
+    stream = file_system.create(draft, False)
     try:
-        stream.write(bytearray(f"{line}\n", "utf-8"))
+        stream.write(bytearray(text, "utf-8"))
     finally:
         stream.close()
 
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    replacing = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    replacing[0] = hadoop.Options.Rename.OVERWRITE
+    context = hadoop.FileContext.getFileContext(file_system.getUri(), file_system.getConf())
+    context.rename(draft, location, replacing)
+
 
-def read_line(spark: SparkSession, path: str) -> str | None:
-    """What ``write_line`` wrote, or None if the file is missing or its writer was cut off."""
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """The content of a small file, or None if there is no such file."""
     file_system, location = _locate(spark, path)
     if not file_system.exists(location):
         return None
     stream = file_system.open(location)
     try:
-        content = bytes(stream.readAllBytes())
+        return bytes(stream.readAllBytes()).decode("utf-8")
     finally:
         stream.close()
-    return content[:-1].decode("utf-8") if content.endswith(b"\n") else None
 
 
 def write_record(spark: SparkSession, path: str, record: dict[str, Any]) -> None:
     """Write one record as a line of JSON, which ``spark.read.json`` can also read."""
-    write_line(spark, path, json.dumps(record))
+    write_text(spark, path, json.dumps(record) + "\n")
 
 
 def read_record(spark: SparkSession, path: str) -> dict[str, Any] | None:
-    """What ``write_record`` wrote, or None if the file is missing or its writer was cut off."""
-    line = read_line(spark, path)
-    return None if line is None else json.loads(line)
+    """What ``write_record`` wrote, or None if there is no such file."""
+    text = read_text(spark, path)
+    return None if text is None else json.loads(text)
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:

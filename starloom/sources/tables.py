@@ -10,6 +10,8 @@ from pyspark.sql.types import StructType
 
 from starloom.sources.scratch import observed
 
+FILE_FORMATS = ("csv", "parquet")
+
 # RFC 4180 quoting, and no trimming: a title or genre comes back exactly as it was written.
 _CSV_DIALECT = {
     "escape": '"',
@@ -23,7 +25,7 @@ _UNUSED_NULL_MARKER = chr(0xFFFF)
 
 
 def small_table(spark: SparkSession, rows: Sequence[tuple], schema: StructType | str) -> DataFrame:
-    """A few rows as a table. Arrow puts them in the plan, so reading them starts no Python task."""
+    """A few rows as a table. They are part of the plan, so reading them starts no Python task."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(struct.names, row)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)

@@ -3,24 +3,25 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.jobs.archive import MONTH, not_yet_stored
+from starloom.concurrency import run_concurrently
+from starloom.jobs.archive import MONTH, MonthlyArchive
 from starloom.operators.quality import value_fault
 from starloom.sources import schemas
 from starloom.sources.delimited import RATING_FIELDS, with_fields
-from starloom.sources.versioned import AppendTable
 from starloom.streaming.job import StreamJob
+from starloom.streaming.tables import AppendTable
 
 
 class RatingIngest(StreamJob):
     """Appends each distinct dated rating once, and sets unreadable lines aside with a reason.
 
-    A line may be resent at any later time, so new ratings are checked against the table itself.
-    Its files are sorted by time, which lets the check skip the months that a batch does not touch.
+    A line may be resent at any later time, so new ratings are checked against the archive itself,
+    of which a batch reads only the months that it touches.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.ratings = AppendTable(spark, self.path("ratings"), f"{schemas.RATINGS}, {MONTH} date")
+        self.ratings = MonthlyArchive(spark, self.path("ratings"))
         self.quarantine = AppendTable(
             spark, self.path("quarantine"), f"{schemas.RATING_LINES}, reason string"
         )
@@ -29,10 +30,11 @@ class RatingIngest(StreamJob):
         return with_fields(stream, RATING_FIELDS).withColumn("reason", value_fault())
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.quarantine.append(batch.where(F.isnotnull("reason")), batch_id)
-        ratings = batch.select(*[field.name for field in RATING_FIELDS])
-        fresh = not_yet_stored(ratings, self.ratings.read(before=batch_id))
-        self.ratings.append(fresh.sortWithinPartitions("rated_at"), batch_id)
+        run_concurrently(
+            self.spark,
+            lambda: self.ratings.add(batch.where(F.isnull("reason"))),
+            lambda: self.quarantine.append(batch.where(F.isnotnull("reason")), batch_id),
+        )
 
     def result(self) -> DataFrame:
         return self.ratings.read().drop(MONTH)

@@ -5,6 +5,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.concurrency import map_concurrently
 from starloom.functions.numbers import or_zero
 from starloom.functions.ratings import is_valid
 from starloom.functions.vectors import add, dot, mean_vector, norm, subtract
@@ -14,8 +15,8 @@ from starloom.operators.skew import Lookup
 from starloom.operators.votes import PAIR, current_votes
 from starloom.sources.delimited import RATING_FIELDS, with_fields
 from starloom.sources.scratch import stage
-from starloom.sources.versioned import KeyedTable
 from starloom.streaming.job import StreamJob
+from starloom.streaming.tables import KeyedTable
 
 # How much firmer a vector sits for each rating that has already moved it.
 _INERTIA_PER_RATING = 0.25
@@ -48,7 +49,9 @@ class OnlineFactors(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         votes = stage(current_votes(batch).select(*PAIR, "rating"))
-        users, movies = (side.before(batch_id, votes) for side in (self.users, self.movies))
+        users, movies = map_concurrently(
+            self.spark, lambda side: side.before(batch_id, votes), [self.users, self.movies]
+        )
         users = self.users.move(users, movies, votes, batch_id)
         self.movies.move(movies, users, votes, batch_id)
 
@@ -58,7 +61,7 @@ class OnlineFactors(StreamJob):
         return FactorModel(*[side.current().select(side.key, "features") for side in sides])
 
     def result(self) -> DataFrame:
-        """Every vector, the ``n_ratings`` that moved it and its ``drift``; null if it ``is_new``."""
+        """Every vector, the ``n_ratings`` that moved it and its ``drift``; null if ``is_new``."""
         return by_kind(self.users.current(), self.movies.current())
 
 
@@ -79,12 +82,17 @@ class _Side:
 
     def before(self, batch_id: int, votes: DataFrame) -> Lookup:
         """The vectors of the ids in ``votes`` as the batch finds them."""
-        ids = votes.select(self.key).distinct()
-        known = ids.join(self.saved, self.key, "left").join(
-            self.moved.read(before=batch_id, only=ids), self.key, "left"
+        ids = Lookup(votes.select(self.key).distinct(), self.key)
+        vectors = (
+            ids.table.join(ids.join(self.saved, "left_semi"), self.key, "left")
+            .join(self.moved.read(before=batch_id, only=ids), self.key, "left")
+            .select(
+                self.key,
+                or_zero("n_ratings").alias("n_ratings"),
+                F.coalesce("features", "saved", self._mean).alias("features"),
+            )
         )
-        features = F.coalesce("features", "saved", self._mean).alias("features")
-        return Lookup(known.select(self.key, or_zero("n_ratings").alias("n_ratings"), features), self.key)
+        return Lookup(vectors, self.key)
 
     def move(self, own: Lookup, fixed: Lookup, votes: DataFrame, batch_id: int) -> Lookup:
         """Fit ``own`` to the votes with the other side ``fixed``; store and return the result."""

@@ -9,8 +9,8 @@ from starloom.operators.recommend import LIST_LENGTH, recommend
 from starloom.operators.skew import Lookup
 from starloom.operators.votes import PAIR
 from starloom.sources.delimited import RATING_FIELDS, with_fields
-from starloom.sources.versioned import AppendTable, KeyedTable
 from starloom.streaming.job import StreamJob
+from starloom.streaming.tables import AppendTable, KeyedTable
 
 
 class FreshRecommendations(StreamJob):

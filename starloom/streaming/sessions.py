@@ -3,13 +3,13 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starloom.functions.numbers import ratio
+from starloom.concurrency import run_concurrently
 from starloom.functions.ratings import is_dated
-from starloom.operators.skew import lookup
+from starloom.operators.skew import Lookup
 from starloom.operators.votes import PAIR
-from starloom.sources.scratch import checkpoint
-from starloom.sources.versioned import AppendTable, KeyedTable
+from starloom.sources.scratch import checkpoint_measured
 from starloom.streaming.job import StreamJob
+from starloom.streaming.tables import AppendTable, KeyedTable
 
 _SPAN = ["user_id", "started_at", "ended_at"]
 
@@ -42,15 +42,28 @@ class RatingSessions(StreamJob):
         return stream.where(is_dated()).select(*PAIR, "rating", "rated_at", slot)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.events.append(batch, batch_id)
-        fresh = batch.groupBy("user_id", "slot").agg(
+        events, active = run_concurrently(
+            self.spark,
+            lambda: self.events.append(batch, batch_id),
+            lambda: Lookup(batch.select("user_id").distinct(), "user_id"),
+        )
+        fresh = events.groupBy("user_id", "slot").agg(
             F.min("rated_at").alias("started_at"), F.max("rated_at").alias("ended_at")
         )
-        stored = self.sessions.read(before=batch_id, only=batch.select("user_id").distinct())
-        changed = checkpoint(self._merge_spans(fresh, stored))
+        is_reopened = F.size("stored_starts") > 0
+        changed, measured = checkpoint_measured(
+            self._merge_spans(fresh, self.sessions.read(before=batch_id, only=active)),
+            reopened_since=F.min(F.when(is_reopened, F.col("started_at"))),
+        )
+        # Distinct movies cannot be added up, so a reopened session is counted from its events.
+        if (since := measured["reopened_since"]) is not None:
+            earlier = self.events.read(before=batch_id).where(F.col("rated_at") >= since)
+            reopened = self._slots(changed.where(is_reopened))
+            events = events.unionByName(reopened.join(earlier, "left_semi"))
+
         absorbed = F.explode(F.array_remove("stored_starts", F.col("started_at")))
         self.sessions.upsert(
-            self._summarize(changed, self.events.read(before=batch_id + 1)),
+            self._summarize(changed, events),
             batch_id,
             deleted=changed.select("user_id", absorbed.alias("started_at")),
         )
@@ -82,16 +95,21 @@ class RatingSessions(StreamJob):
         )
 
     def _summarize(self, spans: DataFrame, events: DataFrame) -> DataFrame:
-        slots = F.explode(F.sequence(self._slot("started_at"), self._slot("ended_at")))
         return (
-            lookup(events, spans.select(*_SPAN, slots.alias("slot")), "user_id", "slot")
+            self._slots(spans)
+            .join(events)
             .groupBy(*_SPAN)
             .agg(
                 F.count("*").alias("n_ratings"),
                 F.count_distinct("movie_id").alias("n_movies"),
-                ratio(F.sum("rating"), F.count("*")).alias("mean_rating"),
+                F.avg("rating").alias("mean_rating"),
             )
         )
 
+    def _slots(self, spans: DataFrame) -> Lookup:
+        """Each span under every slot that it covers."""
+        slots = F.explode(F.sequence(self._slot("started_at"), self._slot("ended_at")))
+        return Lookup(spans.select(*_SPAN, slots.alias("slot")), "user_id", "slot")
+
     def _slot(self, seconds: str) -> Column:
         return F.floor(F.col(seconds) / self.gap)

@@ -1,0 +1,128 @@
+"""The output of streaming jobs: Parquet, with one folder ``batch=N`` for each micro-batch.
+
+A batch reads only the folders of earlier batches and replaces its own. When Spark repeats a batch
+after a stop, the outcome is therefore that of a single run. Every batch must write to each table of
+its job, even if it has no rows for it.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from starloom.operators.skew import Lookup
+from starloom.sources import files
+from starloom.sources.tables import small_table
+
+
+class _BatchFolders:
+    def __init__(self, spark: SparkSession, folder: str, schema: str):
+        self.spark = spark
+        self.folder = folder
+        self._schema = StructType.fromDDL(schema)
+        self._schema_with_batch = f"{schema}, batch bigint"
+
+    def _end(self, before: int | None) -> int:
+        """The first batch that a reader must not see: ``before``, or else the first unfinished."""
+        if before is not None:
+            return before
+        finished = files.finished_tables(self.spark, self._path("*"))
+        return 1 + max((int(path.rpartition("=")[2]) for path in finished), default=-1)
+
+    def _scan(self, first: int, end: int) -> DataFrame:
+        paths = [self._path(batch_id) for batch_id in range(max(0, first), end)]
+        if not paths:
+            return small_table(self.spark, [], self._schema_with_batch)
+        reader = self.spark.read.schema(self._schema_with_batch).option("basePath", self.folder)
+        return reader.parquet(*paths)
+
+    def _write(self, rows: DataFrame, batch_id: int) -> None:
+        rows.to(self._schema).write.mode("overwrite").parquet(self._path(batch_id))
+
+    def _path(self, batch_id: int | str) -> str:
+        return files.join(self.folder, f"batch={batch_id}")
+
+
+class AppendTable(_BatchFolders):
+    """A table to which each batch adds rows."""
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """All rows, or those that batch ``before`` found."""
+        return self._scan(0, self._end(before)).drop("batch")
+
+    def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Store the rows of a batch and return them as stored."""
+        self._write(rows, batch_id)
+        return self._scan(batch_id, batch_id + 1).drop("batch")
+
+
+class TotalsTable(_BatchFolders):
+    """Running sums for keys that do not grow with the ratings, such as movies or days.
+
+    Each batch writes the whole table, so the newest folder is the complete report.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, keys: str, amounts: str):
+        """``keys`` and ``amounts`` declare the columns, as in ``"genre string, day date"``."""
+        super().__init__(spark, folder, f"{keys}, {amounts}")
+        self.keys = StructType.fromDDL(keys).names
+        self.amounts = StructType.fromDDL(amounts).names
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The current totals, or those that batch ``before`` found."""
+        end = self._end(before)
+        return self._scan(end - 1, end).drop("batch")
+
+    def add(self, rows: DataFrame, batch_id: int) -> None:
+        """Add the amounts of ``rows``, in which a key may occur any number of times."""
+        both = self.read(before=batch_id).union(rows.select(*self.keys, *self.amounts))
+        sums = [F.sum(name).alias(name) for name in self.amounts]
+        self._write(both.groupBy(*self.keys).agg(*sums), batch_id)
+
+
+class KeyedTable(_BatchFolders):
+    """A large table with one row per key, in which a batch writes only the rows that it changes.
+
+    Readers take each key's newest row. Every ``compact_every`` batches the whole table is written
+    instead, so a reader never opens more than that many folders. Keys are never null.
+    """
+
+    def __init__(
+        self, spark: SparkSession, folder: str, keys: str, values: str, compact_every: int = 16
+    ):
+        """``keys`` and ``values`` declare the columns, as in ``"user_id bigint, day date"``."""
+        super().__init__(spark, folder, f"{keys}, {values}, is_deleted boolean")
+        self.keys = StructType.fromDDL(keys).names
+        self.values = StructType.fromDDL(values).names
+        self.compact_every = compact_every
+
+    def read(self, before: int | None = None, only: Lookup | None = None) -> DataFrame:
+        """The current rows, or those that batch ``before`` found.
+
+        ``only`` is keyed by some of the key columns. Rows that it does not match are dropped
+        before their versions are compared, which spares their shuffle.
+        """
+        end = self._end(before)
+        stored = self._scan(self._last_whole(end), end)
+        if only is not None:
+            stored = only.join(stored, "left_semi")
+        if end - self._last_whole(end) > 1:
+            stored = self._current(stored)
+        return stored.select(*self.keys, *self.values)
+
+    def upsert(self, rows: DataFrame, batch_id: int, deleted: DataFrame | None = None) -> None:
+        """Set ``rows`` and remove the keys in ``deleted``. No key may occur twice in the two."""
+        changes = rows.select(*self.keys, *self.values, F.lit(False).alias("is_deleted"))
+        if deleted is not None and batch_id > 0:
+            removals = deleted.select(*self.keys, F.lit(True).alias("is_deleted"))
+            changes = changes.unionByName(removals, allowMissingColumns=True)
+        if batch_id > 0 and batch_id % self.compact_every == 0:
+            stored = self._scan(self._last_whole(batch_id), batch_id)
+            changes = self._current(stored.union(changes.withColumn("batch", F.lit(batch_id))))
+        self._write(changes, batch_id)
+
+    def _last_whole(self, end: int) -> int:
+        return max(0, end - 1) // self.compact_every * self.compact_every
+
+    def _current(self, stored: DataFrame) -> DataFrame:
+        newest = [F.max_by(name, "batch").alias(name) for name in [*self.values, "is_deleted"]]
+        return stored.groupBy(*self.keys).agg(*newest).where(~F.col("is_deleted"))

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.concurrency import run_concurrently
 from starloom.functions.dates import DAY_SECONDS, day_of
-from starloom.functions.numbers import ratio, rounded_mean, total_of
+from starloom.functions.numbers import ratio, rounded_mean
 from starloom.functions.ratings import is_dated, is_valid
 from starloom.operators.catalog import movie_genres, movie_titles
 from starloom.operators.factors import FactorModel
@@ -13,8 +14,8 @@ from starloom.operators.votes import PAIR, rating_totals
 from starloom.sources import schemas
 from starloom.sources.delimited import RATING_FIELDS, with_fields
 from starloom.sources.scratch import checkpoint
-from starloom.sources.versioned import AppendTable, KeyedTable
 from starloom.streaming.job import StreamJob
+from starloom.streaming.tables import AppendTable, KeyedTable, TotalsTable
 
 
 class MovieAverages(StreamJob):
@@ -63,11 +64,11 @@ class GenreDaily(StreamJob):
         self.max_delay = max_delay
         self.genres = Lookup(movie_genres(movies), "movie_id")
         self.late = AppendTable(spark, self.path("late"), f"{schemas.RATINGS}, received_at bigint")
-        self.daily = KeyedTable(
+        self.daily = TotalsTable(
             spark,
             self.path("daily"),
             keys="genre string, rating_day date",
-            values="n_ratings bigint, rating_sum bigint, n_late bigint",
+            amounts="n_ratings bigint, rating_sum bigint, n_late bigint",
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -76,18 +77,18 @@ class GenreDaily(StreamJob):
         return dated.drop("line_id", "raw_line").withColumn("is_late", is_late)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.late.append(batch.where("is_late"), batch_id)
-        timely_rating = F.when(~F.col("is_late"), F.col("rating"))
-        amounts = (
-            self.genres.join(batch)
-            .groupBy("genre", day_of("rated_at").alias("rating_day"))
-            .agg(
-                F.count(timely_rating).alias("n_ratings"),
-                total_of(timely_rating).alias("rating_sum"),
-                F.count_if("is_late").alias("n_late"),
-            )
+        amounts = self.genres.join(batch).select(
+            "genre",
+            day_of("rated_at").alias("rating_day"),
+            (~F.col("is_late")).cast("int").alias("n_ratings"),
+            F.when(~F.col("is_late"), F.col("rating")).otherwise(0).alias("rating_sum"),
+            F.col("is_late").cast("int").alias("n_late"),
+        )
+        run_concurrently(
+            self.spark,
+            lambda: self.daily.add(amounts, batch_id),
+            lambda: self.late.append(batch.where("is_late"), batch_id),
         )
-        self.daily.add(amounts, batch_id)
 
     def result(self) -> DataFrame:
         mean = ratio("rating_sum", "n_ratings").alias("mean_rating")
@@ -103,11 +104,11 @@ class ModelError(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, model: FactorModel):
         super().__init__(spark, folder)
         self.model = model
-        self.daily = KeyedTable(
+        self.daily = TotalsTable(
             spark,
             self.path("daily"),
             keys="received_day date",
-            values="n_ratings bigint, n_new_user bigint, n_new_movie bigint, n_scored bigint, "
+            amounts="n_ratings bigint, n_new_user bigint, n_new_movie bigint, n_scored bigint, "
             "squared_error double",
         )
 
@@ -116,16 +117,13 @@ class ModelError(StreamJob):
         return valid.select(*PAIR, "rating", day_of("received_at").alias("received_day"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        amounts = (
-            self.model.score(batch, keep_unknown=True)
-            .groupBy("received_day")
-            .agg(
-                F.count("*").alias("n_ratings"),
-                F.count_if(~F.col("knows_user")).alias("n_new_user"),
-                F.count_if(~F.col("knows_movie")).alias("n_new_movie"),
-                F.count("score").alias("n_scored"),
-                total_of((F.col("score") - F.col("rating")) ** 2).alias("squared_error"),
-            )
+        amounts = self.model.score(batch, keep_unknown=True).select(
+            "received_day",
+            F.lit(1).alias("n_ratings"),
+            (~F.col("knows_user")).cast("int").alias("n_new_user"),
+            (~F.col("knows_movie")).cast("int").alias("n_new_movie"),
+            F.isnotnull("score").cast("int").alias("n_scored"),
+            ((F.col("score") - F.col("rating")) ** 2).alias("squared_error"),
         )
         self.daily.add(amounts, batch_id)
 

@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.functions.numbers import or_zero, ratio, total_of
+from starloom.concurrency import run_concurrently
+from starloom.functions.numbers import or_zero, ratio
 from starloom.functions.ratings import is_valid
+from starloom.operators.skew import Lookup
 from starloom.operators.votes import PAIR, current_votes, supersedes
-from starloom.sources.scratch import stage
-from starloom.sources.versioned import KeyedTable
+from starloom.sources.scratch import checkpoint
 from starloom.streaming.job import StreamJob
+from starloom.streaming.tables import KeyedTable, TotalsTable
 
 
 class CurrentVotes(StreamJob):
@@ -22,30 +24,34 @@ class CurrentVotes(StreamJob):
             keys="user_id bigint, movie_id bigint",
             values="rating int, rated_at bigint",
         )
-        self.totals = KeyedTable(
+        self.totals = TotalsTable(
             spark,
             self.path("totals"),
             keys="movie_id bigint",
-            values="n_users bigint, rating_sum bigint, n_rows bigint",
+            amounts="n_users bigint, rating_sum bigint, n_rows bigint",
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.where(is_valid()).select(*PAIR, "rating", "rated_at")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        arriving = stage(current_votes(batch, F.count("*").alias("n_rows")))
-        standing = self.votes.read(before=batch_id, only=arriving.select(*PAIR))
+        arriving = Lookup(current_votes(batch, F.count("*").alias("n_rows")), *PAIR)
+        standing = checkpoint(self.votes.read(before=batch_id, only=arriving))
         old = standing.withColumnsRenamed({"rating": "old_rating", "rated_at": "old_rated_at"})
-        compared = stage(arriving.join(old, PAIR, "left"))
+        compared = arriving.table.join(old, PAIR, "left")
 
         wins = supersedes("rated_at", "rating", "old_rated_at", "old_rating")
-        self.votes.upsert(compared.where(wins), batch_id)
-        changes = compared.groupBy("movie_id").agg(
-            F.count_if(F.isnull("old_rating")).alias("n_users"),
-            total_of(F.when(wins, F.col("rating") - or_zero("old_rating"))).alias("rating_sum"),
-            F.sum("n_rows").alias("n_rows"),
+        changes = compared.select(
+            "movie_id",
+            F.isnull("old_rating").cast("int").alias("n_users"),
+            F.when(wins, F.col("rating") - or_zero("old_rating")).otherwise(0).alias("rating_sum"),
+            "n_rows",
+        )
+        run_concurrently(
+            self.spark,
+            lambda: self.votes.upsert(compared.where(wins), batch_id),
+            lambda: self.totals.add(changes, batch_id),
         )
-        self.totals.add(changes, batch_id)
 
     def result(self) -> DataFrame:
         return self.totals.read().select(

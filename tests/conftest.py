@@ -7,21 +7,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from starloom import settings
 from starloom.session import build_session
 from tests import datasets
-from tests.helpers import configured
-
-# Limits so low that small tables take the paths meant for large ones: nothing is broadcast, busy
-# keys are salted and every matrix is cut into many tiles. The time zone is far from UTC.
-CLUSTER_LIKE = {
-    settings.BROADCAST_BYTES.key: "0",
-    settings.HOT_KEY_ROWS.key: "25",
-    settings.BLOCK_IDS.key: "16",
-    settings.TASK_ROWS.key: "400",
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.session.timeZone": "Pacific/Kiritimati",
-}
+from tests.helpers import CLUSTER_LIKE, configured
 
 
 @pytest.fixture(scope="session")
@@ -29,8 +17,11 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session = build_session(
         "starloom tests",
         {
-            "spark.master": "local[*]",
+            # Two attempts per task, so that tests can watch a task fail and be repeated.
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "6g",
+            # The tables are too small for the optimizing compiler to earn back its time.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",

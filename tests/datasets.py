@@ -11,7 +11,13 @@ _LONG, _INT, _TEXT, _VECTOR = pa.int64(), pa.int32(), pa.string(), pa.list_(pa.f
 SCHEMAS = {
     "ratings": {"user_id": _LONG, "movie_id": _LONG, "rating": _INT, "rated_at": _LONG},
     "movies": {"movie_id": _LONG, "title": _TEXT, "genres": _TEXT},
-    "users": {"user_id": _LONG, "gender": _TEXT, "age": _INT, "occupation": _INT, "zip_code": _TEXT},
+    "users": {
+        "user_id": _LONG,
+        "gender": _TEXT,
+        "age": _INT,
+        "occupation": _INT,
+        "zip_code": _TEXT,
+    },
     "rating_lines": {"line_id": _LONG, "received_at": _LONG, "raw_line": _TEXT},
     "movie_lines": {"line_id": _LONG, "raw_line": _TEXT},
     "user_lines": {"line_id": _LONG, "raw_line": _TEXT},

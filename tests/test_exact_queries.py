@@ -1,33 +1,55 @@
 """Every query that has one right result returns what its SQL states."""
 
+import importlib
+import importlib.util
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from starloom.plans.registry import named_queries, sql_of
-from tests.helpers import assert_rows, rows_of, run_sql
+from starloom.plans.registry import named_queries
+from tests.helpers import CLUSTER_LIKE, assert_rows, configured, rows_of, run_sql
+
+
+def sql_of(query):
+    """The statement that stands beside a query, or None if it has no single right result."""
+    module_name = f"{query.__module__}_sql"
+    if importlib.util.find_spec(module_name) is None:
+        return None
+    return getattr(importlib.import_module(module_name), query.__name__.upper(), None)
+
 
 EXACT_QUERIES = [query for query in named_queries().values() if sql_of(query)]
-each_exact_query = pytest.mark.parametrize("query", EXACT_QUERIES)
 
 
-def assert_matches_sql(spark, query, data_dir):
-    expected = run_sql(data_dir, sql_of(query))
-    actual = query(spark, data_dir)
-    assert actual.schema.simpleString() == from_arrow_schema(expected.schema).simpleString()
-    assert_rows(actual, rows_of(expected))
-    return expected
+@pytest.fixture(scope="module", params=["small", "awkward", "empty"])
+def dataset(request):
+    return request.param
+
 
+@pytest.fixture(scope="module")
+def results(request, spark, dataset):
+    """The pending result of every selected query. They run side by side, as each is mostly idle.
 
-@each_exact_query
-def test_on_the_sample_tables(spark, query, small_data):
-    assert len(assert_matches_sql(spark, query, small_data)) > 0
+    The awkward rows are laid out as on a cluster.
+    """
+    data_dir = request.getfixturevalue(f"{dataset}_data")
+    cases = [test.callspec.params for test in request.session.items if test.parent is request.node]
+    selected = [case["query"] for case in cases if case["dataset"] == dataset]
 
+    def run(query):
+        return query(spark, data_dir).toArrow(), run_sql(data_dir, sql_of(query))
 
-@each_exact_query
-def test_on_awkward_rows_laid_out_as_on_a_cluster(spark, query, awkward_data, cluster_like):
-    assert len(assert_matches_sql(spark, query, awkward_data)) > 0
+    with configured(spark, CLUSTER_LIKE if dataset == "awkward" else {}):
+        pool = ThreadPoolExecutor(6)
+        yield {query: pool.submit(run, query) for query in selected}
+        pool.shutdown(cancel_futures=True)
 
 
-@each_exact_query
-def test_on_empty_tables(spark, query, empty_data):
-    assert_matches_sql(spark, query, empty_data)
+@pytest.mark.parametrize("query", EXACT_QUERIES)
+def test_query_matches_its_sql(results, dataset, query):
+    actual, expected = results[query].result()
+    schemas = [from_arrow_schema(table.schema).simpleString() for table in (actual, expected)]
+    assert schemas[0] == schemas[1]
+    assert_rows(actual, rows_of(expected))
+    assert len(expected) > 0 or dataset == "empty"
