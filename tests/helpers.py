@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starloom import settings
 from starloom.plans.common_sql import statement
+from starloom.sources.tables import small_table
 from tests.datasets import SCHEMAS
 
 # Limits so low that small tables take the paths meant for large ones: nothing is broadcast, busy
@@ -73,6 +74,12 @@ def assert_rows(actual: DataFrame | pa.Table, expected: Iterable[tuple]) -> None
     assert not different, f"{len(different)} rows differ (actual, expected): {different[:5]}"
 
 
+def vector_table(spark: SparkSession, key: str, matrix: Iterable) -> DataFrame:
+    """The rows of a matrix as ``features``, under the ids 0, 1, 2 and so on."""
+    rows = list(enumerate(np.asarray(matrix, np.float64).tolist()))
+    return small_table(spark, rows, f"{key} bigint, features array<float>")
+
+
 def vectors_by_id(vectors: DataFrame) -> dict[int, np.ndarray]:
     """A table of an id and ``features`` as a dictionary of double-precision vectors."""
     return {key: np.array(features, np.float64) for key, features in rows_of(vectors)}
@@ -96,6 +103,11 @@ def data_files(folder: Path | str) -> dict[Path, int]:
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("part-*")}
 
 
+def csv_lines(folder: Path | str) -> list[str]:
+    """The sorted lines of all data files under a folder."""
+    return sorted(line for path in data_files(folder) for line in path.read_text().splitlines())
+
+
 def _frozen(value: object) -> object:
     if isinstance(value, dict):
         value = list(value.values())

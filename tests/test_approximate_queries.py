@@ -20,12 +20,7 @@ from starloom.plans.similarity_sql import ALL_OVERLAPPING_USERS
 from starloom.sources import schemas
 from starloom.sources.dataset import Dataset
 from starloom.sources.tables import small_table
-from tests.helpers import assert_rows, lists_by_id, rows_of, sql_rows, vectors_by_id
-
-
-def vector_table(spark, key, matrix):
-    rows = list(enumerate(np.asarray(matrix).tolist()))
-    return small_table(spark, rows, f"{key} bigint, features array<float>")
+from tests.helpers import assert_rows, lists_by_id, rows_of, sql_rows, vector_table, vectors_by_id
 
 
 def assert_near_top_ten(lists, model):
