@@ -43,6 +43,12 @@ def longest(vector: str) -> Column:
     return F.coalesce(F.max(F.size(vector)), F.lit(0))
 
 
+def weighted_sum(vector: str, weight: str, length: int) -> Column:
+    """Aggregate: the sum of the vectors times their weights, element by element."""
+    sums = ", ".join(f"sum(double({vector}[{i}]) * {weight})" for i in range(length))
+    return F.expr(f"array({sums})").cast("array<double>")
+
+
 def mean_vector(vector: str, length: int) -> Column:
     """Aggregate: the mean, element by element."""
     means = ", ".join(f"avg({vector}[{i}])" for i in range(length))

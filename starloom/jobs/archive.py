@@ -1,7 +1,6 @@
 """The archive of ratings: one folder per month, each distinct dated rating once."""
 
 import secrets
-from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +10,7 @@ from starloom.functions.numbers import or_zero
 from starloom.functions.ratings import is_dated
 from starloom.operators.votes import PAIR, rating_totals
 from starloom.sources import files, schemas
-from starloom.sources.scratch import stage, stage_measured
+from starloom.sources.scratch import checkpoint, checkpoint_measured
 from starloom.sources.tables import small_table
 
 MONTH = "month_start"
@@ -36,18 +35,15 @@ class MonthlyArchive:
         appends only what is still missing.
         """
         months = F.collect_set(F.col(MONTH).cast("string"))
-        arriving, measured = stage_measured(_by_month(ratings), months=months)
-        added = stage(arriving.join(self.read(measured["months"]), arriving.columns, "left_anti"))
+        added, measured = checkpoint_measured(_by_month(ratings), months=months)
+        if stored := [path for month, path in self._folders() if month in measured["months"]]:
+            added = checkpoint(added.join(self._scan(stored), added.columns, "left_anti"))
         self._write(added, "append")
         return added
 
-    def read(self, months: Collection[str] | None = None) -> DataFrame:
-        """The stored ratings of all months, or of those that start on the given 'YYYY-MM-DD'."""
-        stored = files.matching(self.spark, files.join(self.folder, f"{MONTH}=*"))
-        paths = [path for path in stored if months is None or path.rpartition("=")[2] in months]
-        if not paths:
-            return small_table(self.spark, [], _SCHEMA)
-        return self.spark.read.schema(_SCHEMA).option("basePath", self.folder).parquet(*paths)
+    def read(self) -> DataFrame:
+        """All stored ratings, each with the first day of its month."""
+        return self._scan([path for _, path in self._folders()])
 
     def growth(self, added: DataFrame) -> DataFrame:
         """Every month's rows before and after the load that returned ``added``."""
@@ -64,6 +60,16 @@ class MonthlyArchive:
             )
         )
 
+    def _folders(self) -> list[tuple[str, str]]:
+        """The first day, as text, and the folder of each stored month."""
+        paths = files.matching(self.spark, files.join(self.folder, f"{MONTH}=*"))
+        return [(path.rpartition("=")[2], path) for path in paths]
+
+    def _scan(self, paths: list[str]) -> DataFrame:
+        if not paths:
+            return small_table(self.spark, [], _SCHEMA)
+        return self.spark.read.schema(_SCHEMA).option("basePath", self.folder).parquet(*paths)
+
     def _write(self, rows: DataFrame, mode: str) -> None:
         # Rebalancing gives a small month one file and cuts a large one into several.
         writer = rows.hint("rebalance", MONTH).write.mode(mode).partitionBy(MONTH)

@@ -86,8 +86,10 @@ class ModelStore:
 
     def _is_read_only(self) -> bool:
         table = self._table("user")
-        loose_files = files.join(table, "*.parquet")
-        return files.is_file(self.spark, table) or bool(files.matching(self.spark, loose_files))
+        if files.is_file(self.spark, table):
+            return True
+        entries = map(files.name_of, files.matching(self.spark, files.join(table, "*")))
+        return not all(name.startswith(("run_id=", "_", ".")) for name in entries)
 
     def _table(self, kind: str) -> str:
         return table_path(self.folder, f"{kind}_factors")

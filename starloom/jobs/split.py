@@ -36,7 +36,11 @@ def split_ratings(
     validation_ratio: float = splitting.VALIDATION_RATIO,
     method: str = "random",
 ) -> StoredSplit:
-    """Divide the ratings by the method random, hash, time or per-user-time and write both parts."""
+    """Divide the ratings into a training and a validation table.
+
+    The methods random and hash keep every row. The method time keeps the dated ratings, and
+    per-user-time each user's current votes.
+    """
     ratings = read_parquet(spark, ratings_path, schemas.RATINGS)
     if method in _SEEDED_METHODS:
         split = _SEEDED_METHODS[method](ratings, train_ratio, validation_ratio, seed)
@@ -48,5 +52,7 @@ def split_ratings(
     paths = (train_path, validation_path)
     counts = map_concurrently(spark, lambda part: write_parquet(*part), zip(split, paths))
     log.info("%d training rows, %d validation rows", *counts)
+    if method in _SEEDED_METHODS and sum(counts) != (n_rows := ratings.count()):
+        raise RuntimeError(f"the two parts hold {sum(counts)} rows, but the input {n_rows}")
     tables = Split(*[read_parquet(spark, path, split.train.schema) for path in paths])
     return StoredSplit(tables, *counts)

@@ -17,6 +17,9 @@ _PROFILE = ("gender", "age", "occupation")
 _SHARED_WEIGHTS = 1 << 15
 _WEIGHTS_PER_MOVIE = 16
 
+# MLlib sends all weights to every task. Beyond this many, traits share weights more often.
+_MAX_WEIGHTS = 1 << 22
+
 
 class ColdStartModel:
     """A ridge regression on the traits of a profile, of a movie, and of the two together.
@@ -37,7 +40,7 @@ class ColdStartModel:
         """Learn from ``votes``. ``damping`` imaginary votes pull each weight toward zero."""
         self._profiles = Lookup(user_profiles(users), "user_id")
         self._movies = Lookup(_movie_traits(movies), "movie_id")
-        n_weights = _SHARED_WEIGHTS + _WEIGHTS_PER_MOVIE * self._movies.n_rows
+        n_weights = min(_SHARED_WEIGHTS + _WEIGHTS_PER_MOVIE * self._movies.n_rows, _MAX_WEIGHTS)
         self._hasher = HashingTF(inputCol="traits", outputCol="features", numFeatures=n_weights)
         means = (
             self._profiles.join(votes, "left")

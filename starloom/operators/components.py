@@ -3,6 +3,8 @@
 import itertools
 from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -44,9 +46,9 @@ def rating_components(ratings: DataFrame) -> DataFrame:
 def _contractions(links: DataFrame) -> Iterator[Lookup]:
     """Maps from ``member`` to ``leader`` that, applied in turn, leave one node per component.
 
-    This is randomized contraction (Bögeholz, Brand and Todor, 2020). Each node joins the neighbor
-    with the least hash, or stays if that is itself. A pass removes a constant share of the nodes
-    on average, so even a long chain takes a logarithmic number of passes over shrinking data.
+    This is randomized contraction (Bögeholz, Brand and Todor, 2020): each node joins the one with
+    the least hash that it can reach within a batch of links. A pass removes a constant share of the
+    nodes or more, so even a long chain takes a logarithmic number of passes over shrinking data.
     """
     ends = F.least("movie_id", "other_id"), F.greatest("movie_id", "other_id")
     for seed in itertools.count():
@@ -54,16 +56,26 @@ def _contractions(links: DataFrame) -> Iterator[Lookup]:
         links, measured = checkpoint_measured(proper.distinct(), n_links=F.count("*"))
         if not measured["n_links"]:
             return
-        choices = both_ways(links).select(
-            F.col("movie_id").alias("member"),
-            F.explode(F.array("movie_id", "other_id")).alias("choice"),
-        )
+        hashes = {f"{end}_hash": F.xxhash64(F.lit(seed), end) for end in links.columns}
+        choices = links.withColumns(hashes).mapInArrow(_choices, "member bigint, choice bigint")
         leader = _least_by_hash("choice", seed).alias("leader")
         merge = Lookup(choices.groupBy("member").agg(leader), "member")
         yield merge
         links = _follow(_follow(links, "movie_id", merge), "other_id", merge)
 
 
+def _choices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per batch of links, each node with the node of least hash that those links connect it to."""
+    for batch in filter(len, batches):
+        nodes, hashes = np.array([column.to_numpy() for column in batch.columns]).reshape(2, -1)
+        _, first_mention, ends = np.unique(hashes, return_index=True, return_inverse=True)
+        members, labels = nodes[first_mention], np.arange(len(first_mention))
+        while not np.array_equal(*(end_labels := labels[ends].reshape(2, -1))):
+            np.minimum.at(labels, end_labels.max(axis=0), end_labels.min(axis=0))
+            labels = labels[labels]
+        yield pa.record_batch({"member": members, "choice": members[labels]})
+
+
 def _least_by_hash(node: str, seed: int) -> Column:
     return F.min_by(node, F.xxhash64(F.lit(seed), node))
 

@@ -24,6 +24,9 @@ from starloom.sources.scratch import checkpoint_measured
 
 _PAIR_COLUMNS = ["movie_id", "other_id", "n_common", "product"]
 
+# Cells that go to several tiles travel in parcels, which are much cheaper to copy than single rows.
+_PARCELS_PER_CHUNK = 32
+
 # A task hands over its result in pieces of about this many rows or machine words.
 _PIECE = 1 << 18
 
@@ -38,16 +41,18 @@ def common_users(matrix: RatingMatrix, weight: str | None = None, min_common: in
     of the product of their two integer weights, which are 1 unless a column is named.
     """
     chunks, blocks = _tile_layout(matrix)
+    cell = F.struct("user_id", "movie_id", (F.col(weight) if weight else F.lit(1)).alias("weight"))
+    parcel = hash_bucket(chunks * _PARCELS_PER_CHUNK, "user_id").alias("parcel")
+    block = hash_bucket(blocks, "movie_id").alias("block")
+    if blocks == 1:
+        parcels = matrix.cells.select(parcel, block, F.array(cell).alias("cells"))
+    else:
+        parcels = matrix.cells.groupBy(parcel, block).agg(F.collect_list(cell).alias("cells"))
+
     low, high = F.least("block", "partner"), F.greatest("block", "partner")
     place_in_triangle = F.shiftright(high * (high + 1), 1) + low
-    tile = hash_bucket(chunks, "user_id") * math.comb(blocks + 1, 2) + place_in_triangle
-    tiled = matrix.cells.select(
-        "user_id",
-        "movie_id",
-        (F.col(weight) if weight else F.lit(1)).alias("weight"),
-        hash_bucket(blocks, "movie_id").alias("block"),
-        numbers_below(blocks).alias("partner"),
-    ).withColumn("tile", tile)
+    tile = F.col("parcel") % chunks * math.comb(blocks + 1, 2) + place_in_triangle
+    tiled = parcels.withColumn("partner", numbers_below(blocks)).withColumn("tile", tile)
 
     # The threshold can be applied inside a tile only if no other chunk adds to its counts.
     floor = min_common if chunks == 1 else 1
@@ -128,10 +133,11 @@ class _Block(NamedTuple):
     weights: np.ndarray
 
 
-def _as_block(cells: pa.Table) -> _Block:
-    cells = cells.sort_by([("user_id", "ascending"), ("movie_id", "ascending")])
-    movie_ids, columns = np.unique(cells["movie_id"].to_numpy(), return_inverse=True)
-    return _Block(movie_ids, columns, cells["user_id"].to_numpy(), cells["weight"].to_numpy() * 1.0)
+def _as_block(parcels: pa.Table) -> _Block:
+    users, movies, weights = (f.to_numpy() for f in pc.list_flatten(parcels["cells"]).flatten())
+    movie_ids, columns = np.unique(movies, return_inverse=True)
+    order = np.argsort(np.unique(users, return_inverse=True)[1] * len(movie_ids) + columns)
+    return _Block(movie_ids, columns[order], users[order], weights[order].astype(np.float64))
 
 
 def _multiply_blocks(tile: pa.Table, min_common: int, weighted: bool) -> Iterator[pa.RecordBatch]:

@@ -5,6 +5,7 @@ from typing import Self
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.functions.vectors import weighted_sum
 from starloom.operators.catalog import distinct_ids, user_profiles
 from starloom.operators.factors import by_kind
 from starloom.operators.matrix import RatingMatrix
@@ -13,6 +14,8 @@ from starloom.operators.skew import Lookup, lookup
 from starloom.operators.votes import current_votes, liked_pairs
 from starloom.sources.scratch import checkpoint, stage
 
+_WALKS_PER_BUNDLE = 16
+
 
 class RatingGraph:
     """The cells of a rating matrix as ``edges``, cached for the length of a ``with`` block.
@@ -96,30 +99,44 @@ def walk_rank(
 
     The walk goes from a user to a liked movie and on to anyone who likes it, or with probability
     ``restart`` back to its start (personalized PageRank). The masses of an age add up to 1.
+
+    The walks of several ages form a ``bundle`` and travel as the lanes of one array, so that a
+    step handles each like once for all of them.
     """
-    mass = F.col("mass")
     with RatingGraph(RatingMatrix.of(liked_pairs(ratings)).with_degrees()) as graph:
+        profiles = user_profiles(users).select("user_id", "age").where(F.isnotnull("age"))
+        starters = checkpoint(profiles.join(distinct_ids(graph.edges, "user_id"), "user_id"))
+        ages = Lookup(_in_bundles(starters.groupBy("age").count()), "age")
+        lanes = max(1, min(ages.n_rows, _WALKS_PER_BUNDLE))
+
+        def gather(rows: DataFrame, key: str) -> DataFrame:
+            mass = weighted_sum("mass", "weight", lanes)
+            return rows.groupBy(key, "bundle").agg(mass.alias("mass"))
 
         def to_movies(user_mass: DataFrame) -> DataFrame:
-            share = (mass / F.col("user_degree")).alias("mass")
-            return graph.from_users(user_mass).select("age", "movie_id", share)
+            weight = (1 / F.col("user_degree")).alias("weight")
+            return graph.from_users(user_mass).select("movie_id", "bundle", "mass", weight)
 
         def to_users(movie_mass: Lookup) -> DataFrame:
-            received = (1 - restart) * F.sum(mass / F.col("movie_degree"))
-            per_user = graph.from_movies(movie_mass).groupBy("user_id", "age")
-            return per_user.agg(received.alias("mass"))
-
-        def summed(shares: DataFrame) -> Lookup:
-            totals = shares.groupBy("age", "movie_id").agg(F.sum(mass).alias("mass"))
-            return Lookup(totals, "movie_id")
-
-        ages = user_profiles(users).select("user_id", "age").where(F.isnotnull("age"))
-        starters = checkpoint(ages.join(distinct_ids(graph.edges, "user_id"), "user_id"))
-        start_mass = starters.groupBy("age").agg((1 / F.count("*")).alias("mass"))
-        movie_mass = summed(to_movies(lookup(starters, start_mass, "age")))
+            weight = (1 - restart) / F.col("movie_degree")
+            return graph.from_movies(movie_mass).withColumn("weight", weight)
 
+        shares = [(F.col("lane") == lane).cast("int") / F.col("count") for lane in range(lanes)]
+        start = ages.join(starters).withColumn("mass", F.array(*shares))
+        movie_mass = Lookup(gather(to_movies(start), "movie_id"), "movie_id")
         # A restart followed by a step is the first step again, so it is mixed in at the movies.
-        restarted = movie_mass.table.withColumn("mass", restart * mass)
+        restarted = movie_mass.table.withColumn("weight", F.lit(restart))
         for _ in range(steps - 1):
-            movie_mass = summed(to_movies(to_users(movie_mass)).union(restarted))
-        return movie_mass.table
+            walked = to_movies(gather(to_users(movie_mass), "user_id"))
+            movie_mass = Lookup(gather(walked.union(restarted), "movie_id"), "movie_id")
+
+    each_lane = F.posexplode("mass").alias("lane", "mass")
+    reached = movie_mass.table.select("movie_id", "bundle", each_lane).where(F.col("mass") > 0)
+    return reached.join(ages.table, ["bundle", "lane"]).select("age", "movie_id", "mass")
+
+
+def _in_bundles(walks: DataFrame) -> DataFrame:
+    """Give each row a ``bundle`` and a ``lane`` of its own."""
+    numbered = walks.withColumn("number", F.monotonically_increasing_id())
+    lane = F.col("number") % _WALKS_PER_BUNDLE
+    return numbered.withColumns({"bundle": F.col("number") - lane, "lane": lane}).drop("number")

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.ratings import is_valid
+from starloom.functions.vectors import weighted_sum
 from starloom.operators.skew import Lookup, lookup
 from starloom.operators.tiles import as_matrix
 from starloom.operators.votes import PAIR
@@ -23,12 +24,11 @@ def solve_vectors(
     rows. The normal equations are plain sums, so Spark combines them before the shuffle and a key
     of any size arrives as one small system.
     """
-    moments = ", ".join(f"sum(double(features[{i}]) * target)" for i in range(rank))
     systems = rows.groupBy(key).agg(
         F.count("*").alias("n_ratings"),
         ridge.cast("double").alias("ridge"),
         _gram_sums(rank).alias("gram"),
-        F.expr(f"array({moments})").cast("array<double>").alias("moments"),
+        weighted_sum("features", "target", rank).alias("moments"),
     )
 
     def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -16,11 +16,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom import settings
-from starloom.functions.numbers import TIE_DECIMALS, hash_bucket, numbers_below, tie_key
+from starloom.functions.numbers import TIE_DECIMALS, hash_bucket, numbers_below, or_zero, tie_key
 from starloom.functions.vectors import has_direction
 from starloom.operators import tiles
 from starloom.operators.ordering import top_per_group
-from starloom.operators.skew import lookup
+from starloom.operators.skew import Lookup, lookup
 from starloom.sources.scratch import checkpoint_measured
 
 _MATCH_COLUMNS = "query bigint, place int, item bigint, score double"
@@ -95,7 +95,7 @@ def best_matches(
 
 
 class _Blocks(NamedTuple):
-    """Both sides with their group's ``query_blocks`` and ``item_blocks``, and bounds on those."""
+    """Both sides with their group's ``query_blocks`` and ``item_blocks``, and the most of each."""
 
     queries: DataFrame
     items: DataFrame
@@ -111,22 +111,28 @@ def _cut_into_blocks(queries: DataFrame, items: DataFrame, within: Sequence[str]
         items=F.count("item"),
     )
     items_per_block = settings.BLOCK_IDS.of(spark)
-    queries_per_core = tiles.block_count(sizes["queries"], settings.cores(spark))
-    queries_per_block = min(items_per_block, max(_MIN_BLOCK_IDS, queries_per_core))
-    query_blocks = tiles.block_count(sizes["queries"], queries_per_block)
     item_blocks = tiles.block_count(sizes["items"], items_per_block)
+    # Each block of queries costs a copy of the items, so blocks shrink only to fill idle cores.
+    blocks_to_fill = tiles.block_count(settings.cores(spark), item_blocks)
+    even_share = tiles.block_count(sizes["queries"], blocks_to_fill)
+    queries_per_block = min(items_per_block, max(_MIN_BLOCK_IDS, even_share))
+    shape = {
+        "query_blocks": tiles.block_count(sizes["queries"], queries_per_block),
+        "item_blocks": item_blocks,
+    }
 
     if within:
-        shapes = vectors.groupBy(*within).agg(
+        per_group = vectors.groupBy(*within).agg(
             F.ceil(F.count("query") / queries_per_block).alias("query_blocks"),
             F.ceil(F.count("item") / items_per_block).alias("item_blocks"),
         )
-        vectors = lookup(vectors, shapes.where("query_blocks > 0 AND item_blocks > 0"), *within)
+        greatest = {name: or_zero(F.max(name)) for name in shape}
+        groups = Lookup(per_group.where("query_blocks * item_blocks > 0"), *within, **greatest)
+        vectors, shape = groups.join(vectors), groups.measured
     else:
-        shape = {"query_blocks": F.lit(query_blocks), "item_blocks": F.lit(item_blocks)}
-        vectors = vectors.withColumns(shape)
+        vectors = vectors.withColumns({name: F.lit(blocks) for name, blocks in shape.items()})
     sides = [vectors.where(F.isnotnull(side)) for side in ("query", "item")]
-    return _Blocks(*sides, query_blocks, item_blocks)
+    return _Blocks(*sides, shape["query_blocks"], shape["item_blocks"])
 
 
 def _tile_rows(

@@ -37,8 +37,9 @@ TASK_ROWS = Setting("spark.starloom.taskRows", 4_000_000)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of tasks that the session gives to a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """The number of partitions with which the session starts a shuffle."""
+    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def cores(spark: SparkSession) -> int:

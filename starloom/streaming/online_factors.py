@@ -14,7 +14,7 @@ from starloom.operators.least_squares import solve_vectors
 from starloom.operators.skew import Lookup
 from starloom.operators.votes import PAIR, current_votes
 from starloom.sources.delimited import RATING_FIELDS, with_fields
-from starloom.sources.scratch import stage
+from starloom.sources.scratch import checkpoint
 from starloom.streaming.job import StreamJob
 from starloom.streaming.tables import KeyedTable
 
@@ -48,7 +48,7 @@ class OnlineFactors(StreamJob):
         return with_fields(stream, RATING_FIELDS).where(is_valid())
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        votes = stage(current_votes(batch).select(*PAIR, "rating"))
+        votes = checkpoint(current_votes(batch).select(*PAIR, "rating"))
         users, movies = map_concurrently(
             self.spark, lambda side: side.before(batch_id, votes), [self.users, self.movies]
         )

@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 
 from starloom.concurrency import run_concurrently
 from starloom.functions.ratings import is_dated
-from starloom.operators.skew import Lookup
+from starloom.operators.skew import Lookup, lookup
 from starloom.operators.votes import PAIR
-from starloom.sources.scratch import checkpoint_measured
+from starloom.sources import schemas
 from starloom.streaming.job import StreamJob
 from starloom.streaming.tables import AppendTable, KeyedTable
 
 _SPAN = ["user_id", "started_at", "ended_at"]
+_SLOT = ["user_id", "slot"]
 
 
 class RatingSessions(StreamJob):
@@ -19,27 +20,24 @@ class RatingSessions(StreamJob):
 
     Time is cut into slots of ``gap`` seconds, and a user's ratings in one slot always share a
     session. Sessions are therefore worked out from slots, of which even the busiest account has
-    no more than the calendar holds. A batch rewrites only the sessions that it touches.
+    no more than the calendar holds, and each is stored under its first slot. A batch rewrites only
+    the sessions that it touches.
     """
 
     def __init__(self, spark: SparkSession, folder: str, gap: int = 1800):
         super().__init__(spark, folder)
         self.gap = gap
-        self.events = AppendTable(
-            spark,
-            self.path("events"),
-            "user_id bigint, movie_id bigint, rating int, rated_at bigint, slot bigint",
-        )
+        self.events = AppendTable(spark, self.path("events"), f"{schemas.RATINGS}, slot bigint")
         self.sessions = KeyedTable(
             spark,
             self.path("sessions"),
-            keys="user_id bigint, started_at bigint",
-            values="ended_at bigint, n_ratings bigint, n_movies bigint, mean_rating double",
+            keys="user_id bigint, slot bigint",
+            values="started_at bigint, ended_at bigint, n_ratings bigint, n_movies bigint, "
+            "mean_rating double",
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        slot = self._slot("rated_at").alias("slot")
-        return stream.where(is_dated()).select(*PAIR, "rating", "rated_at", slot)
+        return stream.where(is_dated()).select(*PAIR, "rating", "rated_at", self._slot("rated_at"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         events, active = run_concurrently(
@@ -47,37 +45,38 @@ class RatingSessions(StreamJob):
             lambda: self.events.append(batch, batch_id),
             lambda: Lookup(batch.select("user_id").distinct(), "user_id"),
         )
-        fresh = events.groupBy("user_id", "slot").agg(
-            F.min("rated_at").alias("started_at"), F.max("rated_at").alias("ended_at")
-        )
-        is_reopened = F.size("stored_starts") > 0
-        changed, measured = checkpoint_measured(
-            self._merge_spans(fresh, self.sessions.read(before=batch_id, only=active)),
-            reopened_since=F.min(F.when(is_reopened, F.col("started_at"))),
+        slots = Lookup(
+            self._changed_slots(events, self.sessions.read(before=batch_id, only=active)),
+            *_SLOT,
+            reopened_since=F.min(F.when(F.col("is_reopened"), F.col("started_at"))),
         )
+        reopened = slots.table.where("is_reopened")
         # Distinct movies cannot be added up, so a reopened session is counted from its events.
-        if (since := measured["reopened_since"]) is not None:
+        if (since := slots.measured["reopened_since"]) is not None:
             earlier = self.events.read(before=batch_id).where(F.col("rated_at") >= since)
-            reopened = self._slots(changed.where(is_reopened))
-            events = events.unionByName(reopened.join(earlier, "left_semi"))
+            events = events.unionByName(lookup(earlier, reopened, *_SLOT, how="left_semi"))
 
-        absorbed = F.explode(F.array_remove("stored_starts", F.col("started_at")))
-        self.sessions.upsert(
-            self._summarize(changed, events),
-            batch_id,
-            deleted=changed.select("user_id", absorbed.alias("started_at")),
-        )
+        # Whatever was stored under a later slot of a session has become a part of it.
+        absorbed = reopened.where(F.col("slot") > self._slot("started_at"))
+        self.sessions.upsert(self._summarize(slots.join(events)), batch_id, deleted=absorbed)
 
     def result(self) -> DataFrame:
-        return self.sessions.read()
+        return self.sessions.read().drop("slot")
+
+    def _changed_slots(self, events: DataFrame, stored: DataFrame) -> DataFrame:
+        """Every slot of the sessions that hold one of the events, with the session's start.
 
-    def _merge_spans(self, fresh: DataFrame, stored: DataFrame) -> DataFrame:
-        """The sessions that hold a fresh span, with the ``stored_starts`` of those they replace."""
+        A session ``is_reopened`` if it contains a stored one.
+        """
+        fresh = events.groupBy(*_SLOT).agg(
+            F.min("rated_at").alias("started_at"), F.max("rated_at").alias("ended_at")
+        )
         spans = fresh.select(*_SPAN, F.lit(True).alias("is_fresh")).union(
             stored.select(*_SPAN, F.lit(False))
         )
         in_order = Window.partitionBy("user_id").orderBy("started_at", "is_fresh")
         last_heard = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+        each_slot = F.explode(F.sequence(self._slot("started_at"), self._slot("ended_at")))
         return (
             spans.withColumn("opens", F.col("started_at") - last_heard > self.gap)
             .withColumn("number", F.count_if("opens").over(in_order))
@@ -86,30 +85,20 @@ class RatingSessions(StreamJob):
                 F.min("started_at").alias("started_at"),
                 F.max("ended_at").alias("ended_at"),
                 F.bool_or("is_fresh").alias("is_changed"),
-                F.collect_list(F.when(~F.col("is_fresh"), F.col("started_at"))).alias(
-                    "stored_starts"
-                ),
+                F.bool_or(~F.col("is_fresh")).alias("is_reopened"),
             )
             .where("is_changed")
-            .select(*_SPAN, "stored_starts")
+            .select("user_id", each_slot.alias("slot"), "started_at", "is_reopened")
         )
 
-    def _summarize(self, spans: DataFrame, events: DataFrame) -> DataFrame:
-        return (
-            self._slots(spans)
-            .join(events)
-            .groupBy(*_SPAN)
-            .agg(
-                F.count("*").alias("n_ratings"),
-                F.count_distinct("movie_id").alias("n_movies"),
-                F.avg("rating").alias("mean_rating"),
-            )
+    def _summarize(self, events: DataFrame) -> DataFrame:
+        summaries = events.groupBy("user_id", "started_at").agg(
+            F.max("rated_at").alias("ended_at"),
+            F.count("*").alias("n_ratings"),
+            F.count_distinct("movie_id").alias("n_movies"),
+            F.avg("rating").alias("mean_rating"),
         )
-
-    def _slots(self, spans: DataFrame) -> Lookup:
-        """Each span under every slot that it covers."""
-        slots = F.explode(F.sequence(self._slot("started_at"), self._slot("ended_at")))
-        return Lookup(spans.select(*_SPAN, slots.alias("slot")), "user_id", "slot")
+        return summaries.withColumn("slot", self._slot("started_at"))
 
     def _slot(self, seconds: str) -> Column:
-        return F.floor(F.col(seconds) / self.gap)
+        return F.floor(F.col(seconds) / self.gap).alias("slot")

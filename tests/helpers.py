@@ -24,6 +24,7 @@ CLUSTER_LIKE = {
     settings.BLOCK_IDS.key: "16",
     settings.TASK_ROWS.key: "400",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "40",
     "spark.sql.session.timeZone": "Pacific/Kiritimati",
 }
 

@@ -16,7 +16,7 @@ from starloom.functions.vectors import dot
 from starloom.operators.as_of import averages_as_of
 from starloom.operators.components import rating_components
 from starloom.operators.cooccurrence import common_users
-from starloom.operators.graph import dense_core
+from starloom.operators.graph import dense_core, walk_rank
 from starloom.operators.matching import best_matches
 from starloom.operators.matrix import RatingMatrix
 from starloom.operators.ordering import exact_quantile, with_sums_before
@@ -127,7 +127,7 @@ def test_averages_as_of_through_a_busy_year_day_minute_and_second(spark, any_lay
     )
 
 
-def test_long_chains_are_single_components(spark):
+def test_long_chains_are_single_components(spark, any_layout):
     movies = random.Random(5).sample(range(10**6), 1001)
     users = [user for user in range(1000) if user != 600]
     links = [(user, movies[user + step], None, None) for user in users for step in (0, 1)]
@@ -150,3 +150,19 @@ def test_the_dense_core_sheds_a_tail_link_by_link_and_is_then_stable(spark):
     found = dense_core(small_table(spark, core + tail, schemas.RATINGS), min_movies=2, min_users=2)
     assert_rows(found, core)
     assert_rows(dense_core(found, min_movies=2, min_users=2), core)
+
+
+def test_walks_of_more_ages_than_one_bundle_holds(spark):
+    likes = np.random.default_rng(6).random((40, 12)) < 0.2
+    likes[np.arange(40), np.arange(40) % 12] = True
+    start = user_mass = np.eye(40)
+    for _ in range(3):
+        movie_mass = user_mass @ (likes / likes.sum(axis=1, keepdims=True))
+        user_mass = 0.85 * movie_mass @ (likes / likes.sum(axis=0)).T + 0.15 * start
+
+    ratings = [(user, movie, 5, 1) for user, movie in np.argwhere(likes).tolist()]
+    users = [(user, "F", user, 0, None) for user in range(40)]
+    found = walk_rank(
+        small_table(spark, ratings, schemas.RATINGS), small_table(spark, users, schemas.USERS), 3
+    )
+    assert_rows(found, [(*at, movie_mass[*at]) for at in np.argwhere(movie_mass).tolist()])
