@@ -51,6 +51,7 @@ def ingest(
     raw_folder: str,
     output_folder: str,
     encoding: str = "UTF-8",
+    separator: str = delimited.SEPARATOR,
     names: Sequence[str] = tuple(RAW_FILES),
 ) -> list[IngestCounts]:
     """Turn each ``NAME.dat`` of the raw folder into ``NAME.parquet`` in the output folder.
@@ -62,7 +63,7 @@ def ingest(
         fields, clean = RAW_FILES[name]
         lines = delimited.read_lines(spark, raw_file_path(raw_folder, name), encoding)
         lines, read = observed(lines, n=F.count("*"))
-        records, valid = observed(delimited.parse_lines(lines, fields), n=F.count("*"))
+        records, valid = observed(delimited.parse_lines(lines, fields, separator), n=F.count("*"))
         written = write_parquet(clean(records), table_path(output_folder, name))
         counts = IngestCounts(name, read.get["n"], valid.get["n"], written)
         log.info("%s: %d lines read, %d valid rows, %d rows written", *counts)

@@ -5,7 +5,6 @@
             +- split -- train -- recommend
 """
 
-from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -46,16 +45,20 @@ def run_all(
     output_folder: str,
     encoding: str = "UTF-8",
     list_length: int = LIST_LENGTH,
+    fan_out: bool = False,
     resume: bool = False,
     stop_after: str | None = None,
 ) -> list[str]:
-    """Run all seven jobs; with resume, only those that an earlier run did not finish."""
+    """Run all seven jobs; with resume, only those that an earlier run did not finish.
+
+    Returns the names of the jobs that ran. Resuming assumes that the raw files have not changed.
+    """
     out = Outputs.under(output_folder)
     first = Stage(
         "ingest",
         ingest,
         dict(raw_folder=raw_folder, output_folder=out.cleaned, encoding=encoding),
-        then=[_report_stages(out), _model_stages(out, list_length)],
+        then=[_report_stages(out), _model_stages(out, list_length, fan_out)],
     )
     return run_stages(spark, first, out.receipts, resume, stop_after)
 
@@ -95,7 +98,7 @@ def _report_stages(out: Outputs) -> Stage:
     return Stage("join", reports.join, folders, then=[averages, genres])
 
 
-def _model_stages(out: Outputs, list_length: int) -> Stage:
+def _model_stages(out: Outputs, list_length: int, fan_out: bool) -> Stage:
     recommending = Stage(
         "recommend",
         recommend_movies,
@@ -105,6 +108,7 @@ def _model_stages(out: Outputs, list_length: int) -> Stage:
             movies_path=table_path(out.cleaned, "movies"),
             output_path=out.recommendations,
             list_length=list_length,
+            fan_out=fan_out,
         ),
     )
     subsets = dict(train_path=out.train, validation_path=out.validation)

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from starloom.functions.numbers import total_of
 from starloom.functions.ratings import MAX_STARS, MIN_STARS
 from starloom.operators.catalog import movie_details, user_profiles
-from starloom.operators.skew import Lookup
+from starloom.operators.skew import Lookup, lookup
 from starloom.sources.scratch import checkpoint_measured
 
 _PROFILE = ("gender", "age", "occupation")
+_CASE = (*_PROFILE, "movie_id")
 
 # Traits are hashed to weights. There is room to spare, so that few of them share one.
 _SHARED_WEIGHTS = 1 << 15
@@ -25,8 +26,8 @@ class ColdStartModel:
     """A ridge regression on the traits of a profile, of a movie, and of the two together.
 
     A movie's traits are its id, genres and decade. The prediction does not depend on who the user
-    is, so the model is fitted on one weighted mean per profile and movie, a table that stops
-    growing with the number of users.
+    is, so the model is fitted and applied once per profile and movie, a table that stops growing
+    with the number of users.
     """
 
     def __init__(
@@ -43,8 +44,8 @@ class ColdStartModel:
         n_weights = min(_SHARED_WEIGHTS + _WEIGHTS_PER_MOVIE * self._movies.n_rows, _MAX_WEIGHTS)
         self._hasher = HashingTF(inputCol="traits", outputCol="features", numFeatures=n_weights)
         means = (
-            self._profiles.join(votes, "left")
-            .groupBy(*_PROFILE, "movie_id")
+            self._with_profile(votes)
+            .groupBy(*_CASE)
             .agg(F.count("*").alias("weight"), F.avg("rating").alias("label"))
         )
         examples, measured = checkpoint_measured(
@@ -62,23 +63,28 @@ class ColdStartModel:
             ).fit(examples)
 
     def predict(self, pairs: DataFrame) -> DataFrame:
-        """Add a ``prediction`` on the star scale to every row, listed ids or not."""
+        """Add a ``prediction`` on the star scale to every pair of ids, listed or not."""
         if self._regression is None:
             return pairs.withColumn("prediction", F.lit((MIN_STARS + MAX_STARS) / 2))
-        described = self._with_features(self._profiles.join(pairs, "left"))
+        described = self._with_profile(pairs)
+        cases = self._with_features(described.select(*_CASE).distinct())
         on_scale = F.least(F.greatest("prediction", F.lit(MIN_STARS)), F.lit(MAX_STARS))
-        predicted = self._regression.transform(described)
-        return predicted.select(*pairs.columns, on_scale.alias("prediction"))
+        predicted = self._regression.transform(cases).select(*_CASE, on_scale.alias("prediction"))
+        return lookup(described, predicted, *_CASE, how="left").select(*pairs.columns, "prediction")
+
+    def _with_profile(self, rows: DataFrame) -> DataFrame:
+        """Add the user's attributes as traits, which unlike the attributes are never null."""
+        traits = {name: _trait(name, F.col(name)) for name in _PROFILE}
+        return self._profiles.join(rows, "left").withColumns(traits)
 
     def _with_features(self, rows: DataFrame) -> DataFrame:
         of_movie = F.coalesce("movie_traits", F.array())
-        of_person = [_trait(name, F.col(name)) for name in _PROFILE]
 
-        def together(person_trait: Column) -> Column:
+        def together(person_trait: str) -> Column:
             return F.transform(of_movie, lambda movie_trait: F.xxhash64(person_trait, movie_trait))
 
-        alone = F.array(_trait("movie", F.col("movie_id")), *of_person)
-        traits = F.concat(alone, of_movie, *map(together, of_person))
+        alone = F.array(_trait("movie", F.col("movie_id")), *_PROFILE)
+        traits = F.concat(alone, of_movie, *map(together, _PROFILE))
         return self._hasher.transform(self._movies.join(rows, "left").withColumn("traits", traits))
 
 

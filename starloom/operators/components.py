@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.catalog import distinct_ids
-from starloom.operators.cooccurrence import both_ways
 from starloom.operators.factors import by_kind
 from starloom.operators.skew import Lookup, lookup
 from starloom.operators.votes import seen_pairs

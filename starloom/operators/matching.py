@@ -138,11 +138,7 @@ def _cut_into_blocks(queries: DataFrame, items: DataFrame, within: Sequence[str]
 def _tile_rows(
     blocks: _Blocks, within: Sequence[str], excluded: DataFrame | None, skip_own_id: bool
 ) -> DataFrame:
-    """A query goes to its row of tiles and an item to its column.
-
-    Each copy of a query carries the ids ``barred`` to it in that one block of items, so even an
-    account that has seen everything makes no long row.
-    """
+    """A query goes to its row of tiles, with the ids ``barred`` to it, an item to its column."""
     items = blocks.items.withColumn("item_block", hash_bucket(F.col("item_blocks"), "item"))
     queries = (
         tiles.before_copying(blocks.queries, blocks.most_item_blocks, "query")
@@ -152,10 +148,8 @@ def _tile_rows(
     # No array is left null, because Arrow takes far longer to write a null list than an empty one.
     barred = no_ids = F.array().cast("array<bigint>")
     if excluded is not None:
-        copy = [*within, "query", "item_block"]
-        placed = lookup(excluded, items.select(*within, "item", "item_block"), "item")
-        packed = placed.groupBy(*copy).agg(F.collect_set("item").alias("excluded"))
-        queries, barred = queries.join(packed, copy, "left"), F.coalesce("excluded", no_ids)
+        queries = _with_excluded(queries, items, excluded, within, blocks.most_item_blocks)
+        barred = F.coalesce("excluded", no_ids)
     if skip_own_id:
         barred = F.array_append(barred, F.col("query"))
 
@@ -169,6 +163,29 @@ def _tile_rows(
     return queries.withColumn("barred", barred).select(*columns).union(items.select(*columns))
 
 
+def _with_excluded(
+    queries: DataFrame,
+    items: DataFrame,
+    excluded: DataFrame,
+    within: Sequence[str],
+    most_item_blocks: int,
+) -> DataFrame:
+    """Add the array ``excluded`` to each copy of a query.
+
+    It never holds more than a block of ids, even for an account that has seen everything. If the
+    different items make up only one block, a query's array is gathered once for all its groups.
+    """
+    ids = F.collect_set("item").alias("excluded")
+    if within and most_item_blocks == 1:
+        known = Lookup(items.select("item").distinct(), "item")
+        if known.n_rows <= settings.BLOCK_IDS.of(items.sparkSession):
+            per_query = known.join(excluded).groupBy("query").agg(ids)
+            return queries.join(per_query, "query", "left")
+    copy = [*within, "query", "item_block"]
+    placed = lookup(excluded, items.select(*within, "item", "item_block"), "item")
+    return queries.join(placed.groupBy(*copy).agg(ids), copy, "left")
+
+
 def _match_tile(tile: pa.Table, k: int, cosine: bool) -> pa.Table:
     query_rows = tile.filter(pc.is_valid(tile["query"]))
     item_rows = tile.filter(pc.is_valid(tile["item"])).sort_by("item")

@@ -10,8 +10,6 @@ RECOMMENDED_CONF = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Sizes are taken with Observation, which would wait forever for an event that was dropped.
     "spark.scheduler.listenerbus.eventqueue.shared.capacity": "1000000",
-    # Speeds up the shuffles of MLlib's training.
-    "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
     # Recording the Python call site of every expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -1 +1 @@
-"""Reading and writing: raw text, Parquet and CSV tables, versioned tables and scratch space."""
+"""Reading and writing: raw text, Parquet and CSV tables, snapshots and scratch space."""

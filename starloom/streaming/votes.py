@@ -6,9 +6,8 @@ from pyspark.sql import functions as F
 from starloom.concurrency import run_concurrently
 from starloom.functions.numbers import or_zero, ratio
 from starloom.functions.ratings import is_valid
-from starloom.operators.skew import Lookup
+from starloom.operators.skew import Lookup, lookup
 from starloom.operators.votes import PAIR, current_votes, supersedes
-from starloom.sources.scratch import checkpoint
 from starloom.streaming.job import StreamJob
 from starloom.streaming.tables import KeyedTable, TotalsTable
 
@@ -36,9 +35,9 @@ class CurrentVotes(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         arriving = Lookup(current_votes(batch, F.count("*").alias("n_rows")), *PAIR)
-        standing = checkpoint(self.votes.read(before=batch_id, only=arriving))
+        standing = self.votes.read(before=batch_id, only=arriving)
         old = standing.withColumnsRenamed({"rating": "old_rating", "rated_at": "old_rated_at"})
-        compared = arriving.table.join(old, PAIR, "left")
+        compared = lookup(arriving.table, old, *PAIR, how="left")
 
         wins = supersedes("rated_at", "rating", "old_rated_at", "old_rating")
         changes = compared.select(

@@ -2,7 +2,6 @@
 
 import datetime
 
-import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -87,7 +86,7 @@ def test_the_files_of_a_killed_append_do_not_enter_the_archive(spark, tmp_path):
     # What a task that finished just before its application was killed leaves behind.
     task = tmp_path / "_temporary/0/task_202301010000_0001_m_000000" / f"{MONTH}=2023-01-01"
     task.mkdir(parents=True)
-    pq.write_table(pa.table(delivery.toArrow()), task / "part-00000.parquet")
+    pq.write_table(delivery.toArrow(), task / "part-00000.parquet")
 
     archive.add(delivery)
 

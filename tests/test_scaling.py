@@ -10,8 +10,10 @@ from starloom import settings
 from starloom.operators import popularity
 from starloom.operators.als import fit_als
 from starloom.operators.catalog import clean_movies
+from starloom.operators.evaluation import accuracy
 from starloom.operators.ordering import top_per_group
 from starloom.operators.skew import Lookup, hot_keys, salted_join
+from starloom.operators.splitting import standing_split
 from starloom.plans import recommendations
 from starloom.plans.common import serving_model
 from starloom.sources import delimited, schemas
@@ -104,6 +106,14 @@ def test_a_key_with_a_third_of_the_rows_is_spread_over_the_tasks(spark, hot_key)
     assert sum(sizes) == 900_000 and max(sizes) < 2 * sum(sizes) / len(sizes)
 
 
+def test_training_a_hot_movie_in_shards_costs_no_accuracy(spark, medium_data):
+    train, validation = standing_split(Dataset(spark, medium_data).ratings)
+    whole = accuracy(fit_als(train), validation)
+    with configured(spark, {settings.HOT_KEY_ROWS.key: "100", settings.TASK_ROWS.key: "5000"}):
+        sharded = accuracy(fit_als(train), validation)
+    assert sharded.n_scored == whole.n_scored and sharded.rmse < 1.02 * whole.rmse
+
+
 def test_a_pair_that_exists_only_as_a_flood_of_copies_is_still_learned(spark, cluster_like):
     others = [(user, movie, 3, 1) for user in range(5) for movie in range(5)]
     ratings = small_table(spark, others + [(2**40, 2**41, 5, 1)] * 2000, schemas.RATINGS)
