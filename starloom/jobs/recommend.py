@@ -1,11 +1,16 @@
-"""The recommendation jobs: from a saved model to published lists."""
+"""The recommendation jobs: from a saved model to published lists.
+
+Without a ``run_id`` they use the run that was last handed on. Movies that a user has rated are left
+out only if ``seen_ratings_path`` names the ratings. A run without movie vectors is refused unless
+``allow_empty`` is set, so that a mistyped id cannot wipe out the published lists.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.jobs.model_store import ModelStore
+from starloom.operators.factors import FactorModel
 from starloom.operators.recommend import LIST_LENGTH, nest, recommend, with_titles
-from starloom.sources import schemas
-from starloom.sources.tables import publish, read_parquet
+from starloom.sources.tables import publish, read_input
 
 
 def recommend_movies(
@@ -20,15 +25,16 @@ def recommend_movies(
     fan_out: bool = False,
     file_format: str = "csv",
     header: bool = False,
+    allow_empty: bool = False,
 ) -> DataFrame:
     """Write the best movies of every listed user whom the model knows, with their titles.
 
-    Without ``run_id`` the run that was last handed on is used. Movies that a user has rated are
-    left out only if ``seen_ratings_path`` names the ratings. With ``fan_out`` an entry is written
-    once for every row of its movie in the cleaned catalog, that is once per genre.
+    With ``fan_out`` an entry is written once for every row of its movie in the cleaned catalog,
+    that is once per genre.
     """
-    lists = _lists(spark, model_folder, run_id, users_path, list_length, seen_ratings_path)
-    catalog = read_parquet(spark, movies_path, schemas.CLEAN_MOVIES)
+    model = _load(ModelStore(spark, model_folder), run_id, allow_empty)
+    catalog = read_input(spark, movies_path, "movie_id bigint, title string")
+    lists = _lists(spark, model, users_path, list_length, seen_ratings_path)
     return publish(with_titles(lists, catalog, fan_out), output_path, file_format, header)
 
 
@@ -40,24 +46,31 @@ def publish_lists(
     run_id: str | None = None,
     list_length: int = LIST_LENGTH,
     seen_ratings_path: str | None = None,
+    allow_empty: bool = False,
 ) -> DataFrame:
     """Write one row per listed user with their ordered list nested in it, for a serving system."""
-    lists = _lists(spark, model_folder, run_id, users_path, list_length, seen_ratings_path)
+    model = _load(ModelStore(spark, model_folder), run_id, allow_empty)
+    lists = _lists(spark, model, users_path, list_length, seen_ratings_path)
     return publish(nest(lists), output_path, "parquet")
 
 
+def _load(store: ModelStore, run_id: str | None, allow_empty: bool) -> FactorModel:
+    run_id = run_id or store.best_run_id()
+    model = store.load(run_id)
+    if not allow_empty and model.movies.isEmpty():
+        raise LookupError(f"{store.folder} holds no movie vectors of run {run_id!r}")
+    return model
+
+
 def _lists(
     spark: SparkSession,
-    model_folder: str,
-    run_id: str | None,
+    model: FactorModel,
     users_path: str,
     list_length: int,
     seen_ratings_path: str | None,
 ) -> DataFrame:
-    store = ModelStore(spark, model_folder)
-    model = store.load(run_id or store.best_run_id())
     seen = None
     if seen_ratings_path is not None:
-        seen = read_parquet(spark, seen_ratings_path, schemas.RATINGS)
-    users = read_parquet(spark, users_path, schemas.USERS)
+        seen = read_input(spark, seen_ratings_path, "user_id bigint, movie_id bigint")
+    users = read_input(spark, users_path, "user_id bigint")
     return recommend(model.for_users(users), list_length, seen)

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starloom.operators import popularity
 from starloom.sources import schemas
 from starloom.sources.dataset import table_path
-from starloom.sources.tables import publish, read_parquet
+from starloom.sources.tables import publish, read_input
 
 # The name of the wide table inside the join job's output folder.
 JOINED_TABLE = "ratings_and_movies"
@@ -18,9 +18,9 @@ def join(
 
     The ratings are those of the cleaned folder, unless ``ratings_path`` names another table.
     """
-    catalog = read_parquet(spark, table_path(cleaned_folder, "movies"), schemas.CLEAN_MOVIES)
+    catalog = read_input(spark, table_path(cleaned_folder, "movies"), schemas.CLEAN_MOVIES)
     ratings_path = ratings_path or table_path(cleaned_folder, "ratings")
-    ratings = read_parquet(spark, ratings_path, schemas.RATINGS)
+    ratings = read_input(spark, ratings_path, schemas.RATINGS)
     joined = popularity.movies_with_ratings(catalog, ratings)
     return publish(joined, table_path(output_folder, JOINED_TABLE), "parquet")
 
@@ -52,4 +52,4 @@ def genre_popularity(
 
 
 def _read_joined(spark: SparkSession, joined_folder: str) -> DataFrame:
-    return read_parquet(spark, table_path(joined_folder, JOINED_TABLE), schemas.JOINED)
+    return read_input(spark, table_path(joined_folder, JOINED_TABLE), schemas.JOINED)

@@ -9,7 +9,7 @@ from starloom.concurrency import map_concurrently
 from starloom.operators import splitting
 from starloom.operators.splitting import Split
 from starloom.sources import schemas
-from starloom.sources.tables import read_parquet, write_parquet
+from starloom.sources.tables import read_input, read_parquet, write_parquet
 
 log = logging.getLogger(__name__)
 
@@ -41,7 +41,7 @@ def split_ratings(
     The methods random and hash keep every row. The method time keeps the dated ratings, and
     per-user-time each user's current votes.
     """
-    ratings = read_parquet(spark, ratings_path, schemas.RATINGS)
+    ratings = read_input(spark, ratings_path, schemas.RATINGS)
     if method in _SEEDED_METHODS:
         split = _SEEDED_METHODS[method](ratings, train_ratio, validation_ratio, seed)
     elif method in _TIMED_METHODS:

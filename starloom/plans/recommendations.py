@@ -24,6 +24,7 @@ def recommend_top_movies(spark: SparkSession, data_dir: str) -> DataFrame:
         movies_path=table_path(cleaned_folder(spark, data_dir), "movies"),
         output_path=files.join(new_folder(spark, "recommendations"), "recommendations.csv"),
         fan_out=True,
+        allow_empty=True,
     )
 
 
@@ -35,6 +36,7 @@ def recommendation_lists(spark: SparkSession, data_dir: str) -> DataFrame:
         run_id=SERVING_RUN,
         users_path=table_path(data_dir, "users"),
         output_path=table_path(new_folder(spark, "recommendations"), "lists"),
+        allow_empty=True,
     )
 
 

@@ -36,6 +36,14 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType | str) -> Da
     return spark.read.schema(schema).parquet(path)
 
 
+def read_input(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """``read_parquet`` for a path that a user names. Spark would read a missing column as nulls."""
+    stored = spark.read.parquet(path).columns
+    if missing := [name for name in StructType.fromDDL(schema).names if name not in stored]:
+        raise ValueError(f"the table at {path} lacks the columns {', '.join(missing)}")
+    return read_parquet(spark, path, schema)
+
+
 def write_parquet(rows: DataFrame, path: str) -> int:
     """Write a Parquet table and return its number of rows, counted during the write."""
     counted, written = observed(rows, rows_written=F.count("*"))

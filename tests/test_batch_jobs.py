@@ -127,6 +127,21 @@ def test_recommendations_can_skip_seen_movies_and_repeat_per_genre(spark, finish
     assert_rows(written.select("user_id", "movie_id_recommended"), 2 * unseen)
 
 
+def test_a_mistyped_run_id_leaves_the_published_lists_alone(spark, small_data, finished_run):
+    users, movies = (table_path(finished_run.cleaned, name) for name in ("users", "movies"))
+    published = data_files(finished_run.recommendations)
+    for folder in (small_data, finished_run.models):
+        with pytest.raises(LookupError, match="rnu2"):
+            recommend_movies(spark, folder, users, movies, finished_run.recommendations, "rnu2")
+    assert data_files(finished_run.recommendations) == published
+
+
+def test_a_table_without_the_needed_columns_is_refused(spark, finished_run, tmp_path):
+    movies = table_path(finished_run.cleaned, "movies")
+    with pytest.raises(ValueError, match="user_id, rating, rated_at"):
+        split_ratings(spark, movies, str(tmp_path / "train"), str(tmp_path / "validation"))
+
+
 def test_a_resumed_run_keeps_finished_output_and_replaces_the_rest(spark, raw_folder, tmp_path):
     folder, out = str(tmp_path), workflow.Outputs.under(str(tmp_path))
     assert workflow.run_reports(spark, raw_folder, folder, stop_after="join") == ["ingest", "join"]
