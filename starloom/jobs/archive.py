@@ -72,11 +72,11 @@ class MonthlyArchive:
 
     def _write(self, rows: DataFrame, mode: str) -> None:
         # Rebalancing gives a small month one file and cuts a large one into several.
-        writer = rows.hint("rebalance", MONTH).write.mode(mode).partitionBy(MONTH)
+        writer = rows.hint("rebalance", MONTH).write.option("partitionOverwriteMode", "static")
         # An application that is killed leaves its finished tasks' files in a work folder named by
         # this id. Under the default id the next append would commit them along with its own.
         writer = writer.option("mapreduce.job.application.attempt.id", 1 + secrets.randbits(30))
-        writer.parquet(self.folder)
+        writer.parquet(self.folder, mode, partitionBy=MONTH)
 
 
 def _by_month(ratings: DataFrame) -> DataFrame:

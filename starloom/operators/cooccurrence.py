@@ -51,7 +51,8 @@ def common_users(matrix: RatingMatrix, weight: str | None = None, min_common: in
 
     low, high = F.least("block", "partner"), F.greatest("block", "partner")
     place_in_triangle = F.shiftright(high * (high + 1), 1) + low
-    tile = F.col("parcel") % chunks * math.comb(blocks + 1, 2) + place_in_triangle
+    tiles_per_chunk = math.comb(blocks + 1, 2)
+    tile = F.col("parcel") % chunks * tiles_per_chunk + place_in_triangle
     tiled = parcels.withColumn("partner", numbers_below(blocks)).withColumn("tile", tile)
 
     # The threshold can be applied inside a tile only if no other chunk adds to its counts.
@@ -60,7 +61,8 @@ def common_users(matrix: RatingMatrix, weight: str | None = None, min_common: in
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _multiply_blocks(pa.Table.from_batches(batches), floor, weight is not None)
 
-    pairs = tiles.apply_to_tiles(tiled, multiply, ", ".join(f"{c} bigint" for c in _PAIR_COLUMNS))
+    schema = ", ".join(f"{name} bigint" for name in _PAIR_COLUMNS)
+    pairs = tiles.apply_to_tiles(tiled, chunks * tiles_per_chunk, multiply, schema)
     if chunks == 1:
         return pairs
     return (
@@ -108,7 +110,8 @@ def count_set_users(matrix: RatingMatrix, movie_sets: DataFrame, n_users: int) -
     tiled = audiences.unionByName(wanted, allowMissingColumns=True).select(
         "movie_id", "ids", (F.col("chunk") * blocks + F.col("block")).alias("tile")
     )
-    counts = tiles.apply_to_tiles(tiled, _intersect_bitmaps, "movies array<bigint>, n_users bigint")
+    schema = "movies array<bigint>, n_users bigint"
+    counts = tiles.apply_to_tiles(tiled, chunks * blocks, _intersect_bitmaps, schema)
     return counts.groupBy("movies").agg(F.sum("n_users").alias("n_users"))
 
 

@@ -38,9 +38,8 @@ def solve_vectors(
             if background is not None:
                 matrices += background
             solutions = np.linalg.solve(matrices, as_matrix(batch["moments"])[:, :, None])
-            features = pa.FixedSizeListArray.from_arrays(solutions.ravel(), rank)
-            solved = batch.select([key, "n_ratings"])
-            yield solved.append_column("features", features.cast(pa.list_(pa.float64())))
+            features = pa.ListArray.from_arrays(np.arange(len(batch) + 1) * rank, solutions.ravel())
+            yield batch.select([key, "n_ratings"]).append_column("features", features)
 
     schema = f"{key} bigint, n_ratings bigint, features array<double>"
     return systems.mapInArrow(solve, schema)

@@ -16,7 +16,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom import settings
-from starloom.functions.numbers import TIE_DECIMALS, hash_bucket, numbers_below, or_zero, tie_key
+from starloom.functions.numbers import (
+    TIE_DECIMALS,
+    hash_bucket,
+    numbers_below,
+    or_zero,
+    tie_key,
+    total_of,
+)
 from starloom.functions.vectors import has_direction
 from starloom.operators import tiles
 from starloom.operators.ordering import top_per_group
@@ -82,9 +89,10 @@ def best_matches(
     group_columns = [f"{name} {queries.schema[name].dataType.simpleString()}" for name in within]
     matches = tiles.apply_to_tiles(
         _tile_rows(blocks, within, excluded, skip_own_id),
+        blocks.n_tiles,
         match_tile,
         ", ".join([_MATCH_COLUMNS, *group_columns]),
-        *within,
+        within,
     )
     if blocks.most_item_blocks > 1:
         score = tie_key(F.col("score")) if cosine else F.col("score")
@@ -101,6 +109,7 @@ class _Blocks(NamedTuple):
     items: DataFrame
     most_query_blocks: int
     most_item_blocks: int
+    n_tiles: int
 
 
 def _cut_into_blocks(queries: DataFrame, items: DataFrame, within: Sequence[str]) -> _Blocks:
@@ -116,23 +125,26 @@ def _cut_into_blocks(queries: DataFrame, items: DataFrame, within: Sequence[str]
     blocks_to_fill = tiles.block_count(settings.cores(spark), item_blocks)
     even_share = tiles.block_count(sizes["queries"], blocks_to_fill)
     queries_per_block = min(items_per_block, max(_MIN_BLOCK_IDS, even_share))
-    shape = {
-        "query_blocks": tiles.block_count(sizes["queries"], queries_per_block),
-        "item_blocks": item_blocks,
-    }
+    query_blocks = tiles.block_count(sizes["queries"], queries_per_block)
 
     if within:
         per_group = vectors.groupBy(*within).agg(
             F.ceil(F.count("query") / queries_per_block).alias("query_blocks"),
             F.ceil(F.count("item") / items_per_block).alias("item_blocks"),
         )
-        greatest = {name: or_zero(F.max(name)) for name in shape}
-        groups = Lookup(per_group.where("query_blocks * item_blocks > 0"), *within, **greatest)
-        vectors, shape = groups.join(vectors), groups.measured
+        n_tiles = F.col("query_blocks") * F.col("item_blocks")
+        measures = {
+            "most_query_blocks": or_zero(F.max("query_blocks")),
+            "most_item_blocks": or_zero(F.max("item_blocks")),
+            "n_tiles": total_of(n_tiles),
+        }
+        groups = Lookup(per_group.where(n_tiles > 0), *within, **measures)
+        vectors, shape = groups.join(vectors), [groups.measured[name] for name in measures]
     else:
-        vectors = vectors.withColumns({name: F.lit(blocks) for name, blocks in shape.items()})
-    sides = [vectors.where(F.isnotnull(side)) for side in ("query", "item")]
-    return _Blocks(*sides, shape["query_blocks"], shape["item_blocks"])
+        counts = {"query_blocks": F.lit(query_blocks), "item_blocks": F.lit(item_blocks)}
+        vectors = vectors.withColumns(counts)
+        shape = [query_blocks, item_blocks, query_blocks * item_blocks]
+    return _Blocks(vectors.where(F.isnotnull("query")), vectors.where(F.isnotnull("item")), *shape)
 
 
 def _tile_rows(

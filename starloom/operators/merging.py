@@ -32,12 +32,17 @@ def last_line_per_id(lines: DataFrame, fields: Sequence[Field]) -> DataFrame:
 
 def merge_votes(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     """Bring one vote per user and movie up to date. A late rating never replaces a newer one."""
-    arriving = current_votes(delivered).withColumnsRenamed(
-        {"rating": "new_rating", "rated_at": "new_rated_at"}
-    )
+    arriving = Lookup(current_votes(delivered).toDF(*PAIR, "new_rating", "new_rated_at"), *PAIR)
+    if arriving.is_small:
+        # A full join would shuffle the stored rows. Two one-sided joins leave them in place.
+        known = arriving.join(stored, "left_semi")
+        unknown = arriving.table.join(known, PAIR, "left_anti")
+        both = arriving.join(stored, "left").unionByName(unknown, allowMissingColumns=True)
+    else:
+        both = stored.join(arriving.table, PAIR, "full")
     wins = supersedes("new_rated_at", "new_rating", "rated_at", "rating")
     outcome = F.when(F.isnull("rating"), "inserted").when(wins, "updated").otherwise("kept")
-    return stored.join(arriving, PAIR, "full").select(
+    return both.select(
         *PAIR,
         F.when(wins, F.col("new_rating")).otherwise(F.col("rating")).alias("rating"),
         F.when(wins, F.col("new_rated_at")).otherwise(F.col("rated_at")).alias("rated_at"),

@@ -7,7 +7,6 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom import settings
 from starloom.functions.numbers import or_zero
 from starloom.operators.skew import lookup
 from starloom.sources.scratch import checkpoint
@@ -40,8 +39,7 @@ def with_sums_before(
     the table is one group: the rows are cut into sorted ranges, each range is summed on its own,
     and only one total per range and group is carried from range to range.
     """
-    partitions = settings.shuffle_partitions(rows.sparkSession)
-    in_ranges = rows.repartitionByRange(partitions, *group, *order)
+    in_ranges = rows.repartitionByRange(*group, *order)
     # Range bounds come from a sample, so the ranges are stored before they are read twice.
     ranged = checkpoint(in_ranges.withColumn("_range", F.spark_partition_id()))
     piece = [*group, "_range"]

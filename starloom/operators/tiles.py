@@ -1,6 +1,6 @@
 """Cutting matrix work into tiles of bounded size, each of which one task handles with numpy."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -27,14 +27,16 @@ def before_copying(rows: DataFrame, copies: int, key: str) -> DataFrame:
     return rows.repartition(settings.shuffle_partitions(rows.sparkSession), key)
 
 
-def apply_to_tiles(rows: DataFrame, kernel: Callable, schema: str, *within: str) -> DataFrame:
+def apply_to_tiles(
+    rows: DataFrame, n_tiles: int, kernel: Callable, schema: str, within: Sequence[str] = ()
+) -> DataFrame:
     """Run an Arrow function on the rows of each ``tile`` number, separately ``within`` each group.
 
     Tiles are dealt to tasks in turn. They are small in bytes but heavy in work, so hashing them
     would leave tasks idle and Spark would merge their partitions.
     """
     spark = rows.sparkSession
-    tasks = max(settings.shuffle_partitions(spark), settings.cores(spark))
+    tasks = max(min(n_tiles, settings.shuffle_partitions(spark)), settings.cores(spark))
     first_task = hash_bucket(tasks, *within) if within else F.lit(0)
     task = F.pmod(first_task + F.col("tile"), tasks).cast("int")
     dealt = rows.withColumn("task", task).repartitionById(tasks, "task")

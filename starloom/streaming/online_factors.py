@@ -9,7 +9,7 @@ from starloom.concurrency import map_concurrently
 from starloom.functions.numbers import or_zero
 from starloom.functions.ratings import is_valid
 from starloom.functions.vectors import add, dot, mean_vector, norm, subtract
-from starloom.operators.factors import FactorModel, by_kind
+from starloom.operators.factors import FactorModel, by_kind, vector_length
 from starloom.operators.least_squares import solve_vectors
 from starloom.operators.skew import Lookup
 from starloom.operators.votes import PAIR, current_votes
@@ -40,7 +40,7 @@ class OnlineFactors(StreamJob):
         movie_inertia: float = 20.0,
     ):
         super().__init__(spark, folder)
-        self.rank = model.rank
+        self.rank = vector_length(model.movies) or vector_length(model.users)
         self.users = _Side("user_id", model.users, self.rank, user_inertia, self.path("users"))
         self.movies = _Side("movie_id", model.movies, self.rank, movie_inertia, self.path("movies"))
 

@@ -1,16 +1,21 @@
 """One Spark session for all tests, and the datasets that they run on."""
 
+import functools
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from starloom.plans.registry import Query
 from starloom.session import build_session
 from tests import datasets
 from tests.helpers import CLUSTER_LIKE, configured
 
+DATASETS = ("medium", "awkward", "empty")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
@@ -67,9 +72,45 @@ def empty_data(tmp_path_factory: pytest.TempPathFactory) -> str:
     return datasets.write(tmp_path_factory.mktemp("empty"), {})
 
 
-@pytest.fixture(params=["medium", "awkward", "empty"])
-def any_data(request: pytest.FixtureRequest) -> str:
-    """Run a test on three datasets; on the awkward one under the low limits."""
-    if request.param == "awkward":
-        request.getfixturevalue("cluster_like")
-    return request.getfixturevalue(f"{request.param}_data")
+@pytest.fixture(scope="session")
+def start_query(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[Callable]:
+    """Start a named query on a dataset in the background, once; returns the future of its rows.
+
+    A query on small tables leaves most cores idle, so several run side by side. They have sessions
+    of their own, and the awkward rows are laid out as on a cluster.
+    """
+    usual, cluster_like = spark.newSession(), spark.newSession()
+    for key, value in CLUSTER_LIKE.items():
+        cluster_like.conf.set(key, value)
+    pool = ThreadPoolExecutor(6)
+
+    @functools.cache
+    def start(query: Query, dataset: str) -> Future:
+        session = cluster_like if dataset == "awkward" else usual
+        data_dir = request.getfixturevalue(f"{dataset}_data")
+        return pool.submit(lambda: query(session, data_dir).toArrow())
+
+    yield start
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture(params=DATASETS)
+def dataset(request: pytest.FixtureRequest) -> str:
+    """Run a test once for each dataset."""
+    return request.param
+
+
+@pytest.fixture
+def any_data(request: pytest.FixtureRequest, dataset: str) -> str:
+    return request.getfixturevalue(f"{dataset}_data")
+
+
+@pytest.fixture
+def result_of(spark: SparkSession, start_query: Callable, dataset: str) -> Callable:
+    """A named query's result on the test's dataset. The other datasets get under way meanwhile."""
+
+    def result(query: Query) -> DataFrame:
+        pending = {name: start_query(query, name) for name in DATASETS}
+        return spark.createDataFrame(pending[dataset].result())
+
+    return result

@@ -28,6 +28,9 @@ CLUSTER_LIKE = {
     "spark.sql.session.timeZone": "Pacific/Kiritimati",
 }
 
+# Keeps Spark from merging the small partitions of a test into one.
+NO_MERGED_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
 
 @contextmanager
 def configured(spark: SparkSession, conf: Mapping[str, str]) -> Iterator[None]:

@@ -52,8 +52,8 @@ def assert_near_ten_neighbors(lists, vectors):
     assert np.sum(hits) >= 0.8 * np.size(hits)
 
 
-def test_random_split_keeps_every_row_and_is_even_within_groups(spark, any_data):
-    result = splits.split_train_validation(spark, any_data)
+def test_random_split_keeps_every_row_and_is_even_within_groups(spark, any_data, result_of):
+    result = result_of(splits.split_train_validation)
     rows = rows_of(result)
     assert_rows(result.drop("subset"), sql_rows(any_data, "FROM ratings"))
     for columns in (slice(0), slice(0, 1), slice(1, 2), slice(2, 3)):
@@ -63,18 +63,18 @@ def test_random_split_keeps_every_row_and_is_even_within_groups(spark, any_data)
     assert_rows(splits.split_train_validation(spark, any_data), rows)
 
 
-def test_sketched_audiences_are_close(spark, any_data):
+def test_sketched_audiences_are_close(any_data, result_of):
     exact = {row[:3]: row[3] for row in sql_rows(any_data, EXACT_GENRE_AUDIENCE)}
-    sketched = {row[:3]: row[3] for row in rows_of(reports.approx_genre_audience(spark, any_data))}
+    sketched = {row[:3]: row[3] for row in rows_of(result_of(reports.approx_genre_audience))}
     assert sketched.keys() == exact.keys()
     assert all(abs(sketched[key] - n) <= max(2, 0.05 * n) for key, n in exact.items())
 
 
-def test_sketched_quantiles_are_errors_of_nearly_the_right_rank(spark, any_data):
+def test_sketched_quantiles_are_errors_of_nearly_the_right_rank(any_data, result_of):
     errors = defaultdict(list)
     for run_id, error in sorted(sql_rows(any_data, ABSOLUTE_ERRORS)):
         errors[run_id].append(error)
-    rows = sorted(rows_of(evaluation.approx_error_quantiles(spark, any_data)))
+    rows = sorted(rows_of(result_of(evaluation.approx_error_quantiles)))
     assert [row[:2] for row in rows] == list(itertools.product(errors, [25, 50, 75, 90, 99]))
     for run_id, pct, n_scored, quantile in rows:
         assert n_scored == len(errors[run_id])
@@ -83,9 +83,9 @@ def test_sketched_quantiles_are_errors_of_nearly_the_right_rank(spark, any_data)
         assert below < up_to and below + 1 - slack <= pct / 100 * n_scored <= up_to + slack
 
 
-def test_shortlisted_recommendations_are_nearly_exact(spark, any_data):
+def test_shortlisted_recommendations_are_nearly_exact(spark, any_data, result_of):
     model = serving_model(spark, any_data).for_users(Dataset(spark, any_data).users)
-    assert_near_top_ten(recommendations.approx_recommendations(spark, any_data), model)
+    assert_near_top_ten(result_of(recommendations.approx_recommendations), model)
 
 
 def test_the_shortlist_is_a_small_part_of_the_catalog(spark, medium_data):
@@ -103,8 +103,8 @@ def test_the_panel_grows_when_tastes_are_scattered(spark):
     assert_near_top_ten(approx_recommend(model, first_panel=16), model)
 
 
-def test_similar_users_are_nearly_the_nearest(spark, any_data):
-    lists = similarity.approx_similar_users(spark, any_data)
+def test_similar_users_are_nearly_the_nearest(spark, any_data, result_of):
+    lists = result_of(similarity.approx_similar_users)
     assert_near_ten_neighbors(lists, serving_model(spark, any_data).users)
 
 
@@ -119,9 +119,9 @@ def test_users_in_nearly_empty_cells_still_get_full_lists(spark):
     assert_near_ten_neighbors(similar_users(vectors, cell_size=2, probes=2), vectors)
 
 
-def test_overlapping_users_are_exact_and_nearly_all(spark, any_data):
+def test_overlapping_users_are_exact_and_nearly_all(any_data, result_of):
     wanted = set(sql_rows(any_data, ALL_OVERLAPPING_USERS))
-    found = rows_of(similarity.approx_overlapping_users(spark, any_data))
+    found = rows_of(result_of(similarity.approx_overlapping_users))
     missed = wanted - set(found)
     assert len(found) == len(wanted) - len(missed)
     assert len(missed) <= max(2, 0.1 * len(wanted))

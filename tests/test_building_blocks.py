@@ -23,7 +23,7 @@ from starloom.operators.ordering import exact_quantile, with_sums_before
 from starloom.operators.skew import lookup
 from starloom.sources import schemas
 from starloom.sources.tables import small_table
-from tests.helpers import assert_rows, rows_of, vector_table
+from tests.helpers import NO_MERGED_PARTITIONS, assert_rows, configured, rows_of, vector_table
 
 
 @pytest.mark.parametrize("digits", [0, 2])
@@ -52,11 +52,13 @@ def test_a_lookup_equals_a_plain_join(spark, any_layout, how):
     assert_rows(lookup(rows, table, "key", how=how), rows_of(rows.join(table, "key", how)))
 
 
-def test_sums_before_run_across_ranges(spark):
-    rows = [(0 if at % 3 else at % 5, at, at % 11) for at in range(400)]
+@pytest.mark.parametrize("group", [["grp"], []])
+def test_sums_before_run_across_ranges(spark, any_layout, group):
+    rows = [(at % 5 if group and at % 3 == 0 else 0, at, at % 11) for at in range(400)]
     table = small_table(spark, rows, "grp int, at int, amount int")
     expected = [(*row, sum(n for g, at, n in rows if g == row[0] and at < row[1])) for row in rows]
-    assert_rows(with_sums_before(table, ["grp"], ["at"], before=F.col("amount")), expected)
+    with configured(spark, NO_MERGED_PARTITIONS):
+        assert_rows(with_sums_before(table, group, ["at"], before=F.col("amount")), expected)
 
 
 @pytest.mark.parametrize("share", [Fraction(0), Fraction(1, 3), Fraction(4, 5), Fraction(1)])

@@ -2,13 +2,12 @@
 
 import importlib
 import importlib.util
-from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from starloom.plans.registry import named_queries
-from tests.helpers import CLUSTER_LIKE, assert_rows, configured, rows_of, run_sql
+from tests.helpers import assert_rows, rows_of, run_sql
 
 
 def sql_of(query):
@@ -22,33 +21,17 @@ def sql_of(query):
 EXACT_QUERIES = [query for query in named_queries().values() if sql_of(query)]
 
 
-@pytest.fixture(scope="module", params=["small", "awkward", "empty"])
-def dataset(request):
-    return request.param
-
-
-@pytest.fixture(scope="module")
-def results(request, spark, dataset):
-    """The pending result of every selected query. They run side by side, as each is mostly idle.
-
-    The awkward rows are laid out as on a cluster.
-    """
-    data_dir = request.getfixturevalue(f"{dataset}_data")
-    cases = [test.callspec.params for test in request.session.items if test.parent is request.node]
-    selected = [case["query"] for case in cases if case["dataset"] == dataset]
-
-    def run(query):
-        return query(spark, data_dir).toArrow(), run_sql(data_dir, sql_of(query))
-
-    with configured(spark, CLUSTER_LIKE if dataset == "awkward" else {}):
-        pool = ThreadPoolExecutor(6)
-        yield {query: pool.submit(run, query) for query in selected}
-        pool.shutdown(cancel_futures=True)
+@pytest.fixture(scope="module", autouse=True)
+def start_selected_queries(request, start_query):
+    for test in request.session.items:
+        if test.parent is request.node:
+            start_query(test.callspec.params["query"], test.callspec.params["dataset"])
 
 
 @pytest.mark.parametrize("query", EXACT_QUERIES)
-def test_query_matches_its_sql(results, dataset, query):
-    actual, expected = results[query].result()
+@pytest.mark.parametrize("dataset", ["small", "awkward", "empty"])
+def test_query_matches_its_sql(start_query, dataset, any_data, query):
+    actual, expected = start_query(query, dataset).result(), run_sql(any_data, sql_of(query))
     schemas = [from_arrow_schema(table.schema).simpleString() for table in (actual, expected)]
     assert schemas[0] == schemas[1]
     assert_rows(actual, rows_of(expected))

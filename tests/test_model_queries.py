@@ -51,8 +51,8 @@ def assert_sound_clusters(result, user_vectors):
         assert np.sum(own**2) <= 0.6 * np.sum((points - points.mean(axis=0)) ** 2)
 
 
-def test_taste_clusters(spark, any_data):
-    result = models.user_taste_clusters(spark, any_data)
+def test_taste_clusters(spark, any_data, result_of):
+    result = result_of(models.user_taste_clusters)
     assert_sound_clusters(result, serving_model(spark, any_data).users)
 
 
@@ -63,10 +63,10 @@ def test_a_crowd_of_equal_vectors_leaves_no_cluster_unused(spark, n_different):
     assert_sound_clusters(taste_clusters(vectors), vectors)
 
 
-def test_newcomers_get_a_prediction_that_beats_the_mean(spark, any_data):
+def test_newcomers_get_a_prediction_that_beats_the_mean(any_data, result_of):
     votes = sql_rows(any_data, VOTES, "SELECT user_id, movie_id, rating FROM votes")
     known = [stars for user, _, stars in votes if user % 5]
-    result = models.cold_start_rating_model(spark, any_data)
+    result = result_of(models.cold_start_rating_model)
     rows = rows_of(result)
 
     assert_rows(result.drop("prediction"), [vote for vote in votes if vote[0] % 5 == 0])
@@ -90,11 +90,11 @@ def test_the_stars_of_newcomers_do_not_reach_their_predictions(spark, awkward_da
     assert after == pytest.approx(before)
 
 
-def test_blended_lists_are_ordered_and_unseen(spark, any_data):
+def test_blended_lists_are_ordered_and_unseen(spark, any_data, result_of):
     seen = set(sql_rows(any_data, SEEN, "FROM seen"))
     model = serving_model(spark, any_data)
     movies = vectors_by_id(model.movies)
-    lists = lists_by_id(models.hybrid_reranker(spark, any_data))
+    lists = lists_by_id(result_of(models.hybrid_reranker))
 
     n_seen = Counter(user for user, movie in seen if movie in movies)
     for user in vectors_by_id(model.users):

@@ -20,9 +20,7 @@ from starloom.sources import delimited, schemas
 from starloom.sources.dataset import Dataset
 from starloom.sources.scratch import checkpoint_measured, stage_measured
 from starloom.sources.tables import small_table
-from tests.helpers import assert_rows, configured, rows_of
-
-NO_MERGED_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+from tests.helpers import NO_MERGED_PARTITIONS, assert_rows, configured, rows_of
 
 
 @pytest.fixture

@@ -137,7 +137,7 @@ def test_following_an_inbox_takes_each_file_once_at_its_own_time(spark, awkward_
         service.follow(spark, "model-error", str(inbox), f"{output}/d")
 
 
-def test_online_updates_move_exactly_the_rated_vectors(spark, any_data):
+def test_online_updates_move_exactly_the_rated_vectors(spark, any_data, result_of):
     model = serving_model(spark, any_data)
     saved = {("user", key): vector for key, vector in vectors_by_id(model.users).items()}
     saved |= {("movie", key): vector for key, vector in vectors_by_id(model.movies).items()}
@@ -145,7 +145,7 @@ def test_online_updates_move_exactly_the_rated_vectors(spark, any_data):
     pairs = sql_rows(any_data, DELIVERED_RATINGS, valid)
     rated = {key for user, movie in pairs for key in [("user", user), ("movie", movie)]}
 
-    rows = rows_of(streams.stream_online_factor_updates(spark, any_data))
+    rows = rows_of(result_of(streams.stream_online_factor_updates))
 
     assert sorted(row[:2] for row in rows) == sorted(saved.keys() | rated)
     for kind, key, is_new, n_ratings, drift, features in rows:
@@ -168,6 +168,13 @@ def test_online_updates_predict_later_ratings_better(spark, medium_data, tmp_pat
     assert accuracy(job.model(), shared).rmse < accuracy(saved, shared).rmse
 
 
+def test_online_updates_cope_with_a_model_that_knows_no_movie(spark, tmp_path):
+    users, movies = vector_table(spark, "user_id", [[1.0]]), vector_table(spark, "movie_id", [])
+    job = OnlineFactors(spark, str(tmp_path), FactorModel(users, movies), movie_inertia=2.0)
+    deliver(job, small_table(spark, [(1, START, f"0::7::3::{START}")], schemas.RATING_LINES))
+    assert_rows(job.model().movies, [(7, [1.0])])
+
+
 def test_a_repeated_batch_moves_a_vector_once(spark, tmp_path):
     vectors = [vector_table(spark, key, [[1.0]]) for key in ("user_id", "movie_id")]
     job = OnlineFactors(spark, str(tmp_path), FactorModel(*vectors), 1.0, 4.0)
