@@ -45,6 +45,7 @@ def with_sums_before(
     piece = [*group, "_range"]
     before = (Window.unboundedPreceding, -1)
 
+    # This window sees one row per range, so it is small even if it has no partitioning.
     across = Window.partitionBy(*group).orderBy("_range").rowsBetween(*before)
     carried = ranged.groupBy(*piece).agg(
         *[F.sum(F.sum(amount)).over(across).alias(f"_{name}") for name, amount in amounts.items()]

@@ -8,11 +8,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.concurrency import run_concurrently
 from starloom.functions.numbers import tie_key
 from starloom.functions.vectors import dot, has_direction, norm
 from starloom.operators.catalog import genre_lists
 from starloom.operators.factors import vector_length
 from starloom.operators.matrix import RatingMatrix
+from starloom.operators.ordering import with_sums_before
 from starloom.operators.recommend import LIST_LENGTH
 from starloom.operators.skew import Lookup, lookup
 from starloom.operators.votes import PAIR, liked_pairs
@@ -85,22 +87,31 @@ def explain(lists: DataFrame, ratings: DataFrame, movie_vectors: DataFrame) -> D
     few entries of its user's list, so the work is linear in the likes.
     """
     rank = vector_length(movie_vectors)
-    directed = movie_vectors.where(has_direction("features"))
-    vectors = Lookup(directed.withColumn("norm", norm("features", rank)), "movie_id")
-    entries = checkpoint(lists.select("user_id", "place", "movie_id"))
-
-    likes = RatingMatrix.of(liked_pairs(ratings)).by_user()
+    entries, likes, vectors = run_concurrently(
+        lists.sparkSession,
+        lambda: checkpoint(lists.select("user_id", "place", "movie_id")),
+        lambda: RatingMatrix.of(liked_pairs(ratings)).by_user(),
+        lambda: Lookup(_numbered_directions(movie_vectors, rank), "movie_id"),
+    )
     listed = entries.groupBy("user_id").agg(F.collect_list("movie_id").alias("listed"))
+    of_like = {name: f"liked_{name}" for name in ("features", "norm", "number")}
     compared = vectors.join(
-        vectors.join(lookup(likes, listed, "user_id"), features="liked_features", norm="liked_norm")
+        vectors.join(lookup(likes, listed, "user_id"), **of_like)
         .withColumnRenamed("movie_id", "because_movie_id")
         .withColumn("movie_id", F.explode("listed"))
     )
     cosine = dot("features", "liked_features", rank) / (F.col("norm") * F.col("liked_norm"))
-    reason = F.struct(-tie_key(F.col("similarity")), "because_movie_id", "similarity")
-    reasons = (
-        compared.withColumn("similarity", cosine).groupBy(*PAIR).agg(F.min(reason).alias("reason"))
-    )
+    # Cosine and tie-break share one integer. Spark would have to sort to find the best of structs.
+    merit = tie_key(F.col("similarity")).cast("bigint") * 2**32 - F.col("liked_number")
+    best = [F.max_by(name, merit).alias(name) for name in ("because_movie_id", "similarity")]
+    reasons = compared.withColumn("similarity", cosine).groupBy(*PAIR).agg(*best)
     return entries.join(reasons, PAIR, "left").select(
-        *entries.columns, "reason.because_movie_id", "reason.similarity"
+        *entries.columns, "because_movie_id", "similarity"
     )
+
+
+def _numbered_directions(movie_vectors: DataFrame, rank: int) -> DataFrame:
+    """The vectors that are not all zero, with their ``norm`` and a ``number`` in order of id."""
+    directed = movie_vectors.where(has_direction("features"))
+    numbered = with_sums_before(directed, [], ["movie_id"], number=F.lit(1))
+    return numbered.withColumn("norm", norm("features", rank))
