@@ -10,7 +10,17 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
-from starloom.jobs import ingest, loads, model_store, recommend, reports, split, tuning, workflow
+from starloom.jobs import (
+    ingest,
+    loads,
+    model_store,
+    promotion,
+    recommend,
+    reports,
+    split,
+    tuning,
+    workflow,
+)
 from starloom.plans.registry import named_queries
 from starloom.session import build_session
 from starloom.sources.tables import FILE_FORMATS, publish
@@ -43,6 +53,9 @@ COMMANDS: dict[str, Callable] = {
     "recommend": recommend.recommend_movies,
     "run-all": workflow.run_all,
     "run-reports": workflow.run_reports,
+    "ingest-strictly": ingest.ingest_strictly,
+    "select-best": promotion.select_best,
+    "retrain": promotion.retrain,
     "publish-lists": recommend.publish_lists,
     "import-model": model_store.import_model,
     "create-warehouse": loads.create_warehouse,

@@ -72,6 +72,18 @@ def ingest(
     return map_concurrently(spark, ingest_file, names)
 
 
+def ingest_strictly(
+    spark: SparkSession,
+    raw_path: str,
+    accepted_path: str,
+    rejected_path: str,
+    encoding: str = "UTF-8",
+) -> DataFrame:
+    """Load the flawless lines of one ratings file, and set the others aside with a reason."""
+    lines = delimited.read_numbered_lines(spark, raw_path, encoding)
+    return quarantine_ratings(lines, accepted_path, rejected_path)
+
+
 def quarantine_ratings(lines: DataFrame, accepted_path: str, rejected_path: str) -> DataFrame:
     """Load a ratings delivery strictly and return the stored table of rejected lines.
 

@@ -3,19 +3,20 @@
 import logging
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.numbers import rmse
+from starloom.functions.ratings import is_complete
 from starloom.jobs.model_store import ModelStore, new_run_id
 from starloom.operators.als import AlsParams, fit_als
 from starloom.operators.evaluation import compare_runs
 from starloom.operators.factors import FactorModel
 from starloom.operators.least_squares import fold_in
-from starloom.operators.splitting import Split
-from starloom.sources import files
+from starloom.operators.splitting import Split, standing_split
+from starloom.sources import files, schemas
 from starloom.sources.scratch import checkpoint
-from starloom.sources.tables import publish
+from starloom.sources.tables import publish, read_input
 
 log = logging.getLogger(__name__)
 
@@ -35,6 +36,30 @@ CHALLENGE_SCHEMA = (
 )
 
 
+def select_best(spark: SparkSession, validation_path: str, model_folder: str) -> DataFrame:
+    """Measure every saved run on a validation table, and hand on the one with the least error."""
+    store = ModelStore(spark, model_folder)
+    validation = read_input(spark, validation_path, schemas.RATINGS).where(is_complete())
+    return select_best_run(store, validation, store)
+
+
+def retrain(
+    spark: SparkSession,
+    ratings_path: str,
+    model_folder: str,
+    rank: int = AlsParams.rank,
+    reg_param: float = AlsParams.reg_param,
+) -> Challenge:
+    """Train a new model and hand it on if it beats the last one on the standing validation set.
+
+    A model from another split has seen some of that set in training, and is that much harder to
+    replace.
+    """
+    store = ModelStore(spark, model_folder)
+    split = standing_split(read_input(spark, ratings_path, schemas.RATINGS))
+    return retrain_and_promote(split, store, store.best_run_id(), store, AlsParams(rank, reg_param))
+
+
 def select_best_run(models: ModelStore, validation: DataFrame, output: ModelStore) -> DataFrame:
     """Measure all runs of ``models``, log the measures in ``output`` and hand on the best there.
 
@@ -46,6 +71,7 @@ def select_best_run(models: ModelStore, validation: DataFrame, output: ModelStor
     logged = publish(marked, files.join(output.folder, "selections", new_run_id("log")), "parquet")
     if best is not None:
         output.hand_on(best.run_id)
+    log.info("best: %s", best)
     return logged
 
 

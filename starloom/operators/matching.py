@@ -37,7 +37,7 @@ _MATCH_SCHEMA = pa.schema({"query": "int64", "place": "int32", "item": "int64",
 _MIN_BLOCK_IDS = 256
 
 # Scores are computed this many at a time, so that they stay in the processor's cache.
-_SLAB_SCORES = 1 << 18
+_SLAB_SCORES = 1 << 19
 
 # The scores of a query are searched in this many lanes per place on its list.
 _LANES_PER_PLACE = 16

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.fields import integer_field, text_field
+from starloom.sources.scratch import stage
 
 SEPARATOR = "::"
 
@@ -65,12 +66,13 @@ def read_lines(spark: SparkSession, path: str, encoding: str = "UTF-8") -> DataF
 def read_numbered_lines(spark: SparkSession, path: str, encoding: str = "UTF-8") -> DataFrame:
     """``read_lines`` with a ``line_id`` that rises, with gaps, from the first line to the last.
 
-    The lines of a folder of files have no order, so ``path`` must be a single file.
+    The lines of a folder of files have no order, so ``path`` must be a single file. The ids depend
+    on how the file is cut into tasks, so they are stored before anything relies on them.
     """
     lines = read_lines(spark, path, encoding)
     if len(lines.inputFiles()) > 1:
         raise ValueError(f"the order of lines matters, so {path} must be a single file")
-    return lines.select(F.monotonically_increasing_id().alias("line_id"), "raw_line")
+    return stage(lines.select(F.monotonically_increasing_id().alias("line_id"), "raw_line"))
 
 
 def stream_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.ml.recommendation import ALS
 
 from starloom import cli
 from starloom.jobs import promotion, reports, tuning, workflow
-from starloom.jobs.ingest import ingest, quarantine_ratings
+from starloom.jobs.ingest import ingest, ingest_strictly, quarantine_ratings
 from starloom.jobs.model_store import ModelStore, import_model
 from starloom.jobs.recommend import recommend_movies
 from starloom.jobs.split import split_ratings
@@ -59,6 +59,12 @@ def ratings(spark):
     return small_table(spark, RATINGS, schemas.RATINGS)
 
 
+@pytest.fixture
+def ratings_path(ratings, tmp_path):
+    write_parquet(ratings, str(tmp_path / "ratings"))
+    return str(tmp_path / "ratings")
+
+
 @pytest.fixture
 def store(spark, tmp_path):
     return ModelStore(spark, str(tmp_path / "models"))
@@ -87,6 +93,13 @@ def test_quarantine_keeps_the_first_of_repeated_lines(spark, tmp_path):
     assert_rows(refused.drop("raw_line"), [(9, "repeat"), (6, "field_count"), (7, "bad_rating")])
 
 
+def test_a_file_can_be_loaded_strictly(spark, raw_folder, tmp_path):
+    accepted, rejected = str(tmp_path / "accepted"), str(tmp_path / "rejected")
+    refused = ingest_strictly(spark, f"{raw_folder}/ratings.dat", accepted, rejected)
+    assert_rows(spark.read.parquet(accepted).drop("line_id"), RATINGS)
+    assert_rows(refused, [(180, "", "blank"), (181, "not a rating", "field_count")])
+
+
 def test_reports_are_written_as_csv_without_a_header(finished_run):
     assert csv_lines(finished_run.genre_popularity) == ["Drama,180,3.0", "Noir,1,", "War,180,3.0"]
     assert {"0,Film 0,2.0", '50,"Unrated, Alas",'} < set(csv_lines(finished_run.movie_averages))
@@ -218,22 +231,23 @@ def test_a_model_that_was_saved_in_part_is_refused(spark, store):
         store.load("half")
 
 
-def test_the_best_stored_run_is_logged_and_handed_on(spark, ratings, store):
+def test_the_best_stored_run_is_logged_and_handed_on(spark, ratings_path, store):
     for run_id, offset in {"a": 2, "b": 1, "c": -1}.items():
         store.save(model_with_offset(spark, offset), run_id)
-    promotion.select_best_run(store, ratings, store)
+    promotion.select_best(spark, ratings_path, store.folder)
     logged = spark.read.parquet(f"{store.folder}/selections/*").select("run_id", "rmse", "is_best")
     assert_rows(logged, [("a", 2.0, False), ("b", 1.0, True), ("c", 1.0, False)])
     assert store.best_run_id() == "b"
 
 
 @pytest.mark.parametrize(("offset", "promoted"), [(0, False), (3, True)])
-def test_a_new_model_is_handed_on_only_if_it_errs_less(spark, ratings, store, offset, promoted):
+def test_a_new_model_is_handed_on_only_if_it_errs_less(
+    spark, ratings_path, store, offset, promoted
+):
     store.save(model_with_offset(spark, offset), "old")
     saved = data_files(store.folder)
-    params = AlsParams(rank=2, iterations=3)
 
-    challenge = promotion.retrain_and_promote(standing_split(ratings), store, "old", store, params)
+    challenge = promotion.retrain(spark, ratings_path, store.folder, rank=2)
 
     (record,) = spark.read.json(f"{store.folder}/challenges").collect()
     assert challenge.promoted == record.promoted == promoted and record.stored_rmse == offset

@@ -89,7 +89,7 @@ def test_lines_are_numbered_in_file_order_across_splits(spark, tmp_path):
     path.write_text("\n".join(lines))
     with configured(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
         numbered = delimited.read_numbered_lines(spark, str(path))
-        assert numbered.rdd.getNumPartitions() > 5
+        assert delimited.read_lines(spark, str(path)).rdd.getNumPartitions() > 5
         assert [line for _, line in sorted(rows_of(numbered))] == lines
 
 
