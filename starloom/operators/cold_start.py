@@ -36,7 +36,7 @@ class ColdStartModel:
         users: DataFrame,
         movies: DataFrame,
         damping: float = 10.0,
-        iterations: int = 30,
+        iterations: int = 15,
     ):
         """Learn from ``votes``. ``damping`` imaginary votes pull each weight toward zero."""
         self._profiles = Lookup(user_profiles(users), "user_id")

@@ -2,6 +2,7 @@
 
 import re
 
+import numpy as np
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
@@ -9,11 +10,13 @@ from pyspark.sql import functions as F
 from starloom import settings
 from starloom.operators import popularity
 from starloom.operators.als import fit_als
+from starloom.operators.as_of import averages_as_of
 from starloom.operators.catalog import clean_movies
 from starloom.operators.evaluation import accuracy
 from starloom.operators.ordering import top_per_group
-from starloom.operators.skew import Lookup, hot_keys, salted_join
+from starloom.operators.skew import Lookup, hot_keys, lookup, salted_join
 from starloom.operators.splitting import standing_split
+from starloom.operators.votes import PAIR
 from starloom.plans import recommendations
 from starloom.plans.common import serving_model
 from starloom.sources import delimited, schemas
@@ -130,3 +133,33 @@ def test_a_repeated_task_doubles_neither_rows_nor_measures(spark, keep):
     kept, measured = keep(rows, n_rows=F.count("*"))
     assert measured == {"n_rows": 50_000}
     assert_rows(kept.agg(F.count("*"), F.count_distinct("id")), [(50_000, 50_000)])
+
+
+@pytest.mark.parametrize(
+    "operator",
+    [
+        lambda ratings: lookup(ratings, ratings.select("movie_id").distinct(), "movie_id"),
+        averages_as_of,
+    ],
+    ids=["salted_join", "as_of"],
+)
+def test_shuffles_that_are_lost_halfway_are_rebuilt_alike(spark, cluster_like, operator):
+    def in_any_order(batches):
+        for batch in batches:
+            yield batch.take(np.random.default_rng().permutation(len(batch)))
+
+    ids = [f"if(id % 3 = 0, 7, id) AS {key}" for key in PAIR]
+    ratings = spark.range(3000).selectExpr("id", *ids, "4 AS rating", "60L AS rated_at")
+    ratings = ratings.mapInArrow(in_any_order, ratings.schema)
+    with configured(spark, NO_MERGED_PARTITIONS):
+        rows = operator(ratings).rdd
+    partitions = list(range(rows.getNumPartitions()))
+
+    first_half = spark.sparkContext.runJob(rows, list, partitions[::2])
+    # What Spark does when an executor is gone: it forgets the shuffle files that were there.
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    second_half = spark.sparkContext.runJob(rows, list, partitions[1::2])
+
+    assert all(any(row.movie_id == 7 for row in half) for half in (first_half, second_half))
+    assert sorted(row.id for row in first_half + second_half) == list(range(3000))
