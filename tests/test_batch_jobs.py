@@ -241,13 +241,12 @@ def test_the_best_stored_run_is_logged_and_handed_on(spark, ratings_path, store)
 
 
 @pytest.mark.parametrize(("offset", "promoted"), [(0, False), (3, True)])
-def test_a_new_model_is_handed_on_only_if_it_errs_less(
-    spark, ratings_path, store, offset, promoted
-):
+def test_a_new_model_is_handed_on_only_if_it_errs_less(spark, ratings, store, offset, promoted):
     store.save(model_with_offset(spark, offset), "old")
     saved = data_files(store.folder)
+    params = AlsParams(rank=2, iterations=3)
 
-    challenge = promotion.retrain(spark, ratings_path, store.folder, rank=2)
+    challenge = promotion.retrain_and_promote(standing_split(ratings), store, "old", store, params)
 
     (record,) = spark.read.json(f"{store.folder}/challenges").collect()
     assert challenge.promoted == record.promoted == promoted and record.stored_rmse == offset
@@ -255,6 +254,17 @@ def test_a_new_model_is_handed_on_only_if_it_errs_less(
     assert saved.items() < data_files(store.folder).items()
 
 
+def test_retraining_challenges_the_run_that_was_last_handed_on(spark, ratings_path, store):
+    for run_id, offset in {"shelved": 0, "serving": 3}.items():
+        store.save(model_with_offset(spark, offset), run_id)
+    with pytest.raises(LookupError, match="handed on"):
+        promotion.retrain(spark, ratings_path, store.folder)
+    store.hand_on("serving")
+
+    assert promotion.retrain(spark, ratings_path, store.folder, rank=2).stored_rmse == 3
+    assert store.load(store.best_run_id()).rank == 2 and store.best_run_id() != "serving"
+
+
 def test_folding_in_saves_a_new_run_with_the_old_vectors_unchanged(spark, ratings, store):
     whole = model_with_offset(spark, 0)
     stale = FactorModel(whole.users.where("user_id < 15"), whole.movies.where("movie_id < 10"))
