@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.groups import store
-from starloom.llm.html_tokens import Page, tokenize
+from starloom.llm.html_tokens import FURNITURE, LINKS, Page, tokenize
 from starloom.llm.main_content import article_blocks
 from starloom.llm.text import map_blocks
 from starloom.llm.wrappers import Evidence, Term, expression_of, generalize, pack, unpack
@@ -82,14 +82,21 @@ def _parsed(block: pa.RecordBatch) -> Iterator[tuple[str, Page, Term]]:
 
 
 def _own_evidence(page: Page, expression: Term) -> dict[int, Evidence]:
-    """What one page puts into each slot, under the slot's first block, in page order."""
-    identity = zlib.crc32(max(page.blocks, key=len, default="").encode())
-    evidence = {}
-    for term in expression.walk():
-        if term.blocks:
-            text = "".join([page.blocks[number] for number in term.blocks])
-            evidence[term.blocks[0]] = Evidence(1, len(text), [zlib.crc32(text.encode())], [identity])
-    return evidence
+    """What one page puts into each slot, under the slot's first block, in page order.
+
+    A page is known by its prose outside furniture, so copies with other adverts are the same page.
+    """
+
+    def text_of(term: Term) -> str:
+        return "".join([page.blocks[number] for number in term.blocks])
+
+    def prose_in(term: Term) -> str:
+        inner = (prose_in(t) for t in term.body if not t.label.startswith((FURNITURE, LINKS)))
+        return "".join(inner) if term.body else text_of(term)
+
+    identity = zlib.crc32((prose_in(expression) or "".join(page.blocks)).encode())
+    texts = {term.blocks[0]: text_of(term) for term in expression.walk() if term.blocks}
+    return {n: Evidence(1, len(t), [zlib.crc32(t.encode())], [identity]) for n, t in texts.items()}
 
 
 def _pooled_patterns(block: pa.RecordBatch) -> Iterable:

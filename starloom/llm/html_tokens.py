@@ -14,7 +14,7 @@ HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 _INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img input ins kbd label mark "
-    "nobr picture q rp rt ruby s samp small source span strike strong sub sup time tt u var "
+    "nobr picture q rp rt ruby s samp small source span strike strong sub sup svg time tt u var "
     "wbr".split()
 )
 _WITHOUT_CONTENT = frozenset("area base body col embed head hr html link meta param track".split())
