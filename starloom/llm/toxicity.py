@@ -14,7 +14,7 @@ from starloom.llm.groups import store
 from starloom.llm.text import ALPHANUMERIC, Texts, map_blocks
 
 # A word counts as itself and as its first bytes, which carry over to unseen inflections.
-_STEM_BYTES = (4, 5, 6)
+_STEM_BYTES = (4, 5, 6, 7, 8)
 _TERM_BITS = 40
 _FILTER_BITS = 20
 
