@@ -136,19 +136,15 @@ def _aligned_parts(max_terms: int, batches: Iterator[pa.RecordBatch]) -> Iterato
 
 
 def _extract(block: pa.RecordBatch) -> tuple:
-    texts, site_evidence, decided = [], {}, {}
+    """Pages of one host with the same tokens are cut alike, if the wrapper knows all their slots."""
+    texts, decided = [], {}
     for (host, page, expression), packed in zip(_parsed(block), block["wrapper"]):
-        key = host, page.tokens
-        if key not in site_evidence:
-            site_evidence[key] = _site_evidence(packed.as_py(), expression)
-        if key not in decided or len(site_evidence[key]) < len(page.blocks):
-            evidence = _own_evidence(page, expression) | site_evidence[key]
-            decided[key] = article_blocks(expression, evidence)
-        texts.append("\n\n".join([page.blocks[number] for number in decided[key]]))
+        if (numbers := decided.get((host, page.tokens))) is None:
+            wrapper = unpack(packed.as_py()) if packed.is_valid else expression_of(())
+            matched = generalize(wrapper, expression)
+            is_known = all(term.evidence for term in matched.walk() if term.blocks)
+            numbers = article_blocks(matched, {} if is_known else _own_evidence(page, expression))
+            if is_known:
+                decided[host, page.tokens] = numbers
+        texts.append("\n\n".join([page.blocks[number] for number in numbers]))
     return block["page_id"], block["url"], texts
-
-
-def _site_evidence(packed: bytes | None, expression: Term) -> dict[int, Evidence]:
-    """For each block of a page that falls into a slot of the wrapper, that slot's evidence."""
-    matched = generalize(unpack(packed), expression) if packed else expression
-    return {n: term.evidence for term in matched.walk() if term.evidence for n in term.blocks}

@@ -2,6 +2,7 @@
 
 import html
 import re
+from collections import defaultdict
 from typing import NamedTuple
 
 # A block of prose, a block that is mostly links, and the end of the innermost open element.
@@ -17,6 +18,9 @@ _INLINE = frozenset(
     "nobr picture q rp rt ruby s samp small source span strike strong sub sup svg time tt u var "
     "wbr".split()
 )
+
+# Inline tags that are elements of their own if they declare themselves furniture.
+_INLINE_BOXES = frozenset({"ins", "small", "span"})
 _WITHOUT_CONTENT = frozenset("area base body col embed head hr html link meta param track".split())
 
 # The open elements that a start tag ends, if they are innermost, besides a paragraph.
@@ -58,6 +62,9 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 
+# Parts of names such as "has-sidebar", which tell what stands beside an element, not what it is.
+_LAYOUT_FLAG = re.compile(r"\b(?:has|with|without|no|tag|category)[-_]\S*")
+
 
 class Page(NamedTuple):
     """``blocks`` hold the text of each ``TEXT`` or ``LINKS`` token, in order."""
@@ -108,6 +115,8 @@ class _Reader:
                 self._close(tag)
             elif tag != "br" and tag not in _WITHOUT_CONTENT and not attributes.endswith("/"):
                 self._open(tag, attributes)
+        elif tag in _INLINE_BOXES:
+            self._add_inline_box(tag, closing, attributes)
 
     def end_block(self) -> None:
         if self.pending:
@@ -116,9 +125,17 @@ class _Reader:
                 self.blocks.append(block)
             self.pending, self.link_chars, self.after_break = [], 0, False
 
+    def _add_inline_box(self, tag: str, closing: bool, attributes: str) -> None:
+        if closing and tag in self.open_tags:
+            self.end_block()
+            self._close(tag)
+        elif tag in self.open_tags or attributes and self._label(tag, attributes)[0] == FURNITURE:
+            self.end_block()
+            self._open(tag, attributes)
+
     def _open(self, tag: str, attributes: str) -> None:
-        ended = _IMPLIED_ENDS.get(tag, ())
-        while self.open_tags and (self.open_tags[-1] == "p" or self.open_tags[-1] in ended):
+        ended = () if tag in _INLINE else ("p", *_IMPLIED_ENDS.get(tag, ()))
+        while self.open_tags and self.open_tags[-1] in ended:
             self._close(self.open_tags[-1])
         if len(self.open_tags) < _MAX_DEPTH:
             self.tokens.append(self._label(tag, attributes))
@@ -134,13 +151,14 @@ class _Reader:
     def _label(self, tag: str, attributes: str) -> str:
         label, words, hidden = tag, {tag}, False
         if attributes:
-            values = {key: value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes.lower())}
-            # The id of a heading or section is made from its title, and says nothing of its role.
-            named = "" if tag in HEADINGS or tag == "p" else values.get("id", "")
-            names = f"{values.get('class', '')} {values.get('role', '')} {named}"
+            found = _ATTRIBUTE.findall(attributes.lower())
+            values = defaultdict(str, {key: value.strip("\"'") for key, value in found})
+            # The id of a heading is made from its title, and says nothing of its role.
+            named = "" if tag in HEADINGS else values["id"]
+            names = _LAYOUT_FLAG.sub("", f"{values['class']} {values['role']} {named}")
             words.update(re.findall("[a-z]+", names))
             label = ".".join([tag, *re.findall("[a-z][a-z_-]*", names)[:1]])
-            hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
+            hidden = "hidden" in values or "display:none" in values["style"].replace(" ", "")
         heads_page = "header" in words and {"article", "main"}.isdisjoint(self.open_tags)
         if hidden or heads_page or tag in _FURNITURE_TAGS or not _FURNITURE_WORDS.isdisjoint(words):
             return FURNITURE + label

@@ -1,26 +1,31 @@
-"""Which slots of a page hold its article, judged by what they hold across the site."""
+"""Which slots of a wrapper hold the article, judged by what they hold across the site."""
 
 import re
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 from starloom.llm.html_tokens import FURNITURE, HEADINGS, LINKS
-from starloom.llm.wrappers import Evidence, Term
+from starloom.llm.wrappers import GROUP, Evidence, Term
 
 # Elements that hold running text, and those that are part of an article but never all of it.
 _PROSE = HEADINGS | {"p", "pre"}
 _PARTS = _PROSE | {"blockquote", "dl", "figure", "ol", "ul"}
-_ARTICLES = frozenset({"article", "main"})
 
 # A text belongs to the template once this many different pages have it and none has another.
 _TEMPLATE_PAGES = 3
 
+# What a character counts in the template, where it decides only if nothing else does, and in a
+# repeated record with parts of its own, such as a comment or a teaser.
+_TEMPLATE_WEIGHT = 1e-6
+_RECORD_WEIGHT = 0.25
+
+# How much more the text of an element counts if it has an article or main tag, or the headline.
+_DECLARED_BONUS = 8
+_HEADLINE_BONUS = 2
+
 # The article is looked for inside an element that has this share of the text around it.
 _DOMINANT_SHARE = 0.6
 
-# What a character of the template counts, so that it decides only where nothing else does.
-_TEMPLATE_WEIGHT = 1e-6
-
 
 class _Box(NamedTuple):
     """An element or slot with its weight: the characters that it typically has of its own."""
@@ -33,78 +38,87 @@ class _Box(NamedTuple):
     is_template: bool = False
 
     def walk(self) -> Iterator["_Box"]:
-        yield self
-        for child in self.children:
-            yield from child.walk()
+        pending = [self]
+        while pending:
+            yield (box := pending.pop())
+            pending += box.children
 
-    def holds(self, tags: frozenset[str] | set[str]) -> bool:
+    def holds(self, *tags: str) -> bool:
         return any(box.tag in tags for box in self.walk())
 
+    def appeal(self) -> float:
+        headline = sum(box.weight for box in self.walk() if box.tag == "h1")
+        bonus = _DECLARED_BONUS if self.holds("article", "main") else 1
+        bonus *= _HEADLINE_BONUS if headline >= 1 else 1
+        return headline + bonus * (self.weight - headline)
+
 
-def article_blocks(page: Term, evidence: dict[int, Evidence]) -> list[int]:
-    """The numbers of the blocks of the article, given the evidence of each block's slot.
+def article_blocks(matched: Term, own: dict[int, Evidence]) -> list[int]:
+    """The numbers of the article's blocks, given a wrapper that was matched to the page.
 
     Navigation, declared furniture and the template's own words are set aside. The article is then
-    the innermost element that has most of the text that changes from page to page.
+    the innermost element that has most of the text that changes from page to page. A slot that is
+    new to the wrapper is judged by the page's ``own`` evidence for its first block.
     """
-    whole = _weighed(page, evidence, in_prose=False)
-    content = _without_furniture(whole, whole.weight)
+    whole = _weighed(matched, own)
+    content = _without_furniture(whole, sum(box.weight for box in whole))
     boxes = [box for root in _region(content) for box in root.walk()]
     only_template = all(box.is_template for box in boxes if box.blocks)
     chosen = {n for box in boxes if only_template or not box.is_template for n in box.blocks}
     if chosen and all(box.tag != "h1" for box in boxes):
-        slots = [box for title in content.walk() if title.tag == "h1" for box in title.children]
-        titles = [n for box in slots if not box.is_template for n in box.blocks]
+        slots = [box for title in content[0].walk() if title.tag == "h1" for box in title.children]
+        titles = sorted(n for box in slots if not box.is_template for n in box.blocks)
         chosen.update([n for n in titles if n < min(chosen)][-1:])
     return sorted(chosen)
 
 
-def _weighed(term: Term, evidence: dict[int, Evidence], in_prose: bool) -> _Box:
-    if not term.is_slot:
-        tag = re.match(r"!?([^.>]*)", term.label)[1]
-        children = [_weighed(inner, evidence, tag in _PROSE) for inner in term.body]
-        return _Box(term.label, tag, sum(child.weight for child in children), children)
-    if term.label == LINKS and not in_prose:
-        return _Box(term.label, term.label, 0)
-    seen = evidence[term.blocks[0]]
-    is_template = len(seen.texts) == 1 and len(seen.pages) >= _TEMPLATE_PAGES
-    variety = _TEMPLATE_WEIGHT if is_template else min(1, len(seen.texts) / len(seen.pages))
-    weight = variety * seen.n_chars / seen.n_pages
-    return _Box(term.label, term.label, weight, (), term.blocks, is_template)
-
-
-def _without_furniture(box: _Box, page_weight: float) -> _Box:
-    """A form or a "has-sidebar" around the headline and most of the page is no furniture."""
-    if not box.children:
-        return box
-    kept = [
-        _without_furniture(child, page_weight)
-        for child in box.children
-        if not child.label.startswith(FURNITURE)
-        or (child.weight > page_weight / 2 and child.holds({"h1", "main"}))
-    ]
-    children = [child for child in kept if child.weight > 0]
-    return box._replace(children=children, weight=sum(child.weight for child in children))
-
-
-def _region(page: _Box) -> list[_Box]:
+def _weighed(term: Term, own: dict[int, Evidence], in_prose: bool = False) -> list[_Box]:
+    """The boxes of a term, leaving out what the page lacks and its lists of links."""
+    if term.is_slot:
+        if not term.blocks or (term.label == LINKS and not in_prose):
+            return []
+        seen = term.evidence or own[term.blocks[0]]
+        is_template = len(seen.texts) == 1 and len(seen.pages) >= _TEMPLATE_PAGES
+        variety = _TEMPLATE_WEIGHT if is_template else min(1, len(seen.texts) / len(seen.pages))
+        weight = variety * seen.n_chars / seen.n_pages
+        return [_Box(term.label, term.label, weight, (), term.blocks, is_template)]
+    if term.label.startswith(GROUP):
+        return [box for inner in term.body for box in _weighed(inner, own, in_prose)]
+
+    tag = re.match(r"!?([^.>]*)", term.label)[1]
+    children = [box for inner in term.body for box in _weighed(inner, own, tag in _PROSE)]
+    if term.repeated and tag != "section" and any(child.children for child in children):
+        tag = "record"
+    return _enclosing(term.label, tag, children)
+
+
+def _enclosing(label: str, tag: str, children: list[_Box]) -> list[_Box]:
+    weight = sum(child.weight for child in children) * (_RECORD_WEIGHT if tag == "record" else 1)
+    return [_Box(label, tag, weight, children)] if children else []
+
+
+def _without_furniture(boxes: Sequence[_Box], page_weight: float) -> list[_Box]:
+    """Whatever encloses the headline and most of the page, such as one big form, stays."""
+    kept = []
+    for box in boxes:
+        if box.blocks:
+            kept.append(box)
+        elif box.label[0] != FURNITURE or box.weight > page_weight / 2 and box.holds("h1", "main"):
+            kept += _enclosing(box.label, box.tag, _without_furniture(box.children, page_weight))
+    return kept
+
+
+def _region(region: list[_Box]) -> list[_Box]:
     """The elements that make up the article; several if they are alike and side by side."""
-    region = [page]
-    while region[0].tag != "article" and (inner := [c for box in region for c in box.children]):
-        total = sum(box.weight for box in inner)
-        declared = [box for box in inner if box.holds(_ARTICLES) and box.weight > total / 10]
-        best = max(declared or inner, key=lambda box: (_is_headed(box, total), box.weight))
+    while (inner := [c for box in region for c in box.children]) and region[0].tag != "article":
+        best = max(inner, key=_Box.appeal)
         alike = [box for box in inner if box.label == best.label]
-        dominant = sum(box.weight for box in alike) >= _DOMINANT_SHARE * total
-        beside_prose = any(box.tag in ("h1", "p") and box.weight >= 1 for box in inner)
-        if not declared and (beside_prose or not (dominant or _is_headed(best, total))):
+        dominant = sum(map(_Box.appeal, alike)) >= _DOMINANT_SHARE * sum(map(_Box.appeal, inner))
+        telling = _PARTS if all(child.blocks for child in best.children) else _PROSE
+        among_prose = any(box.tag in telling and box.weight >= 1 for box in inner)
+        if best.blocks or best.tag in _PARTS or not dominant:
             break
-        if not best.children or best.tag in _PARTS:
+        if among_prose and not best.holds("article", "main", "h1"):
             break
         region = alike
     return region
-
-
-def _is_headed(box: _Box, total: float) -> bool:
-    """Whether a box has the headline and a fair share of the text, as long comments have not."""
-    return box.tag != "section" and box.weight > total / 4 and box.holds({"h1"})

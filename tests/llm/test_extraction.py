@@ -16,17 +16,20 @@ from starloom.sources.tables import small_table
 from tests.helpers import assert_rows, rows_of
 from tests.llm.samples import prose, stored, with_clashes
 
-# Templates of sites. In the first three, no tag or class tells what a part of the page is.
+# Templates of sites. In the first five, no tag or class tells what a part of the page is.
 SITES = {
     "boxes": "<div class=k1>{menu}</div><div class=zq><h1>{title}</h1>{body}<p class=w>Pass it on"
     "</p></div><div class=v>{advert}</div><div class=u>{notice}</div>",
     "bare": "<div>{menu}</div><div><div>{notice}</div><div><h2>{title}</h2>{body}</div></div>",
     "table": "<table><tr><td>{menu}<td><h1>{title}</h1>{body}<td>{advert}</table><p>{notice}",
+    "threads": "<div class=a><h1>{title}</h1>{body}</div><div class=b>{comments}{comments}</div>",
+    "divided": "<div class=a><h2>{title}</h2>{boxes}</div><div class=b><p>{advert}</div>",
     "semantic": "<header><h1>The Site</h1></header><nav>{menu}</nav><main><article><header><h1>"
     "{title}</h1></header><div class='ad slot'>{advert}</div>{body}<footer>{notice}</footer>"
     "</article><section id=comments>{comments}</section></main><aside>{advert}</aside>",
     "enclosed": "<form><div class='page has-sidebar'><div class=top><h1>{title}</h1></div><div "
-    "class=text>{body}</div><div class=sidebar>{advert}</div><div class=comments>{comments}</div>"
+    "class=text>{body}<span class=promo><span>Buy</span> {advert}</span></div>"
+    "<div class=sidebar>{advert}</div><div class=comments>{comments}</div>"
     "<ul><li>{menu}<li>{menu}</ul></div></form>",
 }
 
@@ -41,6 +44,7 @@ def site_page(site, n):
     markup = SITES[site].format(
         title=blocks[0],
         body="".join(f"<p>{block}</p>" for block in blocks[1:]),
+        boxes="".join(f"<div>{block}</div>" for block in blocks[1:]),
         menu=" | ".join(f"<a href='/{at}'>{prose(3, n + at)}</a>" for at in range(3 + n % 3)),
         advert=prose(25, -1 - n % 2),
         notice=prose(300, 7777),
