@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom import settings
+from starloom.llm.groups import store
 from starloom.operators.ordering import top_per_group
+from starloom.operators.skew import Lookup
 from starloom.sources import files
 from starloom.sources.dataset import table_path
 
@@ -71,6 +73,9 @@ def distinct_documents(docs: DataFrame) -> DataFrame:
 
 
 def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` is not in ``unwanted``, with all their columns."""
-    ids = unwanted.select(F.col("doc_id").alias("unwanted_id"))
+    """The rows of ``docs`` whose ``doc_id`` is not in ``unwanted``, with all their columns.
+
+    The texts are shuffled only if those ids are measured to be too many to broadcast.
+    """
+    ids = Lookup(store(unwanted.select(F.col("doc_id").alias("unwanted_id")))).hinted
     return docs.join(ids, F.col("doc_id") == ids["unwanted_id"], "left_anti")

@@ -12,7 +12,7 @@ from starloom.llm.arrays import bounded_slices, list_column, mix, offsets_of, ow
 from starloom.llm.corpus import distinct_documents, texts_of
 from starloom.llm.groups import repeated_rows, store
 from starloom.llm.text import Texts, Words, hash64, hash128, map_blocks
-from starloom.operators.skew import salted_join
+from starloom.operators.skew import Lookup, salted_join
 
 _LINE = "doc_id bigint, line_no int, high bigint, low bigint, part_keys array<bigint>"
 
@@ -35,7 +35,7 @@ def remove_repeated_lines(docs: DataFrame, max_edits: int = 1, min_words: int =
     entry = F.struct("line_no", "source_id", "source_line_no", "distance")
     repeats = _repeated_lines(texts, max_edits, min_words)
     per_document = repeats.groupBy("doc_id").agg(F.collect_list(entry).alias("removed"))
-    marked = texts.join(per_document, "doc_id", "left").select(
+    marked = texts.join(per_document.hint("merge"), "doc_id", "left").select(
         "doc_id",
         F.split("text", "\n").alias("lines"),
         F.coalesce(F.sort_array("removed"), F.array()).alias("removed"),
@@ -84,7 +84,7 @@ def _repeated_lines(texts: DataFrame, max_edits: int, min_words: int) -> DataFra
 
 def _ranked_lines(texts: DataFrame, wanted: DataFrame) -> DataFrame:
     """The ``text`` and ``place`` of the wanted lines, with a ``rank`` that grows with the place."""
-    split = texts.join(wanted, "doc_id").withColumn("text", F.split("text", "\n"))
+    split = texts.join(Lookup(wanted).hinted, "doc_id").withColumn("text", F.split("text", "\n"))
     picked = split.withColumn("line_no", F.explode("line_nos")).select(
         "doc_id", "line_no", F.get("text", "line_no").alias("text")
     )

@@ -52,7 +52,8 @@ def remove_repeated_passages(
     repeats = repeated_rows(units, "high", "low", kept=F.min(rank)).where(rank != F.col("kept"))
     entry = F.struct("first", "n_words", F.col("kept.doc_id").alias("source_id"))
     cuts = repeats.groupBy("doc_id").agg(F.sort_array(F.collect_list(entry)).alias("repeats"))
-    return map_blocks(texts.join(store(cuts), "doc_id", "left"), partial(_cut, min_words), _RESULT)
+    marked = texts.join(store(cuts).hint("merge"), "doc_id", "left")
+    return map_blocks(marked, partial(_cut, min_words), _RESULT)
 
 
 def _hash_units(unit: str, min_words: int, sure_words: int | None, block: pa.RecordBatch) -> tuple:
