@@ -55,8 +55,8 @@ def fit_crf(features: np.ndarray, tags: np.ndarray, n_features: int, penalty: fl
         scores = sum(model.weights.take(kind, axis=0) for kind in by_kind).reshape(truth.shape)
         log_total, chances, expected_steps = _forward_backward(scores, model.steps)
         surplus = np.ascontiguousarray((chances - truth).reshape(-1, N_TAGS).T)
-        by_weights = [sum(np.bincount(kind, tag, n_features) for kind in by_kind) for tag in surplus]
-        gradient = np.append(expected_steps.ravel() - true_steps, np.transpose(by_weights))
+        slopes = [sum(np.bincount(kind, tag, n_features) for kind in by_kind) for tag in surplus]
+        gradient = np.append(expected_steps.ravel() - true_steps, np.transpose(slopes))
         loss = log_total - (scores * truth).sum() - true_steps @ point[: N_TAGS**2]
         return loss + penalty * (point @ point) / 2, gradient + penalty * point
 
@@ -95,7 +95,9 @@ def viterbi(scores: np.ndarray, steps: np.ndarray) -> np.ndarray:
     return np.transpose(path[::-1]).ravel()[: len(scores)]
 
 
-def _forward_backward(scores: np.ndarray, steps: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+def _forward_backward(
+    scores: np.ndarray, steps: np.ndarray
+) -> tuple[float, np.ndarray, np.ndarray]:
     """For ``scores[place, sequence, tag]``: the log of all paths' weight, and what they expect."""
     peaks = scores.max(axis=2, keepdims=True)
     odds, step_odds, outside = np.exp(scores - peaks), np.exp(steps), np.exp(_ONLY_OUTSIDE)

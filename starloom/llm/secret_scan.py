@@ -146,8 +146,8 @@ def _features(
 
 def _windows(rules: tuple[Rule, ...], block: pa.RecordBatch) -> tuple:
     """Training windows: of each text some around tokens with digits, and one from anywhere."""
-    ids, windows = [], []
-    for doc_id, raw in zip(block["doc_id"].to_pylist(), block["text"].cast(pa.binary()).to_pylist()):
+    ids, windows, encoded = [], [], block["text"].cast(pa.binary()).to_pylist()
+    for doc_id, raw in zip(block["doc_id"].to_pylist(), encoded):
         random = np.random.default_rng(doc_id % 2**64)
         text, spans = with_examples(raw.decode(errors="replace"), doc_id, random.choice([3, 6, 30]))
         column = pa.array([text])

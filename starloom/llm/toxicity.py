@@ -153,7 +153,7 @@ def _fit_cumulative_link(
     n_terms: int,
     penalty: float,
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Weights and thresholds. Thresholds stay in order because the logs of their gaps are fitted."""
+    """Weights, and thresholds that stay in order because the logs of their gaps are fitted."""
 
     def unpack(point: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         gaps = np.exp(np.clip(point[n_terms + 1 :], -20, 20))

@@ -114,7 +114,8 @@ def test_viterbi_finds_the_best_of_all_paths(length):
             framed = (OUTSIDE, *path, OUTSIDE)
             return scores[range(length), list(path)].sum() + steps[framed[:-1], framed[1:]].sum()
 
-        assert tuple(viterbi(scores, steps)) == max(itertools.product(TAGS, repeat=length), key=total)
+        best = max(itertools.product(TAGS, repeat=length), key=total)
+        assert tuple(viterbi(scores, steps)) == best
 
 
 def test_the_steps_carry_a_tag_over_tokens_that_look_ordinary():

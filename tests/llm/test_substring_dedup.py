@@ -48,7 +48,7 @@ def test_only_the_earliest_of_equal_units_stays(spark, cluster_like, unit, separ
 
 def test_a_passage_is_found_wherever_it_is_pasted_and_a_short_one_stays(spark):
     def pasted(n, passage):
-        return f"{prose(n % 23, 1000 + n)} own{n} {passage} own{n} {prose(30, 2000 + n)}\nAll rights."
+        return f"{prose(n % 23, 1000 + n)} own{n} {passage} own{n} {prose(30, 2000 + n)}\nThe end."
 
     rows = [(n, pasted(n, prose(50 if n < 120 else 31, n // 2))) for n in range(200)]
     result = remove_repeated_passages(documents(spark, rows))
