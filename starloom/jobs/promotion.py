@@ -49,6 +49,7 @@ def retrain(
     model_folder: str,
     rank: int = AlsParams.rank,
     reg_param: float = AlsParams.reg_param,
+    blocks: int = AlsParams.blocks,
 ) -> Challenge:
     """Train a new model and hand it on if it beats the last one on the standing validation set.
 
@@ -57,7 +58,8 @@ def retrain(
     """
     store = ModelStore(spark, model_folder)
     split = standing_split(read_input(spark, ratings_path, schemas.RATINGS))
-    return retrain_and_promote(split, store, store.best_run_id(), store, AlsParams(rank, reg_param))
+    params = AlsParams(rank, reg_param, blocks=blocks)
+    return retrain_and_promote(split, store, store.best_run_id(), store, params)
 
 
 def select_best_run(models: ModelStore, validation: DataFrame, output: ModelStore) -> DataFrame:

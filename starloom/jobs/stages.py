@@ -14,12 +14,17 @@ log = logging.getLogger(__name__)
 
 
 class Stage(NamedTuple):
-    """A call of a job that replaces its own output, and the stages that follow from it."""
+    """A call of a job that replaces its own output, and the stages that follow from it.
+
+    A job that can go on from where it was stopped names a ``resume_argument``. In it, it is given a
+    key that stays the same for as long as its arguments and its input do.
+    """
 
     name: str
     job: Callable[..., object]
     arguments: Mapping[str, object]
     then: Sequence["Stage"] = ()
+    resume_argument: str | None = None
 
     def names(self) -> list[str]:
         """The name of this stage and of all that follow from it."""
@@ -53,8 +58,10 @@ def run_stages(
         receipt = files.read_record(spark, receipt_path) if resume else None
         if not receipt or receipt["inputs"] != inputs:
             files.write_record(spark, receipt_path, {})
+            key = f"{stage.name}-{uuid.uuid5(uuid.NAMESPACE_OID, repr(inputs)).hex[:12]}"
+            resuming = {stage.resume_argument: key} if stage.resume_argument else {}
             try:
-                stage.job(spark, **stage.arguments)
+                stage.job(spark, **stage.arguments, **resuming)
             except Exception as failure:
                 log.error("stage %s failed: %s", stage.name, failure)
                 failures[stage.name] = failure

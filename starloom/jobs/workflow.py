@@ -48,6 +48,7 @@ def run_all(
     fan_out: bool = False,
     resume: bool = False,
     stop_after: str | None = None,
+    blocks: int | None = None,
 ) -> list[str]:
     """Run all seven jobs; with resume, only those that an earlier run did not finish.
 
@@ -58,7 +59,7 @@ def run_all(
         "ingest",
         ingest,
         dict(raw_folder=raw_folder, output_folder=out.cleaned, encoding=encoding),
-        then=[_report_stages(out), _model_stages(out, list_length, fan_out)],
+        then=[_report_stages(out), _model_stages(out, list_length, fan_out, blocks)],
     )
     return run_stages(spark, first, out.receipts, resume, stop_after)
 
@@ -98,7 +99,7 @@ def _report_stages(out: Outputs) -> Stage:
     return Stage("join", reports.join, folders, then=[averages, genres])
 
 
-def _model_stages(out: Outputs, list_length: int, fan_out: bool) -> Stage:
+def _model_stages(out: Outputs, list_length: int, fan_out: bool, blocks: int | None) -> Stage:
     recommending = Stage(
         "recommend",
         recommend_movies,
@@ -112,6 +113,7 @@ def _model_stages(out: Outputs, list_length: int, fan_out: bool) -> Stage:
         ),
     )
     subsets = dict(train_path=out.train, validation_path=out.validation)
-    training = Stage("train", train, dict(model_folder=out.models, **subsets), then=[recommending])
+    search = dict(model_folder=out.models, blocks=blocks, **subsets)
+    training = Stage("train", train, search, then=[recommending], resume_argument="search_id")
     paths = dict(ratings_path=table_path(out.cleaned, "ratings"), **subsets)
     return Stage("split", split_ratings, paths, then=[training])

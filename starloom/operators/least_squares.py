@@ -9,26 +9,34 @@ from pyspark.sql import functions as F
 
 from starloom.functions.ratings import is_valid
 from starloom.functions.vectors import weighted_sum
+from starloom.operators.factors import FactorModel
 from starloom.operators.skew import Lookup, lookup
 from starloom.operators.tiles import as_matrix
 from starloom.operators.votes import PAIR
+from starloom.sources.scratch import checkpoint
 
 
 def solve_vectors(
-    rows: DataFrame, key: str, rank: int, ridge: Column, background: np.ndarray | None = None
+    rows: DataFrame,
+    key: str,
+    rank: int,
+    ridge: Column,
+    background: np.ndarray | None = None,
+    weight: str = "1",
 ) -> DataFrame:
     """``key, n_ratings, features``: per key, the vector that best maps ``features`` to ``target``.
 
     The vector ``x`` minimizes the squared errors over the key's rows plus ``ridge * |x|**2``, plus
     ``x @ background @ x`` if that matrix is given. ``ridge`` is a positive aggregate of the key's
-    rows. The normal equations are plain sums, so Spark combines them before the shuffle and a key
-    of any size arrives as one small system.
+    rows, and a row counts as often as the SQL expression ``weight`` says. The normal equations are
+    plain sums, so Spark combines them before the shuffle and a key of any size arrives as one small
+    system.
     """
     systems = rows.groupBy(key).agg(
-        F.count("*").alias("n_ratings"),
+        F.sum(F.expr(weight)).alias("n_ratings"),
         ridge.cast("double").alias("ridge"),
-        _gram_sums(rank).alias("gram"),
-        weighted_sum("features", "target", rank).alias("moments"),
+        _gram_sums(rank, weight).alias("gram"),
+        weighted_sum("features", f"target * {weight}", rank).alias("moments"),
     )
 
     def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -64,10 +72,20 @@ def fold_in(
     return solve_vectors(fixed.join(unknown), key, fixed.measured["rank"], ridge)
 
 
-def _gram_sums(rank: int) -> Column:
+def extended(model: FactorModel, ratings: DataFrame) -> FactorModel:
+    """The model with the users that it lacks folded in, and after them the movies that it lacks."""
+
+    def completed(known: DataFrame, fixed: Lookup) -> DataFrame:
+        return checkpoint(known.unionByName(fold_in(known, fixed, ratings).drop("n_ratings")))
+
+    model = FactorModel(completed(model.users, model.movie_lookup), model.movies)
+    return FactorModel(model.users, completed(model.movies, model.user_lookup))
+
+
+def _gram_sums(rank: int, weight: str = "1") -> Column:
     """Aggregate: the upper triangle of the summed outer products, row by row."""
     cells = zip(*np.triu_indices(rank))
-    sums = ", ".join(f"sum(double(features[{i}]) * features[{j}])" for i, j in cells)
+    sums = ", ".join(f"sum(double(features[{i}]) * features[{j}] * {weight})" for i, j in cells)
     return F.expr(f"array({sums})").cast("array<double>")
 
 

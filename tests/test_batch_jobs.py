@@ -2,6 +2,7 @@
 
 import json
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyspark.ml import PipelineModel
@@ -170,6 +171,20 @@ def test_a_resumed_run_keeps_finished_output_and_replaces_the_rest(spark, raw_fo
     assert workflow.run_reports(spark, raw_folder, folder, resume=True) == []
 
 
+def test_a_run_that_was_stopped_in_training_repeats_no_trial(spark, raw_folder, tmp_path):
+    folder, out = str(tmp_path), workflow.Outputs.under(str(tmp_path))
+    with patch.object(ModelStore, "hand_on", side_effect=OSError("made-up stop")):
+        with pytest.raises(ExceptionGroup, match="failed stages: train"):
+            workflow.run_all(spark, raw_folder, folder, blocks=2)
+    saved = data_files(out.models)
+
+    resumed = workflow.run_all(spark, raw_folder, folder, resume=True, blocks=2)
+
+    assert resumed == ["train", "recommend"] and data_files(out.models) == saved
+    logged = Path(out.models).glob("searches/*/trial-*.json")
+    assert [json.loads(path.read_text())["blocks"] for path in logged] == [2] * 4
+
+
 def test_a_failed_stage_stops_only_what_depends_on_it(spark, tmp_path):
     called, broken = [], {"b"}
 
