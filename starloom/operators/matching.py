@@ -6,7 +6,7 @@ No vectors are collected or broadcast, either table may be the large one, and no
 the data. With a catalog of one block, each user is scored in one place and no lists are merged.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -45,6 +45,10 @@ _LANES_PER_PLACE = 16
 # A generous bound on the relative error of a dot product that is summed in another order.
 _SUMMATION_ERROR = 1e-12
 
+# Given queries, items and k, yields slices of the queries, each with the sorted numbers of the
+# cells of its matrix of scores that are worth ranking.
+Search = Callable[[np.ndarray, np.ndarray, int], Iterator[tuple[slice, np.ndarray]]]
+
 
 def best_matches(
     queries: DataFrame,
@@ -56,7 +60,9 @@ def best_matches(
     excluded: DataFrame | None = None,
     within: Sequence[str] = (),
     cosine: bool = False,
+    rounded: bool = False,
     skip_own_id: bool = False,
+    search: Search | None = None,
 ) -> DataFrame:
     """Each query's ``k`` best items as ``query, place, item, score``, ties to the smaller item.
 
@@ -65,8 +71,10 @@ def best_matches(
     :param excluded: pairs of both id columns that must not match; repeats and nulls do no harm
     :param within: non-null columns of both tables, and of the result, that form groups; a query
         gets a list of its own among the items of each group that it is in
-    :param cosine: score by cosine, compared at ``TIE_DECIMALS``; all-zero vectors take no part
+    :param cosine: score by cosine, always ``rounded``; all-zero vectors take no part
+    :param rounded: compare scores at ``TIE_DECIMALS``
     :param skip_own_id: never match a query to the item with the same id
+    :param search: names the candidates in a tile, in place of scoring all; it knows no exclusions
     """
     if k < 1:
         raise ValueError("a list needs at least one place")
@@ -81,7 +89,7 @@ def best_matches(
         excluded = excluded.select(F.col(query).alias("query"), F.col(item).alias("item"))
 
     def match_tile(tile: pa.Table) -> pa.Table:
-        matches = _match_tile(tile, k, cosine)
+        matches = _match_tile(tile, k, cosine, cosine or rounded, search)
         for name in within:
             matches = matches.append_column(name, pa.repeat(tile[name][0], len(matches)))
         return matches
@@ -95,7 +103,7 @@ def best_matches(
         within,
     )
     if blocks.most_item_blocks > 1:
-        score = tie_key(F.col("score")) if cosine else F.col("score")
+        score = tie_key(F.col("score")) if cosine or rounded else F.col("score")
         matches = top_per_group(matches, [*within, "query"], [score.desc(), "item"], k)
     return matches.select(
         F.col("query").alias(query), *within, "place", F.col("item").alias(item), "score"
@@ -198,7 +206,9 @@ def _with_excluded(
     return queries.join(placed.groupBy(*copy).agg(ids), copy, "left")
 
 
-def _match_tile(tile: pa.Table, k: int, cosine: bool) -> pa.Table:
+def _match_tile(
+    tile: pa.Table, k: int, cosine: bool, rounded: bool, search: Search | None
+) -> pa.Table:
     query_rows = tile.filter(pc.is_valid(tile["query"]))
     item_rows = tile.filter(pc.is_valid(tile["item"])).sort_by("item")
     if not len(query_rows) or not len(item_rows):
@@ -208,12 +218,31 @@ def _match_tile(tile: pa.Table, k: int, cosine: bool) -> pa.Table:
     if cosine:
         queries /= np.linalg.norm(queries, axis=1, keepdims=True)
         items /= np.linalg.norm(items, axis=1, keepdims=True)
-    largest_scores = np.linalg.norm(queries, axis=1) * np.linalg.norm(items, axis=1).max()
-    margins = largest_scores * _SUMMATION_ERROR + (10.0**-TIE_DECIMALS if cosine else 0)
-    earlier_copies = _count_earlier_copies(items)
-    enough_copies = k + pc.list_value_length(query_rows["barred"]).to_numpy()
+    if search is None:
+        candidates = _search_all(queries, items, k, rounded, query_rows["barred"], item_ids)
+    else:
+        candidates = search(queries, items, k)
 
     slabs = []
+    for slab, cells in candidates:
+        rows, places, columns, best_scores = _rank(queries[slab], items, cells, k, rounded)
+        slabs.append((query_ids[slab][rows], places, item_ids[columns], best_scores))
+    return pa.table(list(map(np.concatenate, zip(*slabs))), schema=_MATCH_SCHEMA)
+
+
+def _search_all(
+    queries: np.ndarray,
+    items: np.ndarray,
+    k: int,
+    rounded: bool,
+    barred: pa.ChunkedArray,
+    item_ids: np.ndarray,
+) -> Iterator[tuple[slice, np.ndarray]]:
+    largest_scores = np.linalg.norm(queries, axis=1) * np.linalg.norm(items, axis=1).max()
+    margins = largest_scores * _SUMMATION_ERROR + (10.0**-TIE_DECIMALS if rounded else 0)
+    earlier_copies = count_earlier_copies(items)
+    enough_copies = k + pc.list_value_length(barred).to_numpy()
+
     step = max(1, _SLAB_SCORES // len(items))
     for start in range(0, len(queries), step):
         slab = slice(start, start + step)
@@ -223,15 +252,11 @@ def _match_tile(tile: pa.Table, k: int, cosine: bool) -> pa.Table:
         scores[~queries[slab].any(axis=1)] = -np.arange(len(items))
         if earlier_copies.max() > _LANES_PER_PLACE * k:
             scores[earlier_copies >= enough_copies[slab, None]] = -np.inf
-        scores[_barred_cells(query_rows["barred"][slab], item_ids)] = -np.inf
-
-        cells = _shortlist(scores, margins[slab], k)
-        rows, places, columns, best_scores = _rank(queries[slab], items, cells, k, cosine)
-        slabs.append((query_ids[slab][rows], places, item_ids[columns], best_scores))
-    return pa.table(list(map(np.concatenate, zip(*slabs))), schema=_MATCH_SCHEMA)
+        scores[_barred_cells(barred[slab], item_ids)] = -np.inf
+        yield slab, _shortlist(scores, margins[slab], k)
 
 
-def _count_earlier_copies(vectors: np.ndarray) -> np.ndarray:
+def count_earlier_copies(vectors: np.ndarray) -> np.ndarray:
     """For each row, the number of equal rows above it."""
     kinds = np.unique(vectors, axis=0, return_inverse=True)[1].ravel()
     order = np.argsort(kinds, kind="stable")
@@ -264,7 +289,7 @@ def _shortlist(scores: np.ndarray, margins: np.ndarray, k: int) -> np.ndarray:
 
 
 def _rank(
-    queries: np.ndarray, items: np.ndarray, cells: np.ndarray, k: int, cosine: bool
+    queries: np.ndarray, items: np.ndarray, cells: np.ndarray, k: int, rounded: bool
 ) -> tuple[np.ndarray, ...]:
     """Row, place, column and score of each row's ``k`` best shortlisted cells.
 
@@ -273,7 +298,7 @@ def _rank(
     """
     rows, columns = np.divmod(cells, len(items))
     scores = sum(queries[rows, at] * items[columns, at] for at in range(items.shape[1]))
-    compared = np.rint(scores * 10.0**TIE_DECIMALS) if cosine else scores
+    compared = np.rint(scores * 10.0**TIE_DECIMALS) if rounded else scores
     places = np.arange(1, len(rows) + 1) - np.searchsorted(rows, rows)
     best = np.lexsort((columns, -compared, rows))[places <= k]
     return rows[best], places[places <= k], columns[best], scores[best]

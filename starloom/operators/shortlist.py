@@ -1,43 +1,86 @@
-"""Cheaper recommendations: score everyone against only the movies that win places at all.
+"""Cheaper recommendations: each user is scored only against the groups of movies that promise most.
 
-Most movies of a factor model are in nobody's top ten. A panel of users is scored against the whole
-catalog to find those that are, and the panel grows until it proves itself large enough.
+Every movie competes for every user, through its group. A list depends on nothing but its user's
+vector and the catalog, so a user of rare taste is served as well as any other.
 """
 
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from starloom.functions.numbers import hash_fraction, total_of
 from starloom.operators.factors import FactorModel
-from starloom.operators.recommend import LIST_LENGTH, recommend
-from starloom.sources.scratch import checkpoint_measured
+from starloom.operators.matching import best_matches, count_earlier_copies
+from starloom.operators.recommend import LIST_LENGTH
+
+OPTIMISM = 0.45
 
-_PANEL_GROWTH = 4
+_GROUP_MOVIES = 32
+_GROUPING_PASSES = 4
+_SLAB_USERS = 4096
 
 
 def approx_recommend(
-    model: FactorModel, k: int = LIST_LENGTH, miss_rate: float = 0.02, first_panel: int = 512
+    model: FactorModel, k: int = LIST_LENGTH, optimism: float = OPTIMISM
 ) -> DataFrame:
-    """Lists as from ``recommend``, with true scores, that lack about ``miss_rate`` of the best."""
-    return recommend(model.for_movies(shortlist(model, k, miss_rate, first_panel)), k)
+    """Lists as from ``recommend``, with true scores, that may lack a few of the best movies.
 
+    A group is opened if a movie that lies ``optimism`` of its radius toward the user would make the
+    list. With 1, no better movie is ever missed.
+    """
+    users, movies, search = model.users, model.movies, partial(_search, optimism)
+    return best_matches(users, movies, k, query="user_id", item="movie_id", search=search)
 
-def shortlist(model: FactorModel, k: int, miss_rate: float, first_panel: int) -> DataFrame:
-    """``movie_id`` of the movies on the panel's lists of twice the length ``k``.
 
-    A movie on just one panelist's list would have been missed had that user not been asked. The
-    share of top places that such movies hold estimates what users outside the panel lose.
-    """
-    n_users, panel_size = model.users.count(), first_panel
-    while True:
-        panel = model.users.where(hash_fraction("user_id", F.lit("panel")) * n_users < panel_size)
-        movies, measured = checkpoint_measured(
-            recommend(FactorModel(panel, model.movies), 2 * k)
-            .groupBy("movie_id")
-            .agg(F.count("*").alias("n_lists"), F.count_if(F.col("place") <= k).alias("n_top")),
-            places=total_of("n_top"),
-            lone_places=total_of(F.when(F.col("n_lists") == 1, F.col("n_top"))),
-        )
-        if panel_size >= n_users or measured["lone_places"] < miss_rate * measured["places"]:
-            return movies.select("movie_id")
-        panel_size *= _PANEL_GROWTH
+class MovieGroups:
+    """Movies grouped by k-means. The ``scouts``, each group's longest, are scored for everyone."""
+
+    def __init__(self, movies: np.ndarray, k: int):
+        self.movies, self.k = movies, k
+        # Of equal movies no more than k can make a list.
+        eligible = np.flatnonzero(count_earlier_copies(movies) < k)
+        eligible = eligible[np.argsort(-np.linalg.norm(movies[eligible], axis=1), kind="stable")]
+        self.centers = movies[eligible[::_GROUP_MOVIES]]
+        for _ in range(_GROUPING_PASSES):
+            closeness = 2 * movies[eligible] @ self.centers.T - (self.centers**2).sum(axis=1)
+            nearest = closeness.argmax(axis=1)
+            groups = [eligible[nearest == number] for number in np.unique(nearest)]
+            self.centers = np.array([movies[group].mean(axis=0) for group in groups])
+        offsets = (movies[group] - center for group, center in zip(groups, self.centers))
+        self.radii = np.array([np.linalg.norm(offset, axis=1).max() for offset in offsets])
+        self.scouts = np.union1d([group[0] for group in groups], eligible[:k])
+        self.others = [np.setdiff1d(group, self.scouts) for group in groups]
+
+    def survey(self, users: np.ndarray, optimism: float) -> tuple[np.ndarray, ...]:
+        """Per user: the k best scouts, their scores (lowest last) and the groups to open."""
+        scores, k = users @ self.movies[self.scouts].T, min(self.k, len(self.scouts))
+        best = np.argpartition(-scores, k - 1, axis=1)[:, :k]
+        scores = np.take_along_axis(scores, best, axis=1)
+        reach = optimism * np.outer(np.linalg.norm(users, axis=1), self.radii)
+        return self.scouts[best], scores, users @ self.centers.T + reach > scores[:, -1:]
+
+    def best_cells(self, users: np.ndarray, optimism: float) -> np.ndarray:
+        """Each user's k best scouts and opened movies, as cells of the matrix of all scores."""
+        scouts, scout_scores, opened = self.survey(users, optimism)
+        everyone = np.repeat(np.arange(len(users)), scouts.shape[1])
+        found = [(everyone, scouts.ravel(), scout_scores.ravel())]
+        for members, rows in zip(self.others, map(np.flatnonzero, opened.T)):
+            scores = users[rows] @ self.movies[members].T
+            row, member = np.nonzero(scores > scout_scores[rows, -1:])
+            found.append((rows[row], members[member], scores[row, member]))
+        rows, columns, scores = map(np.concatenate, zip(*found))
+        order = np.argsort(-scores)
+        order = order[np.argsort(rows[order].astype(np.uint16), kind="stable")]
+        firsts = np.searchsorted(rows[order], np.arange(len(users)))
+        best = order[firsts[:, None] + np.arange(scouts.shape[1])]
+        return np.sort(rows[best] * len(self.movies) + columns[best]).ravel()
+
+
+def _search(
+    optimism: float, users: np.ndarray, movies: np.ndarray, k: int
+) -> Iterator[tuple[slice, np.ndarray]]:
+    groups = MovieGroups(movies, k)
+    for start in range(0, len(users), _SLAB_USERS):
+        slab = slice(start, start + _SLAB_USERS)
+        yield slab, groups.best_cells(users[slab], optimism)

@@ -1,5 +1,8 @@
 """Nearest neighbors among the vectors of a factor model."""
 
+import math
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +14,9 @@ from starloom.operators.ordering import top_per_group
 from starloom.operators.recommend import LIST_LENGTH
 from starloom.sources.scratch import checkpoint, checkpoint_measured
 
+# A user whose list is short searches again with this many times the probes.
+_WIDENING = 4
+
 
 def similar_movies(movie_vectors: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
     """``movie_id, place, similar_movie_id, similarity``: the exact ``k`` nearest by cosine."""
@@ -28,44 +34,46 @@ def similar_movies(movie_vectors: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
 
 
 def similar_users(
-    user_vectors: DataFrame,
-    k: int = LIST_LENGTH,
-    cell_size: int = 128,
-    probes: int = 10,
-    fan_out: int = 256,
+    user_vectors: DataFrame, k: int = LIST_LENGTH, cell_size: int = 128, probes: int = 12
 ) -> DataFrame:
     """``user_id, place, similar_user_id, similarity``: nearly the ``k`` nearest by cosine.
 
     One user in ``cell_size`` is a pivot, everyone lives in the cell of their nearest pivot, and
-    each user searches the cells of their ``probes`` nearest. Those are found in the same way among
-    ``fan_out`` times fewer pivots, and so on upward, so the work per user grows only with the
-    logarithm of their number. More probes find more of the true neighbors.
+    each user searches the cells of their ``probes`` nearest. Those are found in the same way, in
+    the cells of a few top pivots, so the work per user grows with the square root of their number.
+    More probes find more of the true neighbors; a user who meets too few is given more.
     """
-    users, measured = checkpoint_measured(_with_copy_number(user_vectors, k + 1), n=F.count("*"))
-    n_users = measured["n"]
-    pivot_shares, share = [], 1 / cell_size
-    while share * n_users > 2 * probes:
-        pivot_shares.append(share)
-        share /= fan_out
-
-    searchers = users
-    for share in reversed(pivot_shares):
-        is_pivot = (F.col("copy") == 1) & (hash_fraction("user_id") < share)
-        pivots = _residents(searchers).where(is_pivot)
-        cells = _nearest(searchers, pivots, probes, skip_own_id=False).select(
-            "user_id", F.col("similar_user_id").alias("cell"), F.col("place").alias("probe")
-        )
-        searchers = checkpoint(users.join(cells, "user_id"))
-    nearest = _nearest(searchers, _residents(searchers), k)
-    found, measured = checkpoint_measured(nearest, n=F.count("*"))
-
-    length = min(k, n_users - 1)
-    if measured["n"] == length * n_users:
-        return found
-    # A few users met too few others in their cells. They are compared with everyone.
-    served = found.where(F.col("place") == length).select("user_id")
-    rest = _nearest(users.join(served, "user_id", "left_anti"), _residents(users), k)
-    return found.join(served, "user_id", "left_semi").unionByName(rest)
+    lot = F.when(F.col("copy") == 1, hash_fraction("user_id"))
+    users, measured = checkpoint_measured(
+        _with_copy_number(user_vectors, k + 1), n=F.count("*"), least_lot=F.min(lot)
+    )
+    n_waiting, length = measured["n"], min(k, measured["n"] - 1)
+    top_share = min(1 / cell_size, math.sqrt(probes / cell_size / max(1, n_waiting)))
+
+    levels, searchers = [], users
+    for share in (top_share, 1 / cell_size):
+        levels.append(_residents(searchers).where(lot <= max(share, measured["least_lot"] or 0)))
+        searchers = _in_cells(users, searchers, levels[-1], probes)
+    residents, waiting, lists = _residents(searchers), users, []
+
+    while True:
+        found, measured = checkpoint_measured(_nearest(searchers, residents, k), n=F.count("*"))
+        if measured["n"] == length * n_waiting:
+            return reduce(DataFrame.unionByName, lists, found)
+        served = found.where(F.col("place") == length).select("user_id")
+        lists.append(found.join(served, "user_id", "left_semi"))
+        searchers = waiting = checkpoint(waiting.join(served, "user_id", "left_anti"))
+        n_waiting, probes = waiting.count(), _WIDENING * probes
+        for pivots in levels:
+            searchers = _in_cells(waiting, searchers, pivots, probes)
+
+
+def _in_cells(users: DataFrame, searchers: DataFrame, pivots: DataFrame, probes: int) -> DataFrame:
+    """Each user once for every ``cell`` of the nearest pivots that they find as ``searchers``."""
+    cells = _nearest(searchers, pivots, probes, skip_own_id=False).select(
+        "user_id", F.col("similar_user_id").alias("cell"), F.col("place").alias("probe")
+    )
+    return checkpoint(users.join(cells, "user_id"))
 
 
 def _with_copy_number(user_vectors: DataFrame, enough: int) -> DataFrame:

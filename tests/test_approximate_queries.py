@@ -9,8 +9,9 @@ import numpy as np
 import pytest
 
 from starloom.operators.factors import FactorModel
-from starloom.operators.overlap import overlapping_users
-from starloom.operators.shortlist import approx_recommend, shortlist
+from starloom.operators.overlap import overlapping_users, shared_buckets
+from starloom.operators.recommend import recommend
+from starloom.operators.shortlist import OPTIMISM, MovieGroups, approx_recommend
 from starloom.operators.similarity import similar_users
 from starloom.plans import evaluation, recommendations, reports, similarity, splits
 from starloom.plans.common import serving_model
@@ -88,19 +89,36 @@ def test_shortlisted_recommendations_are_nearly_exact(spark, any_data, result_of
     assert_near_top_ten(result_of(recommendations.approx_recommendations), model)
 
 
-def test_the_shortlist_is_a_small_part_of_the_catalog(spark, medium_data):
+def test_a_user_is_scored_against_a_small_part_of_the_catalog(spark, medium_data):
     model = serving_model(spark, medium_data)
-    assert shortlist(model, 10, 0.02, 512).count() < model.movies.count() / 5
+    users, movies = (np.array([*vectors_by_id(v).values()]) for v in (model.users, model.movies))
+    groups = MovieGroups(movies, 10)
+    *_, opened = groups.survey(users, OPTIMISM)
+    in_groups = np.mean(opened @ list(map(len, groups.others)))
+    assert len(groups.centers) + len(groups.scouts) + in_groups < len(movies) / 5
 
 
-def test_the_panel_grows_when_tastes_are_scattered(spark):
+def test_scattered_tastes_are_served(spark):
     draw = np.random.default_rng(1)
     movies = draw.normal(size=(3000, 8))
     model = FactorModel(
         vector_table(spark, "user_id", draw.normal(size=(4000, 8))),
         vector_table(spark, "movie_id", movies / np.linalg.norm(movies, axis=1, keepdims=True)),
     )
-    assert_near_top_ten(approx_recommend(model, first_panel=16), model)
+    assert_near_top_ten(approx_recommend(model), model)
+    assert_rows(approx_recommend(model, optimism=1), rows_of(recommend(model)))
+
+
+@pytest.mark.parametrize(("seed", "n_niche"), [(0, 50), (1, 75), (2, 90), (3, 100)])
+def test_a_small_minority_of_niche_users_is_served_as_well(spark, seed, n_niche):
+    draw = np.random.default_rng(seed)
+    users = 1 + 0.1 * draw.normal(size=(5000, 10))
+    users[:n_niche] = draw.normal(size=(n_niche, 10)) - 1
+    movies = vector_table(spark, "movie_id", draw.normal(size=(4000, 10)))
+    model = FactorModel(vector_table(spark, "user_id", users), movies)
+    lists, is_niche = approx_recommend(model), f"user_id < {n_niche}"
+    assert_near_top_ten(lists, model)
+    assert_near_top_ten(lists.where(is_niche), FactorModel(model.users.where(is_niche), movies))
 
 
 def test_similar_users_are_nearly_the_nearest(spark, any_data, result_of):
@@ -108,10 +126,15 @@ def test_similar_users_are_nearly_the_nearest(spark, any_data, result_of):
     assert_near_ten_neighbors(lists, serving_model(spark, any_data).users)
 
 
-def test_a_deep_index_finds_neighbors_although_a_third_of_the_users_are_equal(spark):
+def test_the_index_finds_neighbors_although_a_third_of_the_users_are_equal(spark):
     scattered = np.random.default_rng(2).normal(size=(6000, 6))
     vectors = vector_table(spark, "user_id", [*scattered, *[scattered[0]] * 3000, np.zeros(6)])
-    assert_near_ten_neighbors(similar_users(vectors, cell_size=24, fan_out=6), vectors)
+    assert_near_ten_neighbors(similar_users(vectors, cell_size=24), vectors)
+
+
+def test_the_default_index_finds_the_neighbors_of_many_scattered_users(spark):
+    vectors = vector_table(spark, "user_id", np.random.default_rng(5).normal(size=(20_000, 10)))
+    assert_near_ten_neighbors(similar_users(vectors), vectors)
 
 
 def test_users_in_nearly_empty_cells_still_get_full_lists(spark):
@@ -150,6 +173,12 @@ def test_overlap_search_finds_rings_of_copies_and_pairs_on_the_threshold(spark,
     assert len(missed) <= 10 and all(overlap == 0.5 for *_, overlap in missed)
 
 
+def test_a_user_who_is_alone_in_a_bucket_does_not_reach_the_join(spark):
+    hashes = [(1, [7, 8, 9]), (2, [7, 8, 0]), (3, [4, 5, 6])]
+    users = small_table(spark, hashes, "user_id bigint, hashes array<bigint>")
+    assert_rows(shared_buckets(users, [[0, 1], [1, 2]]).select("leader"), [(1,), (2,)])
+
+
 def test_an_impossible_overlap_is_refused(spark):
     with pytest.raises(ValueError, match="min_overlap"):
         overlapping_users(small_table(spark, [], schemas.RATINGS), min_overlap=0)
