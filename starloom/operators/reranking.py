@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from starloom.concurrency import run_concurrently
 from starloom.functions.numbers import or_zero, tie_key
 from starloom.functions.ratings import is_held_out, is_valid
+from starloom.operators.als import AlsParams, fit_als
 from starloom.operators.catalog import genre_lists, user_profiles
-from starloom.operators.factors import FactorModel
+from starloom.operators.factors import FactorModel, vector_length
 from starloom.operators.matrix import RatingMatrix
 from starloom.operators.neighbors import neighbor_scores
 from starloom.operators.ordering import top_per_group
@@ -36,14 +37,18 @@ def blended_recommendations(
     """Each user's ``k`` best unseen movies under a learned blend, with the signals behind each.
 
     The blend is learned on candidates that know only the training ratings, with the held-out likes
-    as the answer, and is then applied to candidates that know all ratings.
+    as the answer, and is then applied to candidates that know all ratings. ``model`` may have seen
+    that answer, so a model of its rank is fitted on the training ratings to stand in for it.
     """
-    source = CandidateSource(model, users, movies)
+    source = CandidateSource(users, movies)
     earlier, later = Split.where(ratings, is_held_out())
+
+    def learned() -> dict[str, float]:
+        stand_in = fit_als(earlier, AlsParams(rank=max(1, vector_length(model.movies))))
+        return learn_weights(source.candidates(stand_in, earlier), liked_pairs(later))
+
     weights, candidates = run_concurrently(
-        ratings.sparkSession,
-        lambda: learn_weights(source.candidates(earlier), liked_pairs(later)),
-        lambda: source.candidates(ratings),
+        ratings.sparkSession, learned, lambda: source.candidates(model, ratings)
     )
     return rerank(candidates, weights, k)
 
@@ -58,29 +63,26 @@ class CandidateSource:
     ``peer_popularity``  the logarithm of its admirers among users of the same gender and age
     """
 
-    def __init__(
-        self, model: FactorModel, users: DataFrame, movies: DataFrame, per_source: int = 30
-    ):
+    def __init__(self, users: DataFrame, movies: DataFrame, per_source: int = 30):
         """Each of the two recommenders proposes its ``per_source`` best movies for a user."""
-        self._model = model
         self._per_source = per_source
         peer_group = F.xxhash64(F.to_json(F.struct("gender", "age"))).alias("peers")
         self._peers = Lookup(user_profiles(users).select("user_id", peer_group), "user_id")
         self._genres = Lookup(genre_lists(movies), "movie_id")
 
-    def candidates(self, ratings: DataFrame) -> DataFrame:
+    def candidates(self, model: FactorModel, ratings: DataFrame) -> DataFrame:
         """The best movies of the factor model and of the neighborhoods, given these ratings."""
         history = RatingMatrix.of(viewing_history(ratings))
         audiences = history.cells.groupBy("movie_id").agg(F.count("*").alias("audience"))
         proposals, mean_rating, *facts = run_concurrently(
             ratings.sparkSession,
-            lambda: stage(self._proposals(history)),
+            lambda: stage(self._proposals(model, history)),
             lambda: ratings.where(is_valid()).agg(or_zero(F.avg("rating"))).first()[0],
             lambda: Lookup(self._tastes(history), "user_id"),
             lambda: Lookup(self._peer_likes(history), "peers", "movie_id"),
             lambda: Lookup(audiences, "movie_id"),
         )
-        rows = self._model.score(proposals, keep_unknown=True)
+        rows = model.score(proposals, keep_unknown=True)
         for table in [self._peers, *facts, self._genres]:
             rows = table.join(rows, "left")
 
@@ -96,11 +98,11 @@ class CandidateSource:
             F.log1p(or_zero("peer_likes")).alias("peer_popularity"),
         )
 
-    def _proposals(self, history: RatingMatrix) -> DataFrame:
+    def _proposals(self, model: FactorModel, history: RatingMatrix) -> DataFrame:
         order = [tie_key(F.col("score")).desc(), "movie_id"]
         nearby = top_per_group(neighbor_scores(history), ["user_id"], order, self._per_source)
         relative = F.expr("score / max(score) OVER (PARTITION BY user_id)")
-        modelled = recommend(self._model, self._per_source, history.cells)
+        modelled = recommend(model, self._per_source, history.cells)
         return (
             nearby.select(*PAIR, relative.alias("neighbor_score"))
             .union(modelled.select(*PAIR, F.lit(0.0)))

@@ -6,7 +6,6 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from starloom.functions.ratings import is_held_out
 from starloom.operators import reranking
 from starloom.operators.als import fit_als
 from starloom.operators.clusters import taste_clusters
@@ -110,14 +109,11 @@ def test_blended_lists_are_ordered_and_unseen(spark, any_data, result_of):
 def test_the_blend_finds_more_untouched_likes_than_either_source(spark, medium_data):
     data = Dataset(spark, medium_data)
     known, untouched = Split.where(data.ratings, (F.col("rated_at") % 5).eqNullSafe(1))
-    earlier, later = Split.where(known, is_held_out())
-    model = fit_als(earlier)
-    source = reranking.CandidateSource(model, data.users, data.movies)
-    weights = reranking.learn_weights(source.candidates(earlier), liked_pairs(later))
+    model = fit_als(known)
 
     def hits(lists):
         return lists.join(liked_pairs(untouched), PAIR).count()
 
-    blended = hits(reranking.rerank(source.candidates(known), weights))
+    blended = hits(reranking.blended_recommendations(model, known, data.users, data.movies))
     assert blended > hits(recommend(model, seen=known))
     assert blended > hits(neighbor_recommendations(known))
