@@ -8,13 +8,15 @@ from pyspark.sql import functions as F
 from starloom.functions.dates import month_of
 from starloom.functions.numbers import or_zero
 from starloom.functions.ratings import is_dated
+from starloom.operators.skew import Lookup
 from starloom.operators.votes import PAIR, rating_totals
 from starloom.sources import files, schemas
-from starloom.sources.scratch import checkpoint, checkpoint_measured
+from starloom.sources.scratch import checkpoint
 from starloom.sources.tables import small_table
 
 MONTH = "month_start"
 _SCHEMA = f"{schemas.RATINGS}, {MONTH} date"
+_IDENTITY = [*PAIR, "rating", "rated_at"]
 
 
 class MonthlyArchive:
@@ -31,16 +33,31 @@ class MonthlyArchive:
     def add(self, ratings: DataFrame) -> DataFrame:
         """Append the ratings that the archive lacks, and return them.
 
-        Only the months concerned are read. Adding the same ratings again, in full or after a stop,
-        appends only what is still missing.
+        Adding the same ratings again, in full or after a stop, appends only what is still missing.
         """
-        months = F.collect_set(F.col(MONTH).cast("string"))
-        added, measured = checkpoint_measured(_by_month(ratings), months=months)
-        if stored := [path for month, path in self._folders() if month in measured["months"]]:
-            added = checkpoint(added.join(self._scan(stored), added.columns, "left_anti"))
+        added = checkpoint(self.missing(ratings))
         self._write(added, "append")
         return added
 
+    def missing(self, ratings: DataFrame) -> DataFrame:
+        """The distinct dated ratings that the archive lacks.
+
+        Only the months concerned are read, and of their sorted files only the span of time. The
+        stored rows are sifted where they lie, unless the new ones are too many to broadcast.
+        """
+        arriving = Lookup(
+            _by_month(ratings),
+            *_IDENTITY,
+            months=F.collect_set(F.col(MONTH).cast("string")),
+            first=F.min("rated_at"),
+            last=F.max("rated_at"),
+        )
+        months, first, last = (arriving.measured[name] for name in ("months", "first", "last"))
+        stored = self._scan([path for month, path in self._folders() if month in months])
+        nearby = stored.where(F.col("rated_at").between(first, last))
+        known = nearby.join(arriving.hinted, _IDENTITY, "left_semi").select(*_IDENTITY)
+        return arriving.table.join(known, _IDENTITY, "left_anti")
+
     def read(self) -> DataFrame:
         """All stored ratings, each with the first day of its month."""
         return self._scan([path for _, path in self._folders()])
@@ -72,7 +89,8 @@ class MonthlyArchive:
 
     def _write(self, rows: DataFrame, mode: str) -> None:
         # Rebalancing gives a small month one file and cuts a large one into several.
-        writer = rows.hint("rebalance", MONTH).write.option("partitionOverwriteMode", "static")
+        in_order = rows.hint("rebalance", MONTH).sortWithinPartitions(MONTH, "rated_at")
+        writer = in_order.write.option("partitionOverwriteMode", "static")
         # An application that is killed leaves its finished tasks' files in a work folder named by
         # this id. Under the default id the next append would commit them along with its own.
         writer = writer.option("mapreduce.job.application.attempt.id", 1 + secrets.randbits(30))
@@ -80,5 +98,5 @@ class MonthlyArchive:
 
 
 def _by_month(ratings: DataFrame) -> DataFrame:
-    dated = ratings.where(is_dated()).select(*PAIR, "rating", "rated_at")
+    dated = ratings.where(is_dated()).select(*_IDENTITY)
     return dated.distinct().withColumn(MONTH, month_of("rated_at"))

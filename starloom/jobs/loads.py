@@ -4,26 +4,58 @@ Every load has an id. Loading an id again does nothing, and a load that is stopp
 the table as it was, so a scheduler can simply retry.
 """
 
+import logging
 from abc import ABC, abstractmethod
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.concurrency import run_concurrently
 from starloom.functions.numbers import rounded_mean, total_of
 from starloom.jobs.archive import MonthlyArchive
 from starloom.jobs.ingest import raw_file_path
+from starloom.jobs.standing_votes import beside_standing, standing_votes
 from starloom.operators import merging
 from starloom.operators.catalog import clean_movies
-from starloom.operators.votes import current_votes, rating_totals
+from starloom.operators.votes import PAIR, current_votes, rating_totals
 from starloom.sources import delimited, files, schemas
 from starloom.sources.dataset import Dataset
 from starloom.sources.scratch import checkpoint
 from starloom.sources.snapshots import SnapshotTable
 
+log = logging.getLogger(__name__)
+
 _FIRST_LOAD = "initial"
 
 
+class _LoadLog:
+    """The names of the finished loads in order, and of one that is under way, in one small file."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._spark, self._folder, self._path = spark, folder, files.join(folder, "loads.json")
+
+    def finished(self) -> list[str]:
+        return self._read().get("finished", [])
+
+    def since_creation(self) -> list[str]:
+        if not (loads := self.finished()):
+            raise LookupError(f"{self._folder} has not been created")
+        return loads
+
+    def begin(self, name: str) -> None:
+        record = self._read()
+        if (begun := record.get("begun", name)) != name:
+            raise RuntimeError(f"{begun} was stopped halfway and must be run again first")
+        files.write_record(self._spark, self._path, record | {"begun": name})
+
+    def finish(self, name: str) -> None:
+        files.write_record(self._spark, self._path, {"finished": [*self.finished(), name]})
+
+    def _read(self) -> dict:
+        return files.read_record(self._spark, self._path) or {}
+
+
 class _LoadedTable(ABC):
     """A table that starts from typed rows and then takes in raw lines."""
 
@@ -39,10 +71,13 @@ class _LoadedTable(ABC):
 
     def merge(self, lines: DataFrame, load_id: str) -> bool:
         """Load the lines unless this id was loaded before; return whether they were loaded."""
+        if not self.table.snapshots():
+            raise LookupError(f"the table in {self.table.folder} has not been created")
         return self.table.apply(f"load-{load_id}", lambda stored: self._merged(stored, lines))
 
-    def read(self) -> DataFrame:
-        return self.table.read()
+    def read(self, before: int | None = None) -> DataFrame:
+        """The current rows, or those that load number ``before`` found. Creating is number 0."""
+        return self.table.read(before)
 
     @abstractmethod
     def _initial(self, rows: DataFrame) -> DataFrame: ...
@@ -51,17 +86,46 @@ class _LoadedTable(ABC):
     def _merged(self, stored: DataFrame, lines: DataFrame) -> DataFrame: ...
 
 
-class CurrentRatings(_LoadedTable):
-    """One rating per user and movie, with the ``outcome`` of the last merge for each."""
+class CurrentRatings:
+    """One rating per user and movie, with the ``outcome`` of the last merge for each.
 
-    schema = f"{schemas.RATINGS}, outcome string"
+    It is used like the other tables, but being the large one, a load writes only what it changes.
+    """
 
-    def _initial(self, rows: DataFrame) -> DataFrame:
-        return merging.as_kept(current_votes(rows))
+    def __init__(self, spark: SparkSession, folder: str):
+        self.table = standing_votes(spark, folder, "load_number int", "was_inserted boolean")
+        self._log = _LoadLog(spark, folder)
 
-    def _merged(self, stored: DataFrame, lines: DataFrame) -> DataFrame:
+    def create(self, rows: DataFrame) -> None:
+        """Start the table from stored rows, unless it has been started."""
+        if not self._log.finished():
+            self._write(current_votes(rows), F.lit(False), _FIRST_LOAD)
+
+    def merge(self, lines: DataFrame, load_id: str) -> bool:
+        """Load the lines unless this id was loaded before; return whether they were loaded."""
+        loads = self._log.since_creation()
+        if f"load-{load_id}" in loads:
+            return False
         delivered = delimited.parse_lines(lines, delimited.RATING_FIELDS)
-        return merging.merge_votes(stored.drop("outcome"), delivered)
+        winning = beside_standing(self.table, delivered, len(loads)).where("wins")
+        self._write(winning, F.isnull("old_rating"), f"load-{load_id}")
+        return True
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The current rows, or those that load number ``before`` found. Creating is number 0."""
+        end = len(self._log.finished()[:before])
+        outcome = (
+            F.when(F.col("load_number") < max(1, end - 1), "kept")
+            .when(F.col("was_inserted"), "inserted")
+            .otherwise("updated")
+        )
+        return self.table.read(end).select(*PAIR, "rating", "rated_at", outcome.alias("outcome"))
+
+    def _write(self, votes: DataFrame, was_inserted: Column, name: str) -> None:
+        number = len(self._log.finished())
+        marks = {"load_number": F.lit(number), "was_inserted": was_inserted}
+        self.table.upsert(votes.withColumns(marks), number)
+        self._log.finish(name)
 
 
 class Catalog(_LoadedTable):
@@ -69,9 +133,9 @@ class Catalog(_LoadedTable):
 
     schema = f"{schemas.CLEAN_MOVIES}, outcome string"
 
-    def read(self) -> DataFrame:
+    def read(self, before: int | None = None) -> DataFrame:
         """The genre rows. The table also remembers the movies that have none."""
-        return self.table.read().where(F.isnotnull("genres"))
+        return self.table.read(before).where(F.isnotnull("genres"))
 
     def _initial(self, rows: DataFrame) -> DataFrame:
         return merging.as_kept(clean_movies(rows, keep_missing=True))
@@ -126,6 +190,14 @@ class MovieTotals(_LoadedTable):
         return rating_totals(ratings.dropna(subset=["movie_id", "rating"]), "movie_id")
 
 
+class WarehouseView(NamedTuple):
+    """The tables as one load left them. ``catalog`` includes the movies that have no genres."""
+
+    ratings: DataFrame
+    catalog: DataFrame
+    users: DataFrame
+
+
 class Warehouse:
     """All tables that a delivery updates, each in a subfolder of one folder."""
 
@@ -135,11 +207,21 @@ class Warehouse:
         self.archive = MonthlyArchive(spark, files.join(folder, "archive"))
         self.catalog = Catalog(spark, files.join(folder, "catalog"))
         self.profiles = Profiles(spark, files.join(folder, "profiles"))
+        self.log = _LoadLog(spark, folder)
+
+    def view(self) -> WarehouseView:
+        """The tables as of the last load that reached all of them."""
+        end = len(self.log.since_creation())
+        tables = (self.current_ratings, self.catalog.table, self.profiles)
+        return WarehouseView(*[table.read(end) for table in tables])
 
 
 def create_warehouse(spark: SparkSession, data_dir: str, warehouse_folder: str) -> None:
     """Start the tables that deliveries are loaded into from a dataset's stored tables."""
     data, warehouse = Dataset(spark, data_dir), Warehouse(spark, warehouse_folder)
+    if warehouse.log.finished():
+        log.info("%s has been created before and stays as it is", warehouse_folder)
+        return
     run_concurrently(
         spark,
         lambda: warehouse.current_ratings.create(data.ratings),
@@ -148,6 +230,7 @@ def create_warehouse(spark: SparkSession, data_dir: str, warehouse_folder: str)
         lambda: warehouse.catalog.create(data.movies),
         lambda: warehouse.profiles.create(data.users),
     )
+    warehouse.log.finish(_FIRST_LOAD)
 
 
 def load_delivery(
@@ -158,10 +241,14 @@ def load_delivery(
     encoding: str = "UTF-8",
 ) -> None:
     """Merge the three raw files of a delivery into the warehouse. A retry counts nothing twice."""
-    warehouse = Warehouse(spark, warehouse_folder)
+    warehouse, name = Warehouse(spark, warehouse_folder), f"load-{files.checked_name(load_id)}"
+    if name in warehouse.log.since_creation():
+        log.warning("load id %s has been used, so %s is not loaded", load_id, raw_folder)
+        return
     ratings = delimited.read_lines(spark, raw_file_path(raw_folder, "ratings"), encoding)
     movies = delimited.read_numbered_lines(spark, raw_file_path(raw_folder, "movies"), encoding)
     users = delimited.read_numbered_lines(spark, raw_file_path(raw_folder, "users"), encoding)
+    warehouse.log.begin(name)
     run_concurrently(
         spark,
         lambda: warehouse.current_ratings.merge(ratings, load_id),
@@ -170,3 +257,4 @@ def load_delivery(
         lambda: warehouse.catalog.merge(movies, load_id),
         lambda: warehouse.profiles.merge(users, load_id),
     )
+    warehouse.log.finish(name)

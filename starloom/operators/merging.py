@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from starloom.operators.catalog import clean_movies, distinct_ids
 from starloom.operators.skew import Lookup, lookup
-from starloom.operators.votes import PAIR, current_votes, supersedes
 from starloom.sources.delimited import Field, with_fields
 
 
@@ -30,24 +29,10 @@ def last_line_per_id(lines: DataFrame, fields: Sequence[Field]) -> DataFrame:
     )
 
 
-def merge_votes(stored: DataFrame, delivered: DataFrame) -> DataFrame:
-    """Bring one vote per user and movie up to date. A late rating never replaces a newer one."""
-    arriving = Lookup(current_votes(delivered).toDF(*PAIR, "new_rating", "new_rated_at"), *PAIR)
-    if arriving.is_small:
-        # A full join would shuffle the stored rows. Two one-sided joins leave them in place.
-        known = arriving.join(stored, "left_semi")
-        unknown = arriving.table.join(known, PAIR, "left_anti")
-        both = arriving.join(stored, "left").unionByName(unknown, allowMissingColumns=True)
-    else:
-        both = stored.join(arriving.table, PAIR, "full")
-    wins = supersedes("new_rated_at", "new_rating", "rated_at", "rating")
-    outcome = F.when(F.isnull("rating"), "inserted").when(wins, "updated").otherwise("kept")
-    return both.select(
-        *PAIR,
-        F.when(wins, F.col("new_rating")).otherwise(F.col("rating")).alias("rating"),
-        F.when(wins, F.col("new_rated_at")).otherwise(F.col("rated_at")).alias("rated_at"),
-        outcome.alias("outcome"),
-    )
+def with_delivered(stored: DataFrame, lines: DataFrame, fields: Sequence[Field]) -> DataFrame:
+    """The stored users or movies, with the last delivered record in place of each id's rows."""
+    delivered, key = last_line_per_id(lines, fields), fields[0].name
+    return lookup(stored, delivered.select(key), key, how="left_anti").unionByName(delivered)
 
 
 def merge_catalog(stored: DataFrame, delivered: DataFrame) -> DataFrame:

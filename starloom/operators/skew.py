@@ -53,7 +53,7 @@ class Lookup:
     @property
     def hinted(self) -> DataFrame:
         """The table, marked for broadcast if it is small, for a join that has no hot keys."""
-        return F.broadcast(self.table) if self.is_small else self.table
+        return F.broadcast(self.table) if self.is_small else self.table.hint("merge")
 
     def join(self, rows: DataFrame, how: str = "inner", **renamed: str) -> DataFrame:
         """Join ``rows`` to the table: ``inner``, ``left``, ``left_semi`` or ``left_anti``.

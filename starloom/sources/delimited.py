@@ -7,7 +7,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom import settings
 from starloom.functions.fields import integer_field, text_field
+from starloom.sources import files
 from starloom.sources.scratch import stage
 
 SEPARATOR = "::"
@@ -66,19 +68,27 @@ def read_lines(spark: SparkSession, path: str, encoding: str = "UTF-8") -> DataF
 def read_numbered_lines(spark: SparkSession, path: str, encoding: str = "UTF-8") -> DataFrame:
     """``read_lines`` with a ``line_id`` that rises, with gaps, from the first line to the last.
 
-    The lines of a folder of files have no order, so ``path`` must be a single file. The ids depend
-    on how the file is cut into tasks, so they are stored before anything relies on them.
+    ``path`` must be a single file, or a folder of its numbered parts as Spark writes them. The ids
+    depend on how the lines are cut into tasks, so they are stored before anything relies on them.
     """
     lines = read_lines(spark, path, encoding)
-    if len(lines.inputFiles()) > 1:
+    names = [files.name_of(file) for file in lines.inputFiles()]
+    if len(names) > 1 and not all(re.match(r"part-\d{5}-", name) for name in names):
         raise ValueError(f"the order of lines matters, so {path} must be a single file")
-    return stage(lines.select(F.monotonically_increasing_id().alias("line_id"), "raw_line"))
+    line_id = F.monotonically_increasing_id().alias("line_id")
+    placed = lines.select("_metadata.file_name", "_metadata.file_block_start", line_id, "raw_line")
+    in_order = placed.orderBy("file_name", "file_block_start", "line_id")
+    return stage((in_order if len(names) > 1 else lines).select(line_id, "raw_line"))
 
 
 def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of UTF-8 files as they appear in a folder; ``received_at`` is the file's time."""
+    """The lines of UTF-8 files as they appear in a folder; ``received_at`` is the file's time.
+
+    A backlog is taken in batches of bounded size.
+    """
+    reader = spark.readStream.option("maxBytesPerTrigger", settings.BATCH_BYTES.of(spark))
     received_at = F.unix_seconds("_metadata.file_modification_time").alias("received_at")
-    return spark.readStream.text(folder).select(received_at, F.col("value").alias("raw_line"))
+    return reader.text(folder).select(received_at, F.col("value").alias("raw_line"))
 
 
 def write_lines(lines: DataFrame, path: str) -> None:

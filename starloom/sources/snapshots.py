@@ -39,9 +39,9 @@ class SnapshotTable:
             found.append(Snapshot(int(number), change_id, path))
         return sorted(found)
 
-    def read(self) -> DataFrame:
-        """The current rows; none if nothing has been written yet."""
-        snapshots = self.snapshots()
+    def read(self, before: int | None = None) -> DataFrame:
+        """The current rows, or those that change number ``before`` found; none at first."""
+        snapshots = self.snapshots()[:before]
         if not snapshots:
             return small_table(self.spark, [], self.schema)
         return read_parquet(self.spark, snapshots[-1].path, self.schema)

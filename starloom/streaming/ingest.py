@@ -7,9 +7,9 @@ from starloom.concurrency import run_concurrently
 from starloom.jobs.archive import MONTH, MonthlyArchive
 from starloom.operators.quality import value_fault
 from starloom.sources import schemas
+from starloom.sources.batches import AppendTable
 from starloom.sources.delimited import RATING_FIELDS, with_fields
 from starloom.streaming.job import StreamJob
-from starloom.streaming.tables import AppendTable
 
 
 class RatingIngest(StreamJob):

@@ -15,7 +15,7 @@ class StreamJob(ABC):
     its tables as they were before that id and writes under that id, so a repeat changes nothing.
 
     Ratings arrive up to months late and all of them count, so no job has a watermark. State that
-    grows with the history lives in tables, not in the executors' state stores.
+    grows with the history lives in keyed tables, of which a batch reads the buckets that it needs.
     """
 
     output_mode = "append"

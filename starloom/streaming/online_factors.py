@@ -9,14 +9,15 @@ from starloom.concurrency import map_concurrently
 from starloom.functions.numbers import or_zero
 from starloom.functions.ratings import is_valid
 from starloom.functions.vectors import add, dot, mean_vector, norm, subtract
+from starloom.jobs.standing_votes import beside_standing, standing_votes
 from starloom.operators.factors import FactorModel, by_kind, vector_length
 from starloom.operators.least_squares import solve_vectors
 from starloom.operators.skew import Lookup
-from starloom.operators.votes import PAIR, current_votes
+from starloom.operators.votes import PAIR
+from starloom.sources.batches import KeyedTable
 from starloom.sources.delimited import RATING_FIELDS, with_fields
 from starloom.sources.scratch import checkpoint
 from starloom.streaming.job import StreamJob
-from starloom.streaming.tables import KeyedTable
 
 # How much firmer a vector sits for each rating that has already moved it.
 _INERTIA_PER_RATING = 0.25
@@ -27,8 +28,9 @@ class OnlineFactors(StreamJob):
 
     A vector takes the step that minimizes the batch's squared error plus its inertia times the
     squared length of the step. Unlike gradient descent this cannot overshoot on a movie with
-    millions of ratings, and it does not depend on their order. A user has one vote per movie and
-    batch, and an unknown id starts from the mean vector. The saved model is not changed.
+    millions of ratings, and it does not depend on their order. Only a user's first vote for a
+    movie and later changes of its stars count, so resent lines and vote campaigns move nothing. An
+    unknown id starts from the mean vector. The saved model is not changed.
     """
 
     def __init__(
@@ -43,12 +45,15 @@ class OnlineFactors(StreamJob):
         self.rank = vector_length(model.movies) or vector_length(model.users)
         self.users = _Side("user_id", model.users, self.rank, user_inertia, self.path("users"))
         self.movies = _Side("movie_id", model.movies, self.rank, movie_inertia, self.path("movies"))
+        self.votes = standing_votes(spark, self.path("votes"))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return with_fields(stream, RATING_FIELDS).where(is_valid())
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        votes = checkpoint(current_votes(batch).select(*PAIR, "rating"))
+        winning = checkpoint(beside_standing(self.votes, batch, batch_id).where("wins"))
+        self.votes.upsert(winning, batch_id)
+        votes = winning.where(~F.equal_null("rating", "old_rating")).select(*PAIR, "rating")
         users, movies = map_concurrently(
             self.spark, lambda side: side.before(batch_id, votes), [self.users, self.movies]
         )
@@ -85,7 +90,7 @@ class _Side:
         ids = Lookup(votes.select(self.key).distinct(), self.key)
         vectors = (
             ids.table.join(ids.join(self.saved, "left_semi"), self.key, "left")
-            .join(self.moved.read(before=batch_id, only=ids), self.key, "left")
+            .join(self.moved.read(before=batch_id, only=ids.hinted), self.key, "left")
             .select(
                 self.key,
                 or_zero("n_ratings").alias("n_ratings"),

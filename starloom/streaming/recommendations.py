@@ -8,15 +8,17 @@ from starloom.operators.factors import FactorModel
 from starloom.operators.recommend import LIST_LENGTH, recommend
 from starloom.operators.skew import Lookup
 from starloom.operators.votes import PAIR
+from starloom.sources.batches import KeyedTable
 from starloom.sources.delimited import RATING_FIELDS, with_fields
+from starloom.sources.scratch import checkpoint
 from starloom.streaming.job import StreamJob
-from starloom.streaming.tables import AppendTable, KeyedTable
 
 
 class FreshRecommendations(StreamJob):
     """Replaces the list of every user in a batch of raw rating lines, and no one else's.
 
-    ``ratings`` are those from before the stream; a list holds no movie from either source.
+    ``ratings`` are those from before the stream; a list holds no movie from either source. They
+    are read once, by the first batch, into the table of what each user has seen.
     """
 
     def __init__(
@@ -31,7 +33,7 @@ class FreshRecommendations(StreamJob):
         self.model = model
         self.ratings = ratings
         self.k = k
-        self.seen = AppendTable(spark, self.path("seen"), "user_id bigint, movie_id bigint")
+        self.seen = KeyedTable(spark, self.path("seen"), "user_id bigint", "movies array<bigint>")
         self.lists = KeyedTable(
             spark,
             self.path("lists"),
@@ -44,19 +46,25 @@ class FreshRecommendations(StreamJob):
         return with_fields(stream, ids).where(has_ids()).select(*PAIR)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        arriving = self.seen.append(batch.distinct(), batch_id)
-        active = Lookup(self.model.for_users(arriving).users, "user_id")
-        history = self.ratings.select(*PAIR).union(self.seen.read(before=batch_id + 1))
-        seen = active.join(history, "left_semi")
+        active = Lookup(batch.select("user_id").distinct(), "user_id")
+        earlier = self._seen(active, batch_id) if batch_id else self.ratings.where(has_ids())
+        per_user = batch.union(earlier.select(*PAIR)).groupBy("user_id")
+        self.seen.upsert(per_user.agg(F.collect_set("movie_id").alias("movies")), batch_id)
+        known = checkpoint(active.join(self.model.users, "left_semi"))
+        seen = self._seen(active, batch_id + 1)
 
         entry = F.struct("place", "movie_id", "score")
         lists = (
-            recommend(FactorModel(active.table, self.model.movies), self.k, seen)
+            recommend(FactorModel(known, self.model.movies), self.k, seen)
             .groupBy("user_id")
             .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
         )
         # The outer join also replaces the list of a user who has nothing left to see.
-        self.lists.upsert(active.table.join(lists, "user_id", "left"), batch_id)
+        self.lists.upsert(known.join(lists, "user_id", "left"), batch_id)
 
     def result(self) -> DataFrame:
         return self.lists.read().select("user_id", F.inline("entries"))
+
+    def _seen(self, users: Lookup, before: int) -> DataFrame:
+        stored = self.seen.read(before, only=users.hinted)
+        return stored.select("user_id", F.explode("movies").alias("movie_id"))

@@ -13,6 +13,8 @@ _QUANTILE_ERROR = 0.01
 
 def in_portions(rows: DataFrame, order: str, portions: int) -> list[DataFrame]:
     """All rows, cut into about equal consecutive portions along a non-null numeric column."""
+    if portions <= 1:
+        return [rows]
     shares = [number / portions for number in range(1, portions)]
     cuts = sorted(set(rows.approxQuantile(order, shares, _QUANTILE_ERROR)))
     bounds = itertools.pairwise([-float("inf"), *cuts, float("inf")])

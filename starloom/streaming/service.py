@@ -38,13 +38,19 @@ def follow(
     model_folder: str | None = None,
     run_id: str | None = None,
     every: str | None = None,
+    save_as: str | None = None,
 ) -> DataFrame:
     """Keep a job's tables up to date with the rating files that arrive in the inbox folder.
 
     With an interval such as "1 minute" the job runs until it is stopped. Without one it takes the
     files that are new since its last run, and returns its table. Movies and earlier ratings come
     from the dataset folder, the model from the model folder; a job needs only those that it uses.
+
+    With ``save_as``, online-factors saves its adjusted model under that run id once it has caught
+    up. Keep giving it the run id that it started from.
     """
+    if save_as and (job != "online-factors" or every or run_id in (None, save_as)):
+        raise ValueError("save_as needs the job online-factors, no interval and another run id")
 
     def static_input(name: str) -> DataFrame | FactorModel:
         if name == "model" and model_folder:
@@ -60,4 +66,6 @@ def follow(
     lines = stream_lines(spark, inbox_folder)
     stream = lines if job in _ON_LINES else parse_lines(lines, RATING_FIELDS)
     running.start(stream, every).awaitTermination()
+    if save_as:
+        ModelStore(spark, model_folder).save(running.model(), save_as)
     return running.result()

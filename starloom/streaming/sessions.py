@@ -1,18 +1,15 @@
 """Sittings: runs of a user's ratings without a long silence between them."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starloom.concurrency import run_concurrently
+from starloom.functions.numbers import ratio
 from starloom.functions.ratings import is_dated
-from starloom.operators.skew import Lookup, lookup
+from starloom.operators.skew import Lookup
 from starloom.operators.votes import PAIR
-from starloom.sources import schemas
+from starloom.sources.batches import KeyedTable
+from starloom.sources.scratch import checkpoint
 from starloom.streaming.job import StreamJob
-from starloom.streaming.tables import AppendTable, KeyedTable
-
-_SPAN = ["user_id", "started_at", "ended_at"]
-_SLOT = ["user_id", "slot"]
 
 
 class RatingSessions(StreamJob):
@@ -20,85 +17,65 @@ class RatingSessions(StreamJob):
 
     Time is cut into slots of ``gap`` seconds, and a user's ratings in one slot always share a
     session. Sessions are therefore worked out from slots, of which even the busiest account has
-    no more than the calendar holds, and each is stored under its first slot. A batch rewrites only
-    the sessions that it touches.
+    no more than the calendar holds. A session is stored with its set of movies, so two can be
+    joined without their ratings, and a batch rewrites only the sessions that it touches.
     """
 
     def __init__(self, spark: SparkSession, folder: str, gap: int = 1800):
         super().__init__(spark, folder)
         self.gap = gap
-        self.events = AppendTable(spark, self.path("events"), f"{schemas.RATINGS}, slot bigint")
         self.sessions = KeyedTable(
             spark,
             self.path("sessions"),
-            keys="user_id bigint, slot bigint",
-            values="started_at bigint, ended_at bigint, n_ratings bigint, n_movies bigint, "
-            "mean_rating double",
+            keys="user_id bigint, started_at bigint",
+            values="ended_at bigint, n_ratings bigint, rating_sum bigint, movies array<bigint>",
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.where(is_dated()).select(*PAIR, "rating", "rated_at", self._slot("rated_at"))
+        return stream.where(is_dated()).select(*PAIR, "rating", "rated_at")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        events, active = run_concurrently(
-            self.spark,
-            lambda: self.events.append(batch, batch_id),
-            lambda: Lookup(batch.select("user_id").distinct(), "user_id"),
-        )
-        slots = Lookup(
-            self._changed_slots(events, self.sessions.read(before=batch_id, only=active)),
-            *_SLOT,
-            reopened_since=F.min(F.when(F.col("is_reopened"), F.col("started_at"))),
+        fresh = batch.groupBy("user_id", F.floor(F.col("rated_at") / self.gap).alias("slot")).agg(
+            F.min("rated_at").alias("started_at"),
+            F.max("rated_at").alias("ended_at"),
+            F.count("*").alias("n_ratings"),
+            F.sum("rating").alias("rating_sum"),
+            F.collect_set("movie_id").alias("movies"),
         )
-        reopened = slots.table.where("is_reopened")
-        # Distinct movies cannot be added up, so a reopened session is counted from its events.
-        if (since := slots.measured["reopened_since"]) is not None:
-            earlier = self.events.read(before=batch_id).where(F.col("rated_at") >= since)
-            events = events.unionByName(lookup(earlier, reopened, *_SLOT, how="left_semi"))
-
-        # Whatever was stored under a later slot of a session has become a part of it.
-        absorbed = reopened.where(F.col("slot") > self._slot("started_at"))
-        self.sessions.upsert(self._summarize(slots.join(events)), batch_id, deleted=absorbed)
+        active = Lookup(batch.select("user_id").distinct(), "user_id")
+        stored = self.sessions.read(before=batch_id, only=active.hinted)
+        spans = checkpoint(self._changed(fresh.unionByName(stored, allowMissingColumns=True)))
+        absorbed = spans.where("slot IS NULL AND started_at > session")
+        self.sessions.upsert(_summarize(spans), batch_id, deleted=absorbed)
 
     def result(self) -> DataFrame:
-        return self.sessions.read().drop("slot")
-
-    def _changed_slots(self, events: DataFrame, stored: DataFrame) -> DataFrame:
-        """Every slot of the sessions that hold one of the events, with the session's start.
-
-        A session ``is_reopened`` if it contains a stored one.
-        """
-        fresh = events.groupBy(*_SLOT).agg(
-            F.min("rated_at").alias("started_at"), F.max("rated_at").alias("ended_at")
-        )
-        spans = fresh.select(*_SPAN, F.lit(True).alias("is_fresh")).union(
-            stored.select(*_SPAN, F.lit(False))
+        return self.sessions.read().select(
+            "user_id",
+            "started_at",
+            "ended_at",
+            "n_ratings",
+            F.size("movies").cast("bigint").alias("n_movies"),
+            ratio("rating_sum", "n_ratings").alias("mean_rating"),
         )
-        in_order = Window.partitionBy("user_id").orderBy("started_at", "is_fresh")
+
+    def _changed(self, spans: DataFrame) -> DataFrame:
+        """The fresh spans, which have a ``slot``, and the stored ones in a ``session`` with one."""
+        in_order = Window.partitionBy("user_id").orderBy("started_at", "slot")
         last_heard = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-        each_slot = F.explode(F.sequence(self._slot("started_at"), self._slot("ended_at")))
+        continues = F.col("started_at") - last_heard <= self.gap
         return (
-            spans.withColumn("opens", F.col("started_at") - last_heard > self.gap)
-            .withColumn("number", F.count_if("opens").over(in_order))
-            .groupBy("user_id", "number")
-            .agg(
-                F.min("started_at").alias("started_at"),
-                F.max("ended_at").alias("ended_at"),
-                F.bool_or("is_fresh").alias("is_changed"),
-                F.bool_or(~F.col("is_fresh")).alias("is_reopened"),
-            )
-            .where("is_changed")
-            .select("user_id", each_slot.alias("slot"), "started_at", "is_reopened")
+            spans.withColumn("opens_at", F.when(continues, None).otherwise(F.col("started_at")))
+            .withColumn("session", F.max("opens_at").over(in_order))
+            .withColumn("n_fresh", F.count("slot").over(Window.partitionBy("user_id", "session")))
+            .where("n_fresh > 0")
         )
 
-    def _summarize(self, events: DataFrame) -> DataFrame:
-        summaries = events.groupBy("user_id", "started_at").agg(
-            F.max("rated_at").alias("ended_at"),
-            F.count("*").alias("n_ratings"),
-            F.count_distinct("movie_id").alias("n_movies"),
-            F.avg("rating").alias("mean_rating"),
-        )
-        return summaries.withColumn("slot", self._slot("started_at"))
 
-    def _slot(self, seconds: str) -> Column:
-        return F.floor(F.col(seconds) / self.gap).alias("slot")
+def _summarize(spans: DataFrame) -> DataFrame:
+    per_movie = spans.select("*", F.posexplode("movies").alias("position", "movie_id"))
+    once_per_span = F.col("position") == 0
+    return per_movie.groupBy("user_id", F.col("session").alias("started_at")).agg(
+        F.max("ended_at").alias("ended_at"),
+        *[F.sum(F.when(once_per_span, F.col(n))).alias(n) for n in ("n_ratings", "rating_sum")],
+        F.collect_set("movie_id").alias("movies"),
+    )

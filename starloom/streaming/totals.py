@@ -12,10 +12,10 @@ from starloom.operators.factors import FactorModel
 from starloom.operators.skew import Lookup
 from starloom.operators.votes import PAIR, rating_totals
 from starloom.sources import schemas
+from starloom.sources.batches import AppendTable, KeyedTable, TotalsTable
 from starloom.sources.delimited import RATING_FIELDS, with_fields
 from starloom.sources.scratch import checkpoint
 from starloom.streaming.job import StreamJob
-from starloom.streaming.tables import AppendTable, KeyedTable, TotalsTable
 
 
 class MovieAverages(StreamJob):

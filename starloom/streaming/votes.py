@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from starloom.concurrency import run_concurrently
 from starloom.functions.numbers import or_zero, ratio
 from starloom.functions.ratings import is_valid
-from starloom.operators.skew import Lookup, lookup
-from starloom.operators.votes import PAIR, current_votes, supersedes
+from starloom.jobs.standing_votes import beside_standing, standing_votes
+from starloom.operators.votes import PAIR
+from starloom.sources.batches import TotalsTable
+from starloom.sources.scratch import checkpoint
 from starloom.streaming.job import StreamJob
-from starloom.streaming.tables import KeyedTable, TotalsTable
 
 
 class CurrentVotes(StreamJob):
@@ -17,12 +18,7 @@ class CurrentVotes(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.votes = KeyedTable(
-            spark,
-            self.path("votes"),
-            keys="user_id bigint, movie_id bigint",
-            values="rating int, rated_at bigint",
-        )
+        self.votes = standing_votes(spark, self.path("votes"))
         self.totals = TotalsTable(
             spark,
             self.path("totals"),
@@ -34,12 +30,7 @@ class CurrentVotes(StreamJob):
         return stream.where(is_valid()).select(*PAIR, "rating", "rated_at")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        arriving = Lookup(current_votes(batch, F.count("*").alias("n_rows")), *PAIR)
-        standing = self.votes.read(before=batch_id, only=arriving)
-        old = standing.withColumnsRenamed({"rating": "old_rating", "rated_at": "old_rated_at"})
-        compared = lookup(arriving.table, old, *PAIR, how="left")
-
-        wins = supersedes("rated_at", "rating", "old_rated_at", "old_rating")
+        compared, wins = checkpoint(beside_standing(self.votes, batch, batch_id)), F.col("wins")
         changes = compared.select(
             "movie_id",
             F.isnull("old_rating").cast("int").alias("n_users"),

@@ -23,6 +23,7 @@ CLUSTER_LIKE = {
     settings.HOT_KEY_ROWS.key: "25",
     settings.BLOCK_IDS.key: "16",
     settings.TASK_ROWS.key: "400",
+    settings.BUCKET_ROWS.key: "100",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.execution.arrow.maxRecordsPerBatch": "40",
     "spark.sql.session.timeZone": "Pacific/Kiritimati",

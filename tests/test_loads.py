@@ -1,6 +1,7 @@
 """Deliveries can be loaded again and after a stop. All rows are made up for the tests."""
 
 import datetime
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
@@ -65,6 +66,31 @@ def test_a_delivery_resent_under_a_new_id_changes_no_row(
     assert table.read().where("outcome IN ('inserted', 'updated')").isEmpty()
 
 
+@pytest.mark.parametrize(("table_class", "stored", "delivered"), TABLES)
+def test_nothing_is_merged_into_a_table_that_was_not_created(
+    spark, awkward_data, tmp_path, table_class, stored, delivered
+):
+    lines = getattr(Dataset(spark, awkward_data), delivered)
+    with pytest.raises(LookupError, match="not been created"):
+        table_class(spark, str(tmp_path)).merge(lines, "monday")
+    assert not data_files(tmp_path)
+
+
+def test_a_delivery_writes_only_the_ratings_that_it_changes(spark, small_data, tmp_path):
+    table = loads.CurrentRatings(spark, str(tmp_path))
+    table.create(Dataset(spark, small_data).ratings)
+    before, (user, movie, *_) = data_files(tmp_path), table.read().first()
+    lines = [f"{user}::{movie}::1::{2**62}", "-1::-1::5::1", "-1::-1::4::0"]
+
+    table.merge(small_table(spark, list(enumerate(lines)), schemas.LINES), "monday")
+
+    after = data_files(tmp_path)
+    assert before.items() < after.items()
+    assert sum(pq.read_metadata(path).num_rows for path in after.keys() - before.keys()) == 2
+    changed = [(user, movie, 1, 2**62, "updated"), (-1, -1, 5, 1, "inserted")]
+    assert_rows(table.read().where("outcome != 'kept'"), changed)
+
+
 def test_the_archive_touches_only_the_months_that_gain_rows(spark, tmp_path):
     archive = MonthlyArchive(spark, str(tmp_path))
     archive.create(ratings_at(spark, JANUARY, FEBRUARY, FEBRUARY))
@@ -116,3 +142,27 @@ def test_a_delivery_of_files_reaches_every_table_of_the_warehouse(spark, tmp_pat
     assert_rows(warehouse.catalog.read(), [(7, "New", "Drama", "1999", "replaced")])
     profiles = [(1, "F", 25, 3, "00417", "unchanged"), (2, "M", 18, 0, None, "inserted")]
     assert_rows(warehouse.profiles.read(), profiles)
+
+
+def test_a_load_is_seen_whole_or_not_at_all_and_its_id_serves_once(spark, tmp_path, caplog):
+    def deliver(number, load_id):
+        (tmp_path / "ratings.dat").write_text(f"{number}::{number}::5::{MARCH}\n")
+        (tmp_path / "movies.dat").write_text(f"{number}::New (1999)::Drama\n")
+        (tmp_path / "users.dat").write_text(f"{number}::F::25::3::00417\n")
+        loads.load_delivery(spark, str(tmp_path), folder, load_id)
+
+    folder = str(tmp_path / "warehouse")
+    warehouse = loads.Warehouse(spark, folder)
+    loads.create_warehouse(spark, datasets.write(tmp_path, {}), folder)
+    with patch.object(loads.Profiles, "merge", side_effect=OSError("made-up stop")):
+        with pytest.raises(OSError, match="made-up stop"):
+            deliver(1, "monday")
+    assert [table.count() for table in warehouse.view()] == [0, 0, 0]
+    with pytest.raises(RuntimeError, match="monday"):
+        deliver(2, "tuesday")
+
+    deliver(1, "monday")
+    assert [table.count() for table in warehouse.view()] == [1, 1, 1]
+    loaded = data_files(folder)
+    deliver(2, "monday")
+    assert data_files(folder) == loaded and "monday has been used" in caplog.text

@@ -1,6 +1,7 @@
 """Properties that matter on a cluster: what is shuffled or broadcast, balance, and lost tasks."""
 
 import re
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -8,8 +9,10 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from starloom import settings
+from starloom.jobs.archive import MonthlyArchive
+from starloom.jobs.standing_votes import standing_votes
 from starloom.operators import popularity
-from starloom.operators.als import fit_als
+from starloom.operators.als import AlsParams, TrainingSet, fit_als
 from starloom.operators.as_of import averages_as_of
 from starloom.operators.catalog import clean_movies
 from starloom.operators.evaluation import accuracy
@@ -23,7 +26,7 @@ from starloom.sources import delimited, schemas
 from starloom.sources.dataset import Dataset
 from starloom.sources.scratch import checkpoint_measured, stage_measured
 from starloom.sources.tables import small_table
-from tests.helpers import NO_MERGED_PARTITIONS, assert_rows, configured, rows_of
+from tests.helpers import NO_MERGED_PARTITIONS, assert_rows, configured, rows_of, vectors_by_id
 
 
 @pytest.fixture
@@ -110,15 +113,54 @@ def test_a_key_with_a_third_of_the_rows_is_spread_over_the_tasks(spark, hot_key)
 def test_training_a_hot_movie_in_shards_costs_no_accuracy(spark, medium_data):
     train, validation = standing_split(Dataset(spark, medium_data).ratings)
     whole = accuracy(fit_als(train), validation)
-    with configured(spark, {settings.HOT_KEY_ROWS.key: "100", settings.TASK_ROWS.key: "5000"}):
-        sharded = accuracy(fit_als(train), validation)
+    sharded = accuracy(TrainingSet(train, shard_rows=2000).fit(AlsParams()), validation)
     assert sharded.n_scored == whole.n_scored and sharded.rmse < 1.02 * whole.rmse
 
 
+def test_a_model_does_not_depend_on_the_cores_or_the_row_order(spark, small_data):
+    def fitted(cores):
+        ratings = Dataset(spark, small_data).ratings.repartition(cores)
+        with patch.object(settings, "cores", return_value=cores):
+            with configured(spark, {"spark.sql.shuffle.partitions": str(cores)}):
+                return vectors_by_id(TrainingSet(ratings, shard_rows=100).fit(AlsParams()).users)
+
+    few, many = fitted(2), fitted(13)
+    assert few.keys() == many.keys()
+    assert all(np.allclose(few[user], many[user], atol=1e-4) for user in few)
+
+
+def test_a_small_delivery_does_not_shuffle_the_archive(spark, medium_data, tmp_path, plan_of):
+    ratings, archive = Dataset(spark, medium_data).ratings, MonthlyArchive(spark, str(tmp_path))
+    archive.create(ratings)
+    stored = tuple(archive.read().first())[:4]
+    delivery = small_table(spark, [stored, (-1, *stored[1:])], schemas.RATINGS)
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        missing = archive.missing(delivery)
+        above_scan, scan = plan_of(missing).split("FileScan")
+    assert "BroadcastHashJoin" in above_scan.rpartition("Exchange")[2]
+    assert "GreaterThanOrEqual(rated_at" in scan
+    assert_rows(missing.select("user_id"), [(-1,)])
+
+
+def test_a_batch_reads_no_more_of_a_history_that_is_ten_times_as_large(spark, tmp_path):
+    def rows_read(n_rows):
+        table = standing_votes(spark, str(tmp_path / str(n_rows)))
+        columns = "id DIV 20 AS user_id", "id AS movie_id", "3 AS rating", "60L AS rated_at"
+        with configured(spark, {settings.BUCKET_ROWS.key: "2000"}):
+            table.upsert(spark.range(n_rows).selectExpr(*columns), 0)
+        with configured(spark, {"spark.sql.adaptive.enabled": "false"}):
+            found = table.read(only=spark.range(3).toDF("user_id"))
+            assert len(found.collect()) == 60
+        scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+        return scan.metrics().apply("numOutputRows").value()
+
+    assert 60 <= rows_read(200_000) < 2 * rows_read(20_000) < 20_000
+
+
 def test_a_pair_that_exists_only_as_a_flood_of_copies_is_still_learned(spark, cluster_like):
     others = [(user, movie, 3, 1) for user in range(5) for movie in range(5)]
     ratings = small_table(spark, others + [(2**40, 2**41, 5, 1)] * 2000, schemas.RATINGS)
-    scores = rows_of(fit_als(ratings).score(ratings.distinct()))
+    scores = rows_of(TrainingSet(ratings, 400).fit(AlsParams()).score(ratings.distinct()))
     assert len(scores) == 26 and all(abs(score - stars) < 0.5 for *_, stars, _, score in scores)
 
 

@@ -10,13 +10,15 @@ from pyspark.sql import functions as F
 
 from starloom.concurrency import run_concurrently
 from starloom.functions.ratings import is_valid
+from starloom.jobs.model_store import ModelStore
+from starloom.jobs.recommend import publish_lists
 from starloom.operators.evaluation import accuracy
 from starloom.operators.factors import FactorModel
-from starloom.operators.skew import Lookup
 from starloom.plans import streams
 from starloom.plans.common import serving_model
 from starloom.plans.common_sql import DELIVERED_RATINGS, IS_VALID
 from starloom.sources import schemas
+from starloom.sources.batches import KeyedTable, TotalsTable
 from starloom.sources.dataset import Dataset
 from starloom.sources.delimited import RATING_FIELDS, parse_lines
 from starloom.sources.tables import small_table
@@ -26,7 +28,6 @@ from starloom.streaming.online_factors import OnlineFactors
 from starloom.streaming.recommendations import FreshRecommendations
 from starloom.streaming.replay import in_portions, replay
 from starloom.streaming.sessions import RatingSessions
-from starloom.streaming.tables import KeyedTable, TotalsTable
 from starloom.streaming.totals import GenreDaily, ModelError, MovieAverages
 from starloom.streaming.votes import CurrentVotes
 from tests.datasets import DAY, START
@@ -109,10 +110,24 @@ def test_a_keyed_table_keeps_its_rows_and_deletions_through_compaction(spark, tm
         assert_rows(table.read(before=batch_id), expected.items())
         expected = {key: value for key, value in (expected | changes).items() if key != gone}
     assert_rows(table.read(), expected.items())
-    wanted = Lookup(small_table(spark, [(0,), (2,)], "key int"), "key")
+    wanted = small_table(spark, [(0,), (2,)], "key int")
     assert_rows(table.read(only=wanted), [(2, 7)])
 
 
+def test_a_keyed_table_is_read_from_few_folders(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "key int", "value int", compact_every=2)
+    for batch_id in range(6):
+        table.upsert(small_table(spark, [(batch_id, 1)], "key int, value int"), batch_id)
+    assert {path.split("/")[-3] for path in table.read().inputFiles()} == {"batch=3", "batch=5"}
+    assert_rows(table.read(), [(key, 1) for key in range(6)])
+
+
+def test_a_replay_may_be_a_single_batch(spark, tmp_path):
+    rows = small_table(spark, [(1, 7, 2, START), (1, 7, 4, START + 1)], schemas.RATINGS)
+    totals = replay(CurrentVotes(spark, str(tmp_path)), rows, "rated_at", batches=1)
+    assert_rows(totals, [(7, 1, 4, 4.0, 1)])
+
+
 def test_readers_do_not_see_a_batch_that_is_still_being_written(spark, tmp_path):
     table = TotalsTable(spark, str(tmp_path), "key int", "n bigint")
     table.add(small_table(spark, [(1, 2), (1, 3)], "key int, n bigint"), 0)
@@ -183,3 +198,22 @@ def test_a_repeated_batch_moves_a_vector_once(spark, tmp_path):
     deliver(job, lines.limit(0))
     moved = [("user", 0, False, 1, 1.0, [2.0]), ("movie", 0, False, 1, 0.25, [1.25])]
     assert_rows(job.result(), moved)
+
+
+def test_only_new_stars_move_a_vector_and_the_result_can_be_served(spark, tmp_path):
+    inbox, models, users = tmp_path / "inbox", str(tmp_path / "models"), str(tmp_path / "users")
+    inbox.mkdir()
+    vectors = [vector_table(spark, key, [[1.0]]) for key in ("user_id", "movie_id")]
+    ModelStore(spark, models).save(FactorModel(*vectors), "base").users.write.parquet(users)
+
+    def follow(name, lines):
+        (inbox / name).write_text("\n".join(lines))
+        folders = str(inbox), str(tmp_path / "live"), None, models
+        return rows_of(service.follow(spark, "online-factors", *folders, "base", save_as=name))
+
+    first = follow("first", [f"0::0::5::{START}"])
+    again = follow("again", [f"0::0::5::{START}", f"0::0::5::{START + 9}", f"0::0::1::{START - 1}"])
+    assert sorted(again) == sorted(first)
+    assert {row[3] for row in follow("changed", [f"0::0::2::{START + 10}"])} == {2}
+    lists = publish_lists(spark, models, users, str(tmp_path / "lists"), run_id="first")
+    assert rows_of(lists) == [(0, ((0, pytest.approx(1.8 * (1 + 1.8 * 3.2 / 23.24))),))]
