@@ -10,6 +10,10 @@ from starloom.sources.tables import publish, read_input
 # The name of the wide table inside the join job's output folder.
 JOINED_TABLE = "ratings_and_movies"
 
+# The columns of that table that each report reads. It needs no others to be there.
+AVERAGES_INPUT = "movie_id bigint, title string, rating int"
+POPULARITY_INPUT = "genres string, rating int"
+
 
 def join(
     spark: SparkSession, cleaned_folder: str, output_folder: str, ratings_path: str | None = None
@@ -34,8 +38,8 @@ def movie_averages(
     header: bool = False,
 ) -> DataFrame:
     """Write each movie's mean rating."""
-    report = popularity.movie_averages(_read_joined(spark, joined_folder), digits)
-    return publish(report, output_path, file_format, header)
+    joined = read_input(spark, table_path(joined_folder, JOINED_TABLE), AVERAGES_INPUT)
+    return publish(popularity.movie_averages(joined, digits), output_path, file_format, header)
 
 
 def genre_popularity(
@@ -47,9 +51,5 @@ def genre_popularity(
     header: bool = False,
 ) -> DataFrame:
     """Write each genre's volume and mean rating."""
-    report = popularity.genre_popularity(_read_joined(spark, joined_folder), digits)
-    return publish(report, output_path, file_format, header)
-
-
-def _read_joined(spark: SparkSession, joined_folder: str) -> DataFrame:
-    return read_input(spark, table_path(joined_folder, JOINED_TABLE), schemas.JOINED)
+    joined = read_input(spark, table_path(joined_folder, JOINED_TABLE), POPULARITY_INPUT)
+    return publish(popularity.genre_popularity(joined, digits), output_path, file_format, header)

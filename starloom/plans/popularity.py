@@ -1,6 +1,7 @@
 """The wide table of movies and ratings, and the two standing reports."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from starloom.jobs import reports, workflow
 from starloom.operators import popularity
@@ -14,20 +15,19 @@ from starloom.sources.tables import read_csv
 
 def join_movies_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide table: each genre row of the catalog with each of its ratings, or with none."""
-    return _write_joined(spark, data_dir, _new_outputs(spark))
+    cleaned, out = cleaned_folder(spark, data_dir), _new_outputs(spark)
+    return reports.join(spark, cleaned, out.joined, table_path(data_dir, "ratings"))
 
 
 def movie_average_rating(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each movie's mean in whole stars, computed from the wide table and published as CSV."""
-    out = _new_outputs(spark)
-    _write_joined(spark, data_dir, out)
+    out = _with_joined(spark, data_dir, reports.AVERAGES_INPUT)
     return reports.movie_averages(spark, out.joined, out.movie_averages)
 
 
 def genre_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each genre's volume and mean, computed from the wide table and published as CSV."""
-    out = _new_outputs(spark)
-    _write_joined(spark, data_dir, out)
+    out = _with_joined(spark, data_dir, reports.POPULARITY_INPUT)
     return reports.genre_popularity(spark, out.joined, out.genre_popularity)
 
 
@@ -56,6 +56,10 @@ def _new_outputs(spark: SparkSession) -> workflow.Outputs:
     return workflow.Outputs.under(new_folder(spark, "reports"))
 
 
-def _write_joined(spark: SparkSession, data_dir: str, out: workflow.Outputs) -> DataFrame:
-    ratings_path = table_path(data_dir, "ratings")
-    return reports.join(spark, cleaned_folder(spark, data_dir), out.joined, ratings_path)
+def _with_joined(spark: SparkSession, data_dir: str, schema: str) -> workflow.Outputs:
+    """New outputs that hold every row of the wide table, with the columns of ``schema``."""
+    data, out = Dataset(spark, data_dir), _new_outputs(spark)
+    joined = popularity.movies_with_ratings(clean_movies(data.movies), data.ratings)
+    narrow = joined.select(*StructType.fromDDL(schema).names)
+    narrow.write.parquet(table_path(out.joined, reports.JOINED_TABLE))
+    return out
