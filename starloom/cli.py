@@ -11,11 +11,14 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import SparkSession
 
 from starloom.jobs import (
+    adoption,
+    export,
     ingest,
     loads,
     model_store,
     promotion,
     recommend,
+    refresh,
     reports,
     split,
     tuning,
@@ -58,13 +61,16 @@ COMMANDS: dict[str, Callable] = {
     "retrain": promotion.retrain,
     "publish-lists": recommend.publish_lists,
     "import-model": model_store.import_model,
+    "export-model": export.export_model,
+    "adopt-cleaned": adoption.adopt_cleaned,
     "create-warehouse": loads.create_warehouse,
     "load": loads.load_delivery,
+    "refresh": refresh.refresh_recommendations,
     "follow": service.follow,
     "query": run_query,
 }
 
-_OPTION_TYPES = {str: str, str | None: str, int: int, float: float}
+_OPTION_TYPES = {str: str, str | None: str, int: int, int | None: int, float: float}
 _CHOICES = {
     "name": named_queries(),
     "job": service.STREAM_JOBS,

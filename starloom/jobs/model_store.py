@@ -2,6 +2,7 @@
 
     user_factors.parquet/run_id=RUN/    the vectors of each run
     movie_factors.parquet/run_id=RUN/
+    runs/RUN.json                       facts about a run, where a job has noted some
     searches/SEARCH/                    the log of each parameter search
     selections/, challenges/            the logs of later comparisons between runs
     best_run_id.txt                     the run that was last handed on
@@ -73,6 +74,11 @@ class ModelStore:
         map_concurrently(self.spark, save_side, _SCHEMAS)
         return self.load(run_id)
 
+    def describe(self, run_id: str, **facts: object) -> None:
+        """Note facts about a run, such as the time up to which it was trained."""
+        path = files.join(self.folder, "runs", f"{files.checked_name(run_id)}.json")
+        files.write_record(self.spark, path, {"run_id": run_id, **facts})
+
     def hand_on(self, run_id: str) -> None:
         """Name the run that the next job should use."""
         files.write_text(self.spark, self._hand_off_file(), run_id)

@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starloom.jobs import loads
 from starloom.jobs.archive import MonthlyArchive
+from starloom.jobs.refresh import refresh_recommendations
+from starloom.plans.common import SERVING_RUN, raw_folder
 from starloom.sources.dataset import Dataset, table_path
 from starloom.sources.delimited import RATING_FIELDS, parse_lines
 from starloom.sources.scratch import new_folder
@@ -55,3 +57,13 @@ def backfill_monthly_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     archive = MonthlyArchive(spark, table_path(new_folder(spark, "archive"), "ratings"))
     archive.create(data.ratings)
     return archive.growth(archive.add(parse_lines(data.rating_lines, RATING_FIELDS)))
+
+
+def delivery_to_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the delivery, extend the serving model to newcomers, and renew everyone's top ten."""
+    raw = raw_folder(spark, data_dir, "ratings", "movies", "users")
+    warehouse, models, lists = (new_folder(spark, n) for n in ("warehouse", "models", "lists"))
+    loads.create_warehouse(spark, data_dir, warehouse)
+    return refresh_recommendations(
+        spark, raw, warehouse, _LOAD_ID, data_dir, SERVING_RUN, lists, new_model_folder=models
+    )

@@ -13,6 +13,12 @@ RATING_LINES = "line_id bigint, received_at bigint, raw_line string"
 USER_FACTORS = "user_id bigint, features array<float>, run_id string"
 MOVIE_FACTORS = "movie_id bigint, features array<float>, run_id string"
 
+# Cleaned tables in the older layout, and the columns that have other names there.
+OLDER_RATINGS = "user_id int, movie_id int, rating int, timestamp bigint"
+OLDER_MOVIES = "movie_id int, title string, genres string, year string"
+OLDER_USERS = "user_id int, gender string, age int, ocuppation int, zipCode int"
+OLDER_NAMES = {"rated_at": "timestamp", "occupation": "ocuppation", "zip_code": "zipCode"}
+
 # Written by the batch jobs.
 CLEAN_MOVIES = f"{MOVIES}, year string"
 CLEAN_USERS = f"{USERS}, zip_number int"

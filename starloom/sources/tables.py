@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from starloom.sources import schemas
 from starloom.sources.scratch import observed
 
 FILE_FORMATS = ("csv", "parquet")
@@ -37,11 +38,16 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType | str) -> Da
 
 
 def read_input(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """``read_parquet`` for a path that a user names. Spark would read a missing column as nulls."""
-    stored = spark.read.parquet(path).columns
-    if missing := [name for name in StructType.fromDDL(schema).names if name not in stored]:
+    """``read_parquet`` for a path that a user names, whose columns may have their older names.
+
+    A missing column is refused, where Spark would read it as nulls.
+    """
+    stored, wanted = spark.read.parquet(path).schema, StructType.fromDDL(schema)
+    older = {name: stored[old] for name, old in schemas.OLDER_NAMES.items() if old in stored.names}
+    sources = [field if field.name in stored.names else older.get(field.name) for field in wanted]
+    if missing := [name for name, source in zip(wanted.names, sources) if source is None]:
         raise ValueError(f"the table at {path} lacks the columns {', '.join(missing)}")
-    return read_parquet(spark, path, schema)
+    return read_parquet(spark, path, StructType(sources)).toDF(*wanted.names).to(wanted)
 
 
 def write_parquet(rows: DataFrame, path: str) -> int:
