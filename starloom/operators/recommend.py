@@ -78,13 +78,15 @@ def recommend_with_fallback(
     """
     history = stage(viewing_history(ratings))
     personal = recommend(model.for_users(users), k, history)
-    popular = _popular_at_age(history, users, model.users, k)
+    popular = _popular_at_age(history, distinct_ids(ratings, "movie_id"), users, model.users, k)
     return personal.withColumn("source", F.lit("model")).unionByName(
         popular.withColumn("source", F.lit("popular"))
     )
 
 
-def _popular_at_age(history: DataFrame, users: DataFrame, served: DataFrame, k: int) -> DataFrame:
+def _popular_at_age(
+    history: DataFrame, rated: DataFrame, users: DataFrame, served: DataFrame, k: int
+) -> DataFrame:
     """Popularity is a factor model of rank 1, with a pool of movies for each age.
 
     A pool holds only the movies that its age likes. One further pool has all movies at score 0 and
@@ -93,7 +95,7 @@ def _popular_at_age(history: DataFrame, users: DataFrame, served: DataFrame, k:
     age_pool = F.concat_ws(" ", F.lit("age"), F.col("age").cast("string")).alias("pool")
     pools = Lookup(user_profiles(users).select("user_id", age_pool), "user_id")
     liked = pools.join(history.where("liked")).groupBy("pool", "movie_id").count()
-    anything = distinct_ids(history, "movie_id").select(F.lit("all"), "movie_id", F.lit(0))
+    anything = rated.select(F.lit("all"), "movie_id", F.lit(0))
     movies = liked.union(anything).withColumn("features", F.array(F.col("count").cast("double")))
     newcomers = Lookup(pools.table.join(served, "user_id", "left_anti"), "user_id")
     seekers = newcomers.table.select(

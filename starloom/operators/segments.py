@@ -48,7 +48,8 @@ def drift_by_segment(
     """Each segment's share of the stored and of the delivered valid ratings, and their ``drift``.
 
     The drifts of a dimension add up to its population stability index. By a common rule of thumb,
-    a model is due for training again when that index passes 0.1.
+    a model is due for training again when that index passes 0.1. ``movies`` and ``users`` must
+    include the delivered ones, or every newcomer would count as a shift toward the unknown.
     """
     both = stored.select(*PAIR, "rating", F.lit(0).alias("is_new")).union(
         delivered.select(*PAIR, "rating", F.lit(1))

@@ -6,10 +6,11 @@ from starloom.functions.ratings import is_valid
 from starloom.jobs.model_store import ModelStore
 from starloom.jobs.promotion import select_best_run
 from starloom.operators import evaluation, list_quality, segments
+from starloom.operators.merging import with_delivered
 from starloom.operators.splitting import standing_split
 from starloom.plans.common import CANDIDATE_RUN, SERVING_RUN, serving_model
 from starloom.sources.dataset import Dataset
-from starloom.sources.delimited import RATING_FIELDS, parse_lines
+from starloom.sources.delimited import MOVIE_FIELDS, RATING_FIELDS, USER_FIELDS, parse_lines
 from starloom.sources.scratch import new_folder
 
 
@@ -43,7 +44,9 @@ def delivery_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the delivery's stars, genres and audiences lie from those that models learned on."""
     data = Dataset(spark, data_dir)
     delivered = parse_lines(data.rating_lines, RATING_FIELDS)
-    return segments.drift_by_segment(data.ratings, delivered, data.movies, data.users)
+    movies = with_delivered(data.movies, data.movie_lines, MOVIE_FIELDS)
+    users = with_delivered(data.users, data.user_lines, USER_FIELDS)
+    return segments.drift_by_segment(data.ratings, delivered, movies, users)
 
 
 def approx_error_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

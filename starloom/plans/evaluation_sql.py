@@ -1,7 +1,9 @@
 """The measures of the saved models in SQL."""
 
 from starloom.plans.common_sql import (
+    DELIVERED_MOVIES,
     DELIVERED_RATINGS,
+    DELIVERED_USERS,
     IS_VALID,
     MOVIE_GENRES,
     PROFILES,
@@ -23,6 +25,16 @@ errors AS (
     JOIN movie_factors m USING (movie_id, run_id))"""
 
 
+def _with_delivered(table: str, key: str) -> str:
+    return f"""
+all_{table} AS (
+    SELECT * FROM (
+        SELECT * FROM {table} ANTI JOIN delivered_{table} USING ({key})
+        UNION ALL BY NAME
+        SELECT * FROM delivered_{table}
+        QUALIFY line_id = max(line_id) OVER (PARTITION BY {key})))"""
+
+
 PREDICT_RATINGS = statement(
     STANDING_SPLIT,
     SERVING_MODEL,
@@ -93,8 +105,12 @@ FROM segments GROUP BY 1, 2""",
 
 DELIVERY_DRIFT = statement(
     DELIVERED_RATINGS,
-    MOVIE_GENRES,
-    PROFILES,
+    DELIVERED_MOVIES,
+    DELIVERED_USERS,
+    _with_delivered("movies", "movie_id"),
+    _with_delivered("users", "user_id"),
+    MOVIE_GENRES.replace("FROM movies", "FROM all_movies"),
+    PROFILES.replace("FROM users", "FROM all_users"),
     f"""
 described AS (
     SELECT movie_id, gender, age, rating, is_new

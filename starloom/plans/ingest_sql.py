@@ -5,7 +5,6 @@ from starloom.plans.common_sql import (
     DELIVERED_RATINGS,
     DELIVERED_USERS,
     HAS_IDS,
-    TITLES,
     VALID,
     cleaned,
     integer_at,
@@ -98,17 +97,20 @@ FROM users ANTI JOIN (
     SELECT user_id FROM ratings GROUP BY 1 HAVING count(DISTINCT movie_id) >= 20) USING (user_id)"""
 
 DUPLICATE_MOVIE_ENTRIES = statement(
-    TITLES,
     VALID,
     r"""
 entries AS (
-    SELECT movie_id, title, count(rating) AS n_ratings,
-           lower(trim(regexp_replace(title, '[ \t\n\x0B\f\r]+', ' ', 'g'), ' ')) AS plain_title
-    FROM titles LEFT JOIN valid USING (movie_id) GROUP BY 1, 2)""",
+    SELECT movie_id, lower(trim(regexp_replace(title, '[ \t\n\x0B\f\r]+', ' ', 'g'), ' ')) AS plain,
+           min(title) AS title,
+           (SELECT count(*) FROM valid WHERE movie_id = m.movie_id) AS n_ratings
+    FROM movies m WHERE movie_id IS NOT NULL GROUP BY 1, 2),
+shared AS (
+    SELECT *, first(movie_id) OVER (alike ORDER BY n_ratings DESC, movie_id) AS main_movie_id,
+           count(*) OVER alike AS n_entries, (sum(n_ratings) OVER alike)::BIGINT AS total_ratings,
+           max(n_ratings) OVER alike AS most
+    FROM entries WHERE plain <> ''
+    WINDOW alike AS (PARTITION BY plain) QUALIFY n_entries > 1)""",
     """
-SELECT movie_id, title, n_ratings,
-       first(movie_id) OVER (alike ORDER BY n_ratings DESC, movie_id) AS main_movie_id,
-       count(*) OVER alike AS n_entries, (sum(n_ratings) OVER alike)::BIGINT AS total_ratings
-FROM entries WHERE plain_title <> ''
-WINDOW alike AS (PARTITION BY plain_title) QUALIFY n_entries > 1""",
+SELECT * EXCLUDE (plain, most) FROM shared
+QUALIFY row_number() OVER (PARTITION BY movie_id ORDER BY most DESC, main_movie_id, plain) = 1""",
 )
