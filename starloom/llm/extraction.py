@@ -17,7 +17,7 @@ from starloom.llm.html_tokens import FURNITURE, LINKS, Page, tokenize
 from starloom.llm.main_content import article_blocks
 from starloom.llm.text import map_blocks
 from starloom.llm.wrappers import Evidence, Term, expression_of, generalize, pack, unpack
-from starloom.operators.skew import salted_join
+from starloom.operators.skew import lookup
 
 _PARTIAL = "host string, part bigint, wrapper binary"
 
@@ -41,7 +41,7 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
     """
     if wrappers is None:
         wrappers = infer_wrappers(pages)
-    paired = salted_join(_with_host(pages), wrappers.select("host", "wrapper"), ["host"], "left")
+    paired = lookup(_with_host(pages), wrappers.select("host", "wrapper"), "host", how="left")
     return map_blocks(paired, _extract, "page_id bigint, url string, text string", "html")
 
 
@@ -136,7 +136,7 @@ def _aligned_parts(max_terms: int, batches: Iterator[pa.RecordBatch]) -> Iterato
 
 
 def _extract(block: pa.RecordBatch) -> tuple:
-    """Pages of one host with the same tokens are cut alike, if the wrapper knows all their slots."""
+    """A host's pages with the same tokens are cut alike, if the wrapper knows all their slots."""
     texts, decided = [], {}
     for (host, page, expression), packed in zip(_parsed(block), block["wrapper"]):
         if (numbers := decided.get((host, page.tokens))) is None:
