@@ -52,7 +52,7 @@ class MovieGroups:
         self.scouts = np.union1d([group[0] for group in groups], eligible[:k])
         self.others = [np.setdiff1d(group, self.scouts) for group in groups]
 
-    def survey(self, users: np.ndarray, optimism: float) -> tuple[np.ndarray, ...]:
+    def first_look(self, users: np.ndarray, optimism: float) -> tuple[np.ndarray, ...]:
         """Per user: the k best scouts, their scores (lowest last) and the groups to open."""
         scores, k = users @ self.movies[self.scouts].T, min(self.k, len(self.scouts))
         best = np.argpartition(-scores, k - 1, axis=1)[:, :k]
@@ -62,7 +62,7 @@ class MovieGroups:
 
     def best_cells(self, users: np.ndarray, optimism: float) -> np.ndarray:
         """Each user's k best scouts and opened movies, as cells of the matrix of all scores."""
-        scouts, scout_scores, opened = self.survey(users, optimism)
+        scouts, scout_scores, opened = self.first_look(users, optimism)
         everyone = np.repeat(np.arange(len(users)), scouts.shape[1])
         found = [(everyone, scouts.ravel(), scout_scores.ravel())]
         for members, rows in zip(self.others, map(np.flatnonzero, opened.T)):

@@ -93,7 +93,7 @@ def test_a_user_is_scored_against_a_small_part_of_the_catalog(spark, medium_data
     model = serving_model(spark, medium_data)
     users, movies = (np.array([*vectors_by_id(v).values()]) for v in (model.users, model.movies))
     groups = MovieGroups(movies, 10)
-    *_, opened = groups.survey(users, OPTIMISM)
+    *_, opened = groups.first_look(users, OPTIMISM)
     in_groups = np.mean(opened @ list(map(len, groups.others)))
     assert len(groups.centers) + len(groups.scouts) + in_groups < len(movies) / 5
 
