@@ -99,7 +99,7 @@ class CurrentRatings:
     def create(self, rows: DataFrame) -> None:
         """Start the table from stored rows, unless it has been started."""
         if not self._log.finished():
-            self._write(current_votes(rows), F.lit(False), _FIRST_LOAD)
+            self._write(current_votes(rows), F.lit(False), _FIRST_LOAD, at_most=rows.count())
 
     def merge(self, lines: DataFrame, load_id: str) -> bool:
         """Load the lines unless this id was loaded before; return whether they were loaded."""
@@ -121,10 +121,12 @@ class CurrentRatings:
         )
         return self.table.read(end).select(*PAIR, "rating", "rated_at", outcome.alias("outcome"))
 
-    def _write(self, votes: DataFrame, was_inserted: Column, name: str) -> None:
+    def _write(
+        self, votes: DataFrame, was_inserted: Column, name: str, at_most: int | None = None
+    ) -> None:
         number = len(self._log.finished())
         marks = {"load_number": F.lit(number), "was_inserted": was_inserted}
-        self.table.upsert(votes.withColumns(marks), number)
+        self.table.upsert(votes.withColumns(marks), number, at_most=at_most)
         self._log.finish(name)
 
 

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from starloom import settings
 from starloom.functions.numbers import hash_bucket
 from starloom.sources import files
-from starloom.sources.scratch import stage_measured
+from starloom.sources.scratch import checkpoint_measured
 from starloom.sources.tables import small_table
 
 
@@ -117,21 +117,33 @@ class KeyedTable(_BatchFolders):
             rows = self._newest(batch_ids, only)
         return rows.where(~F.col("is_deleted")).select(*self.keys, *self.values)
 
-    def upsert(self, rows: DataFrame, batch_id: int, deleted: DataFrame | None = None) -> None:
-        """Set ``rows`` and remove the keys in ``deleted``. No key may occur twice in the two."""
+    def upsert(
+        self,
+        rows: DataFrame,
+        batch_id: int,
+        deleted: DataFrame | None = None,
+        at_most: int | None = None,
+    ) -> None:
+        """Set ``rows`` and remove the keys in ``deleted``. No key may occur twice in the two.
+
+        A caller who knows that they are ``at_most`` so many spares their being stored and counted.
+        """
         changes = rows.select(*self.keys, *self.values, F.lit(False).alias("is_deleted"))
         if deleted is not None:
             removals = deleted.select(*self.keys, F.lit(True).alias("is_deleted"))
             changes = changes.unionByName(removals, allowMissingColumns=True)
+        if at_most is None:
+            changes, measured = checkpoint_measured(changes, n_rows=F.count("*"))
+            at_most = measured["n_rows"]
         start = self._first_covered(batch_id)
-        if absorbed := [earlier for earlier in self._folders(batch_id) if earlier >= start]:
-            own = changes.withColumn("batch", F.lit(batch_id))
-            changes = self._latest(self._scan(absorbed).unionByName(own, allowMissingColumns=True))
+        if earlier := [number for number in self._folders(batch_id) if number >= start]:
+            absorbed, own = self._scan(earlier), changes.withColumn("batch", F.lit(batch_id))
+            changes = self._latest(absorbed.unionByName(own, allowMissingColumns=True))
+            at_most += absorbed.count()
         if start == 0:
             changes = changes.where(~F.col("is_deleted"))
 
-        changes, measured = stage_measured(changes, n_rows=F.count("*"))
-        n_buckets = 2 ** (measured["n_rows"] // settings.BUCKET_ROWS.of(self.spark)).bit_length()
+        n_buckets = 2 ** (at_most // settings.BUCKET_ROWS.of(self.spark)).bit_length()
         files.write_text(self.spark, self._layout_file(batch_id), str(n_buckets))
         placed = changes.withColumn("bucket", n_buckets + self._bucket(n_buckets))
         writer = placed.to(self._schema).repartition(n_buckets, "bucket").write
@@ -155,9 +167,9 @@ class KeyedTable(_BatchFolders):
             # Of n buckets the names run from n to 2n - 1, so one filter serves folders of any size.
             sizes = {int(files.read_text(self.spark, self._layout_file(n))) for n in batch_ids}
             finest = only.agg(F.collect_set(self._bucket(max(sizes)))).first()[0]
-            wanted = {size + bucket % size for size in sizes for bucket in finest}
+            wanted = ", ".join({str(size + bucket % size) for size in sizes for bucket in finest})
             shared_keys = [key for key in self.keys if key in only.columns]
-            rows = rows.where(F.col("bucket").isin(wanted)).join(only, shared_keys, "left_semi")
+            rows = rows.where(f"bucket IN ({wanted or 0})").join(only, shared_keys, "left_semi")
         return self._latest(rows) if len(batch_ids) > 1 else rows
 
     def _latest(self, rows: DataFrame) -> DataFrame:

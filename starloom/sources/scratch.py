@@ -23,7 +23,8 @@ def shared_folder(spark: SparkSession) -> str:
     if folder is None:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="starloom-")
+        folder = files.join(tempfile.gettempdir(), f"starloom-{uuid.uuid4().hex}")
+        files.make_session_folder(spark, folder)
     if in_use is None:
         context.setCheckpointDir(folder)
     return folder
