@@ -12,6 +12,7 @@ from starloom.llm.corpus import texts_of
 from starloom.llm.groups import store
 
 _REMEMBERED_STEPS = 10
+_MAX_HALVINGS = 50
 
 
 def bounded_sample(rows: DataFrame, max_rows: int, *keys: str) -> DataFrame:
@@ -56,8 +57,13 @@ def minimize(
     history = deque(maxlen=_REMEMBERED_STEPS)
     for _ in range(max_steps):
         step = -_scaled_by_curvature(gradient, history)
-        while not (trial := objective(point + step))[0] <= value + 1e-4 * (step @ gradient):
+        for _ in range(_MAX_HALVINGS):
+            trial = objective(point + step)
+            if -np.inf < trial[0] <= value + 1e-4 * (step @ gradient):
+                break
             step /= 2
+        else:
+            return point
         if step @ (change := trial[1] - gradient) > 0:
             history.append((step, change))
         gain, point, (value, gradient) = value - trial[0], point + step, trial

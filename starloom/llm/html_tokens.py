@@ -62,6 +62,9 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 
+# No character has so long a number, and Python refuses to read the longest.
+_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
+
 # Parts of names such as "has-sidebar", which tell what stands beside an element, not what it is.
 _LAYOUT_FLAG = re.compile(r"\b(?:has|with|without|no|tag|category)[-_]\S*")
 
@@ -79,7 +82,7 @@ def tokenize(markup: str) -> Page:
     Inline tags dissolve into their block, in which references are decoded and white space becomes
     one space. Scripts, styles, the title and comments leave nothing.
     """
-    reader, parts = _Reader(), _MARKUP.split(markup)
+    reader, parts = _Reader(), _MARKUP.split(_ENDLESS_REFERENCE.sub("\ufffd", markup))
     for text, closing, tag, attributes in zip(parts[::5], parts[2::5], parts[3::5], parts[4::5]):
         if text:
             reader.add_text(text)

@@ -103,6 +103,7 @@ def test_a_wrapper_matches_every_page_that_it_was_inferred_from(markups):
         ("<p>a<b>b</b>\n c&amp;&#233;&lt;p&gt;<br>d<p>e<br> <br>f", ["ab c&é<p> d", "e", "f"]),
         ("<title>t</title><script>x='</p>'</script><STYLE>p{}</STYLE><!-- <p>c -->y", ["y"]),
         ("<p title='a > b'>1 < 2 <svg><g>icon</g></svg>and <svg/>3</i></div>", ["1 < 2 and 3"]),
+        pytest.param(f"a&#{'9' * 5000};b", ["a\ufffdb"], id="endless reference"),
         ("<p>cut off <a href='x", ["cut off"]),
     ],
 )
