@@ -36,7 +36,7 @@ BLOCK_IDS = Setting("spark.starloom.blockIds", 16_384)
 TASK_ROWS = Setting("spark.starloom.taskRows", 4_000_000)
 
 # Rows in one bucket of a keyed table: about what finding a single key has to read.
-BUCKET_ROWS = Setting("spark.starloom.bucketRows", 500_000)
+BUCKET_ROWS = Setting("spark.starloom.bucketRows", 100_000)
 
 # The most bytes of arriving files that a stream takes as one batch.
 BATCH_BYTES = Setting("spark.starloom.batchBytes", 8 * 1024**3)
