@@ -1,6 +1,6 @@
 """Solving one ridge regression per user or movie: the half-step of alternating least squares."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.ratings import is_valid
-from starloom.functions.vectors import weighted_sum
 from starloom.operators.factors import FactorModel
 from starloom.operators.skew import Lookup, lookup
 from starloom.operators.tiles import as_matrix
@@ -20,37 +19,49 @@ def solve_vectors(
     rows: DataFrame,
     key: str,
     rank: int,
-    ridge: Column,
-    background: np.ndarray | None = None,
-    weight: str = "1",
+    ridge: Column | float = 0.0,
+    ridge_per_row: float = 0.0,
+    background: np.ndarray | float = 0.0,
+    weight: Column | int = 1,
 ) -> DataFrame:
     """``key, n_ratings, features``: per key, the vector that best maps ``features`` to ``target``.
 
-    The vector ``x`` minimizes the squared errors over the key's rows plus ``ridge * |x|**2``, plus
-    ``x @ background @ x`` if that matrix is given. ``ridge`` is a positive aggregate of the key's
-    rows, and a row counts as often as the SQL expression ``weight`` says. The normal equations are
-    plain sums, so Spark combines them before the shuffle and a key of any size arrives as one small
-    system.
+    The vector ``x`` minimizes the squared errors of the key's rows, each counted ``weight`` times,
+    plus ``(ridge + ridge_per_row * n_ratings) * |x|**2``, plus ``x @ background @ x``. The normal
+    equations are plain sums, so each task adds up its own before the shuffle, and a key of any size
+    leaves a task as one small system.
     """
-    systems = rows.groupBy(key).agg(
-        F.sum(F.expr(weight)).alias("n_ratings"),
-        ridge.cast("double").alias("ridge"),
-        _gram_sums(rank, weight).alias("gram"),
-        weighted_sum("features", f"target * {weight}", rank).alias("moments"),
-    )
+    left, right = np.triu_indices(rank + 1)
 
-    def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            matrices = _symmetric(as_matrix(batch["gram"]), rank)
-            matrices += batch["ridge"].to_numpy()[:, None, None] * np.eye(rank)
-            if background is not None:
-                matrices += background
-            solutions = np.linalg.solve(matrices, as_matrix(batch["moments"])[:, :, None])
-            features = pa.ListArray.from_arrays(np.arange(len(batch) + 1) * rank, solutions.ravel())
-            yield batch.select([key, "n_ratings"]).append_column("features", features)
+    def products(batch: pa.RecordBatch) -> np.ndarray:
+        values = np.vstack([as_matrix(batch["features"]).T, batch["target"]])
+        weights = batch["weight"].to_numpy()
+        terms = np.empty((2 + len(left), len(batch)))
+        terms[0], terms[1] = weights, weights * batch["ridge"].to_numpy()
+        for at, start in enumerate(2 + np.flatnonzero(left == right)):
+            np.multiply(values[at:], weights * values[at], out=terms[start:][: rank + 1 - at])
+        return terms
+
+    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for keys, sums in _summed_by_key(batches, products):
+            yield pa.record_batch({key: keys, "sums": [row.tobytes() for row in sums]})
 
+    def unpacked(batch: pa.RecordBatch) -> np.ndarray:
+        return np.frombuffer(b"".join(batch["sums"].to_pylist())).reshape(len(batch), -1).T
+
+    def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for keys, sums in _summed_by_key(batches, unpacked):
+            counts, moments = sums[:, 0], _symmetric(sums[:, 2:], rank + 1)[:, :rank]
+            penalties = (sums[:, 1] / counts + ridge_per_row * counts)[:, None, None] * np.eye(rank)
+            vectors = np.linalg.solve(moments[..., :-1] + penalties + background, moments[..., -1:])
+            features = pa.ListArray.from_arrays(np.arange(len(keys) + 1) * rank, vectors.ravel())
+            yield pa.record_batch({key: keys, "n_ratings": np.int64(counts), "features": features})
+
+    factors = F.lit(weight).alias("weight"), F.lit(ridge).alias("ridge")
+    examples = rows.select(key, "features", "target", *factors).sortWithinPartitions(key)
+    systems = examples.mapInArrow(partial_sums, f"{key} bigint, sums binary").repartition(key)
     schema = f"{key} bigint, n_ratings bigint, features array<double>"
-    return systems.mapInArrow(solve, schema)
+    return systems.sortWithinPartitions(key).mapInArrow(solve, schema)
 
 
 def gram_matrix(vectors: DataFrame, rank: int) -> np.ndarray:
@@ -68,8 +79,7 @@ def fold_in(
     (key,) = set(PAIR) - set(fixed.keys)
     valid = ratings.where(is_valid()).select(*PAIR, F.col("rating").alias("target"))
     unknown = lookup(valid, known.select(key), key, how="left_anti")
-    ridge = reg_param * F.count("*")
-    return solve_vectors(fixed.join(unknown), key, fixed.measured["rank"], ridge)
+    return solve_vectors(fixed.join(unknown), key, fixed.measured["rank"], ridge_per_row=reg_param)
 
 
 def extended(model: FactorModel, ratings: DataFrame) -> FactorModel:
@@ -82,10 +92,28 @@ def extended(model: FactorModel, ratings: DataFrame) -> FactorModel:
     return FactorModel(model.users, completed(model.movies, model.user_lookup))
 
 
-def _gram_sums(rank: int, weight: str = "1") -> Column:
+def _summed_by_key(
+    batches: Iterator[pa.RecordBatch], terms_of: Callable[[pa.RecordBatch], np.ndarray]
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Keys and their sums, for rows sorted by their first column and a column of terms for each."""
+    keys = sums = None
+    for batch in filter(len, batches):
+        new_keys, starts = np.unique(batch.column(0).to_numpy(), return_index=True)
+        new_sums = np.add.reduceat(terms_of(batch), starts, axis=1).T
+        if keys is not None and keys[-1] == new_keys[0]:
+            new_sums[0] += sums[-1]
+            keys, sums = keys[:-1], sums[:-1]
+        if keys is not None and len(keys):
+            yield keys, sums
+        keys, sums = new_keys, new_sums
+    if keys is not None:
+        yield keys, sums
+
+
+def _gram_sums(rank: int) -> Column:
     """Aggregate: the upper triangle of the summed outer products, row by row."""
     cells = zip(*np.triu_indices(rank))
-    sums = ", ".join(f"sum(double(features[{i}]) * features[{j}] * {weight})" for i, j in cells)
+    sums = ", ".join(f"sum(double(features[{i}]) * features[{j}])" for i, j in cells)
     return F.expr(f"array({sums})").cast("array<double>")
 
 

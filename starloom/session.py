@@ -10,6 +10,8 @@ RECOMMENDED_CONF = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Sizes are taken with Observation, which would wait forever for an event that was dropped.
     "spark.scheduler.listenerbus.eventqueue.shared.capacity": "1000000",
+    # A megabyte of Parquet holds enough ratings to be worth a task, if cores would otherwise idle.
+    "spark.sql.files.openCostInBytes": "1m",
     # Recording the Python call site of every expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -103,7 +103,7 @@ class _Side:
         """Fit ``own`` to the votes with the other side ``fixed``; store and return the result."""
         rows = own.join(fixed.join(votes).drop("n_ratings"), features="start", n_ratings="n_before")
         rows = rows.withColumn("target", F.col("rating") - dot("start", "features", self.rank))
-        inertia = self.inertia + _INERTIA_PER_RATING * F.max("n_before")
+        inertia = self.inertia + _INERTIA_PER_RATING * F.col("n_before")
         steps = solve_vectors(rows, self.key, self.rank, inertia)
         moved = own.join(steps, features="start", n_ratings="n_before").select(
             self.key,
