@@ -12,7 +12,7 @@ from starloom.operators.skew import Lookup
 from starloom.sources import files
 from starloom.sources.dataset import table_path
 
-# Spark gives no task less of a file than this, so a small table would keep few cores busy.
+# A table with less than this per core has too few row groups to keep the cores busy.
 _LEAST_SPLIT_BYTES = 4 * 1024 * 1024
 
 
