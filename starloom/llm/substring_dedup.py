@@ -4,17 +4,19 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.llm.arrays import list_column, offsets_of, owners_of, ranges
 from starloom.llm.corpus import distinct_documents, texts_of
 from starloom.llm.groups import repeated_rows, store
 from starloom.llm.text import Texts, Words, gram_hashes, hash128, map_blocks, pieces
+from starloom.operators.skew import Lookup, salted_join
 
 UNITS = ("line", "paragraph")
 
-_OCCURRENCE = "doc_id bigint, first int, n_words int, high bigint, low bigint"
+_OCCURRENCE = "doc_id bigint, first int, n_words int, ends_text boolean, high bigint, low bigint"
+_SOURCE = ["source_id", "source_first"]
 _RESULT = (
     "doc_id bigint, text string, n_removed_chars bigint, "
     "removed array<struct<start: bigint, end: bigint, source_id: bigint>>"
@@ -31,9 +33,9 @@ def remove_repeated_passages(
     cut if it has ``min_words``, so that a common short phrase does not tear a text.
 
     A passage pasted into the middle of a line repeats no whole line. So runs of ``min_words`` words
-    that their content singles out are units too, and any repeat of ``sure_words`` words holds one.
-    Up to ``sure_words - min_words`` words at each end of such a passage may stay. ``None`` turns
-    these units off.
+    that their content singles out are units too, and so are the runs of ``sure_words`` words around
+    the ends of the passages found by those. Every word of a run of ``sure_words`` that occurs
+    earlier is therefore cut. ``None`` leaves only whole lines or paragraphs as units.
 
     Returns per document ``doc_id``, the ``text`` that is left, ``n_removed_chars`` and ``removed``:
     each passage's ``start`` and ``end`` in code points of the original text, and the ``source_id``
@@ -47,15 +49,52 @@ def remove_repeated_passages(
     if not 1 <= min_words <= (sure_words or min_words):
         raise ValueError("min_words must be from 1 to sure_words")
     texts = distinct_documents(texts_of(docs))
-    units = store(map_blocks(texts, partial(_hash_units, unit, min_words, sure_words), _OCCURRENCE))
-    rank = F.struct("doc_id", "first")
-    repeats = repeated_rows(units, "high", "low", kept=F.min(rank)).where(rank != F.col("kept"))
-    entry = F.struct("first", "n_words", F.col("kept.doc_id").alias("source_id"))
-    cuts = repeats.groupBy("doc_id").agg(F.sort_array(F.collect_list(entry)).alias("repeats"))
+    units = map_blocks(texts, partial(_hash_units, unit, min_words, sure_words), _OCCURRENCE)
+    shared = _shared(units)
+    if sure_words is not None and sure_words > min_words:
+        anchors = Lookup(_anchors(shared, min_words, sure_words - min_words)).hinted
+        around = partial(_hash_surroundings, min_words, sure_words)
+        stretches = map_blocks(texts.join(anchors, "doc_id"), around, _OCCURRENCE)
+        shared = shared.union(_shared(stretches))
+    entries = F.sort_array(F.collect_list(F.struct("first", "n_words", "source_id")))
+    cuts = shared.where("is_repeat").groupBy("doc_id").agg(entries.alias("repeats"))
     marked = texts.join(store(cuts).hint("merge"), "doc_id", "left")
     return map_blocks(marked, partial(_cut, min_words), _RESULT)
 
 
+def _shared(units: DataFrame) -> DataFrame:
+    """All occurrences of the units that have several, each with the place of the earliest."""
+    rank = F.struct("doc_id", "first")
+    grouped = repeated_rows(store(units), "high", "low", kept=F.min(rank))
+    source = [F.col("kept")[field].alias(name) for field, name in zip(("doc_id", "first"), _SOURCE)]
+    is_repeat = (rank != F.col("kept")).alias("is_repeat")
+    return store(grouped.select("doc_id", "first", "n_words", "ends_text", *source, is_repeat))
+
+
+def _anchors(shared: DataFrame, run: int, margin: int) -> DataFrame:
+    """Per ``doc_id`` the ``anchors``: where the runs begin from which a passage may grow.
+
+    Those are the runs that are repeated somewhere less than ``margin`` words from the end of a
+    passage, with text beyond that end. A copy of a whole text has none, and costs no second look.
+    """
+    first, end = F.col("first"), F.col("first") + F.col("n_words")
+    in_order = Window.partitionBy("doc_id").orderBy("first")
+    reach = F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    passage = Window.partitionBy("doc_id", "start")
+    open_before = (F.col("start") > 0) & (first - margin < F.col("start"))
+    open_after = ~F.max("ends_text").over(passage) & (end + margin > F.max(end).over(passage))
+    outermost = (
+        shared.where("is_repeat")
+        .withColumn("start", F.when(first > F.coalesce(reach, F.lit(-1)), first))
+        .withColumn("start", F.max("start").over(in_order))
+        .withColumn("is_open", open_before | open_after)
+        .where(F.col("is_open") & (F.col("n_words") == run))
+    )
+    runs = shared.where(F.col("n_words") == run).select("doc_id", "first", *_SOURCE)
+    wanted = salted_join(runs, outermost.select(*_SOURCE).distinct(), _SOURCE)
+    return wanted.groupBy("doc_id").agg(F.collect_list("first").alias("anchors"))
+
+
 def _hash_units(unit: str, min_words: int, sure_words: int | None, block: pa.RecordBatch) -> tuple:
     words = Texts.of(block["text"]).lower().words()
     borders = words.lines()
@@ -66,9 +105,24 @@ def _hash_units(unit: str, min_words: int, sure_words: int | None, block: pa.Rec
     if sure_words is not None:
         inner = _singled_out(words, min_words, sure_words)
         first, end = np.concatenate([first, inner]), np.concatenate([end, inner + min_words])
+    return _occurrences(block, words, first, end)
+
+
+def _hash_surroundings(run: int, stretch: int, block: pa.RecordBatch) -> tuple:
+    """Every ``stretch`` words of a text that hold the ``run`` words at one of its anchors."""
+    words = Texts.of(block["text"]).lower().words()
+    text = owners_of(block["anchors"].value_lengths().to_numpy())
+    anchors = block["anchors"].flatten().to_numpy()
+    earliest = np.maximum(anchors + run - stretch, 0)
+    latest = np.minimum(anchors, words.counts[text] - stretch)
+    first = np.unique(ranges(words.first[text] + earliest, np.maximum(latest - earliest + 1, 0)))
+    return _occurrences(block, words, first, first + stretch)
+
+
+def _occurrences(block: pa.RecordBatch, words: Words, first: np.ndarray, end: np.ndarray) -> tuple:
     text = words.text_of(first)
-    digests = hash128(words.phrases(first, end))
-    return block["doc_id"].take(text), first - words.first[text], end - first, *digests
+    place = first - words.first[text], end - first, end == words.first[text + 1]
+    return block["doc_id"].take(text), *place, *hash128(words.phrases(first, end))
 
 
 def _singled_out(words: Words, run: int, stretch: int) -> np.ndarray:

@@ -1,4 +1,4 @@
-"""Repeated passages: whole units exactly, and pasted ones within their guarantee."""
+"""Repeated passages, whole units and pasted ones alike, against a search of all runs of words."""
 
 import random
 import re
@@ -29,6 +29,12 @@ def repeated_words(texts, run):
     return repeated
 
 
+def cut_words(text, spans):
+    """The numbers of the words that lie in a span."""
+    found = enumerate(re.finditer(r"\S+", text, re.ASCII))
+    return {at for at, word in found if any(start <= word.start() < end for start, end, _ in spans)}
+
+
 @pytest.mark.parametrize(("unit", "separator"), [("line", "\n"), ("paragraph", "\n \n")])
 def test_only_the_earliest_of_equal_units_stays(spark, cluster_like, unit, separator):
     draw = random.Random(3)
@@ -58,11 +64,34 @@ def test_a_passage_is_found_wherever_it_is_pasted_and_a_short_one_stays(spark):
             ((start, end, source_id),) = spans
             removed = rows[doc_id][1][start:end].strip()
             assert source_id == doc_id - 1
-            assert removed in prose(50, doc_id // 2) and len(removed.split()) >= 32
+            assert removed == prose(50, doc_id // 2)
         else:
             assert not spans
 
 
+def test_a_passage_is_cut_whole_although_its_middle_is_older(spark):
+    passage = prose(90, 1)
+    middle = " ".join(passage.split()[3:-3])
+    rows = [(1, f"a {middle} b"), (2, f"c {passage} d"), (3, f"e {passage} f")]
+    result = remove_repeated_passages(documents(spark, rows)).where("doc_id != 2")
+    assert_rows(result.select("doc_id", "text"), [rows[0], (3, "e f")])
+
+
+def test_overlapping_excerpts_of_a_hot_text_are_cut_to_the_word(spark, cluster_like):
+    draw, hot = random.Random(5), prose(400, 5).split()
+
+    def excerpt():
+        start = draw.choice([0, draw.randrange(len(hot))])
+        return hot[start : start + draw.randint(1, 30)] + ["again"] * draw.choice([0, 0, 1, 14])
+
+    texts = {n: " ".join(sum([excerpt() for _ in range(1 + n % 4)], [])) for n in range(120)}
+    sure, possible = repeated_words(texts, 12), repeated_words(texts, 5)
+    result = remove_repeated_passages(documents(spark, texts.items()), min_words=5, sure_words=12)
+    for doc_id, text, _, spans in rows_of(result):
+        assert text == cut(texts[doc_id], spans)
+        assert sure[doc_id] <= cut_words(texts[doc_id], spans) <= possible[doc_id]
+
+
 def test_the_query_cuts_every_long_repeat_and_nothing_new(spark, medium_data):
     texts = named(stored(medium_data, "documents", "doc_id", "text"))
     sure, possible = repeated_words(texts, 50), repeated_words(texts, 32)
@@ -71,7 +100,7 @@ def test_the_query_cuts_every_long_repeat_and_nothing_new(spark, medium_data):
     assert len(result) == len(texts) and any(sure.values())
     for doc_id, text, _, spans in result:
         original = texts[doc_id]
-        assert text == cut(original, spans) and (spans or not sure[doc_id])
+        assert text == cut(original, spans) and sure[doc_id] <= cut_words(original, spans)
         for at, word in enumerate(re.finditer(r"\S+", original, re.ASCII)):
             if at not in possible[doc_id] and any(a <= word.start() < b for a, b, _ in spans):
                 line = original.split("\n")[original.count("\n", 0, word.start())]
