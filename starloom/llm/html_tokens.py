@@ -47,6 +47,15 @@ _FURNITURE_WORDS = frozenset(
     "replies reply share side sidebar social sponsor sponsored subscribe topbar widget".split()
 )
 
+# Words that make a header the article's own and not the page's.
+_ARTICLE_WORDS = frozenset({"article", "entry", "post", "story"})
+
+# A heading that opens the readers' part of a page, in English, German, French or Spanish.
+_COMMENTS_HEADING = re.compile(
+    r"[\d\W]*(?:comments|1 comment|replies|kommentare|commentaires|comentarios)[\d\W]*",
+    re.IGNORECASE,
+)
+
 # Browsers too stop nesting at some depth; deeper elements only separate blocks.
 _MAX_DEPTH = 100
 _LINK_SHARE = 0.7
@@ -67,6 +76,8 @@ _ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
 # Parts of names such as "has-sidebar", which tell what stands beside an element, not what it is.
 _LAYOUT_FLAG = re.compile(r"\b(?:has|with|without|no|tag|category)[-_]\S*")
+_CAMEL_HUMP = re.compile(r"(?<=[a-z])(?=[A-Z])")
+_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
 class Page(NamedTuple):
@@ -124,10 +135,17 @@ class _Reader:
     def end_block(self) -> None:
         if self.pending:
             if block := " ".join("".join(self.pending).split()):
+                if _COMMENTS_HEADING.fullmatch(block) and self._heads_a_box():
+                    self.tokens[-2] = FURNITURE + self.tokens[-2]
                 self.tokens.append(LINKS if self.link_chars > _LINK_SHARE * len(block) else TEXT)
                 self.blocks.append(block)
             self.pending, self.link_chars, self.after_break = [], 0, False
 
+    def _heads_a_box(self) -> bool:
+        """Whether the last two tokens open a box and, as the first thing in it, a subheading."""
+        box, heading = (token.partition(".")[0] for token in ["", "", *self.tokens[-2:]][-2:])
+        return box in ("div", "section") and heading in HEADINGS and heading != "h1"
+
     def _add_inline_box(self, tag: str, closing: bool, attributes: str) -> None:
         if closing and tag in self.open_tags:
             self.end_block()
@@ -154,15 +172,21 @@ class _Reader:
     def _label(self, tag: str, attributes: str) -> str:
         label, words, hidden = tag, {tag}, False
         if attributes:
-            found = _ATTRIBUTE.findall(attributes.lower())
-            values = defaultdict(str, {key: value.strip("\"'") for key, value in found})
+            found = _ATTRIBUTE.findall(attributes)
+            values = defaultdict(str, {key.lower(): value.strip("\"'") for key, value in found})
             # The id of a heading is made from its title, and says nothing of its role.
             named = "" if tag in HEADINGS else values["id"]
-            names = _LAYOUT_FLAG.sub("", f"{values['class']} {values['role']} {named}")
-            words.update(re.findall("[a-z]+", names))
+            names = _CAMEL_HUMP.sub("-", f"{values['class']} {values['role']} {named}")
+            names = _LAYOUT_FLAG.sub("", names.lower())
+            # A label for screen readers is free text, so it counts only as a whole.
+            words.update(re.findall("[a-z]+", names), [values["aria-label"].lower()])
             label = ".".join([tag, *re.findall("[a-z][a-z_-]*", names)[:1]])
-            hidden = "hidden" in values or "display:none" in values["style"].replace(" ", "")
-        heads_page = "header" in words and {"article", "main"}.isdisjoint(self.open_tags)
-        if hidden or heads_page or tag in _FURNITURE_TAGS or not _FURNITURE_WORDS.isdisjoint(words):
-            return FURNITURE + label
-        return label
+            hidden = "hidden" in values or _HIDING_STYLE.search(values["style"])
+        return FURNITURE + label if hidden or self._is_furniture(tag, words) else label
+
+    def _is_furniture(self, tag: str, words: set[str]) -> bool:
+        if tag in _FURNITURE_TAGS or not _FURNITURE_WORDS.isdisjoint(words):
+            return True
+        if "header" in words and _ARTICLE_WORDS.isdisjoint(words):
+            return {"article", "main"}.isdisjoint(self.open_tags)
+        return False

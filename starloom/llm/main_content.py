@@ -1,7 +1,7 @@
 """Which slots of a wrapper hold the article, judged by what they hold across the site."""
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Sequence, Set
 from typing import NamedTuple
 
 from starloom.llm.html_tokens import FURNITURE, HEADINGS, LINKS
@@ -11,6 +11,9 @@ from starloom.llm.wrappers import GROUP, Evidence, Term
 _PROSE = HEADINGS | {"p", "pre"}
 _PARTS = _PROSE | {"blockquote", "dl", "figure", "ol", "ul"}
 
+# Elements that name what follows them, often with the same words on every page.
+_CAPTIONS = HEADINGS - {"h1"} | {"caption", "dt", "th"}
+
 # A text belongs to the template once this many different pages have it and none has another.
 _TEMPLATE_PAGES = 3
 
@@ -57,21 +60,49 @@ def article_blocks(matched: Term, own: dict[int, Evidence]) -> list[int]:
     """The numbers of the article's blocks, given a wrapper that was matched to the page.
 
     Navigation, declared furniture and the template's own words are set aside. The article is then
-    the innermost element that has most of the text that changes from page to page. A slot that is
-    new to the wrapper is judged by the page's ``own`` evidence for its first block.
+    the innermost element that has most of the text that changes from page to page, with its
+    headline and the fixed captions that stand directly before such text. A slot that is new to the
+    wrapper is judged by the page's ``own`` evidence for its first block.
     """
     whole = _weighed(matched, own)
     content = _without_furniture(whole, sum(box.weight for box in whole))
-    boxes = [box for root in _region(content) for box in root.walk()]
+    region = [_without_inner_articles(root) for root in _region(content)]
+    boxes = [box for root in region for box in root.walk()]
     only_template = all(box.is_template for box in boxes if box.blocks)
     chosen = {n for box in boxes if only_template or not box.is_template for n in box.blocks}
-    if chosen and all(box.tag != "h1" for box in boxes):
-        slots = [box for title in content[0].walk() if title.tag == "h1" for box in title.children]
-        titles = sorted(n for box in slots if not box.is_template for n in box.blocks)
-        chosen.update([n for n in titles if n < min(chosen)][-1:])
+    if not chosen:
+        return []
+    if all(box.tag != "h1" for box in boxes):
+        chosen.update(_headline_and_lead(list(content[0].walk()), min(chosen)))
+    captions = _CAPTIONS | {"h1"} if region[0].tag == "article" else _CAPTIONS
+    for number in reversed(_blocks_of(boxes, captions, is_template=True)):
+        if number + 1 in chosen:
+            chosen.add(number)
     return sorted(chosen)
 
 
+def _blocks_of(boxes: list[_Box], tags: Set[str], is_template: bool = False) -> list[int]:
+    slots = [slot for box in boxes if box.tag in tags for slot in box.children]
+    return sorted(n for slot in slots if slot.is_template == is_template for n in slot.blocks)
+
+
+def _headline_and_lead(page: list[_Box], body_start: int) -> list[int]:
+    """The last headline before the body of the article, and the paragraphs between the two."""
+    headline = [n for n in _blocks_of(page, {"h1"}) if n < body_start][-1:]
+    lead = range(min(headline, default=body_start), body_start)
+    return headline + [n for n in _blocks_of(page, {"p"}) if n in lead]
+
+
+def _without_inner_articles(root: _Box) -> _Box:
+    """Articles inside one that has paragraphs of its own are comments on it, or teasers."""
+
+    def pruned(box: _Box) -> _Box:
+        own = [child for child in box.children if child.label.partition(".")[0] != "article"]
+        return box._replace(children=list(map(pruned, own)))
+
+    return outer if root.tag == "article" and (outer := pruned(root)).holds("p") else root
+
+
 def _weighed(term: Term, own: dict[int, Evidence], in_prose: bool = False) -> list[_Box]:
     """The boxes of a term, leaving out what the page lacks and its lists of links."""
     if term.is_slot:

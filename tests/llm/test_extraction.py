@@ -31,6 +31,14 @@ SITES = {
     "class=text>{body}<span class=promo><span>Buy</span> {advert}</span></div>"
     "<div class=sidebar>{advert}</div><div class=comments>{comments}</div>"
     "<ul><li>{menu}<li>{menu}</ul></div></form>",
+    "nested": "{menu}<article><h1>{title}</h1>{body}<div class=b>{comments}</div></article>",
+    "announced": "<main><h1>{title}</h1>{body}<div><h3>3 Kommentare</h3><p>{advert}</div></main>",
+    "humped": "<article><h1>{title}</h1><div class=adSlot>{advert}</div>{body}"
+    "<div ID=userComments><p>{advert}</div></article>",
+    "spoken": "<article><h1>{title}</h1><div aria-label=Advertisement>{advert}</div><section "
+    "aria-label='How to share'>{body}</section><p style='VISIBILITY: hidden'>{advert}</article>",
+    "entry": "<div><div class=entry-header><h1>{title}</h1></div><div class=k>{body}</div></div>",
+    "wrapped": "<article><h1>{title}</h1><article>{body}</article></article>",
 }
 
 
@@ -122,6 +130,26 @@ def test_each_site_is_read_by_its_own_wrapper(spark, cluster_like):
     assert_rows(infer_wrappers(table.where("page_id <= 12").coalesce(1)), rows_of(earlier))
 
 
+@pytest.mark.parametrize(
+    ("template", "blocks"),
+    [
+        ("<div class=a><h1>{0}</h1><p>{1}</div><div class=b><p>{2}</div>", "{0}|{1}|{2}"),
+        ("<article><h1>Daily report</h1><p>{2}</article>", "Daily report|{2}"),
+        ("<div><h1>The Site</h1><h2>{0}</h2><p>{2}</div>", "{0}|{2}"),
+        (
+            "<div><h1>{0}</h1><h2>See also</h2><ul><li><a href=x>{1}</a></ul><h2>Method</h2><p>{2}"
+            "<table><tr><th>Name<th>Value<tr><td>{0}<td>{1}</table><h2>Thanks</h2></div>",
+            "{0}|Method|{2}|Name|Value|{0}|{1}",
+        ),
+    ],
+)
+def test_leads_and_fixed_captions_belong_to_the_article(spark, template, blocks):
+    parts = {n: (prose(4, n), prose(12, 100 + n), prose(150, 200 + n)) for n in range(8)}
+    rows = [(n, "//a.example", template.format(*texts)) for n, texts in parts.items()]
+    expected = [(n, blocks.replace("|", "\n\n").format(*texts)) for n, texts in parts.items()]
+    assert_rows(extract_main_text(pages(spark, rows)).drop("url"), expected)
+
+
 def test_the_query_returns_each_whole_article(spark, medium_data):
     expected = []
     for page_id, url, markup in stored(medium_data, "pages", "page_id", "url", "html"):
