@@ -2,30 +2,45 @@
 
 import itertools
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from functools import partial, reduce
 from operator import itemgetter
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.groups import store
 from starloom.llm.html_tokens import FURNITURE, LINKS, Page, tokenize
 from starloom.llm.main_content import article_blocks
 from starloom.llm.text import map_blocks
-from starloom.llm.wrappers import Evidence, Term, expression_of, generalize, pack, unpack
-from starloom.operators.skew import lookup
-
-_PARTIAL = "host string, part bigint, wrapper binary"
+from starloom.llm.wrappers import (
+    GROUP,
+    REMEMBERED_DIGESTS,
+    Evidence,
+    Term,
+    expression_of,
+    generalize,
+    pack,
+    unpack,
+)
+from starloom.operators.skew import Lookup, lookup
+
+_PARTIAL = "host string, part bigint, is_full boolean, patterns array<bigint>, wrapper binary"
+_WRAPPER = "host string, patterns array<bigint>, wrapper binary"
+_SLOT = (
+    "host string, wrapper_id bigint, path bigint, "
+    "n_pages bigint, n_chars bigint, texts array<bigint>, pages array<bigint>"
+)
 
 # A host's wrapper is put together in this many parts, then in fewer, so no task sees all its pages.
 _PARTS_PER_LEVEL = (1024, 32, 1)
 
 _BLOCK_BYTES = 16 * 1024 * 1024
 _WRAPPERS_PER_BATCH = 256
+_PATTERNS_PER_WRAPPER = 100_000
 
 
 def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> DataFrame:
@@ -33,31 +48,123 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
 
     ``pages`` have ``page_id``, ``url`` and ``html``; the result has ``page_id``, ``url`` and
     ``text``, whose blocks are separated by blank lines. ``wrappers`` of an earlier crawl may be
-    given; otherwise they are inferred from all the pages. Whatever part of a page its host's
-    wrapper does not know is judged by that page alone, so no page goes unread.
+    given; otherwise they are inferred from all the pages. A page is read by the wrapper that took
+    its pattern, or else by the one of its host that took the most. Whatever part of the page that
+    wrapper does not know is judged by the page alone, so no page goes unread.
 
     Null, empty or contentless html gives an empty text. Pages without a readable url count as one
     host. Every row is answered, whatever its id, and copies of a page count as one page.
     """
     if wrappers is None:
         wrappers = infer_wrappers(pages)
-    paired = lookup(_with_host(pages), wrappers.select("host", "wrapper"), "host", how="left")
+    paired = _with_wrapper(_with_host(pages), wrappers)
     return map_blocks(paired, _extract, "page_id bigint, url string, text string", "html")
 
 
 def infer_wrappers(pages: DataFrame, max_terms: int = 2_000) -> DataFrame:
-    """Per ``host`` the ``wrapper`` of all its pages, which ``wrappers.unpack`` reads.
+    """Each ``host``'s ``wrapper``, which ``wrappers.unpack`` reads, and the ``patterns`` it took.
 
     Pages of one pattern are pooled where they are read. Patterns are then aligned in the order of
-    their hashes, so the result does not depend on the partitioning. A wrapper does not take up a
-    pattern that would make it longer than ``max_terms``, as on a host without a template.
+    their hashes, so the result does not depend on the partitioning. Where a pattern would make a
+    wrapper longer than ``max_terms``, the host gets a further wrapper. Its wrappers then share what
+    they saw in slots at the same place, so a notice is known as such whichever took the page.
     """
     parts = map_blocks(_with_host(pages), _pooled_patterns, _PARTIAL, "html", _BLOCK_BYTES)
     for n_parts in _PARTS_PER_LEVEL:
-        dealt = parts.withColumn("into", F.col("part") % n_parts).repartition("host", "into")
-        ordered = dealt.sortWithinPartitions("host", "into", "part")
+        into = F.when(F.col("is_full"), _wrapper_id()).otherwise(F.col("part") % n_parts)
+        dealt = parts.withColumn("into", into).repartition("host", "into")
+        ordered = dealt.sortWithinPartitions("host", "into", "is_full", "part")
         parts = ordered.mapInArrow(partial(_aligned_parts, max_terms), _PARTIAL)
-    return store(parts.drop("part"))
+    parts = store(parts.drop("part"))
+    wrappers, full = parts.drop("is_full"), parts.where("is_full")
+    if full.isEmpty():
+        return wrappers
+    split = Lookup(full.select("host").distinct(), "host")
+    shared = _with_shared_evidence(split.join(wrappers, "left_semi"))
+    return store(split.join(wrappers, "left_anti").unionByName(shared))
+
+
+def _wrapper_id() -> Column:
+    """Tells the wrappers of a host apart, since each pattern is taken by one of them."""
+    return F.col("patterns")[0]
+
+
+def _with_shared_evidence(wrappers: DataFrame) -> DataFrame:
+    """Give each slot the evidence of all slots of its host that have its path."""
+
+    def slots_of(block: pa.RecordBatch) -> Iterable:
+        rows = [
+            (row["host"], row["wrapper_id"], path, *evidence)
+            for row in block.to_pylist()
+            for path, evidence in _slots(unpack(row["wrapper"]))
+        ]
+        return zip(*rows) if rows else [[]] * (3 + len(Evidence._fields))
+
+    def refilled(block: pa.RecordBatch) -> tuple:
+        packed = []
+        for own, slots in zip(block["wrapper"], block["slots"]):
+            wrapper = unpack(own.as_py())
+            seen = {slot.pop("path"): Evidence(**slot) for slot in slots.as_py() or ()}
+            packed.append(pack(_filled(wrapper, (seen[path] for path, _ in _slots(wrapper)))))
+        return block["host"], block["patterns"], packed
+
+    def least(name: str) -> Column:
+        digests = F.sort_array(F.array_distinct(F.flatten(F.collect_list(name))))
+        return F.slice(digests, 1, REMEMBERED_DIGESTS).alias(name)
+
+    keys, named = ["host", "wrapper_id"], wrappers.withColumn("wrapper_id", _wrapper_id())
+    slots = store(map_blocks(named.drop("patterns"), slots_of, _SLOT, "wrapper"))
+    sums = [F.sum(name).alias(name) for name in ("n_pages", "n_chars")]
+    pooled = slots.groupBy("host", "path").agg(*sums, least("texts"), least("pages"))
+    known = lookup(slots.select(*keys, "path"), pooled, "host", "path").groupBy(*keys)
+    gathered = known.agg(F.collect_list(F.struct("path", *Evidence._fields)).alias("slots"))
+    paired = named.join(gathered.hint("merge"), keys, "left")
+    return map_blocks(paired, refilled, _WRAPPER, "wrapper")
+
+
+def _slots(term: Term, path: int = 0) -> Iterator[tuple[int, Evidence]]:
+    """The evidence of each slot, under a hash of the labels that lead to it.
+
+    Siblings of one label are counted off. Groups are passed over, since a page has no such element.
+    """
+
+    def members(outer: Term) -> Iterator[Term]:
+        for inner in outer.body:
+            yield from members(inner) if inner.label.startswith(GROUP) else [inner]
+
+    if term.is_slot:
+        yield path, term.evidence
+    met = Counter()
+    for inner in members(term):
+        met[inner.label] += 1
+        yield from _slots(inner, _digest(f"{path} {met[inner.label]} {inner.label}"))
+
+
+def _with_wrapper(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
+    """Add each page's ``wrapper``. It is parsed for that only if its host has several."""
+
+    def with_pattern(block: pa.RecordBatch) -> tuple:
+        digests = [_digest(expression.pattern()) for _, _, expression in _parsed(block)]
+        return *block.columns, digests
+
+    named = wrappers.withColumn("wrapper_id", _wrapper_id())
+    widest = F.max_by("wrapper_id", F.struct(F.size("patterns"), "wrapper_id")).alias("widest")
+    hosts = named.groupBy("host").agg(widest, F.count("*").alias("n_wrappers"))
+    split = Lookup(hosts.where("n_wrappers > 1").drop("n_wrappers"), "host")
+    if split.n_rows == 0:
+        return lookup(pages, wrappers.select("host", "wrapper"), "host", how="left")
+
+    single = split.join(wrappers.select("host", "wrapper"), "left_anti")
+    plain = lookup(split.join(pages, "left_anti"), single, "host", how="left")
+    others = split.join(pages)
+    schema = f"{others.schema.toNullable().toDDL()}, pattern bigint"
+    parsed = store(map_blocks(others, with_pattern, schema, "html"))
+    several = split.join(named, "left_semi")
+    routes = several.select("host", "wrapper_id", F.explode("patterns").alias("pattern"))
+    routed = lookup(parsed, routes, "host", "pattern", how="left")
+    sent = routed.withColumn("wrapper_id", F.coalesce("wrapper_id", "widest"))
+    paired = lookup(sent, several.drop("patterns"), "host", "wrapper_id")
+    return plain.unionByName(paired.select(plain.columns))
 
 
 def _with_host(pages: DataFrame) -> DataFrame:
@@ -99,38 +206,60 @@ def _own_evidence(page: Page, expression: Term) -> dict[int, Evidence]:
     return {n: Evidence(1, len(t), [zlib.crc32(t.encode())], [identity]) for n, t in texts.items()}
 
 
-def _pooled_patterns(block: pa.RecordBatch) -> Iterable:
-    def filled(term: Term, slots: Iterator[Evidence]) -> Term:
-        body = tuple([filled(inner, slots) for inner in term.body])
-        return term._replace(body=body, evidence=next(slots) if term.is_slot else None, blocks=())
+def _digest(text: str) -> int:
+    return xxhash.xxh3_64_intdigest(text.encode()) >> 1
+
+
+def _filled(term: Term, slots: Iterator[Evidence]) -> Term:
+    body = tuple([_filled(inner, slots) for inner in term.body])
+    return term._replace(body=body, evidence=next(slots) if term.is_slot else None, blocks=())
 
+
+def _pooled_patterns(block: pa.RecordBatch) -> Iterable:
     expressions, sightings = {}, defaultdict(list)
     for host, page, expression in _parsed(block):
-        digest = xxhash.xxh3_64_intdigest(expression.pattern().encode()) >> 1
+        digest = _digest(expression.pattern())
         expressions[digest] = expression
         sightings[host, digest].append(_own_evidence(page, expression).values())
-    rows = [
-        (host, digest, pack(filled(expressions[digest], map(Evidence.pooled, zip(*seen)))))
-        for (host, digest), seen in sightings.items()
-    ]
+    rows = []
+    for (host, digest), seen in sightings.items():
+        wrapper = _filled(expressions[digest], map(Evidence.pooled, zip(*seen)))
+        rows.append((host, digest, False, [digest], pack(wrapper)))
     return zip(*rows)
 
 
 def _aligned_parts(max_terms: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Fold sorted partial wrappers, one at a time, into one for each host and ``into``."""
+    """Fold sorted partial wrappers, one at a time, into an open one for each host and ``into``.
+
+    Of two that do not fit together, the longer is passed on as full and takes up nothing more.
+    """
+
+    def n_terms(wrapper: Term) -> int:
+        return sum(1 for _ in wrapper.walk())
 
-    def folded(host: str, into: int, rows: Iterator[dict]) -> dict:
-        wrapper = None
-        for _, alike in itertools.groupby(rows, itemgetter("part")):
+    def folded(host: str, into: int, is_full: bool, rows: Iterator[dict]) -> Iterator[tuple]:
+        if is_full:
+            yield from ((host, into, True, row["patterns"], row["wrapper"]) for row in rows)
+            return
+        wrapper, patterns = None, []
+        for more, alike in itertools.groupby(rows, itemgetter("patterns")):
             part = reduce(generalize, (unpack(row["wrapper"]) for row in alike))
             wider = generalize(wrapper, part) if wrapper else part
-            if sum(1 for _ in wider.walk()) <= max_terms:
+            fits = n_terms(wider) <= max_terms and len(patterns) < _PATTERNS_PER_WRAPPER
+            if fits or not wrapper:
                 wrapper = wider
-        return {"host": host, "part": into, "wrapper": pack(wrapper or expression_of(()))}
+                patterns += more
+            elif n_terms(part) > n_terms(wrapper):
+                yield host, into, True, more, pack(part)
+            else:
+                yield host, into, True, patterns, pack(wrapper)
+                wrapper, patterns = part, list(more)
+        yield host, into, False, patterns, pack(wrapper)
 
     rows = (row for batch in batches for row in batch.to_pylist())
-    groups = itertools.groupby(rows, itemgetter("host", "into"))
-    wrappers = (folded(*key, group) for key, group in groups)
+    groups = itertools.groupby(rows, itemgetter("host", "into", "is_full"))
+    names = ("host", "part", "is_full", "patterns", "wrapper")
+    wrappers = (dict(zip(names, row)) for key, group in groups for row in folded(*key, group))
     while some := list(itertools.islice(wrappers, _WRAPPERS_PER_BATCH)):
         yield pa.RecordBatch.from_pylist(some)
 

@@ -23,7 +23,7 @@ _ANONYMOUS = frozenset("div section table tbody td tr".split())
 
 _LONGEST_GROUP = 4
 _SURE_REPEATS = 4
-_REMEMBERED_DIGESTS = 24
+REMEMBERED_DIGESTS = 24
 
 
 class Evidence(NamedTuple):
@@ -37,7 +37,7 @@ class Evidence(NamedTuple):
     @staticmethod
     def pooled(parts: Sequence["Evidence"]) -> "Evidence":
         n_pages, n_chars, *digests = zip(*parts)
-        least = (heapq.nsmallest(_REMEMBERED_DIGESTS, set().union(*sets)) for sets in digests)
+        least = (heapq.nsmallest(REMEMBERED_DIGESTS, set().union(*sets)) for sets in digests)
         return Evidence(sum(n_pages), sum(n_chars), *least)
 
 

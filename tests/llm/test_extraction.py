@@ -3,6 +3,7 @@
 import html
 import re
 from functools import reduce
+from string import ascii_lowercase
 
 import pytest
 from hypothesis import given, settings
@@ -130,6 +131,34 @@ def test_each_site_is_read_by_its_own_wrapper(spark, cluster_like):
     assert_rows(infer_wrappers(table.where("page_id <= 12").coalesce(1)), rows_of(earlier))
 
 
+def test_a_host_with_more_layouts_than_one_wrapper_holds(spark):
+    def page(n):
+        """A few pages have the site's layout, and each of the others has one of its own."""
+        url = None if n % 2 else "//wide.example"
+        if n <= 20:
+            return n, url, *site_page("boxes", n)
+        own = "".join(chr(ord("g") + int(digit)) for digit in str(n))
+        kinds = ascii_lowercase[: 1 + n % 7]
+        menu = "".join(f"<div class=q{own}z{kind}><a href=x>more</a></div>" for kind in kinds)
+        return n, url, f"<p>{prose(40, n)}</p>{menu}", prose(40, n)
+
+    cases = [page(n) for n in range(1, 1501)]
+    cases += [(n, "//small.example", *site_page("boxes", n)) for n in range(2001, 2011)]
+    table = pages(spark, [case[:3] for case in cases])
+    wrappers = infer_wrappers(table.where("page_id > 2"))
+    assert_rows(extract_main_text(table, wrappers), [(n, url, text) for n, url, _, text in cases])
+    assert wrappers.where("host = ''").count() > 1
+    assert all(len(list(unpack(row.wrapper).walk())) <= 2000 for row in wrappers.collect())
+    assert_rows(infer_wrappers(table.where("page_id > 2").coalesce(1)), rows_of(wrappers))
+
+
+def test_wrappers_of_one_pattern_each_share_their_evidence(spark, any_layout):
+    made = {n: site_page("boxes", n) for n in range(1, 7)}
+    table = pages(spark, [(n, "//a.example", markup) for n, (markup, _) in made.items()])
+    result = extract_main_text(table, infer_wrappers(table, max_terms=1))
+    assert_rows(result.drop("url"), [(n, text) for n, (_, text) in made.items()])
+
+
 @pytest.mark.parametrize(
     ("template", "blocks"),
     [
