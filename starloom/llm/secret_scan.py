@@ -153,7 +153,7 @@ def _windows(rules: tuple[Rule, ...], block: pa.RecordBatch) -> tuple:
         column = pa.array([text])
         tokens = Texts.of(column).words(_TOKEN_CLASSES)
         _, *traits = _describe(tokens)
-        tags = np.pad(_true_tags(tokens, rule_spans(column, rules)[0] + spans), _REACH)
+        tags = np.pad(_true_tags(tokens, rule_spans(column, rules, group=1)[0] + spans), _REACH)
         chain = np.pad([*traits, tags], ((0, 0), (_WINDOW_TOKENS, _WINDOW_TOKENS)))
 
         striking = np.flatnonzero((traits[1] & _HOLDS_DIGIT > 0) | (tags == BEGIN))

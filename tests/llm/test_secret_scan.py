@@ -32,7 +32,7 @@ def tagger(spark, medium_data):
 
 def by_plain_rules(text):
     spans = [
-        (kind, *match.span(1))
+        (kind, *match.span())
         for kind, (pattern, least) in PLAIN_RULES.items()
         for match in re.finditer(pattern, text or "", re.ASCII)
         if len(match[1]) >= least
@@ -63,8 +63,14 @@ def test_rules_count_code_points_and_drop_short_matches(spark, tagger):
     found = dict(rows_of(tagger.scan(documents(spark, enumerate(texts)))))
     ruled = [[span for span in found[n] if span[0] != TAGGED] for n in range(len(texts))]
     assert ruled == list(map(by_plain_rules, texts))
-    both = [("assign", 9, 33), ("hex", 9, 33)]
-    assert ruled == [[("assign", 16, 26)], [], both, [("access", 1, 21)]]
+    both = [("assign", 0, 33), ("hex", 9, 33)]
+    assert ruled == [[("assign", 3, 26)], [], both, [("access", 1, 21)]]
+
+
+def test_an_assignment_is_reported_from_its_name_on(spark, tagger):
+    text = f"use secret = AKIA{'Z' * 16} here"
+    expected = [("assign", 4, 33), ("access", 13, 33)]
+    assert_rows(tagger.scan(documents(spark, [(1, text)])), [(1, expected)])
 
 
 def test_the_tagger_finds_what_no_rule_does(spark, tagger):
