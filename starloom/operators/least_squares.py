@@ -21,25 +21,21 @@ def solve_vectors(
     rank: int,
     ridge: Column | float = 0.0,
     ridge_per_row: float = 0.0,
-    background: np.ndarray | float = 0.0,
-    weight: Column | int = 1,
 ) -> DataFrame:
     """``key, n_ratings, features``: per key, the vector that best maps ``features`` to ``target``.
 
-    The vector ``x`` minimizes the squared errors of the key's rows, each counted ``weight`` times,
-    plus ``(ridge + ridge_per_row * n_ratings) * |x|**2``, plus ``x @ background @ x``. The normal
-    equations are plain sums, so each task adds up its own before the shuffle, and a key of any size
-    leaves a task as one small system.
+    The vector ``x`` minimizes the squared errors of the key's rows plus
+    ``(ridge + ridge_per_row * n_ratings) * |x|**2``. The normal equations are plain sums, so each
+    task adds up its own before the shuffle, and a key of any size leaves it as one small system.
     """
     left, right = np.triu_indices(rank + 1)
 
     def products(batch: pa.RecordBatch) -> np.ndarray:
         values = np.vstack([as_matrix(batch["features"]).T, batch["target"]])
-        weights = batch["weight"].to_numpy()
         terms = np.empty((2 + len(left), len(batch)))
-        terms[0], terms[1] = weights, weights * batch["ridge"].to_numpy()
+        terms[0], terms[1] = 1, batch["ridge"].to_numpy()
         for at, start in enumerate(2 + np.flatnonzero(left == right)):
-            np.multiply(values[at:], weights * values[at], out=terms[start:][: rank + 1 - at])
+            np.multiply(values[at:], values[at], out=terms[start:][: rank + 1 - at])
         return terms
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -53,22 +49,17 @@ def solve_vectors(
         for keys, sums in _summed_by_key(batches, unpacked):
             counts, moments = sums[:, 0], _symmetric(sums[:, 2:], rank + 1)[:, :rank]
             penalties = (sums[:, 1] / counts + ridge_per_row * counts)[:, None, None] * np.eye(rank)
-            vectors = np.linalg.solve(moments[..., :-1] + penalties + background, moments[..., -1:])
+            vectors = np.linalg.solve(moments[..., :-1] + penalties, moments[..., -1:])
             features = pa.ListArray.from_arrays(np.arange(len(keys) + 1) * rank, vectors.ravel())
             yield pa.record_batch({key: keys, "n_ratings": np.int64(counts), "features": features})
 
-    factors = F.lit(weight).alias("weight"), F.lit(ridge).alias("ridge")
-    examples = rows.select(key, "features", "target", *factors).sortWithinPartitions(key)
+    penalty = F.lit(ridge).alias("ridge")
+    examples = rows.select(key, "features", "target", penalty).sortWithinPartitions(key)
     systems = examples.mapInArrow(partial_sums, f"{key} bigint, sums binary").repartition(key)
     schema = f"{key} bigint, n_ratings bigint, features array<double>"
     return systems.sortWithinPartitions(key).mapInArrow(solve, schema)
 
 
-def gram_matrix(vectors: DataFrame, rank: int) -> np.ndarray:
-    """The sum of the outer products of all ``features`` of a non-empty table."""
-    return _symmetric(np.array([vectors.agg(_gram_sums(rank)).first()[0]]), rank)[0]
-
-
 def fold_in(
     known: DataFrame, fixed: Lookup, ratings: DataFrame, reg_param: float = 0.1
 ) -> DataFrame:
@@ -110,13 +101,6 @@ def _summed_by_key(
         yield keys, sums
 
 
-def _gram_sums(rank: int) -> Column:
-    """Aggregate: the upper triangle of the summed outer products, row by row."""
-    cells = zip(*np.triu_indices(rank))
-    sums = ", ".join(f"sum(double(features[{i}]) * features[{j}])" for i, j in cells)
-    return F.expr(f"array({sums})").cast("array<double>")
-
-
 def _symmetric(triangles: np.ndarray, rank: int) -> np.ndarray:
     matrices = np.empty((len(triangles), rank, rank))
     rows, columns = np.triu_indices(rank)

@@ -1,6 +1,7 @@
 """Comparing tables, and running SQL over a dataset folder."""
 
 import math
+import uuid
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
@@ -49,6 +50,22 @@ def configured(spark: SparkSession, conf: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def stages_run(spark: SparkSession) -> Iterator[list]:
+    """A list that, after the block, holds Spark's figures of the stages that ran within it."""
+    context, tag, stages = spark.sparkContext, uuid.uuid4().hex, []
+    context.addJobTag(tag)
+    try:
+        yield stages
+    finally:
+        context.removeJobTag(tag)
+    inner, tracker = context._jsc.sc(), context.statusTracker()
+    inner.listenerBus().waitUntilEmpty()
+    jobs = inner.statusTracker().getJobIdsForTag(tag)
+    numbers = {number for job in jobs for number in tracker.getJobInfo(job).stageIds}
+    stages += [inner.statusStore().lastStageAttempt(n) for n in numbers if tracker.getStageInfo(n)]
+
+
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """The result of a DuckDB statement over the tables of a dataset."""
     with duckdb.connect() as connection:
