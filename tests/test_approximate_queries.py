@@ -4,12 +4,13 @@ import itertools
 import math
 import random
 from collections import Counter, defaultdict
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 
 from starloom.operators.factors import FactorModel
-from starloom.operators.overlap import overlapping_users, shared_buckets
+from starloom.operators.overlap import _count_exactly, overlapping_users, shared_buckets
 from starloom.operators.recommend import recommend
 from starloom.operators.shortlist import OPTIMISM, MovieGroups, approx_recommend
 from starloom.operators.similarity import similar_users
@@ -173,6 +174,17 @@ def test_overlap_search_finds_rings_of_copies_and_pairs_on_the_threshold(spark,
     assert len(missed) <= 10 and all(overlap == 0.5 for *_, overlap in missed)
 
 
+def test_heavy_users_who_meet_by_chance_are_not_counted_out(spark):
+    pick = random.Random(5)
+    movies = {user: pick.sample(range(400), 200) for user in range(80)}
+    movies[80] = movies[0][:150]
+    ratings = [(user, movie, 3, 1) for user, seen in movies.items() for movie in seen]
+    with patch("starloom.operators.overlap._count_exactly", wraps=_count_exactly) as counting:
+        found = overlapping_users(small_table(spark, ratings, schemas.RATINGS))
+    assert_rows(counting.call_args.args[0], [(0, 80)])
+    assert_rows(found, [(0, 80, 150, 0.75)])
+
+
 def test_a_user_who_is_alone_in_a_bucket_does_not_reach_the_join(spark):
     hashes = [(1, [7, 8, 9]), (2, [7, 8, 0]), (3, [4, 5, 6])]
     users = small_table(spark, hashes, "user_id bigint, hashes array<bigint>")
