@@ -62,7 +62,7 @@ def common_users(matrix: RatingMatrix, weight: str | None = None, min_common: in
         return _multiply_blocks(pa.Table.from_batches(batches), floor, weight is not None)
 
     schema = ", ".join(f"{name} bigint" for name in _PAIR_COLUMNS)
-    pairs = tiles.apply_to_tiles(tiled, chunks * tiles_per_chunk, multiply, schema)
+    pairs = tiles.apply_to_tiles(tiled, chunks * tiles_per_chunk, multiply, schema, large=True)
     if chunks == 1:
         return pairs
     return (

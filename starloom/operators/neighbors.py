@@ -60,7 +60,7 @@ def neighbor_scores(history: RatingMatrix, neighborhood: int = NEIGHBORHOOD) ->
     veto = F.array(F.struct("movie_id", F.lit(None).cast("double").alias("similarity")))
     offers = F.coalesce(F.when(F.col("liked"), F.concat(veto, "neighbors")), veto)
     return (
-        lookup(history.by_user(), neighbors, "movie_id", how="left")
+        lookup(history.by_user(fan_out=1 + neighborhood), neighbors, "movie_id", how="left")
         .select("user_id", F.inline(offers))
         .groupBy(*PAIR)
         .agg(F.sum("similarity").alias("score"), F.bool_or(F.isnull("similarity")).alias("seen"))
