@@ -59,7 +59,7 @@ def common_users(matrix: RatingMatrix, weight: str | None = None, min_common: in
     floor = min_common if chunks == 1 else 1
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _multiply_blocks(pa.Table.from_batches(batches), floor, weight is not None)
+        return _multiply_blocks(_blocks_of(batches), floor, weight is not None)
 
     schema = ", ".join(f"{name} bigint" for name in _PAIR_COLUMNS)
     pairs = tiles.apply_to_tiles(tiled, chunks * tiles_per_chunk, multiply, schema, large=True)
@@ -128,7 +128,7 @@ def _tile_layout(matrix: RatingMatrix) -> tuple[int, int]:
 
 
 class _Block(NamedTuple):
-    """The cells of one block in order of user. A cell's column is its movie's place in the ids."""
+    """The cells of one block in order of user. Users and columns are places in the sorted ids."""
 
     movie_ids: np.ndarray
     columns: np.ndarray
@@ -136,33 +136,55 @@ class _Block(NamedTuple):
     weights: np.ndarray
 
 
-def _as_block(parcels: pa.Table) -> _Block:
-    users, movies, weights = (f.to_numpy() for f in pc.list_flatten(parcels["cells"]).flatten())
-    movie_ids, columns = np.unique(movies, return_inverse=True)
-    order = np.argsort(np.unique(users, return_inverse=True)[1] * len(movie_ids) + columns)
-    return _Block(movie_ids, columns[order], users[order], weights[order].astype(np.float64))
-
-
-def _multiply_blocks(tile: pa.Table, min_common: int, weighted: bool) -> Iterator[pa.RecordBatch]:
-    """The sparse product of two blocks, one movie of the left block at a time."""
-    left = _as_block(tile.filter(pc.less_equal(tile["block"], tile["partner"])))
-    # A left cell meets a run of right cells: those of its user, or in one block the later ones.
-    if tile["block"][0] == tile["partner"][0]:
-        right, run_starts = left, np.arange(len(left.users)) + 1
-    else:
-        right = _as_block(tile.filter(pc.greater(tile["block"], tile["partner"])))
-        run_starts = np.searchsorted(right.users, left.users)
-    run_lengths = np.searchsorted(right.users, left.users, "right") - run_starts
+def _blocks_of(batches: Iterator[pa.RecordBatch]) -> list[_Block]:
+    """The one or two blocks of a tile. Only the cells of a batch are kept, in narrow types."""
+    cells: dict[int, list[pa.RecordBatch]] = {}
+    for batch in batches:
+        for number in {batch["block"][0].as_py(), batch["partner"][0].as_py()}:
+            own = pc.list_flatten(batch["cells"].filter(pc.equal(batch["block"], number)))
+            cells.setdefault(number, []).append(pa.RecordBatch.from_struct_array(own))
+    sides = [pa.Table.from_batches(cells.pop(number)) for number in sorted(cells)]
+    users = tiles.numbered(pa.concat_tables(sides)["user_id"])[1]
+    blocks = [
+        _Block(*tiles.numbered(side["movie_id"]), own_users, side["weight"].to_numpy())
+        for side, own_users in zip(sides, np.split(users, [len(sides[0])]))
+    ]
+    del sides
+    # Arrow holds on to what it has freed, where NumPy cannot use it.
+    pa.default_memory_pool().release_unused()
+
+    def by_user(block: _Block) -> _Block:
+        order = np.argsort(block.users * np.int64(len(block.movie_ids)) + block.columns)
+        return _Block(block.movie_ids, *[values[order] for values in block[1:]])
+
+    return list(map(by_user, blocks))
+
+
+def _multiply_blocks(
+    blocks: list[_Block], min_common: int, weighted: bool
+) -> Iterator[pa.RecordBatch]:
+    """The sparse product of two blocks, or of one with itself, a movie of the left at a time."""
+    left, right = blocks[0], blocks[-1]
+    if not len(left.users) or not len(right.users):
+        return
+    user_starts = np.searchsorted(right.users, np.arange(left.users[-1] + 2, dtype=np.int32))
     cells_by_movie = np.split(np.argsort(left.columns), np.cumsum(np.bincount(left.columns))[:-1])
 
     piece, piece_rows = [], 0
     for movie_id, cells in zip(left.movie_ids, cells_by_movie):
-        met = _positions(run_starts[cells], run_lengths[cells])
-        columns = right.columns[met]
-        n_common = product = np.bincount(columns)
-        if weighted:
-            own_weights = np.repeat(left.weights[cells], run_lengths[cells])
-            product = np.bincount(columns, own_weights * right.weights[met]).astype(np.int64)
+        # A left cell meets a run of right cells: those of its user, or in one block the later ones.
+        starts = cells + 1 if right is left else user_starts[left.users[cells]]
+        lengths = user_starts[left.users[cells] + 1] - starts
+        n_common = np.zeros(len(right.movie_ids), np.int64)
+        product = np.zeros_like(n_common) if weighted else n_common
+        for runs in tiles.pieces(lengths, _PIECE):
+            met = tiles.positions(starts[runs], lengths[runs])
+            columns = right.columns[met].astype(np.intp)
+            n_common += np.bincount(columns, minlength=len(n_common))
+            if weighted:
+                own = np.repeat(left.weights[cells[runs]].astype(np.float64), lengths[runs])
+                sums = np.bincount(columns, own * right.weights[met], len(n_common))
+                product += sums.astype(np.int64)
         kept = np.flatnonzero(n_common >= min_common)
         others = right.movie_ids[kept]
         ids = np.minimum(movie_id, others), np.maximum(movie_id, others)
@@ -173,12 +195,6 @@ def _multiply_blocks(tile: pa.Table, min_common: int, weighted: bool) -> Iterato
             piece, piece_rows = [], 0
 
 
-def _positions(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """All positions of the given runs, one run after another."""
-    offsets = np.cumsum(lengths) - lengths
-    return np.repeat(starts - offsets, lengths) + np.arange(lengths.sum())
-
-
 def _intersect_bitmaps(tile: pa.Table) -> pa.Table:
     audiences = tile.filter(pc.is_valid(tile["movie_id"]))
     movie_sets = tile.filter(pc.is_null(tile["movie_id"]))["ids"].combine_chunks()
@@ -196,9 +212,10 @@ def _intersect_bitmaps(tile: pa.Table) -> pa.Table:
 
 def _bitmaps(audiences: pa.ChunkedArray) -> np.ndarray:
     """A row of bits for each list of users, and a last, empty row for movies that nobody has."""
-    users = np.unique(pc.list_flatten(audiences).to_numpy(), return_inverse=True)[1]
-    rows = np.repeat(np.arange(len(audiences)), pc.list_value_length(audiences).to_numpy())
-    words, bits = np.divmod(users, 64)
-    bitmaps = np.zeros((len(audiences) + 1, words.max() + 1), np.uint64)
-    np.bitwise_or.at(bitmaps, (rows, words), np.uint64(1) << bits.astype(np.uint64))
+    user_ids, users = tiles.numbered(pc.list_flatten(audiences))
+    ends = np.cumsum(pc.list_value_length(audiences).to_numpy())
+    bitmaps = np.zeros((len(audiences) + 1, tiles.block_count(len(user_ids), 64)), np.uint64)
+    for bitmap, audience in zip(bitmaps, np.split(users, ends)):
+        words, bits = np.divmod(audience, 64)
+        np.bitwise_or.at(bitmap, words, np.uint64(1) << bits.astype(np.uint64))
     return bitmaps

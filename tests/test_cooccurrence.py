@@ -1,12 +1,34 @@
 """The memory that counting co-ratings, and scoring by them, takes in a task."""
 
+import tracemalloc
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from starloom import settings
+from starloom.operators.cooccurrence import _bitmaps
 from starloom.operators.matrix import RatingMatrix
 from starloom.operators.neighbors import neighbor_scores
 from tests.helpers import configured, rows_of
 
+N_CELLS = 1_000_000
+
+
+def with_peak_bytes(compute):
+    tracemalloc.start()
+    try:
+        return compute(), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_bitmaps_are_built_without_copies_of_all_likes():
+    audiences = pa.chunked_array([pa.array(list(np.arange(N_CELLS).reshape(100, -1) % 20_000))])
+    bitmaps, peak = with_peak_bytes(lambda: _bitmaps(audiences))
+    assert np.bitwise_count(bitmaps).sum(axis=1).tolist() == [10_000] * 100 + [0]
+    assert peak < 8 * N_CELLS
+
 
 def test_neighbors_are_scored_in_tasks_that_leave_room_for_them(spark):
     ids = "id DIV 10 AS user_id", "pmod(hash(id), 1000) AS movie_id"
