@@ -1,13 +1,15 @@
 """The memory that counting co-ratings, and scoring by them, takes in a task."""
 
 import tracemalloc
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
 from starloom import settings
-from starloom.operators.cooccurrence import _bitmaps
+from starloom.operators import tiles
+from starloom.operators.cooccurrence import _bitmaps, common_users
 from starloom.operators.matrix import RatingMatrix
 from starloom.operators.neighbors import neighbor_scores
 from tests.helpers import configured, rows_of
@@ -30,6 +32,20 @@ def test_bitmaps_are_built_without_copies_of_all_likes():
     assert peak < 8 * N_CELLS
 
 
+def test_a_tile_of_blockbusters_takes_few_bytes_per_rating(spark):
+    one_cell = RatingMatrix.of(spark.sql("SELECT 1L AS user_id, 1L AS movie_id, 3 AS rating"))
+    with patch.object(tiles, "apply_to_tiles") as applied:
+        common_users(one_cell, "rating")
+    multiply = applied.call_args.args[2]
+
+    columns = *np.divmod(np.arange(N_CELLS), 10), np.full(N_CELLS, 3, np.int32)
+    cells = pa.StructArray.from_arrays(columns, ["user_id", "movie_id", "weight"])
+    parcel = {"block": [0], "partner": [0], "cells": pa.ListArray.from_arrays([0, N_CELLS], cells)}
+    (pairs,), peak = with_peak_bytes(lambda: list(multiply(iter([pa.record_batch(parcel)]))))
+    assert rows_of(pairs) == [(a, b, 100_000, 900_000) for a in range(10) for b in range(a + 1, 10)]
+    assert peak < 40 * N_CELLS
+
+
 def test_neighbors_are_scored_in_tasks_that_leave_room_for_them(spark):
     ids = "id DIV 10 AS user_id", "pmod(hash(id), 1000) AS movie_id"
     history = RatingMatrix.of(spark.range(20_000).selectExpr(*ids, "true AS liked").distinct())
