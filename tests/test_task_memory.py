@@ -4,6 +4,7 @@ import pytest
 
 from starloom import settings
 from starloom.operators.skew import salted_join
+from starloom.operators.votes import current_votes
 from tests.helpers import configured, stages_run
 
 TASK_ROWS = 20_000
@@ -31,3 +32,7 @@ def assert_spread_out(spark, compute):
 def test_a_shuffled_join(spark, ratings):
     users = spark.range(3000).toDF("user_id")
     assert_spread_out(spark, lambda: salted_join(ratings, users, ["user_id"]))
+
+
+def test_current_votes(spark, ratings):
+    assert_spread_out(spark, lambda: current_votes(ratings))
