@@ -4,6 +4,7 @@ import pytest
 
 from starloom import settings
 from starloom.operators.skew import salted_join
+from starloom.operators.splitting import per_user_time_split
 from starloom.operators.votes import current_votes
 from tests.helpers import configured, stages_run
 
@@ -36,3 +37,7 @@ def test_a_shuffled_join(spark, ratings):
 
 def test_current_votes(spark, ratings):
     assert_spread_out(spark, lambda: current_votes(ratings))
+
+
+def test_per_user_time_split(spark, ratings):
+    assert_spread_out(spark, lambda: per_user_time_split(ratings).train)
