@@ -3,9 +3,12 @@
 import pytest
 
 from starloom import settings
+from starloom.operators.genres import top_movies_per_genre
 from starloom.operators.skew import salted_join
 from starloom.operators.splitting import per_user_time_split
 from starloom.operators.votes import current_votes
+from starloom.sources import schemas
+from starloom.sources.tables import small_table
 from tests.helpers import configured, stages_run
 
 TASK_ROWS = 20_000
@@ -41,3 +44,8 @@ def test_current_votes(spark, ratings):
 
 def test_per_user_time_split(spark, ratings):
     assert_spread_out(spark, lambda: per_user_time_split(ratings).train)
+
+
+def test_top_movies_per_genre(spark, ratings):
+    movies = small_table(spark, [(1, "One (1999)", "Drama")], schemas.MOVIES)
+    assert_spread_out(spark, lambda: top_movies_per_genre(movies, ratings))
