@@ -4,6 +4,7 @@ import pytest
 
 from starloom import settings
 from starloom.operators.genres import top_movies_per_genre
+from starloom.operators.graph import bias_baseline, dense_core
 from starloom.operators.skew import salted_join
 from starloom.operators.splitting import per_user_time_split
 from starloom.operators.votes import current_votes
@@ -49,3 +50,7 @@ def test_per_user_time_split(spark, ratings):
 def test_top_movies_per_genre(spark, ratings):
     movies = small_table(spark, [(1, "One (1999)", "Drama")], schemas.MOVIES)
     assert_spread_out(spark, lambda: top_movies_per_genre(movies, ratings))
+
+
+def test_dense_core(spark, ratings):
+    assert_spread_out(spark, lambda: dense_core(ratings))
