@@ -54,3 +54,7 @@ def test_top_movies_per_genre(spark, ratings):
 
 def test_dense_core(spark, ratings):
     assert_spread_out(spark, lambda: dense_core(ratings))
+
+
+def test_bias_baseline(spark, ratings):
+    assert_spread_out(spark, lambda: bias_baseline(ratings, sweeps=2))
