@@ -8,18 +8,23 @@ from starloom.functions.numbers import or_zero
 from starloom.functions.ratings import has_time, is_valid
 from starloom.operators.catalog import distinct_ids
 from starloom.operators.quality import EXPECTED_MOVIES
+from starloom.operators.skew import aggregate_by
 
 
 def user_activity(ratings: DataFrame, users: DataFrame) -> DataFrame:
     """Volume, mean and active span of everyone who is listed or gave a valid rating."""
     valid = ratings.where(is_valid()).withColumn("rated_at", F.when(has_time(), F.col("rated_at")))
-    active = valid.groupBy("user_id").agg(
+    # A user's sets are bounded by the catalog and the calendar. Two distinct counts would instead
+    # shuffle three copies of every rating.
+    active = aggregate_by(
+        valid,
+        ["user_id"],
         F.count("*").alias("n_ratings"),
-        F.count_distinct("movie_id").alias("n_movies"),
+        F.size(F.collect_set("movie_id")).cast("bigint").alias("n_movies"),
         F.avg("rating").alias("mean_rating"),
         F.min("rated_at").alias("first_at"),
         F.max("rated_at").alias("last_at"),
-        F.count_distinct(day_number("rated_at")).alias("active_days"),
+        F.size(F.collect_set(day_number("rated_at"))).cast("bigint").alias("active_days"),
     )
     listed = distinct_ids(users, "user_id").withColumn("listed", F.lit(True))
     return active.join(listed, "user_id", "full").select(

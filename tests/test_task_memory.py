@@ -3,6 +3,7 @@
 import pytest
 
 from starloom import settings
+from starloom.operators.activity import user_activity
 from starloom.operators.genres import top_movies_per_genre
 from starloom.operators.graph import bias_baseline, dense_core
 from starloom.operators.skew import salted_join
@@ -58,3 +59,7 @@ def test_dense_core(spark, ratings):
 
 def test_bias_baseline(spark, ratings):
     assert_spread_out(spark, lambda: bias_baseline(ratings, sweeps=2))
+
+
+def test_user_activity(spark, ratings):
+    assert_spread_out(spark, lambda: user_activity(ratings, spark.range(5).toDF("user_id")))
