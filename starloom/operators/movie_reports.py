@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from starloom.functions.numbers import or_zero, ratio, total_of
 from starloom.functions.ratings import STARS, is_valid
 from starloom.operators.catalog import movie_details
-from starloom.operators.skew import Lookup
+from starloom.operators.skew import Lookup, aggregate_by
 from starloom.operators.votes import PAIR, rating_totals, summed_totals
 from starloom.sources.scratch import stage
 
@@ -28,11 +28,8 @@ def movie_rating_stats(ratings: DataFrame) -> DataFrame:
     All but the audience follows from five counters per movie, so no ratings are sorted.
     """
     names = {stars: f"n_{stars}" for stars in STARS}
-    per_user = (
-        ratings.where(is_valid())
-        .groupBy(*PAIR)
-        .agg(*[F.count_if(F.col("rating") == stars).alias(name) for stars, name in names.items()])
-    )
+    counters = [F.count_if(F.col("rating") == stars).alias(name) for stars, name in names.items()]
+    per_user = aggregate_by(ratings.where(is_valid()), PAIR, *counters)
     per_movie = per_user.groupBy("movie_id").agg(
         F.count("*").alias("n_users"), *[F.sum(name).alias(name) for name in names.values()]
     )

@@ -6,6 +6,7 @@ from starloom import settings
 from starloom.operators.activity import user_activity
 from starloom.operators.genres import top_movies_per_genre
 from starloom.operators.graph import bias_baseline, dense_core
+from starloom.operators.movie_reports import movie_rating_stats
 from starloom.operators.skew import salted_join
 from starloom.operators.splitting import per_user_time_split
 from starloom.operators.votes import current_votes
@@ -63,3 +64,7 @@ def test_bias_baseline(spark, ratings):
 
 def test_user_activity(spark, ratings):
     assert_spread_out(spark, lambda: user_activity(ratings, spark.range(5).toDF("user_id")))
+
+
+def test_movie_rating_stats(spark, ratings):
+    assert_spread_out(spark, lambda: movie_rating_stats(ratings))
