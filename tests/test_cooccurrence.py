@@ -47,7 +47,7 @@ def test_a_tile_of_blockbusters_takes_few_bytes_per_rating(spark):
 
 
 def test_neighbors_are_scored_in_tasks_that_leave_room_for_them(spark):
-    ids = "id DIV 10 AS user_id", "pmod(hash(id), 1000) AS movie_id"
+    ids = "id DIV 10 AS user_id", "pmod(xxhash64(id), 1000) AS movie_id"
     history = RatingMatrix.of(spark.range(20_000).selectExpr(*ids, "true AS liked").distinct())
     with configured(spark, {settings.TASK_ROWS.key: "20000"}):
         scores = neighbor_scores(history)
