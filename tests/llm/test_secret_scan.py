@@ -90,7 +90,11 @@ def test_the_tagger_finds_what_no_rule_does(spark, tagger):
 
 def test_held_out_examples_are_found_with_their_exact_bounds(spark, tagger):
     examples = [with_examples(prose(300, n), 10**9 + n, 6) for n in range(200)]
-    truth = {(n, *span[1:]) for n, (_, spans) in enumerate(examples) for span in spans}
+    truth, (pattern, least) = set(), PLAIN_RULES["assign"]
+    for n, (text, spans) in enumerate(examples):
+        matches = re.finditer(pattern, text, re.ASCII)
+        assignments = {match.span(1): match.span() for match in matches if len(match[1]) >= least}
+        truth |= {(n, *assignments.get(span[1:], span[1:])) for span in spans}
     result = rows_of(tagger.scan(documents(spark, enumerate(text for text, _ in examples))))
     found = {(n, *span[1:]) for n, spans in result for span in spans}
     tagged = {(n, *span[1:]) for n, spans in result for span in spans if span[0] == TAGGED}
