@@ -59,8 +59,10 @@ def neighbor_scores(history: RatingMatrix, neighborhood: int = NEIGHBORHOOD) ->
     # A seen movie enters the same aggregation without a similarity, and that vetoes it.
     veto = F.array(F.struct("movie_id", F.lit(None).cast("double").alias("similarity")))
     offers = F.coalesce(F.when(F.col("liked"), F.concat(veto, "neighbors")), veto)
+    # Users differ in size and hash unevenly, so a task gets room for twice its share of offers.
+    cells = history.by_user(fan_out=2 * (1 + neighborhood))
     return (
-        lookup(history.by_user(fan_out=1 + neighborhood), neighbors, "movie_id", how="left")
+        lookup(cells, neighbors, "movie_id", how="left")
         .select("user_id", F.inline(offers))
         .groupBy(*PAIR)
         .agg(F.sum("similarity").alias("score"), F.bool_or(F.isnull("similarity")).alias("seen"))
