@@ -5,10 +5,12 @@ import secrets
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom import settings
 from starloom.functions.dates import month_of
 from starloom.functions.numbers import or_zero
 from starloom.functions.ratings import is_dated
-from starloom.operators.skew import Lookup
+from starloom.operators.skew import SORTED_ROWS_PER_ENTRY, Lookup, hot_keys
+from starloom.operators.tiles import block_count
 from starloom.operators.votes import PAIR, rating_totals
 from starloom.sources import files, schemas
 from starloom.sources.scratch import checkpoint
@@ -28,15 +30,19 @@ class MonthlyArchive:
 
     def create(self, ratings: DataFrame) -> None:
         """Start the archive from these ratings, replacing an earlier one."""
-        self._write(_by_month(ratings), "overwrite")
+        self._write(_in_spans_of_time(ratings), "overwrite")
 
     def add(self, ratings: DataFrame) -> DataFrame:
         """Append the ratings that the archive lacks, and return them.
 
         Adding the same ratings again, in full or after a stop, appends only what is still missing.
         """
+        if not self._folders():
+            self._write(_in_spans_of_time(ratings), "append")
+            return self.read()
         added = checkpoint(self.missing(ratings))
-        self._write(added, "append")
+        # Rebalancing gives a small month one file and cuts a large one into several.
+        self._write(added.hint("rebalance", MONTH), "append")
         return added
 
     def missing(self, ratings: DataFrame) -> DataFrame:
@@ -88,8 +94,7 @@ class MonthlyArchive:
         return self.spark.read.schema(_SCHEMA).option("basePath", self.folder).parquet(*paths)
 
     def _write(self, rows: DataFrame, mode: str) -> None:
-        # Rebalancing gives a small month one file and cuts a large one into several.
-        in_order = rows.hint("rebalance", MONTH).sortWithinPartitions(MONTH, "rated_at")
+        in_order = rows.sortWithinPartitions(MONTH, "rated_at")
         writer = in_order.write.option("partitionOverwriteMode", "static")
         # An application that is killed leaves its finished tasks' files in a work folder named by
         # this id. Under the default id the next append would commit them along with its own.
@@ -100,3 +105,14 @@ class MonthlyArchive:
 def _by_month(ratings: DataFrame) -> DataFrame:
     dated = ratings.where(is_dated()).select(*_IDENTITY)
     return dated.distinct().withColumn(MONTH, month_of("rated_at"))
+
+
+def _in_spans_of_time(ratings: DataFrame) -> DataFrame:
+    """``_by_month``, where one shuffle both removes repeats and gives each task a span to write."""
+    dated = ratings.where(is_dated()).select(*_IDENTITY)
+    if (hot := hot_keys(dated, *_IDENTITY)) is not None:
+        dated = hot.outside(dated).union(hot.inside(dated).distinct())
+    entries = SORTED_ROWS_PER_ENTRY * ratings.count()
+    tasks = block_count(entries, settings.TASK_ROWS.of(ratings.sparkSession))
+    spans = dated.repartitionByRange(tasks, "rated_at", *PAIR)
+    return spans.distinct().withColumn(MONTH, month_of("rated_at"))
