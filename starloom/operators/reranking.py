@@ -15,7 +15,7 @@ from starloom.operators.matrix import RatingMatrix
 from starloom.operators.neighbors import neighbor_scores
 from starloom.operators.ordering import top_per_group
 from starloom.operators.recommend import LIST_LENGTH, recommend
-from starloom.operators.skew import Lookup
+from starloom.operators.skew import SORTED_ROWS_PER_ENTRY, Lookup, spread
 from starloom.operators.splitting import Split
 from starloom.operators.votes import PAIR, liked_pairs, viewing_history
 from starloom.sources.scratch import checkpoint_measured, stage
@@ -74,7 +74,7 @@ class CandidateSource:
         """The best movies of the factor model and of the neighborhoods, given these ratings."""
         history = RatingMatrix.of(viewing_history(ratings))
         audiences = history.cells.groupBy("movie_id").agg(F.count("*").alias("audience"))
-        proposals, mean_rating, *facts = run_concurrently(
+        proposals, mean_rating, tastes, *facts = run_concurrently(
             ratings.sparkSession,
             lambda: stage(self._proposals(model, history)),
             lambda: ratings.where(is_valid()).agg(or_zero(F.avg("rating"))).first()[0],
@@ -83,18 +83,24 @@ class CandidateSource:
             lambda: Lookup(audiences, "movie_id"),
         )
         rows = model.score(proposals, keep_unknown=True)
-        for table in [self._peers, *facts, self._genres]:
-            rows = table.join(rows, "left")
+        # No user has many proposals, so these joins need no salt and share one shuffle.
+        for table in [self._peers, tastes]:
+            rows = rows.join(table.hinted, "user_id", "left")
 
         in_genres = F.aggregate(
             "genre_list", F.lit(0.0), lambda total, genre: total + or_zero(F.col("taste")[genre])
         )
+        # Tastes are wide, so they are used up before any join that may shuffle by movie.
+        genre_match = or_zero(F.try_divide(in_genres, F.size("genre_list")))
+        rows = self._genres.join(rows, "left").withColumn("genre_match", genre_match)
+        for table in facts:
+            rows = table.join(rows, "left")
         return rows.select(
             *PAIR,
             or_zero(F.col("score") - mean_rating).alias("factor_score"),
             "neighbor_score",
             F.log1p(or_zero("audience")).alias("popularity"),
-            or_zero(F.try_divide(in_genres, F.size("genre_list"))).alias("genre_match"),
+            "genre_match",
             F.log1p(or_zero("peer_likes")).alias("peer_popularity"),
         )
 
@@ -103,12 +109,13 @@ class CandidateSource:
         nearby = top_per_group(neighbor_scores(history), ["user_id"], order, self._per_source)
         relative = F.expr("score / max(score) OVER (PARTITION BY user_id)")
         modelled = recommend(model, self._per_source, history.cells)
-        return (
-            nearby.select(*PAIR, relative.alias("neighbor_score"))
-            .union(modelled.select(*PAIR, F.lit(0.0)))
-            .groupBy(*PAIR)
-            .agg(F.max("neighbor_score").alias("neighbor_score"))
+        both = nearby.select(*PAIR, relative.alias("neighbor_score")).union(
+            modelled.select(*PAIR, F.lit(0.0))
         )
+        # Few pairs come twice, so combining them before the shuffle would only spill them.
+        n_rows = 2 * self._per_source * history.approx_users()
+        by_user = spread(both, SORTED_ROWS_PER_ENTRY * n_rows, "user_id")
+        return by_user.groupBy(*PAIR).agg(F.max("neighbor_score").alias("neighbor_score"))
 
     def _peer_likes(self, history: RatingMatrix) -> DataFrame:
         likes = self._peers.join(history.cells.where("liked"))
@@ -129,9 +136,11 @@ class CandidateSource:
 
 def learn_weights(candidates: DataFrame, liked_later: DataFrame) -> dict[str, float]:
     """Logistic regression weights under which the signals predict the pairs in ``liked_later``."""
-    outcomes = liked_later.withColumn("label", F.lit(1.0))
+    # The likes are brought to their user's candidates, which are far more and stay where they are.
+    likes = Lookup(liked_later.groupBy("user_id").agg(F.collect_set("movie_id").alias("likes")))
+    label = or_zero(F.array_contains("likes", F.col("movie_id")).cast("double")).alias("label")
     examples, measured = checkpoint_measured(
-        candidates.join(outcomes, PAIR, "left").fillna({"label": 0.0}).drop(*PAIR),
+        candidates.join(likes.hinted, "user_id", "left").select(*SIGNALS, label),
         hit_rate=F.avg("label"),
     )
     if measured["hit_rate"] in (None, 0.0, 1.0):
